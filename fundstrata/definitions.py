@@ -1,0 +1,16 @@
+"""Plain SQL statements of what the queries return.
+
+A query's definition is the ``.sql`` file of the same name beside its module. Definitions are written
+for DuckDB, over views named like the input tables. They favour clarity over scale, and the tests hold
+the Spark jobs to them.
+"""
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def sql_definition(query: Callable, name: str | None = None) -> str | None:
+    """The SQL that defines a query's result, or another file beside it; None if there is none."""
+    path = Path(inspect.getfile(query)).with_name(f"{name or query.__name__}.sql")
+    return path.read_text(encoding="utf-8") if path.exists() else None
