@@ -16,27 +16,28 @@ from fundstrata.session import run_concurrently
 from fundstrata.sources import delimited
 from fundstrata.sources.files import Folder
 from fundstrata.sources.inputs import SCHEMAS
-from fundstrata.sources.rescue import RESCUED_DATA, rescued_values
+from fundstrata.sources.rescue import RESCUED_DATA, convert_or_rescue
 from fundstrata.sources.tables import Table
 from fundstrata.streaming.batches import drain
-from fundstrata.streaming.files import LINEAGE_COLUMNS, file_lineage
+from fundstrata.streaming.files import LINEAGE_COLUMNS, with_lineage
 from fundstrata.warehouse import Warehouse
 
 EXTRACTS = ("advisor_overall", "advisor_vehicle")
 
 
+def _plain_spelling(header: Column) -> Column:
+    """The vendor's spreadsheets spell headers freely: "As Of Date" is ``as_of_date``."""
+    return F.regexp_replace(F.lower(F.trim(header)), "[^a-z0-9]+", "_")
+
+
 def _load(folder: str, table: Table, schema: StructType) -> None:
-    def declared_name(header: Column) -> Column:
-        """The vendor's spreadsheets spell headers freely: "As Of Date" is ``as_of_date``."""
-        name = F.regexp_replace(F.lower(F.trim(header)), "[^a-z0-9]+", "_")
-        return F.when(name.isin(schema.names), name)
+    columns = {name: name for name in schema.names}
+    typed = [field for field in schema if field.dataType != StringType()]
+    readers = {field.name: partial(parse_as, data_type=field.dataType) for field in typed}
 
     def append(files: DataFrame, progress: dict) -> None:
-        records = delimited.split_records(files, ",", rename=declared_name)
-        typed = [field for field in schema if field.dataType != StringType()]
-        readers = {field.name: partial(parse_as, data_type=field.dataType) for field in typed}
-        values = [parse_as(delimited.field_named(f.name), f.dataType).alias(f.name) for f in schema]
-        table.append(records.select(*values, rescued_values(readers), *file_lineage()), progress)
+        records = delimited.split_records(with_lineage(files), columns, ",", _plain_spelling)
+        table.append(convert_or_rescue(records, readers, columns), progress)
 
     drain(delimited.stream_files(table.spark, folder), table, append, cache=False)
 

@@ -9,7 +9,8 @@ from fundstrata.advisors.campaign import OPPORTUNITY_ZONES
 from fundstrata.crm import families, timelines
 from fundstrata.crm.archive import archive_versions
 from fundstrata.crm.duplicates import duplicate_clusters
-from fundstrata.crm.replication import INVESTMENTS, replicate
+from fundstrata.crm.objects import INVESTMENTS
+from fundstrata.crm.replication import replicate
 from fundstrata.crm.versions import ARCHIVE, LIVE, distinct_versions, stored_in, with_store
 from fundstrata.operators.frames import union_all
 from fundstrata.operators.history import history_union

@@ -1,11 +1,11 @@
 """Replicating CRM objects from incremental pulls into version histories."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundstrata.crm.objects import CrmObject
 from fundstrata.functions.names import all_quoted, column, quoted
 from fundstrata.operators.frames import union_all
 from fundstrata.operators.latest import latest_per_key
@@ -17,43 +17,6 @@ from fundstrata.sources.tables import Table
 from fundstrata.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class CrmObject:
-    """How one object is replicated.
-
-    Attributes:
-        key: Identifies a record.
-        columns: The allow-list. No other column is read from the pulls or stored.
-        changed_at: The time of the change, which orders a record's versions.
-        cursor: The time of the pull. One pull holds one state of each change.
-        deleted: The flag of changes that delete the record, if the object has one.
-    """
-
-    name: str
-    key: str
-    columns: tuple[str, ...]
-    changed_at: str = "system_modstamp"
-    cursor: str = "extracted_at"
-    deleted: str | None = "is_deleted"
-
-
-INVESTMENTS = CrmObject(
-    name="investment",
-    key="investment_id",
-    columns=(
-        "rep_contact_id",
-        "account_id",
-        "fund_name",
-        "deposit_date",
-        "original_capital",
-        "current_capital",
-        "current_units",
-        "submission_method",
-        "notes",
-    ),
-)
-
-
 def replicate(warehouse: Warehouse, crm_object: CrmObject, extracts: DataFrame) -> Table:
     """Merge the pulls that arrived since the last run into the object's replica, and return it.
 

@@ -15,10 +15,12 @@ def stored_in(rows: DataFrame, store: str) -> DataFrame:
     return rows.where(F.col("store") == store).drop("store")
 
 
-def with_store(live: DataFrame, archive: DataFrame) -> DataFrame:
+def with_store(live: DataFrame, archive: DataFrame | None = None) -> DataFrame:
     """A live replica and its archive as one table with a ``store`` column."""
-    archived = archive.withColumn("store", F.lit(ARCHIVE))
-    return live.withColumn("store", F.lit(LIVE)).unionByName(archived, allowMissingColumns=True)
+    rows = live.withColumn("store", F.lit(LIVE))
+    if archive is None:
+        return rows
+    return rows.unionByName(archive.withColumn("store", F.lit(ARCHIVE)), allowMissingColumns=True)
 
 
 def open_live_rows(rows: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ def rebuild_history(changes: DataFrame, history: Table) -> None:
 
 
 def open_positions(changes: DataFrame) -> DataFrame:
-    """The last row of every position that is not deleted."""
-    return last_rows(changes, POSITIONS).where(~POSITIONS.is_delete())
+    """The keys of the positions whose last change is not a delete."""
+    return last_rows(changes, POSITIONS.up_to()).where(~POSITIONS.is_delete()).select(*POSITIONS.keys)
 
 
 def opening_dates(changes: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def investor_totals_on(changes: DataFrame, days: Sequence[dt.date]) -> DataFrame
     states = latest_per_key(
         known.withColumn("period", days_passed),
         [*POSITIONS.keys, "period"],
-        ["snapshot_date", *POSITIONS.precedence()],
+        ["snapshot_date", *POSITIONS.up_to("deal_size_mn").precedence()],
     ).select(
         *POSITIONS.keys,
         "period",
@@ -80,13 +80,14 @@ def restatements(changes: DataFrame, day: dt.date) -> DataFrame:
     def state(last_row: Column) -> Column:
         return F.when(~last_row["deleted"], last_row["state"])
 
+    last_on_time, last_late = F.max(F.when(on_time, row)), F.max(F.when(~on_time, row))
     reported, restated = F.col("reported"), F.col("restated")
     difference = F.when(reported.isNull(), "added").when(restated.isNull(), "removed").otherwise("changed")
     return (
         usable_rows(changes, POSITIONS)
         .where(F.col("snapshot_date") <= day)
         .groupBy(*POSITIONS.keys)
-        .agg(state(F.max(F.when(on_time, row))).alias("reported"), state(F.max(row)).alias("restated"))
+        .agg(state(last_on_time).alias("reported"), state(F.greatest(last_on_time, last_late)).alias("restated"))
         .where(~reported.eqNullSafe(restated))
         .select(
             *POSITIONS.keys,
@@ -102,7 +103,7 @@ def restatements(changes: DataFrame, day: dt.date) -> DataFrame:
 def investor_activity(changes: DataFrame) -> DataFrame:
     """Per investor: open positions, their deals and most frequent industry, and the last change."""
     is_open = ~POSITIONS.is_delete()
-    states = last_rows(changes, POSITIONS)
+    states = last_rows(changes, POSITIONS.up_to("industry"))
     totals = states.groupBy("investor_id").agg(
         F.count_if(is_open).alias("open_positions"),
         F.count_distinct(F.when(is_open, F.col("deal_id"))).alias("deals"),

@@ -89,10 +89,11 @@ def audit_rows(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def append_audit(audit_log: Table, outcomes: DataFrame) -> None:
-    """Append, in one write, a row for every outcome whose run is not in the log yet."""
-    logged = audit_log.create(SCHEMAS["feed_audit_log"]).read()
-    audit_log.append(audit_rows(outcomes).join(logged, "run_id", "left_anti"))
+def append_audit(audit_log: Table, outcomes: Table) -> None:
+    """Append, in one write, a row for every stored outcome that is not in the log yet."""
+    logged = audit_log.create(SCHEMAS["feed_audit_log"]).progress().get("outcomes_version", 0)
+    if logged < outcomes.version():
+        audit_log.append(audit_rows(outcomes.read_appended(logged)), {"outcomes_version": outcomes.version()})
 
 
 def extract_calls(warehouse: Warehouse, calls: DataFrame, source: Source) -> None:
@@ -109,4 +110,4 @@ def extract_calls(warehouse: Warehouse, calls: DataFrame, source: Source) -> Non
     settings = ["endpoint_url", "api_domain", "target_table", "is_incremental", CURSOR]
     kept = delivered.select("run_id", "started_at", *settings, "skip_reason", "attempts", "csv_text")
     outcomes.append(with_outcome(land_extracts(kept, warehouse.landing)))
-    append_audit(warehouse.audit_log, outcomes.read())
+    append_audit(warehouse.audit_log, outcomes)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundstrata.functions.parsing import plain_amount, plain_date, plain_id
 from fundstrata.sources import delimited
-from fundstrata.sources.rescue import RESCUED_DATA, Reader, rescued_values
+from fundstrata.sources.rescue import RESCUED_DATA, Reader, convert_or_rescue
 
 
 def reader_for(header: str) -> Reader | None:
@@ -23,13 +23,9 @@ def read_typed(files: DataFrame) -> DataFrame:
     A value that does not fit its type reads as null and is kept in the JSON object ``_rescued_data``,
     as are non-empty surplus fields. That column is null for clean records.
     """
-    others = [name for name in files.columns if name != "text"]
-    columns = delimited.column_names(delimited.header_names(files), [*others, RESCUED_DATA])
+    columns = delimited.column_names(delimited.header_names(files), [*files.columns, RESCUED_DATA])
     readers = {header: reader for header in columns if (reader := reader_for(header))}
-    fields = {header: delimited.field_named(header) for header in columns}
-    values = fields | {header: reader(fields[header]) for header, reader in readers.items()}
-    typed = [value.alias(columns[header]) for header, value in values.items()]
-    return delimited.split_records(files).select(*others, *typed, rescued_values(readers))
+    return convert_or_rescue(delimited.split_records(files, columns), readers, columns)
 
 
 def rescued_value_counts(records: DataFrame, by: str) -> DataFrame:

@@ -71,12 +71,13 @@ def extend_history(snapshots: DataFrame, history: Table) -> None:
 
 def delivery_check(snapshots: DataFrame) -> DataFrame:
     """Per snapshot: null, repeated and conflicting keys, vanished funds, shrinkage and late arrival."""
-    dated = _later_than(snapshots, None)
     fund = F.col("fund_id").isNotNull()
-    per_fund = dated.groupBy("snapshot_date", "fund_id").agg(
-        F.count("*").alias("rows"),
-        (F.min(FUNDS.payload()) != F.max(FUNDS.payload())).alias("conflicting"),
-        F.min("load_dts").alias("arrived"),
+    per_fund = (
+        _later_than(snapshots, None)
+        .groupBy("snapshot_date", *FUNDS.record())
+        .agg(F.count("*").alias("rows"), F.min("load_dts").alias("arrived"))
+        .groupBy("snapshot_date", "fund_id")
+        .agg(F.sum("rows").alias("rows"), F.count("*").alias("variants"), F.min("arrived").alias("arrived"))
     )
     stayed = F.lag("next_date").over(FUNDS.timeline()) == F.col("snapshot_date")
     per_date = (
@@ -88,7 +89,7 @@ def delivery_check(snapshots: DataFrame) -> DataFrame:
             F.sum(F.when(fund, 0).otherwise(F.col("rows"))).alias("null_key_rows"),
             F.count_if(fund).alias("funds"),
             F.count_if(fund & (F.col("rows") > 1)).alias("repeated_funds"),
-            F.count_if(fund & F.col("conflicting")).alias("conflicting_funds"),
+            F.count_if(fund & (F.col("variants") > 1)).alias("conflicting_funds"),
             F.count_if(fund & F.col("stayed")).alias("stayed"),
             F.min("arrived").alias("arrived"),
         )
@@ -111,5 +112,5 @@ def join_terms_as_of(rows: DataFrame, day: str, snapshots: DataFrame, terms: Seq
     Resolving the date first turns the as-of join into an equi-join. Other snapshots never fill in.
     """
     dated = with_latest_date(rows, day, pending_snapshots(snapshots, None), "terms_date")
-    held = daily_rows(snapshots, FUNDS).select("fund_id", F.col("snapshot_date").alias("terms_date"), *terms)
-    return skew_join(dated, held, ["fund_id", "terms_date"], "left")
+    held = daily_rows(snapshots, FUNDS.up_to(*terms)).withColumnRenamed("snapshot_date", "terms_date")
+    return skew_join(dated, held.select("fund_id", "terms_date", *terms), ["fund_id", "terms_date"], "left")

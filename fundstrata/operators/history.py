@@ -8,7 +8,7 @@ the feed a key holds.
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -41,6 +41,13 @@ class FeedLayout:
     date: str = "snapshot_date"
     arrival: tuple[str, ...] = ("load_dts", "source_file")
 
+    def up_to(self, *needed: str) -> "FeedLayout":
+        """The layout without the values after the last needed one, which then are not read or shuffled.
+
+        They could only break ties between rows that agree on all needed values.
+        """
+        return replace(self, values=self.values[: max(map(self.values.index, needed), default=-1) + 1])
+
     def is_delete(self) -> Column:
         """True on deletes, false on all other rows."""
         return F.upper(column(self.action)).eqNullSafe(DELETED) if self.action else F.lit(False)

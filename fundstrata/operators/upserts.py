@@ -31,7 +31,7 @@ def upsert_latest(
     """
     if table.exists():
         touched = rows.select(*all_quoted(keys))
-        table.replace_keys(touched, lambda stored: latest_per_key(stored.unionByName(rows), keys, by), progress)
+        table.rewrite_around(touched, lambda stored: latest_per_key(stored.unionByName(rows), keys, by), progress)
     else:
         table.overwrite(latest_per_key(rows, keys, by), progress)
 

@@ -5,13 +5,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundstrata.advisors import marts
 from fundstrata.advisors.campaign import OPPORTUNITY_ZONES, Campaign, latest_as_of
+from fundstrata.advisors.extracts import EXTRACTS
 from fundstrata.advisors.marts import FIRM_MART, OVERALL_MART, VEHICLE_MART
+from fundstrata.crm.objects import ACCOUNTS, CONTACTS, RECORD_TYPES
+from fundstrata.crm.versions import with_store
 from fundstrata.operators.frames import union_all
 from fundstrata.session import run_concurrently
-from fundstrata.sources.inputs import read_inputs
+from fundstrata.sources.inputs import SCHEMAS, read_inputs
 from fundstrata.warehouse import Warehouse
 
 
@@ -30,6 +34,13 @@ class CampaignInputs(NamedTuple):
         names = ["advisor_overall", "advisor_vehicle", "crm_accounts", "crm_contacts", "crm_record_types"]
         return cls(*read_inputs(spark, data_dir, *names))
 
+    @classmethod
+    def from_warehouse(cls, warehouse: Warehouse) -> "CampaignInputs":
+        """Take them from the loaded vendor files and the CRM replicas. The marts need no archive."""
+        vendor = (warehouse.advisor_extract(name).read().to(StructType.fromDDL(SCHEMAS[name])) for name in EXTRACTS)
+        replicas = (warehouse.crm_replica(crm.name).read() for crm in (ACCOUNTS, CONTACTS, RECORD_TYPES))
+        return cls(*vendor, *map(with_store, replicas))
+
 
 def load_month(
     warehouse: Warehouse, inputs: CampaignInputs, as_of: dt.date | None, campaign: Campaign = OPPORTUNITY_ZONES

@@ -19,6 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Runs repeat the same plans for many tables and batches. These two let them share generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -2,23 +2,25 @@
 
 Spark's CSV source binds fields by position to one schema, so a reordered header swaps values
 silently. It also rewrites line ends inside quotes and cannot tell an empty surplus field from none.
-Here each file is one row, and built-in expressions split it so that every record travels with its
+Here each file is one row, and built-in expressions split it and bind its fields by its
 own header. Files are read in parallel; a single file has to fit in a task's memory.
 
 Double-quoted fields may hold separators, line ends and doubled quotes. Lines end in LF or CRLF,
 empty lines are not records, and nothing is trimmed.
 """
 
+import json
 import re
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundstrata.functions.names import column
+from fundstrata.functions.names import all_quoted, column, quoted
 
 FEED_SEPARATOR = "|"
 FILE_PATTERN = "*.csv"
+UNBOUND = "__unbound"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
@@ -63,9 +65,10 @@ def record_count(text: Column | str, separator: str = FEED_SEPARATOR) -> Column:
 
 def header_names(files: DataFrame, separator: str = FEED_SEPARATOR) -> list[str]:
     """The distinct header names in the ``text`` of all files, leftmost first: a table's columns."""
-    lines = files.select(F.regexp_extract("text", _record_pattern(separator), 1).alias("line")).distinct()
-    names = lines.select(F.posexplode(_split_fields(F.nullif("line", F.lit("")), separator)))
-    return [name for _, name in sorted((pos, name) for name, pos in names.groupBy("col").min("pos").collect())]
+    lines = files.select(F.regexp_extract("text", _record_pattern(separator), 1).alias("line"))
+    names = lines.select(F.posexplode(_split_fields(F.nullif("line", F.lit("")), separator)).alias("place", "name"))
+    places = names.groupBy("name").min("place").collect()
+    return [name for _, name in sorted((place, name) for name, place in places)]
 
 
 def column_names(
@@ -89,27 +92,37 @@ def column_names(
 
 
 def split_records(
-    files: DataFrame, separator: str = FEED_SEPARATOR, rename: Callable[[Column], Column] | None = None
+    files: DataFrame,
+    columns: Mapping[str, str],
+    separator: str = FEED_SEPARATOR,
+    respell: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """One row per record: the column ``text`` gives way to the arrays ``header`` and ``fields``.
+    """One row per record of each file's ``text``, along with the files' other columns.
 
-    ``rename`` maps each header name, once per file; a name mapped to null binds no field.
+    ``columns`` maps header names to the text columns that receive their fields, which are null where
+    empty or missing. All other fields are listed in ``UNBOUND`` as (name, value), named ``_c<position>``.
+    Headers are matched once per file, after passing through ``respell``.
     """
-    others = [name for name in files.columns if name != "text"]
-    lines = files.select(*others, _records("text", separator).alias("lines"))
-    header = _split_fields(F.get("lines", 0), separator)
-    headed = lines.withColumn("header", F.transform(header, rename) if rename else header)
-    # A plain explode would make Spark split every file again, in a filter for empty arrays.
-    records = headed.select(*others, "header", F.posexplode_outer("lines").alias("line_number", "line"))
-    return records.where(F.col("line_number") > 0).select(
-        *others, "header", _split_fields(F.col("line"), separator).alias("fields")
+    others = all_quoted(name for name in files.columns if name != "text")
+    header = _split_fields(F.get("__lines", 0), separator)
+    wanted = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
+    headed = (
+        files.withColumn("__lines", _records("text", separator))
+        .withColumns({"__header": F.transform(header, respell) if respell else header, "__wanted": wanted})
+        .withColumn("__places", F.expr("transform(__wanted, name -> int(array_position(__header, name)) - 1)"))
+        # Records with no more fields than this have no unbound one, and need not be searched for any.
+        .withColumn("__bound", F.expr("array_min(array_except(sequence(0, size(__wanted)), __places))"))
     )
-
-
-def field_named(name: str) -> Column:
-    """A record's field under this header name; null if it is empty or missing."""
-    position = F.array_position("header", name).cast("int") - 1
-    return F.nullif(F.get("fields", position), F.lit(""))
+    # A plain explode would make Spark split every file a second time, in a filter for empty arrays.
+    records = (
+        headed.selectExpr(*others, "__places", "__bound", "posexplode_outer(__lines) AS (__number, __line)")
+        .where("__number > 0")
+        .withColumn("__fields", _split_fields(F.col("__line"), separator))
+    )
+    cells = (f"nullif(get(__fields, __places[{n}]), '') AS {quoted(name)}" for n, name in enumerate(columns.values()))
+    entries = "transform(__fields, (value, place) -> named_struct('name', '_c' || place, 'value', value))"
+    unbound = f"filter({entries}, (entry, place) -> NOT array_contains(__places, place))"
+    return records.selectExpr(*others, *cells, f"if(size(__fields) > __bound, {unbound}, array()) AS {UNBOUND}")
 
 
 def _as_text(files: DataFrame) -> DataFrame:

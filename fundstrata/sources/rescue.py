@@ -1,49 +1,47 @@
 """Setting aside the fields of a record that have no place in a table, instead of losing them.
 
-The expressions work on the ``header`` and ``fields`` of :func:`fundstrata.sources.delimited.split_records`.
+Both functions take the records of :func:`fundstrata.sources.delimited.split_records` and add
+``_rescued_data``: a JSON object of what was set aside, or null for a clean record.
 """
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundstrata.sources.delimited import field_named
+from fundstrata.functions.names import column
+from fundstrata.sources.delimited import UNBOUND
 
 Reader = Callable[[Column], Column]
 
 RESCUED_DATA = "_rescued_data"
 
 
-def _entry(name: Column, value: Column) -> Column:
-    return F.struct(name.alias("name"), value.alias("value"))
-
-
-def _unbound_fields() -> Column:
-    """Fields beyond the header or under a repeated name, as entries named ``_c<position>``."""
-
-    def entry_if_unbound(value: Column, position: Column) -> Column:
-        bound = F.array_position("header", F.get("header", position)).eqNullSafe(position + 1)
-        return F.when(~bound, _entry(F.concat(F.lit("_c"), position.cast("string")), value))
-
-    regular = (F.size("fields") <= F.size("header")) & (F.array_distinct("header") == F.col("header"))
-    return F.when(regular, F.array()).otherwise(F.array_compact(F.transform("fields", entry_if_unbound)))
-
-
 def _as_json(entries: Column) -> Column:
-    return F.when(F.size(entries) > 0, F.to_json(F.map_from_entries(entries))).alias(RESCUED_DATA)
-
-
-def rescued_fields() -> Column:
-    """A JSON object of the fields that no header name binds, empty ones included; null if none."""
-    return _as_json(_unbound_fields())
-
-
-def rescued_values(readers: Mapping[str, Reader]) -> Column:
-    """A JSON object of the non-empty fields that are unbound or that their reader turns into null."""
-    misfits = []
-    for name, reader in readers.items():
-        text = field_named(name)
-        misfits.append(_entry(F.lit(name), F.when(reader(text).isNull(), text)))
-    entries = F.concat(F.array(*misfits), _unbound_fields())
-    return _as_json(F.filter(entries, lambda entry: entry["value"] != ""))
+    return F.when(F.size(entries) > 0, F.to_json(F.map_from_entries(entries)))
+
+
+def rescue_unbound(records: DataFrame) -> DataFrame:
+    """Set aside the fields that no header name binds, even empty ones."""
+    return records.withColumn(RESCUED_DATA, _as_json(F.col(UNBOUND))).drop(UNBOUND)
+
+
+def convert_or_rescue(records: DataFrame, readers: Mapping[str, Reader], columns: Mapping[str, str]) -> DataFrame:
+    """Convert the columns of the header names in ``readers``.
+
+    A value that its reader turns into null is set aside under its header name, and so are unbound
+    fields that are not empty.
+    """
+    converted = {header: f"__converted{index}" for index, header in enumerate(readers)}
+    texts = {header: column(columns[header]) for header in readers}
+    misfits = (
+        F.struct(F.lit(header).alias("name"), F.when(F.isnull(name), texts[header]).alias("value"))
+        for header, name in converted.items()
+    )
+    entries = F.filter(F.concat(F.array(*misfits), UNBOUND), lambda entry: entry["value"] != "")
+    return (
+        records.withColumns({name: readers[header](texts[header]) for header, name in converted.items()})
+        .withColumns({UNBOUND: entries, **{columns[header]: F.col(name) for header, name in converted.items()}})
+        .drop(*converted.values())
+        .transform(rescue_unbound)
+    )

@@ -23,9 +23,11 @@ from fundstrata.operators.joins import skew_join
 from fundstrata.sources.files import Folder
 
 SliceValue = dt.date | bool | None
+Rebuild = Callable[[DataFrame], DataFrame]
 
 _DATA_PREFIX = "data-"
 _SLICE = "__slice"
+_FEW_FILES = 8
 
 
 @dataclass(frozen=True)
@@ -116,28 +118,27 @@ class Table:
         manifest = self._manifest()
         self._write(manifest, rows, manifest.files_of(slices), progress)
 
-    def replace_keys(
-        self, keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame], progress: Mapping | None = None
-    ) -> None:
-        """Replace the stored rows of the given keys by ``rebuild(those rows)``. Null matches null.
+    def rewrite_around(self, keys: DataFrame, rebuild: Rebuild, progress: Mapping | None = None) -> None:
+        """Replace the files that hold any of the keys by ``rebuild(all rows of those files)``.
 
-        A scan of the key columns finds the files that hold any of the keys; only those are rewritten.
+        A scan of the key columns finds these files, unless the table has too few to be worth it.
         """
         manifest = self._existing_manifest()
-        keys = keys.distinct()
+        touched = manifest.files
+        if len(touched) > _FEW_FILES:
+            located = self._scan(manifest, touched).withColumn("__file", F.col("_metadata.file_path"))
+            paths = _match(located, keys, "left_semi").select("__file").distinct().collect()
+            touched = [_name_in_table(path) for (path,) in paths]
+        self._write(manifest, rebuild(self._scan(manifest, touched)), touched, progress)
 
-        def matched(rows: DataFrame, how: str) -> DataFrame:
-            return skew_join(rows, keys, keys.columns, how, nulls_match=True)
+    def replace_keys(self, keys: DataFrame, rebuild: Rebuild, progress: Mapping | None = None) -> None:
+        """Replace the stored rows of the keys by ``rebuild(those rows)``. Null matches null."""
 
-        touched = []
-        if manifest.files:
-            located = self._scan(manifest, manifest.files).withColumn("__file", F.col("_metadata.file_path"))
-            paths = matched(located, "left_semi").select("__file").distinct().collect()
-            touched = [_name_in_table(path) for (path,) in paths]
-        stored = self._scan(manifest, touched)
-        rebuilt = rebuild(matched(stored, "left_semi"))
-        rows = matched(stored, "left_anti").unionByName(rebuilt, allowMissingColumns=True)
-        self._write(manifest, rows, touched, progress)
+        def rebuild_files(stored: DataFrame) -> DataFrame:
+            rebuilt = rebuild(_match(stored, keys, "left_semi"))
+            return _match(stored, keys, "left_anti").unionByName(rebuilt, allowMissingColumns=True)
+
+        self.rewrite_around(keys, rebuild_files, progress)
 
     def _manifest(self, version: int | None = None) -> _Manifest:
         version = self.version() if version is None else version
@@ -175,6 +176,10 @@ class Table:
         self._publish(_Manifest(base.version + 1, schema, base.slice_by, files, noted))
 
 
+def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return skew_join(rows, keys.distinct(), keys.columns, how, nulls_match=True)
+
+
 def _name_in_table(uri: str) -> str:
     return uri[uri.rindex(f"/{_DATA_PREFIX}") + 1 :]
 

@@ -1,11 +1,12 @@
 """Loading a folder of delimited files into a bronze table whose columns follow the files."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundstrata.functions.parsing import snapshot_date_from_path
+from fundstrata.operators.quality import select_columns
 from fundstrata.sources import delimited
-from fundstrata.sources.rescue import RESCUED_DATA, rescued_fields
+from fundstrata.sources.rescue import RESCUED_DATA, rescue_unbound
 from fundstrata.sources.tables import Table
 from fundstrata.streaming.batches import drain
 
@@ -14,20 +15,22 @@ LINEAGE_COLUMNS = f"{RESCUED_DATA} string, load_dts timestamp, {SOURCE_FILE} str
 
 # Columns that bronze and history tables add; a header of the same name must make way.
 _RESERVED = (RESCUED_DATA, "load_dts", SOURCE_FILE, "snapshot_date", "start_at", "end_at")
+_HEADERS = "feed_columns"
 
 
-def file_lineage() -> list[Column]:
-    """When a record was loaded, from which ``path``, and the date in that file's name, if any."""
-    return [
+def with_lineage(files: DataFrame) -> DataFrame:
+    """Each file's ``text`` with the time of loading, its path, and the date in its name, if any."""
+    return files.select(
+        "text",
         F.current_timestamp().alias("load_dts"),
         F.col("path").alias(SOURCE_FILE),
         snapshot_date_from_path("path").alias("snapshot_date"),
-    ]
+    )
 
 
 def feed_columns(bronze: Table) -> dict[str, str]:
     """Every header name loaded so far, with the name of its column."""
-    return bronze.progress().get("feed_columns", {})
+    return bronze.progress().get(_HEADERS, {})
 
 
 def load_new_files(folder: str, bronze: Table, separator: str = delimited.FEED_SEPARATOR) -> None:
@@ -40,8 +43,7 @@ def load_new_files(folder: str, bronze: Table, separator: str = delimited.FEED_S
     def append(files: DataFrame, progress: dict) -> None:
         headers = delimited.header_names(files, separator)
         columns = delimited.column_names(headers, _RESERVED, known=feed_columns(bronze))
-        fields = [delimited.field_named(header).alias(columns[header]) for header in headers]
-        records = delimited.split_records(files, separator).select(*fields, rescued_fields(), *file_lineage())
-        bronze.append(records, {**progress, "feed_columns": columns})
+        records = rescue_unbound(delimited.split_records(with_lineage(files), columns, separator))
+        bronze.append(select_columns(records, [*columns.values(), *records.columns]), progress | {_HEADERS: columns})
 
     drain(delimited.stream_files(bronze.spark, folder), bronze, append, cache=False)
