@@ -15,5 +15,6 @@ SELECT later.contact_id, later.as_of_date, earlier.as_of_date AS previous_date,
     earlier.firm_crd AS from_firm_crd, later.firm_crd AS to_firm_crd, later.aum,
     earlier.firm_crd IN (SELECT crd FROM selling) AS from_eligible,
     later.firm_crd IN (SELECT crd FROM selling) AS to_eligible
-FROM seen later ASOF JOIN seen earlier ON earlier.contact_id = later.contact_id AND earlier.as_of_date < later.as_of_date
+FROM seen later
+ASOF JOIN seen earlier ON earlier.contact_id = later.contact_id AND earlier.as_of_date < later.as_of_date
 WHERE earlier.firm_crd <> later.firm_crd

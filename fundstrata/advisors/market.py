@@ -1,6 +1,7 @@
 """The market as the vendor's figures show it: totals, movements and consistency."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,21 +60,25 @@ def quintile_moves(overall: DataFrame, until: dt.date | None) -> DataFrame:
         within=["as_of_date"],
         eligible=F.col("rank_aum").isNotNull(),
     )
+    moves = monthly_moves(scored.fillna({"quintile": 0}), months)
+    return moves.groupBy("as_of_date", "from_quintile", "to_quintile").agg(F.count("*").alias("advisors"))
+
+
+def monthly_moves(scores: DataFrame, months: Sequence[dt.date]) -> DataFrame:
+    """For each month but the first: every advisor's best ``quintile`` before and now, null where absent."""
 
     def move(date: str, origin: Column, target: Column) -> Column:
         return F.struct(F.col(date).alias("as_of_date"), origin.alias("origin"), target.alias("target"))
 
     # A month's score ends one move and starts the next.
-    score, unknown = or_zero("quintile"), F.lit(None).cast("int")
+    score, unknown = F.col("quintile"), F.lit(None).cast("int")
     halves = F.array(move("as_of_date", unknown, score), move("next_date", score, unknown))
     return (
-        with_next_date(scored, "as_of_date", months, "next_date")
+        with_next_date(scores, "as_of_date", months, "next_date")
         .select("contact_id", F.inline(halves))
         .where(F.col("as_of_date") > date_literal(min(months, default=None)))
         .groupBy("as_of_date", "contact_id")
         .agg(F.max("origin").alias("from_quintile"), F.max("target").alias("to_quintile"))
-        .groupBy("as_of_date", "from_quintile", "to_quintile")
-        .agg(F.count("*").alias("advisors"))
     )
 
 

@@ -71,8 +71,8 @@ scored AS (
     SELECT *,
         if(by_assets, 6 - ntile(5) OVER (PARTITION BY by_assets ORDER BY rank_aum, tie), NULL)::INT
             AS overall_alt_quintile,
-        if(asset_class IS NULL, NULL, 6 - ntile(5) OVER (PARTITION BY asset_class ORDER BY oz_sales_rank_12mo, tie))::INT
-            AS oz_quintile
+        if(asset_class IS NULL, NULL, 6 - ntile(5) OVER (PARTITION BY asset_class ORDER BY oz_sales_rank_12mo, tie))
+            ::INT AS oz_quintile
     FROM numbered
 )
 SELECT

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundstrata.advisors import backfill, market, marts, models, sales
+from fundstrata.advisors import backfill, lists, market, marts, models, sales
 from fundstrata.advisors.campaign import exclude_placeholders, latest_as_of, month_slice
 from fundstrata.advisors.recommendations import recommend_segments
 from fundstrata.crm.versions import current_investments
@@ -107,6 +107,19 @@ def fuzzy_firm_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.similar_firms(*read_inputs(spark, data_dir, "advisor_overall", "crm_accounts"))
 
 
+def mart_repeated_advisors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advisors whom the latest month of the advisor mart would list more than once, and why."""
+    overall, vehicle, accounts, contacts, record_types = CampaignInputs.from_folder(spark, data_dir)
+    as_of = latest_as_of(vehicle)
+    firms, identities = marts.firm_mart(accounts, record_types, as_of), marts.contact_identities(contacts, accounts)
+    return lists.repeated_advisors(overall, vehicle, firms, identities, as_of)
+
+
+def campaign_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advisors who entered or left the top quintile of the campaign's segment, month by month."""
+    return lists.top_quintile_changes(read_input(spark, data_dir, "advisor_vehicle"))
+
+
 def purchase_propensity(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 5, 31)) -> DataFrame:
     """The learned chance that each advisor buys in the month after ``as_of``."""
     return models.purchase_chances(read_input(spark, data_dir, "advisor_overall"), as_of)

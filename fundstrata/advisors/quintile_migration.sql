@@ -18,7 +18,8 @@ steps AS (
     QUALIFY previous IS NOT NULL
 )
 SELECT as_of_date, from_quintile, to_quintile, count(*) AS advisors
-FROM (SELECT steps.as_of_date, contact_id, score AS from_quintile FROM steps JOIN scored ON scored.as_of_date = previous)
+FROM (SELECT steps.as_of_date, contact_id, score AS from_quintile
+    FROM steps JOIN scored ON scored.as_of_date = previous)
 FULL JOIN (SELECT as_of_date, contact_id, score AS to_quintile FROM steps JOIN scored USING (as_of_date))
     USING (as_of_date, contact_id)
 GROUP BY ALL

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundstrata.crm.objects import CrmObject
 from fundstrata.functions.names import all_quoted, column, quoted
 from fundstrata.operators.frames import union_all
+from fundstrata.operators.joins import skew_join
 from fundstrata.operators.latest import latest_per_key
 from fundstrata.operators.quality import drop_null_keys
 from fundstrata.operators.sequences import with_next
@@ -23,39 +24,57 @@ def replicate(warehouse: Warehouse, crm_object: CrmObject, extracts: DataFrame)
     Every change opens a version that lasts until the record's next change; a delete opens none. Late
     changes take their place by time, and a change that is pulled again replaces its stored version.
 
-    The times of deletes are kept in a side table, because a late change can end at one.
+    Versions take their ends from a two-column log of all changes, which also remembers deletes and
+    archived versions. Rows of hundreds of columns are therefore shuffled only once.
     """
-    replica = warehouse.crm_replica(crm_object.name)
+    replica, archive = warehouse.crm_replica(crm_object.name), warehouse.crm_archive(crm_object.name)
     fresh, progress = unread_rows(extracts, crm_object.cursor, replica)
     if not progress and replica.exists():
         return replica
-    key = crm_object.key
+    key, version = crm_object.key, [crm_object.key, "start_at"]
     replicated = all_quoted(dict.fromkeys([key, *crm_object.columns]))
     changes = drop_null_keys(fresh, [key, crm_object.changed_at]).selectExpr(
         *replicated,
         f"{quoted(crm_object.changed_at)} AS start_at",
-        f"{quoted(crm_object.deleted) if crm_object.deleted else 'false'} IS TRUE AS __deleted",
+        f"{quoted(crm_object.deleted) if crm_object.deleted else 'false'} AS __deleted",
         f"{quoted(crm_object.cursor)} AS __pulled_at",
     )
-    moment = [quoted(key), "start_at"]
-    deletes = warehouse.table(f"crm/{crm_object.name}_deletes")
-    deletes.append(changes.where("__deleted").select(*moment))
-
-    def versions(stored: DataFrame | None = None) -> DataFrame:
-        known = changes if stored is None else changes.unionByName(stored.drop("end_at"), allowMissingColumns=True)
-        winners = latest_per_key(known, [key, "start_at"], ["__pulled_at"]).where("__deleted IS NOT TRUE")
-        # The ends are found on two columns, so that rows of hundreds of columns are shuffled only once.
-        moments = known.select(*moment).union(deletes.read()).distinct()
-        ends = with_next(moments, [key], "start_at", F.col("start_at"), "end_at")
-        return winners.join(ends, [key, "start_at"]).selectExpr(*replicated, "start_at", "end_at")
-
-    if replica.exists():
-        replica.replace_keys(changes.select(quoted(key)), versions, progress)
-    else:
-        replica.overwrite(versions(), progress)
+    log = warehouse.table(f"state/{crm_object.name}_change_times")
+    log.append(changes.select(*all_quoted(version)))
+
+    def versions(known: DataFrame, ends: DataFrame) -> DataFrame:
+        winners = latest_per_key(known, version, ["__pulled_at"]).where("__deleted IS NOT TRUE")
+        return winners.join(ends, version).selectExpr(*replicated, "start_at", "end_at")
+
+    if not replica.exists():
+        replica.overwrite(versions(changes, _ends(log.read(), key)), progress)
+        return replica
+    touched = changes.select(quoted(key)).distinct()
+    ends = _ends(skew_join(log.read(), touched, [key], "left_semi"), key)
+    if archive.exists():
+        _revise_archive(archive, key, changes, ends)
+    replica.replace_keys(
+        touched, lambda stored: versions(union_all([changes, stored.drop("end_at")], fill_missing=True), ends), progress
+    )
     return replica
 
 
+def _ends(change_times: DataFrame, key: str) -> DataFrame:
+    return with_next(change_times.distinct(), [key], "start_at", F.col("start_at"), "end_at")
+
+
+def _revise_archive(archive: Table, key: str, changes: DataFrame, ends: DataFrame) -> None:
+    """Shorten archived versions that a very late change falls into, and drop those pulled again."""
+    version = [key, "start_at"]
+    earliest = changes.groupBy(quoted(key)).agg(F.min("start_at").alias("__earliest"))
+    outdated = skew_join(archive.read(), earliest, [key], condition=F.col("__earliest") < F.col("end_at"))
+    if not outdated.isEmpty():
+        archive.replace_keys(
+            outdated.select(quoted(key)),
+            lambda stored: stored.drop("end_at").join(changes, version, "left_anti").join(ends, version),
+        )
+
+
 def replicate_all(warehouse: Warehouse, extracts: Mapping[CrmObject, DataFrame]) -> list[Table]:
     """Replicate several objects side by side, each from its own pulls and with its own cursor."""
     return run_concurrently(warehouse.spark, lambda item: replicate(warehouse, *item), extracts.items())

@@ -15,7 +15,8 @@ dates AS (
 ),
 kept AS (
     SELECT *,
-        [fund_name, manager_id, strategy, fund_status, fund_size_mn, management_fee_pct, carry_pct, terms_note] AS payload
+        [fund_name, manager_id, strategy, fund_status, fund_size_mn, management_fee_pct, carry_pct, terms_note]
+            AS payload
     FROM fund_snapshots
     WHERE snapshot_date IS NOT NULL AND fund_id IS NOT NULL
     QUALIFY row_number() OVER (

@@ -10,8 +10,10 @@ from fundstrata.feed.extract import SUCCESS
 from fundstrata.feed.registry import ENDPOINT_KEY, active_endpoints
 from fundstrata.functions.dates import date_literal, utc_day, utc_midnight
 from fundstrata.functions.numbers import or_zero
+from fundstrata.functions.parsing import parse_day_stamp
 from fundstrata.operators.frames import local_frame
 from fundstrata.operators.joins import skew_join
+from fundstrata.operators.sequences import with_previous
 from fundstrata.sources.inputs import SCHEMAS
 from fundstrata.warehouse import Warehouse
 
@@ -117,3 +119,28 @@ def freshness(registry: DataFrame, audit_log: DataFrame, today: dt.date | None)
         .withColumns({"days_behind": behind, "overdue": behind.isNull() | (behind >= due_after)})
         .select(*ENDPOINT_KEY, "target_table", "last_run", "last_success", "days_behind", "overdue")
     )
+
+
+def cursor_continuity(audit_log: DataFrame) -> DataFrame:
+    """Per table, how the cursors of successful calls compare with the day of the success before them.
+
+    A cursor past that day means that some days' changes were never requested. One before it only
+    fetches changes again. Calls without a cursor ask for everything and are not compared.
+    """
+    successes = audit_log.where(succeeded() & (F.col("target_table") != ""))
+    # Of calls that start together, the one reaching back furthest decides.
+    cursor = F.min(F.struct(parse_day_stamp("watermark_used").alias("day")))["day"]
+    runs = successes.groupBy("target_table", "created_timestamp").agg(cursor.alias("cursor"))
+    ahead = F.datediff("cursor", "read_until")
+    return (
+        with_previous(runs, ["target_table"], "created_timestamp", utc_day("created_timestamp"), "read_until")
+        .where(ahead.isNotNull())
+        .groupBy("target_table")
+        .agg(
+            F.count_if(ahead == 0).alias("seamless_calls"),
+            F.count_if(ahead < 0).alias("overlapping_calls"),
+            F.count_if(ahead > 0).alias("gapped_calls"),
+            F.sum(F.greatest(ahead, F.lit(0))).alias("days_skipped"),
+            F.min(F.when(ahead > 0, F.col("read_until"))).alias("refetch_from"),
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundstrata.feed import bronze, extract, history, monitoring, registry, typed
+from fundstrata.feed import bronze, drift, extract, history, monitoring, registry, typed
 from fundstrata.feed.fetch import RECORDED_REPLIES, attempt_log, fetch
 from fundstrata.feed.registry import CURSOR, ENDPOINT_KEY
 from fundstrata.feed.stages import raise_on_failure
@@ -105,3 +105,13 @@ def endpoint_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which active endpoints are behind their refresh frequency on the audit log's last day."""
     endpoints, audit_log = read_inputs(spark, data_dir, "endpoint_registry", "feed_audit_log")
     return monitoring.freshness(endpoints, audit_log, monitoring.last_logged_day(audit_log))
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries in which an endpoint added, dropped or reordered columns."""
+    return drift.header_changes(read_input(spark, data_dir, "feed_calls"))
+
+
+def cursor_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each endpoint's successful calls carried on where the previous one had stopped."""
+    return monitoring.cursor_continuity(read_input(spark, data_dir, "feed_audit_log"))

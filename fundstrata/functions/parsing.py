@@ -18,7 +18,8 @@ PLAIN_AMOUNT = r"\A[0-9]{1,12}(\.[0-9]{1,2})?\z"
 FULL_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 LOOSE_ISO_DATE = r"(?s)\A *(?!0000)[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)? *\z"
 US_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
-DATED_FILE_NAME = r"(?s)\A.*_([0-9]{4})([0-9]{2})([0-9]{2})\.csv\z"
+DAY_STAMP = r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\z"
+DATED_FILE_NAME = r"_([0-9]{8})\.csv\z"
 
 
 def _cast_if(text: Column | str, shape: str, data_type: T.DataType | str) -> Column:
@@ -72,11 +73,15 @@ def parse_as(text: Column | str, data_type: T.DataType) -> Column:
             return column(text).try_cast(data_type)
 
 
+def parse_day_stamp(text: Column | str) -> Column:
+    """A real date written exactly as ``yyyyMMdd``."""
+    text = column(text)
+    return F.when(text.rlike(DAY_STAMP), F.regexp_replace(text, DAY_STAMP, "$1-$2-$3")).try_cast("date")
+
+
 def snapshot_date_from_path(path: Column | str) -> Column:
     """The date in a file name that ends in ``_yyyyMMdd.csv``, or null."""
-    path = column(path)
-    iso = F.regexp_replace(path, DATED_FILE_NAME, "$1-$2-$3")
-    return F.when(path.rlike(DATED_FILE_NAME), iso).try_cast("date")
+    return parse_day_stamp(F.regexp_extract(column(path), DATED_FILE_NAME, 1))
 
 
 def parse_key_list(text: Column | str) -> Column:

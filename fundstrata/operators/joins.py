@@ -1,13 +1,11 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundstrata.functions.names import all_quoted, column
+from fundstrata.functions.names import all_quoted, quoted
 
 
 def skew_join(
@@ -31,10 +29,8 @@ def skew_join(
         if left.schema[key].dataType != right.schema[key].dataType:
             raise TypeError(f"Join key {key!r} must have the same type on both sides.")
     aliases = {key: f"__key{index}" for index, key in enumerate(keys)}
-    terms = [F.xxhash64(*all_quoted(keys)) == F.xxhash64(*aliases.values())]
-    for key, alias in aliases.items():
-        terms.append(column(key).eqNullSafe(F.col(alias)) if nulls_match else column(key) == F.col(alias))
-    if condition is not None:
-        terms.append(condition)
-    joined = left.join(right.withColumnsRenamed(aliases), reduce(operator.and_, terms), how)
+    same_hash = f"xxhash64({', '.join(all_quoted(keys))}) = xxhash64({', '.join(aliases.values())})"
+    same_keys = [f"{quoted(key)} {'<=>' if nulls_match else '='} {alias}" for key, alias in aliases.items()]
+    match = F.expr(" AND ".join([same_hash, *same_keys]))
+    joined = left.join(right.withColumnsRenamed(aliases), match if condition is None else match & condition, how)
     return joined.drop(*aliases.values())

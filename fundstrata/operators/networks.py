@@ -6,7 +6,7 @@ of n members costs n rows per step, never the n² links between them.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundstrata.operators.frames import union_all
@@ -47,40 +47,46 @@ def influence(
     shuffled. A member or group with more than ``links_per_part`` links is split over several tasks.
     """
     memberships = materialize(memberships)
-    to_groups = _Links(memberships, "member", "group", links_per_part)
-    to_members = _Links(memberships, "group", "member", links_per_part)
-    even_share = 1 / max(to_groups.senders, 1)
-    scores = to_groups.degrees.withColumn("score", F.lit(even_share))
+    members, groups = (_Side(memberships, name, links_per_part) for name in ("member", "group"))
+    links = skew_join(skew_join(memberships, members.nodes, ["member"]), groups.nodes, ["group"])
+    outward, homeward = members.links_to(groups, links).persist(), groups.links_to(members, links).persist()
+    even_share = 1 / max(members.count, 1)
+    scores = members.nodes.withColumn("score", F.lit(even_share))
     try:
         for step in range(1, steps + 1):
-            group_scores = to_groups.spread(scores, F.sum("share"))
-            scores = to_members.spread(group_scores, (1 - damping) * even_share + damping * F.sum("share"))
+            returned = groups.spread(members.spread(scores, outward, groups), homeward, members)
+            scores = returned.withColumn("score", (1 - damping) * even_share + damping * F.col("score"))
             if step % _STEPS_PER_PLAN == 0 or step == steps:
                 scores = materialize(scores)
     finally:
-        to_groups.links.unpersist()
-        to_members.links.unpersist()
-    return scores.select("member", F.col("degree").alias("groups"), F.col("score").alias("influence"))
-
-
-class _Links:
-    """The links from one side of the network to the other, cached and partitioned by sender."""
-
-    def __init__(self, memberships: DataFrame, sender: str, receiver: str, links_per_part: int):
-        degrees = memberships.groupBy(sender).agg(F.count("*").alias("degree"))
-        self.degrees, sizes = materialize_measured(degrees, senders=F.count("*"), largest=F.max("degree"))
-        self.senders = sizes["senders"]
-        self._receiver, self._keys, self._parts = receiver, [sender], None
-        if (sizes["largest"] or 0) > links_per_part:
-            self._keys, self._parts = [sender, "part"], F.ceil(F.col("degree") / links_per_part)
-            part = F.pmod(F.xxhash64(receiver), self._parts).alias("part")
-            memberships = skew_join(memberships, self.degrees, [sender]).select(sender, receiver, part)
-        self.links = memberships.repartition(*self._keys).persist()
-
-    def spread(self, scores: DataFrame, received: Column) -> DataFrame:
-        """Split each sender's score evenly over its links; ``received`` aggregates the ``share`` column."""
-        if self._parts is not None:
+        outward.unpersist()
+        homeward.unpersist()
+    named = members.nodes.join(scores.select(members.number, "score"), members.number)
+    return named.select("member", F.col(members.degree).alias("groups"), F.col("score").alias("influence"))
+
+
+class _Side:
+    """The members or the groups of a network, numbered so that every step joins on integers."""
+
+    def __init__(self, memberships: DataFrame, name: str, links_per_part: int):
+        self.number, self.degree = f"{name}_number", f"{name}_degree"
+        nodes = memberships.groupBy(name).agg(F.count("*").alias(self.degree)).sortWithinPartitions(name)
+        self.nodes, sizes = materialize_measured(
+            nodes.withColumn(self.number, F.monotonically_increasing_id()), count=F.count("*"), top=F.max(self.degree)
+        )
+        self.count = sizes["count"]
+        self._parts = F.ceil(F.col(self.degree) / links_per_part)
+        self._keys = [self.number, "part"] if (sizes["top"] or 0) > links_per_part else [self.number]
+
+    def links_to(self, other: "_Side", links: DataFrame) -> DataFrame:
+        """The links, partitioned by their end on this side."""
+        parted = links.withColumn("part", F.pmod(F.xxhash64(other.number), self._parts))
+        return parted.select(*self._keys, other.number).repartition(*self._keys)
+
+    def spread(self, scores: DataFrame, links: DataFrame, other: "_Side") -> DataFrame:
+        """Split each node's score evenly over its links, and add up what each node of the other side gets."""
+        if "part" in self._keys:
             scores = scores.withColumn("part", F.explode(F.sequence(F.lit(0), self._parts - 1)))
-        shares = scores.select(*self._keys, (F.col("score") / F.col("degree")).alias("share"))
-        arriving = self.links.join(shares.hint("shuffle_hash"), self._keys)
-        return arriving.groupBy(self._receiver).agg(F.count("*").alias("degree"), received.alias("score"))
+        shares = scores.selectExpr(*self._keys, f"score / {self.degree} AS share")
+        arriving = links.join(shares.hint("shuffle_hash"), self._keys)
+        return arriving.groupBy(other.number).agg(F.count("*").alias(other.degree), F.sum("share").alias("score"))

@@ -1,26 +1,23 @@
 """An exact similarity join on the character trigrams of short texts, such as names.
 
-Two sets that overlap enough must share some of their rarest elements (prefix filtering). Joining
-on single rare trigrams would still be quadratic, since there are only so many trigrams. So texts meet
-on *triples* of their rarest trigrams, after Wang, Li and Feng, "Can we beat the prefix filtering?",
-2012. Common endings such as "capital llc" are never among those, and equal texts are compared once.
+Two sets that overlap enough must share some of their rarest elements (prefix filtering). Joining on
+single rare trigrams would still be quadratic, since there are only so many trigrams. So texts meet on
+*combinations* of their rarest trigrams, after Wang, Li and Feng, "Can we beat the prefix filtering?",
+2012. Common endings such as "capital llc" are not among the rarest, and equal texts are compared once.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundstrata.operators.joins import skew_join
-from fundstrata.session import materialize
+from fundstrata.session import materialize_measured
 
-# Smaller sets have no triple and larger ones too many, so those meet on single trigrams.
-_FEWEST_FOR_TRIPLES, _MOST_FOR_TRIPLES = 3, 80
+# Trigrams per key, by the most trigrams a text may have to spare. Either way it gets under 900 keys.
+_KEY_WIDTHS = {3: 14, 2: 40}
+_TEXTS_PER_TASK = 20_000
 _ROUNDING_SLACK = 1e-9
 
 
-def _trigrams(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))")))
-
-
 def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """(left_text, right_text, similarity) for all distinct ``text`` values at least this similar.
 
@@ -28,47 +25,58 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     """
     sides = left.select("text", F.lit(True).alias("side")).union(right.select("text", F.lit(False)))
     texts = sides.groupBy("text").agg(F.max("side").alias("is_left"), (~F.min("side")).alias("is_right"))
-    texts = materialize(_with_rarest_first(texts, threshold))
-
-    # A left text picks singles or triples; a right text offers whichever a similar one could pick.
-    size = F.size("grams")
-    fewest = _FEWEST_FOR_TRIPLES / threshold
-    wants_triples = size.between(fewest, _MOST_FOR_TRIPLES)
-    meets_singles = ~size.between(fewest / threshold + 1, _MOST_FOR_TRIPLES * threshold - 1)
-    meets_triples = size <= _MOST_FOR_TRIPLES / threshold + 1
-    probes = _keyed(texts.where("is_left"), ~wants_triples, wants_triples).toDF("left_text", "left_size", "key")
-    offers = _keyed(texts.where("is_right"), meets_singles, meets_triples).toDF("right_text", "right_size", "key")
+    texts, counts = materialize_measured(_with_rarest_first(texts), texts=F.count("*"))
+    # Each text is about to become a hundred rows or more, so its bytes say little about a task's work.
+    tasks = max(counts["texts"] // _TEXTS_PER_TASK, left.sparkSession.sparkContext.defaultParallelism)
+    texts = texts.repartition(tasks, "text").withColumn("size", F.size("grams"))
+
+    # A left text has one key width. A right text offers every width that a similar one can have.
+    size = F.col("size")
+    similar_sizes = F.sequence(size - _spare(size, threshold), (size / threshold + _ROUNDING_SLACK).cast("int"))
+    offered = F.explode(F.array_distinct(F.transform(similar_sizes, lambda other: _key_width(other, threshold))))
+    probes = _keyed(texts.where("is_left").withColumn("width", _key_width(size, threshold)), threshold, "left")
+    offers = _keyed(texts.where("is_right").withColumn("width", offered), threshold, "right")
 
     comparable = F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold
     candidates = skew_join(probes, offers, ["key"], condition=comparable).drop("key").distinct()
     shared = F.size(F.array_intersect(_trigrams("left_text"), _trigrams("right_text")))
     similarity = shared / (F.col("left_size") + F.col("right_size") - shared)
-    scored = candidates.select("left_text", "right_text", similarity.alias("similarity"))
+    # Taken out of an array, so that the test is not pushed into the join and repeated for each shared key.
+    scored = candidates.select("left_text", "right_text", F.explode(F.array(similarity)).alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)
 
 
-def _with_rarest_first(texts: DataFrame, threshold: float) -> DataFrame:
-    """Add each text's ``grams`` from rare to common, and how many of them a similar text can lack."""
+def _trigrams(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))")))
+
+
+def _spare(size: Column, threshold: float) -> Column:
+    """How many of a text's trigrams a similar text can lack."""
+    return (size * (1 - threshold) + _ROUNDING_SLACK).cast("int")
+
+
+def _key_width(size: Column, threshold: float) -> Column:
+    spare = _spare(size, threshold)
+    affordable = F.coalesce(*(F.when(spare <= most, width) for width, most in _KEY_WIDTHS.items()), F.lit(1))
+    return F.least(affordable, size - spare)
+
+
+def _with_rarest_first(texts: DataFrame) -> DataFrame:
+    """Add each text's ``grams``, ordered from rare to common."""
     occurrences = texts.withColumn("gram", F.explode(_trigrams("text")))
     counted = skew_join(occurrences, occurrences.groupBy("gram").count(), ["gram"])
     ordered = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    spare = F.floor(F.size("grams") * (1 - threshold) + _ROUNDING_SLACK).cast("int")
-    return counted.groupBy(*texts.columns).agg(ordered.alias("grams")).withColumn("spare", spare)
-
-
-def _keyed(texts: DataFrame, singles: Column, triples: Column) -> DataFrame:
-    return _subsets(texts.where(singles), 1).union(_subsets(texts.where(triples), 3))
+    return counted.groupBy(*texts.columns).agg(ordered.alias("grams"))
 
 
-def _subsets(texts: DataFrame, width: int) -> DataFrame:
-    """(text, size, key) for every choice of ``width`` among a text's ``spare + width`` rarest grams."""
-    rarest = F.slice("grams", 1, F.col("spare") + width)
-    rows = texts.select("text", F.size("grams").alias("size"), F.lit(width).alias("key"), rarest.alias("rest"))
-    for _ in range(width):
-        rows = rows.select("*", F.posexplode("rest").alias("position", "gram")).select(
-            "text",
-            "size",
-            F.xxhash64("key", "gram").alias("key"),
-            F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
+def _keyed(texts: DataFrame, threshold: float, side: str) -> DataFrame:
+    """A row with a ``key`` for every choice of ``width`` among a text's ``spare + width`` rarest trigrams."""
+    rarest = F.slice("grams", 1, _spare(F.col("size"), threshold) + F.col("width"))
+    rows = texts.select("text", "size", "width", F.col("width").alias("key"), rarest.alias("rest"))
+    for chosen in range(max(_KEY_WIDTHS)):
+        choices = F.when(F.col("width") > chosen, F.col("rest")).otherwise(F.array(F.lit("")))
+        rows = rows.select("*", F.posexplode(choices).alias("place", "gram")).withColumns(
+            {"key": F.xxhash64("key", "gram"), "rest": F.slice("rest", F.col("place") + 2, F.size("rest"))}
         )
-    return rows.drop("rest")
+        rows = rows.drop("place", "gram")
+    return rows.select(F.col("text").alias(f"{side}_text"), F.col("size").alias(f"{side}_size"), "key")

@@ -42,8 +42,9 @@ def merge_changes(
     """Merge ``fresh`` changes into a history. ``log`` holds all changes so far, the fresh included.
 
     A late change can split a stored version or give weight to an update that changed nothing, so
-    the touched keys are replayed from the log, starting at the earliest fresh date. For changes on
-    time that is only the newest part of the log. Merging the same changes twice changes nothing.
+    the touched keys are replayed from the log, starting at the earliest fresh date. Changes that come
+    on time need only the newest files of the log and the open versions. Merging the same changes
+    twice changes nothing.
     """
     if not history.exists():
         history.overwrite(history_from_changes(log, layout), progress)
@@ -53,13 +54,11 @@ def merge_changes(
     touched = fresh.select(*all_quoted(layout.keys))
     replayed = skew_join(log.where(column(layout.date) >= since), touched.distinct(), layout.keys, "left_semi")
 
-    def rebuild(stored: DataFrame) -> DataFrame:
-        earlier = ensure_columns(stored, layout.values, like=log).where(F.col("start_at") < since)
-        settled = F.coalesce(F.col("end_at") < since, F.lit(False))
-        versions = history_from_changes(replayed, layout, carried=earlier.where(~settled))
-        return earlier.where(settled).unionByName(versions)
+    def rebuild(unsettled: DataFrame) -> DataFrame:
+        carried = ensure_columns(unsettled, layout.values, like=log).where(F.col("start_at") < since)
+        return history_from_changes(replayed, layout, carried)
 
-    history.replace_keys(touched, rebuild, progress)
+    history.replace_keys(touched, rebuild, progress, among=F.col("end_at").isNull() | (F.col("end_at") >= since))
 
 
 def last_applied_snapshot(history: Table) -> dt.date | None:

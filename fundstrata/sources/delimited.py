@@ -3,7 +3,8 @@
 Spark's CSV source binds fields by position to one schema, so a reordered header swaps values
 silently. It also rewrites line ends inside quotes and cannot tell an empty surplus field from none.
 Here each file is one row, and built-in expressions split it and bind its fields by its
-own header. Files are read in parallel; a single file has to fit in a task's memory.
+own header. A file has to fit in a task's memory while it is cut into records. The records are then
+spread evenly, so that one huge file does not make a slow task nor many tiny ones a fragmented table.
 
 Double-quoted fields may hold separators, line ends and doubled quotes. Lines end in LF or CRLF,
 empty lines are not records, and nothing is trimmed.
@@ -63,10 +64,15 @@ def record_count(text: Column | str, separator: str = FEED_SEPARATOR) -> Column:
     return F.greatest(F.size(_records(text, separator)) - 1, F.lit(0)).cast("bigint")
 
 
+def only_headers(files: DataFrame, separator: str = FEED_SEPARATOR) -> DataFrame:
+    """The files with the array ``header`` in place of their ``text``. An empty file's is null."""
+    lines = files.withColumn("text", F.regexp_extract("text", _record_pattern(separator), 1))
+    return lines.withColumn("header", _split_fields(F.nullif("text", F.lit("")), separator)).drop("text")
+
+
 def header_names(files: DataFrame, separator: str = FEED_SEPARATOR) -> list[str]:
     """The distinct header names in the ``text`` of all files, leftmost first: a table's columns."""
-    lines = files.select(F.regexp_extract("text", _record_pattern(separator), 1).alias("line"))
-    names = lines.select(F.posexplode(_split_fields(F.nullif("line", F.lit("")), separator)).alias("place", "name"))
+    names = only_headers(files, separator).select(F.posexplode_outer("header").alias("place", "name")).dropna()
     places = names.groupBy("name").min("place").collect()
     return [name for _, name in sorted((place, name) for name, place in places)]
 
@@ -117,6 +123,7 @@ def split_records(
     records = (
         headed.selectExpr(*others, "__places", "__bound", "posexplode_outer(__lines) AS (__number, __line)")
         .where("__number > 0")
+        .hint("rebalance")
         .withColumn("__fields", _split_fields(F.col("__line"), separator))
     )
     cells = (f"nullif(get(__fields, __places[{n}]), '') AS {quoted(name)}" for n, name in enumerate(columns.values()))

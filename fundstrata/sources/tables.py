@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,6 +82,8 @@ class Table:
     def read_appended(self, after_version: int) -> DataFrame:
         """The rows that an append-only table has gained since it had the given version."""
         manifest, seen = self._existing_manifest(), set(self._manifest(after_version).files)
+        if not seen.issubset(manifest.files):
+            raise ValueError(f"{self.path} was rewritten after version {after_version}, so its new rows are unknown.")
         return self._scan(manifest, [name for name in manifest.files if name not in seen])
 
     def unused_folders(self) -> list[str]:
@@ -119,26 +121,31 @@ class Table:
         self._write(manifest, rows, manifest.files_of(slices), progress)
 
     def rewrite_around(self, keys: DataFrame, rebuild: Rebuild, progress: Mapping | None = None) -> None:
-        """Replace the files that hold any of the keys by ``rebuild(all rows of those files)``.
-
-        A scan of the key columns finds these files, unless the table has too few to be worth it.
-        """
+        """Replace the files that hold any of the keys by ``rebuild(all rows of those files)``."""
         manifest = self._existing_manifest()
-        touched = manifest.files
-        if len(touched) > _FEW_FILES:
-            located = self._scan(manifest, touched).withColumn("__file", F.col("_metadata.file_path"))
-            paths = _match(located, keys, "left_semi").select("__file").distinct().collect()
-            touched = [_name_in_table(path) for (path,) in paths]
+        touched = self._files_holding(manifest, keys, F.lit(True))
         self._write(manifest, rebuild(self._scan(manifest, touched)), touched, progress)
 
-    def replace_keys(self, keys: DataFrame, rebuild: Rebuild, progress: Mapping | None = None) -> None:
-        """Replace the stored rows of the keys by ``rebuild(those rows)``. Null matches null."""
-
-        def rebuild_files(stored: DataFrame) -> DataFrame:
-            rebuilt = rebuild(_match(stored, keys, "left_semi"))
-            return _match(stored, keys, "left_anti").unionByName(rebuilt, allowMissingColumns=True)
+    def replace_keys(
+        self, keys: DataFrame, rebuild: Rebuild, progress: Mapping | None = None, among: Column | None = None
+    ) -> None:
+        """Replace the stored rows of the keys by ``rebuild(those rows)``. Null matches null.
 
-        self.rewrite_around(keys, rebuild_files, progress)
+        Only rows ``among`` those that meet a condition are replaced, and only their files are rewritten.
+        """
+        manifest, among = self._existing_manifest(), F.lit(True) if among is None else among
+        touched = self._files_holding(manifest, keys, among)
+        stored = self._scan(manifest, touched)
+        kept, replaced = (_match(stored, keys, how, among) for how in ("left_anti", "left_semi"))
+        self._write(manifest, kept.unionByName(rebuild(replaced), allowMissingColumns=True), touched, progress)
+
+    def _files_holding(self, manifest: _Manifest, keys: DataFrame, among: Column) -> list[str]:
+        """Found by a scan of the key columns, unless the table has too few files for that to pay."""
+        if len(manifest.files) <= _FEW_FILES:
+            return manifest.files
+        located = self._scan(manifest, manifest.files).withColumn("__file", F.col("_metadata.file_path"))
+        paths = _match(located, keys, "left_semi", among).select("__file").distinct().collect()
+        return [_name_in_table(path) for (path,) in paths]
 
     def _manifest(self, version: int | None = None) -> _Manifest:
         version = self.version() if version is None else version
@@ -176,8 +183,8 @@ class Table:
         self._publish(_Manifest(base.version + 1, schema, base.slice_by, files, noted))
 
 
-def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return skew_join(rows, keys.distinct(), keys.columns, how, nulls_match=True)
+def _match(rows: DataFrame, keys: DataFrame, how: str, among: Column) -> DataFrame:
+    return skew_join(rows, keys.distinct(), keys.columns, how, nulls_match=True, condition=among)
 
 
 def _name_in_table(uri: str) -> str:

@@ -15,7 +15,6 @@ from fundstrata.feed.monitoring import failed_or_skipped, succeeded
 from fundstrata.functions.dates import utc_day
 from fundstrata.functions.numbers import money_total
 from fundstrata.functions.parsing import mail_address
-from fundstrata.marketing.engagement import is_mail_event
 from fundstrata.marketing.replication import REVISION_ORDER
 from fundstrata.operators.frames import distinct_dates
 from fundstrata.operators.joins import skew_join
@@ -122,8 +121,8 @@ def stream_click_leads(syncs: DataFrame, contacts: DataFrame, warehouse: Warehou
         upsert_latest(events, batch, ["record_id"], REVISION_ORDER, progress)
 
     mails = syncs.where(F.col("object_name") == "email_events").withColumn("recipient", mail_address("recipient"))
-    is_click = is_mail_event("CLICK") & has_keys([*lead, "occurred_at"])
-    mails = mails.select("record_id", *REVISION_ORDER, *lead, "occurred_at", is_click.eqNullSafe(True).alias("is_click"))
+    is_click = F.col("event_type").eqNullSafe("CLICK") & has_keys([*lead, "occurred_at"])
+    mails = mails.select("record_id", *REVISION_ORDER, *lead, "occurred_at", is_click.alias("is_click"))
     events.create(mails.schema)
     leads.create(summarise(events.read()).schema)
     drain(mails, events, update)

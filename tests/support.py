@@ -3,15 +3,20 @@
 import datetime as dt
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundstrata.operators.frames import local_frame
+from fundstrata.sources.files import Folder
 from fundstrata.sources.inputs import SCHEMAS
+from fundstrata.sources.tables import Table
 
 
 def day(number: int) -> dt.date:
@@ -69,3 +74,27 @@ def assert_same_result(actual: DataFrame | pa.Table, expected: pa.Table) -> None
     assert len(surplus) == len(missing), f"{len(surplus)} surplus {surplus[:2]}, {len(missing)} missing {missing[:2]}"
     for left, right in zip(surplus, missing, strict=True):
         assert all(map(_close, left, right)), f"{left} != {right}"
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+@contextmanager
+def stop_before_writing(table: Table) -> Iterator[None]:
+    """Expect the enclosed job to stop after writing this table's data files but before publishing them."""
+    publish = Folder.publish_text
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.uri.endswith(f"{table.path}/_manifests"):
+            raise Stopped("stopped on purpose")
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan, after running it so that adaptive execution has had its say."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
