@@ -39,7 +39,7 @@ def _load(folder: str, table: Table, schema: StructType) -> None:
         records = delimited.split_records(with_lineage(files), columns, ",", _plain_spelling)
         table.append(convert_or_rescue(records, readers, columns), progress)
 
-    drain(delimited.stream_files(table.spark, folder), table, append, cache=False)
+    drain(delimited.stream_files(table.spark, folder), table, append)
 
 
 def load_extracts(warehouse: Warehouse, documents: str) -> None:

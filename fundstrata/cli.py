@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from fundstrata.advisors.extracts import load_extracts, loaded_months
 from fundstrata.catalog import all_queries
+from fundstrata.crm.archive import archive_versions
 from fundstrata.crm.objects import STANDARD_OBJECTS, CrmObject
 from fundstrata.crm.replication import replica_sizes, replicate_all
 from fundstrata.feed.fetch import RECORDED_REPLIES
@@ -69,6 +70,14 @@ def _crm(spark: SparkSession, args: argparse.Namespace) -> None:
     replica_sizes(warehouse, args.objects).orderBy("object_name").show(_SHOWN_ROWS, truncate=False)
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move old versions from the CRM replicas to their archives."""
+    warehouse = Warehouse(spark, args.root)
+    for crm in args.objects:
+        archive_versions(warehouse.crm_replica(crm.name), warehouse.crm_archive(crm.name), crm.key, args.closed_before)
+    replica_sizes(warehouse, args.objects).orderBy("object_name").show(_SHOWN_ROWS, truncate=False)
+
+
 def _marketing(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert new syncs of the marketing objects into their latest-state tables."""
     replicate_objects(Warehouse(spark, args.root), read_input(spark, args.data, "marketing_extracts"))
@@ -130,8 +139,10 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--days", required=True, nargs="+", type=dt.date.fromisoformat, help="UTC days to run")
     for feed_run in (live, replay):
         feed_run.add_argument("--domains", nargs="+", default=LOADED_DOMAINS, help="the domains to load")
-    crm = command(_crm, "root", "pulls")
-    crm.add_argument("--objects", type=_crm_objects, default=STANDARD_OBJECTS, help="a JSON list of object settings")
+    crm, archive = command(_crm, "root", "pulls"), command(_archive, "root")
+    archive.add_argument("--closed-before", required=True, type=dt.date.fromisoformat, help="a UTC day")
+    for crm_job in (crm, archive):
+        crm_job.add_argument("--objects", type=_crm_objects, default=STANDARD_OBJECTS, help="a JSON file of settings")
     command(_marketing, "root", "data")
     command(_vendor, "root", "documents")
     command(_monthly, "root").add_argument("--data", help="a folder of input tables; else the warehouse's own")

@@ -49,6 +49,7 @@ def influence(
     memberships = materialize(memberships)
     members, groups = (_Side(memberships, name, links_per_part) for name in ("member", "group"))
     links = skew_join(skew_join(memberships, members.nodes, ["member"]), groups.nodes, ["group"])
+    links = materialize(links.drop("member", "group"))
     outward, homeward = members.links_to(groups, links).persist(), groups.links_to(members, links).persist()
     even_share = 1 / max(members.count, 1)
     scores = members.nodes.withColumn("score", F.lit(even_share))

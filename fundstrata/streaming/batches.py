@@ -14,12 +14,14 @@ def has_batch(table: Table, progress: dict) -> bool:
     return table.progress().get("batch", -1) >= progress["batch"]
 
 
-def drain(stream: DataFrame, table: Table, write_batch: BatchWriter, *, cache: bool = True) -> None:
+def drain(stream: DataFrame, table: Table, write_batch: BatchWriter, *, cache: bool = False) -> None:
     """Call ``write_batch(rows, progress)`` for every batch that is available, then stop.
 
     The writer must store ``progress`` with its last write, which must go to ``table``. A batch that
     Spark replays after a crash is then recognised and skipped. The stream's checkpoint lies inside
     the table's folder, since batch numbers mean nothing without it.
+
+    A writer that goes over a batch several times should ask to ``cache`` it.
     """
 
     def write_once(rows: DataFrame, batch_id: int) -> None:

@@ -18,7 +18,7 @@ from fundstrata.warehouse import Warehouse
 
 def _deciding_columns(changes: DataFrame, layout: FeedLayout) -> DataFrame:
     names = [layout.date, *layout.arrival, *filter(None, [layout.action])]
-    return usable_rows(changes, layout).select(*layout.record(), *all_quoted(names))
+    return changes.select(*layout.record(), *all_quoted(names))
 
 
 def stream_history(changes: DataFrame, layout: FeedLayout, warehouse: Warehouse, name: str) -> None:
@@ -30,13 +30,14 @@ def stream_history(changes: DataFrame, layout: FeedLayout, warehouse: Warehouse,
     history, log = warehouse.history(name), warehouse.table(f"state/{name}_changes")
 
     def merge(batch: DataFrame, progress: dict) -> None:
-        dropped = Counter(history.progress().get("dropped"))
-        dropped.update(count_key_failures(batch, layout.keys))
         if not has_batch(log, progress):
-            log.append(_deciding_columns(batch, layout), progress)
-        merge_changes(history, log.read(), batch, layout, {**progress, "dropped": dropped})
+            log.append(batch, progress)
+        fresh = log.read_appended(log.version() - 1)
+        dropped = Counter(history.progress().get("dropped"))
+        dropped.update(count_key_failures(fresh, layout.keys))
+        merge_changes(history, log.read(), fresh, layout, progress | {"dropped": dropped})
 
-    drain(changes, history, merge)
+    drain(_deciding_columns(changes, layout), history, merge)
 
 
 def _state_table(warehouse: Warehouse, name: str) -> Table:
@@ -52,10 +53,10 @@ def stream_current_state(changes: DataFrame, layout: FeedLayout, warehouse: Ware
     state = _state_table(warehouse, name)
 
     def apply(batch: DataFrame, progress: dict) -> None:
-        rows = _deciding_columns(batch, layout).withColumn("deleted", layout.is_delete())
-        upsert_latest(state, rows, layout.keys, [layout.date, *layout.precedence()], progress)
+        upsert_latest(state, batch, layout.keys, [layout.date, *layout.precedence()], progress)
 
-    drain(changes, state, apply)
+    usable = _deciding_columns(usable_rows(changes, layout), layout)
+    drain(usable.withColumn("deleted", layout.is_delete()), state, apply)
 
 
 def read_current_state(layout: FeedLayout, warehouse: Warehouse, name: str) -> DataFrame:

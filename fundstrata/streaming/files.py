@@ -46,4 +46,4 @@ def load_new_files(folder: str, bronze: Table, separator: str = delimited.FEED_S
         records = rescue_unbound(delimited.split_records(with_lineage(files), columns, separator))
         bronze.append(select_columns(records, [*columns.values(), *records.columns]), progress | {_HEADERS: columns})
 
-    drain(delimited.stream_files(bronze.spark, folder), bronze, append, cache=False)
+    drain(delimited.stream_files(bronze.spark, folder), bronze, append)

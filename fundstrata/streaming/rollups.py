@@ -58,7 +58,7 @@ def stream_outcome_counts(audit_rows: DataFrame, warehouse: Warehouse) -> None:
     dated = audit_rows.withColumn("run_day", utc_day("created_timestamp"))
     seen.create(dated.schema)
     counts.create(summarise(dated).schema)
-    drain(dated, seen, update)
+    drain(dated, seen, update, cache=True)
 
 
 def stream_fund_capital(extracts: DataFrame, warehouse: Warehouse) -> None:
@@ -88,7 +88,7 @@ def stream_fund_capital(extracts: DataFrame, warehouse: Warehouse) -> None:
     pulls = pulls.select("investment_id", *INVESTMENT_ORDER, "is_deleted", *group, *amounts)
     investments.create(pulls.schema)
     totals.create(add_up(contributions(investments.read(), 1)).schema)
-    drain(pulls, investments, update)
+    drain(pulls, investments, update, cache=True)
 
 
 def stream_click_leads(syncs: DataFrame, contacts: DataFrame, warehouse: Warehouse) -> None:
@@ -125,4 +125,4 @@ def stream_click_leads(syncs: DataFrame, contacts: DataFrame, warehouse: Warehou
     mails = mails.select("record_id", *REVISION_ORDER, *lead, "occurred_at", is_click.alias("is_click"))
     events.create(mails.schema)
     leads.create(summarise(events.read()).schema)
-    drain(mails, events, update)
+    drain(mails, events, update, cache=True)
