@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundstrata.crm.versions import distinct_versions
+from fundstrata.operators.frames import distinct_dates
 from fundstrata.operators.joins import skew_join
 from fundstrata.operators.latest import first_per_key
 from fundstrata.operators.periods import versions_at_close
 from fundstrata.operators.ranking import with_quintile
+from fundstrata.sources.tables import Table
+from fundstrata.warehouse import Warehouse
 
 SEGMENT_LIST = ["as_of_date", "asset_class", "vehicle_wrapper"]
 
@@ -43,3 +46,17 @@ def segment_quintiles(vehicle: DataFrame) -> DataFrame:
     listed = vehicle.dropna(subset=SEGMENT_LIST).select(*SEGMENT_LIST, "contact_id", "sales_rank_12mo", "rank_aum")
     order = [F.asc_nulls_last(name) for name in ("sales_rank_12mo", "rank_aum", "contact_id")]
     return with_quintile(listed, "quintile", order, within=SEGMENT_LIST)
+
+
+def backfill_firms(warehouse: Warehouse, vehicle: DataFrame, accounts: DataFrame, record_types: DataFrame) -> Table:
+    """Reload the mart ``firm_history`` for every month of ``vehicle``. Other months stay."""
+    mart, months = warehouse.mart("firm_history"), distinct_dates(vehicle, "as_of_date")
+    mart.replace_slices(months, firms_as_they_stood(accounts, record_types, months))
+    return mart
+
+
+def backfill_quintiles(warehouse: Warehouse, vehicle: DataFrame) -> Table:
+    """Reload the mart ``segment_quintiles`` for every month of ``vehicle``. Other months stay."""
+    mart = warehouse.mart("segment_quintiles")
+    mart.replace_slices(distinct_dates(vehicle, "as_of_date"), segment_quintiles(vehicle))
+    return mart

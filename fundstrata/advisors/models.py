@@ -28,6 +28,7 @@ SEGMENT_FEATURES = {
 _STABLE_DIGITS = 6
 _SEED = 17
 _POINTS_PER_PARTITION = 500_000
+_FEWEST_PARTITIONS = 4
 
 
 def _stable(number: float) -> float:
@@ -107,7 +108,7 @@ def redemption_chances(vehicle: DataFrame, as_of: dt.date, outcome_date: dt.date
 
 def behavioural_segments(advisors: DataFrame, segments: int = 5) -> DataFrame:
     """One month's advisors, clustered by k-means on their standardised log assets, sales and trading."""
-    features = [log_size(F.max(figure)).alias(name) for name, figure in SEGMENT_FEATURES.items()]
+    features = [F.max(log_size(figure)).alias(name) for name, figure in SEGMENT_FEATURES.items()]
     points, summary = materialize_measured(
         drop_null_keys(advisors, ["contact_id"]).groupBy("contact_id").agg(*features),
         points=F.count("*"),
@@ -122,7 +123,7 @@ def behavioural_segments(advisors: DataFrame, segments: int = 5) -> DataFrame:
     ]
     points = points.withColumn("features", array_to_vector(F.array(*scaled)))
     # The seeded start depends on where rows lie, so their layout must follow from the data alone.
-    partitions = summary["points"] // _POINTS_PER_PARTITION + 1
+    partitions = max(summary["points"] // _POINTS_PER_PARTITION, _FEWEST_PARTITIONS)
     arranged = points.repartition(partitions, "contact_id").sortWithinPartitions("contact_id")
     model = KMeans(k=segments, seed=_SEED, maxIter=100, tol=1e-3).fit(arranged)
     segment = (F.col("prediction") + 1).alias("segment")

@@ -8,7 +8,6 @@ from fundstrata.advisors import backfill, lists, market, marts, models, sales
 from fundstrata.advisors.campaign import exclude_placeholders, latest_as_of, month_slice
 from fundstrata.advisors.recommendations import recommend_segments
 from fundstrata.crm.versions import current_investments
-from fundstrata.operators.frames import distinct_dates
 from fundstrata.plans.monthly import CampaignInputs, load_month
 from fundstrata.sources.inputs import read_input, read_inputs
 from fundstrata.warehouse import Warehouse
@@ -45,18 +44,14 @@ def overall_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def firm_attributes_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the firms of every month from the CRM as it stood then."""
-    months = distinct_dates(read_input(spark, data_dir, "advisor_vehicle"), "as_of_date")
-    accounts, record_types = read_inputs(spark, data_dir, "crm_accounts", "crm_record_types")
-    mart = Warehouse.scratch(spark).mart("firm_history")
-    mart.replace_slices(months, backfill.firms_as_they_stood(accounts, record_types, months))
-    return mart.read()
+    tables = read_inputs(spark, data_dir, "advisor_vehicle", "crm_accounts", "crm_record_types")
+    return backfill.backfill_firms(Warehouse.scratch(spark), *tables).read()
 
 
 def segment_quintiles_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and store the advisors of every product segment and month."""
-    mart = Warehouse.scratch(spark).mart("segment_quintiles")
-    mart.overwrite(backfill.segment_quintiles(read_input(spark, data_dir, "advisor_vehicle")))
-    return mart.read()
+    vehicle = read_input(spark, data_dir, "advisor_vehicle")
+    return backfill.backfill_quintiles(Warehouse.scratch(spark), vehicle).read()
 
 
 def quintile_migration(spark: SparkSession, data_dir: str) -> DataFrame:

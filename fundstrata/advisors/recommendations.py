@@ -40,6 +40,7 @@ def recommend_segments(vehicle: DataFrame, as_of: dt.date, choices: int = 3) ->
         .join(catalogue, "segment")
         .select("segment", "choice", affinity.alias("score"))
     )
+    # This window sees one row per segment of the catalogue.
     by_holders = Window.orderBy(F.desc("holders"), "segment")
     popular = catalogue.select(F.col("segment").alias("choice"), F.row_number().over(by_holders).alias("place"))
 

@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from fundstrata.advisors.backfill import backfill_firms, backfill_quintiles
 from fundstrata.advisors.extracts import load_extracts, loaded_months
 from fundstrata.catalog import all_queries
 from fundstrata.crm.archive import archive_versions
@@ -101,6 +102,13 @@ def _monthly(spark: SparkSession, args: argparse.Namespace) -> None:
     monthly.mart_contents(warehouse).orderBy("mart", "as_of_date", "quintile").show(_SHOWN_ROWS, truncate=False)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reload the past firm attributes and all segments' quintiles for every delivered month."""
+    warehouse, inputs = Warehouse(spark, args.root), monthly.CampaignInputs.from_folder(spark, args.data)
+    backfill_firms(warehouse, inputs.vehicle, inputs.accounts, inputs.record_types)
+    backfill_quintiles(warehouse, inputs.vehicle)
+
+
 def _instant(text: str) -> dt.datetime:
     given = dt.datetime.fromisoformat(text)
     return given.astimezone(dt.timezone.utc) if given.tzinfo else given.replace(tzinfo=dt.timezone.utc)
@@ -146,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_marketing, "root", "data")
     command(_vendor, "root", "documents")
     command(_monthly, "root").add_argument("--data", help="a folder of input tables; else the warehouse's own")
+    command(_backfill, "root", "data")
     return parser
 
 

@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,9 @@ def skew_join(
         if left.schema[key].dataType != right.schema[key].dataType:
             raise TypeError(f"Join key {key!r} must have the same type on both sides.")
     aliases = {key: f"__key{index}" for index, key in enumerate(keys)}
-    same_hash = f"xxhash64({', '.join(all_quoted(keys))}) = xxhash64({', '.join(aliases.values())})"
+    # Seeded by the right side, so that two lookups in a row on one key do not share a shuffle either.
+    seed = zlib.crc32(",".join(right.columns).encode())
+    same_hash = f"xxhash64({seed}, {', '.join(all_quoted(keys))}) = xxhash64({seed}, {', '.join(aliases.values())})"
     same_keys = [f"{quoted(key)} {'<=>' if nulls_match else '='} {alias}" for key, alias in aliases.items()]
     match = F.expr(" AND ".join([same_hash, *same_keys]))
     joined = left.join(right.withColumnsRenamed(aliases), match if condition is None else match & condition, how)

@@ -39,7 +39,7 @@ def nearest_source(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def influence(
-    memberships: DataFrame, steps: int = 20, damping: float = 0.85, links_per_part: int = 1_000_000
+    memberships: DataFrame, steps: int = 20, damping: float = 0.85, links_per_part: int = 100_000
 ) -> DataFrame:
     """(member, groups, influence): PageRank of a walk from a member to one of its groups and on.
 

@@ -44,6 +44,8 @@ def run_feed_days(
     run and otherwise changes nothing. Landed files are loaded even if extraction breaks off, and the
     failure report is written whatever happens. Returns each table's bronze and history results.
     """
+    if not warehouse.registry.exists():
+        raise FileNotFoundError(f"The warehouse at {warehouse.root} has no registry. Run the setup first.")
     try:
         try:
             _extract(warehouse, days, calls, source)

@@ -2,9 +2,10 @@
 
 Spark's CSV source binds fields by position to one schema, so a reordered header swaps values
 silently. It also rewrites line ends inside quotes and cannot tell an empty surplus field from none.
-Here each file is one row, and built-in expressions split it and bind its fields by its
-own header. A file has to fit in a task's memory while it is cut into records. The records are then
-spread evenly, so that one huge file does not make a slow task nor many tiny ones a fragmented table.
+Here each file is one row, which built-in expressions split and bind by that file's own header.
+
+A file has to fit in a task's memory while it is cut into records. The records are then spread
+evenly, so that one huge file does not make a slow task nor many tiny ones a fragmented table.
 
 Double-quoted fields may hold separators, line ends and doubled quotes. Lines end in LF or CRLF,
 empty lines are not records, and nothing is trimmed.
@@ -24,19 +25,19 @@ FILE_PATTERN = "*.csv"
 UNBOUND = "__unbound"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
-_LINE_END = r"(?:\r?\n)"
+_FILE_OPTIONS = {"pathGlobFilter": FILE_PATTERN, "recursiveFileLookup": True}
 
-
-def _field_pattern(separator: str) -> str:
-    """All quantifiers are possessive, so matching needs no stack however long the field is."""
-    return rf'(?:"(?:[^"]++|"")*+")?+(?:[^{re.escape(separator)}\r\n]++|\r(?!\n))*+'
+# All quantifiers are possessive, so matching needs no stack however long a field is.
+_BYTE_ORDER_MARK = r"\x{FEFF}"
+_LINE_END = r"(?:\r?\n)"
+_QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 def _record_pattern(separator: str) -> str:
-    """The next record, as group 1, after any empty lines."""
-    field = _field_pattern(separator)
-    return rf"\G{_BYTE_ORDER_MARK}{_LINE_END}*+(?!\z)({field}(?:{re.escape(separator)}{field})*+)"
+    """The next record, as group 1, after any empty lines. A quote opens a field only at its start."""
+    at_field_start = rf"(?<![^{re.escape(separator)}\n{_BYTE_ORDER_MARK}])"
+    record = rf'(?:[^"\r\n]++|{at_field_start}{_QUOTED}|"|\r(?!\n))++'
+    return rf"\G(?:\A{_BYTE_ORDER_MARK})?+{_LINE_END}*+({record})"
 
 
 def _unquote(field: Column) -> Column:
@@ -45,9 +46,10 @@ def _unquote(field: Column) -> Column:
 
 
 def _split_fields(record: Column, separator: str) -> Column:
-    pattern = F.lit(f"({_field_pattern(separator)}){re.escape(separator)}")
+    between = re.escape(separator)
+    pattern = F.lit(f"((?:{_QUOTED})?+[^{between}]*+){between}")
     with_quotes = F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), pattern), _unquote)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, re.escape(separator)))
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, between))
 
 
 def _records(text: Column | str, separator: str) -> Column:
@@ -112,18 +114,18 @@ def split_records(
     others = all_quoted(name for name in files.columns if name != "text")
     header = _split_fields(F.get("__lines", 0), separator)
     wanted = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
+    # Per file: where each column's field stands (-1 if nowhere), and the first position that binds none.
     headed = (
         files.withColumn("__lines", _records("text", separator))
         .withColumns({"__header": F.transform(header, respell) if respell else header, "__wanted": wanted})
         .withColumn("__places", F.expr("transform(__wanted, name -> int(array_position(__header, name)) - 1)"))
-        # Records with no more fields than this have no unbound one, and need not be searched for any.
         .withColumn("__bound", F.expr("array_min(array_except(sequence(0, size(__wanted)), __places))"))
     )
     # A plain explode would make Spark split every file a second time, in a filter for empty arrays.
     records = (
         headed.selectExpr(*others, "__places", "__bound", "posexplode_outer(__lines) AS (__number, __line)")
         .where("__number > 0")
-        .hint("rebalance")
+        .hint("rebalance", "__number")
         .withColumn("__fields", _split_fields(F.col("__line"), separator))
     )
     cells = (f"nullif(get(__fields, __places[{n}]), '') AS {quoted(name)}" for n, name in enumerate(columns.values()))
@@ -138,12 +140,11 @@ def _as_text(files: DataFrame) -> DataFrame:
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row (path, length, text) per CSV file at any depth below ``folder``."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=FILE_PATTERN, recursiveFileLookup=True)
-    return _as_text(reader.load(folder))
+    return _as_text(spark.read.load(folder, "binaryFile", **_FILE_OPTIONS))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """Like :func:`read_files`, as a stream that delivers every file once."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    options = {"pathGlobFilter": FILE_PATTERN, "recursiveFileLookup": True}
-    return _as_text(reader.options(**options, maxFilesPerTrigger=files_per_batch).load(folder))
+    # By default Spark passes over a file that is copied in with a modification time over a week old.
+    limits = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+    return _as_text(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS, **limits))

@@ -10,8 +10,10 @@ Nothing here deletes a file. A table has one writer at a time and any number of
 import datetime as dt
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +34,20 @@ _FEW_FILES = 8
 
 @dataclass(frozen=True)
 class _Manifest:
+    """One version of a table. ``written`` counts the files in each folder, including replaced ones."""
+
     version: int = 0
     schema: StructType = field(default_factory=StructType)
     slice_by: str | None = None
     files: list[str] = field(default_factory=list)
+    written: dict[str, int] = field(default_factory=dict)
     progress: dict = field(default_factory=dict)
 
+    def fewest_paths(self, files: list[str]) -> list[str]:
+        """A folder stands for all its files, since one listing is far cheaper than a lookup per file."""
+        whole = {folder for folder, count in Counter(map(dirname, files)).items() if count == self.written[folder]}
+        return [*sorted(whole), *(name for name in files if dirname(name) not in whole)]
+
     def files_of(self, slices: Iterable[SliceValue]) -> list[str]:
         if self.files and not self.slice_by:
             raise ValueError("The table is not sliced.")
@@ -167,7 +177,8 @@ class Table:
     def _scan(self, manifest: _Manifest, files: list[str]) -> DataFrame:
         if not files:
             return local_frame(self.spark, [], manifest.schema.toNullable())
-        return self.spark.read.schema(manifest.schema).parquet(*(f"{self.path}/{name}" for name in files))
+        paths = (f"{self.path}/{name}" for name in manifest.fewest_paths(files))
+        return self.spark.read.schema(manifest.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, base: _Manifest, rows: DataFrame, replaced: list[str], progress: Mapping | None) -> None:
         rows, schema = _fit(rows, base.schema)
@@ -177,10 +188,11 @@ class Table:
             rows.withColumn(_SLICE, value).write.partitionBy(_SLICE).parquet(folder)
         else:
             rows.write.parquet(folder)
-        written = self.spark.read.schema(schema).parquet(folder, recursiveFileLookup=True).inputFiles()
-        files = sorted(set(base.files).difference(replaced).union(map(_name_in_table, written)))
+        listing = self.spark.read.schema(schema).parquet(folder, recursiveFileLookup=True).inputFiles()
+        kept, added = set(base.files).difference(replaced), set(map(_name_in_table, listing))
+        written = {name: base.written[name] for name in map(dirname, kept)} | Counter(map(dirname, added))
         noted = {**base.progress, **(progress or {})}
-        self._publish(_Manifest(base.version + 1, schema, base.slice_by, files, noted))
+        self._publish(_Manifest(base.version + 1, schema, base.slice_by, sorted(kept | added), written, noted))
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str, among: Column) -> DataFrame:
@@ -193,7 +205,7 @@ def _name_in_table(uri: str) -> str:
 
 def _fit(rows: DataFrame, stored: StructType) -> tuple[DataFrame, StructType]:
     """``rows`` in the stored types with required columns checked, and the schema with their new columns."""
-    given = {given.name: given for given in rows.schema.toNullable()}
+    given = {found.name: found for found in rows.schema.toNullable()}
     changed = {}
     for declared in stored:
         found = given.pop(declared.name, None)
@@ -203,4 +215,4 @@ def _fit(rows: DataFrame, stored: StructType) -> tuple[DataFrame, StructType]:
         if not declared.nullable:
             value = F.coalesce(value, F.raise_error(f"Column {declared.name} is required but null."))
         changed[declared.name] = value
-    return rows.withColumns(changed) if changed else rows, StructType([*stored, *given.values()])
+    return rows.withColumns(changed), StructType([*stored, *given.values()])

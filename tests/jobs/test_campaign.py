@@ -1,6 +1,7 @@
 """Vendor files, marts and the monthly run. Names and file contents are made up for the test."""
 
 import json
+import os
 
 import pytest
 
@@ -83,6 +84,7 @@ def test_vendor_files_load_once_by_name_and_keep_what_does_not_fit(warehouse, tm
     (folder / "January.csv").write_text('As Of Date,Contact ID,Asset Class,AUM\r\n1/31/2025,1,"Real, Estate",1.5\r\n')
     load_extracts(warehouse, str(tmp_path / "documents"))
     (folder / "February.csv").write_text("aum,Remark,contact_id,as_of_date\n#N/A,call back,2,2025-02-28")
+    os.utime(folder / "February.csv", (moment(1).timestamp(),) * 2)
     (folder / "notes.txt").write_text("not\nan extract")
     load_extracts(warehouse, str(tmp_path / "documents"))
     loaded = warehouse.advisor_extract("advisor_vehicle").read().orderBy("contact_id")

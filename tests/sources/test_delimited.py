@@ -40,13 +40,14 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark):
 
 def test_irregular_records_are_kept(spark):
     text = '\N{BYTE ORDER MARK}A|B\n\nshort\r\n\r\n1|2|3|\n5" pipe|6\n \n|\n'
-    assert records(spark, text) == [
+    expected = [
         ("short", None, None),
         ("1", "2", '{"_c2":"3","_c3":""}'),
         ('5" pipe', "6", None),
         (" ", None, None),
         (None, None, None),
     ]
+    assert bag(records(spark, text)) == bag(expected)
 
 
 def test_a_repeated_header_name_binds_once_and_the_rest_is_rescued(spark):
@@ -65,7 +66,7 @@ def test_header_names_that_spark_cannot_tell_apart_get_their_own_columns():
 
 def test_values_that_do_not_fit_their_type_become_null_and_are_rescued(spark):
     text = "DEAL ID|DEAL DATE|SIZE (MN)|NOTE\n7|1/2/2025|1.5|x|\nseven|2025-02-30|1,250||extra"
-    clean, dirty = tuples(read_typed(local_frame(spark, [(text,)], "text string")))
+    clean, dirty = tuples(read_typed(local_frame(spark, [(text,)], "text string")).orderBy("DEAL ID", ascending=False))
     assert clean == (7, day(2), Decimal("1.50"), "x", None)
     assert dirty[:4] == (None,) * 4
     assert json.loads(dirty[4]) == {"DEAL ID": "seven", "DEAL DATE": "2025-02-30", "SIZE (MN)": "1,250", "_c4": "extra"}

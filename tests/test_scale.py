@@ -15,8 +15,9 @@ def hot_rows(spark):
     return spark.range(0, 30_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_hot_key_is_split_even_between_two_aggregations(hot_rows, settings, how):
+@pytest.fixture
+def as_if_large(settings) -> None:
+    """Size limits under which Spark plans small inputs as it would huge ones."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -25,6 +26,10 @@ def test_a_hot_key_is_split_even_between_two_aggregations(hot_rows, settings, ho
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_split_even_between_two_aggregations(hot_rows, as_if_large, how):
     totals = hot_rows.where("key % 2 = 0").groupBy("key").count()
 
     def plan_of(joined) -> str:
@@ -34,6 +39,12 @@ def test_a_hot_key_is_split_even_between_two_aggregations(hot_rows, settings, ho
     assert "skew=true" in plan_of(skew_join(hot_rows, totals, ["key"], how))
 
 
+def test_a_hot_key_is_split_in_both_of_two_lookups(hot_rows, as_if_large):
+    counted = skew_join(hot_rows, hot_rows.groupBy("key").count(), ["key"], "left")
+    joined = skew_join(counted, hot_rows.groupBy("key").max("id"), ["key"], "left")
+    assert executed_plan(joined.groupBy().sum()).count("skew=true") == 2
+
+
 def test_join_keys_of_different_types_are_refused(hot_rows):
     with pytest.raises(TypeError, match="same type"):
         skew_join(hot_rows, hot_rows.select(F.col("key").cast("int")), ["key"])
