@@ -6,15 +6,15 @@ files with a header may lie at any depth below them.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from fundstrata.functions.parsing import parse_as
 from fundstrata.operators.frames import union_all
 from fundstrata.session import run_concurrently
-from fundstrata.sources import delimited
-from fundstrata.sources.files import Folder
+from fundstrata.sources.documents import read_documents
+from fundstrata.sources.files import Folder, stream_files
 from fundstrata.sources.inputs import SCHEMAS
 from fundstrata.sources.rescue import RESCUED_DATA, convert_or_rescue
 from fundstrata.sources.tables import Table
@@ -24,10 +24,7 @@ from fundstrata.warehouse import Warehouse
 
 EXTRACTS = ("advisor_overall", "advisor_vehicle")
 
-
-def _plain_spelling(header: Column) -> Column:
-    """The vendor's spreadsheets spell headers freely: "As Of Date" is ``as_of_date``."""
-    return F.regexp_replace(F.lower(F.trim(header)), "[^a-z0-9]+", "_")
+_FILES_PER_BATCH = 10_000
 
 
 def _load(folder: str, table: Table, schema: StructType) -> None:
@@ -36,10 +33,10 @@ def _load(folder: str, table: Table, schema: StructType) -> None:
     readers = {field.name: partial(parse_as, data_type=field.dataType) for field in typed}
 
     def append(files: DataFrame, progress: dict) -> None:
-        records = delimited.split_records(with_lineage(files), columns, ",", _plain_spelling)
-        table.append(convert_or_rescue(records, readers, columns), progress)
+        records = read_documents(table.spark, [path for (path,) in files.collect()], schema.names)
+        table.append(with_lineage(convert_or_rescue(records, readers, columns)), progress)
 
-    drain(delimited.stream_files(table.spark, folder), table, append)
+    drain(stream_files(table.spark, folder, _FILES_PER_BATCH).select("path"), table, append)
 
 
 def load_extracts(warehouse: Warehouse, documents: str) -> None:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundstrata.functions.dates import date_array, date_literal, utc_midnight
+from fundstrata.functions.dates import date_literal, utc_midnight
 from fundstrata.functions.numbers import money_total
 from fundstrata.functions.parsing import plain_amount
 from fundstrata.operators.history import FeedLayout, history_from_changes, last_rows, usable_rows
@@ -39,31 +39,38 @@ def opening_dates(changes: DataFrame) -> DataFrame:
 
 
 def investor_totals_on(changes: DataFrame, days: Sequence[dt.date]) -> DataFrame:
-    """Each investor's open positions, deals and deal volume as of each ``day``, in one pass."""
-    calendar = date_array(sorted(set(days)))
-    days_passed = F.size(F.filter(calendar, lambda day: day < F.col("snapshot_date")))
-    known = usable_rows(changes, POSITIONS).where(F.col("snapshot_date") <= max(days))
-    states = latest_per_key(
-        known.withColumn("period", days_passed),
-        [*POSITIONS.keys, "period"],
-        ["snapshot_date", *POSITIONS.up_to("deal_size_mn").precedence()],
-    ).select(
-        *POSITIONS.keys,
-        "period",
-        POSITIONS.is_delete().alias("deleted"),
-        plain_amount("deal_size_mn").alias("size_mn"),
+    """Each investor's open positions, deals and deal volume as of each ``day``, in one pass.
+
+    The days stay side by side, as columns, until the end. More days then shuffle no more rows.
+    """
+    days, date = sorted(set(days)), F.col("snapshot_date")
+    first_day_known = F.coalesce(*(F.when(date <= day, number) for number, day in enumerate(days)))
+    known = usable_rows(changes, POSITIONS).where(date <= days[-1]).withColumn("first", first_day_known)
+    order = [date, *POSITIONS.up_to("deal_size_mn").precedence()]
+    states = latest_per_key(known, [*POSITIONS.keys, "first"], order).select(
+        *POSITIONS.keys, "first", POSITIONS.is_delete().alias("deleted"), plain_amount("deal_size_mn").alias("size")
     )
-    next_period = F.lead("period", default=len(set(days))).over(POSITIONS.timeline("period"))
+    per_deal, per_investor = [], []
+    for number, day in enumerate(days):
+        holds, count, size = F.expr(f"first <= {number} AND {number} < next"), f"count{number}", f"size{number}"
+        per_deal += [F.count_if(holds).alias(count), F.sum(F.when(holds, F.col("size"))).alias(size)]
+        per_investor.append(
+            F.struct(
+                date_literal(day).alias("day"),
+                F.sum(count).alias("open_positions"),
+                F.count_if(F.col(count) > 0).alias("deals"),
+                money_total(size).alias("size_mn"),
+            )
+        )
     return (
-        states.withColumn("periods", next_period - F.col("period"))
+        states.withColumn("next", F.lead("first", default=len(days)).over(POSITIONS.timeline("first")))
         .where(~F.col("deleted"))
-        .withColumn("day", F.explode(F.slice(calendar, F.col("period") + 1, F.col("periods"))))
-        .groupBy("investor_id", "day")
-        .agg(
-            F.count("*").alias("open_positions"),
-            F.count_distinct("deal_id").alias("deals"),
-            money_total("size_mn").alias("size_mn"),
-        )
+        .groupBy("investor_id", "deal_id")
+        .agg(*per_deal)
+        .groupBy("investor_id")
+        .agg(F.array(*per_investor).alias("totals"))
+        .select("investor_id", F.inline("totals"))
+        .where(F.col("open_positions") > 0)
     )
 
 

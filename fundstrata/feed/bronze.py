@@ -11,8 +11,7 @@ from fundstrata.feed.stages import StageResult, TableSkipped, run_stage
 from fundstrata.functions.names import all_quoted
 from fundstrata.functions.numbers import or_zero
 from fundstrata.operators.frames import local_frame, union_all
-from fundstrata.sources.delimited import FILE_PATTERN
-from fundstrata.sources.files import Folder
+from fundstrata.sources.files import CSV_FILES, Folder
 from fundstrata.sources.rescue import RESCUED_DATA
 from fundstrata.streaming.files import SOURCE_FILE, feed_columns, load_new_files
 from fundstrata.warehouse import Warehouse
@@ -27,7 +26,7 @@ def load_bronze(warehouse: Warehouse, domains: Collection[str] | None = LOADED_D
     def load(table: FeedTable) -> None:
         folder = f"{warehouse.landing}/{table.folder}"
         try:
-            has_files = Folder(warehouse.spark, folder).last_name(FILE_PATTERN)
+            has_files = Folder(warehouse.spark, folder).last_name(CSV_FILES)
         except Py4JJavaError as error:
             raise TableSkipped(f"its folder is unreadable: {error.java_exception}") from error
         if not has_files:

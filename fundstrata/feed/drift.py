@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundstrata.operators.sequences import with_previous
-from fundstrata.sources.delimited import FEED_SEPARATOR, only_headers
+from fundstrata.sources.delimited import SEPARATOR, only_headers
 
 
 def _names_only_in(header: str, other: str) -> Column:
     names = F.array_except(header, other)
-    return F.when(F.size(names) > 0, F.array_join(names, FEED_SEPARATOR))
+    return F.when(F.size(names) > 0, F.array_join(names, SEPARATOR))
 
 
 def header_changes(calls: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundstrata.functions.dates import date_array
-from fundstrata.functions.names import column, quoted
+from fundstrata.functions.dates import date_literal
+from fundstrata.functions.names import column
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -37,14 +37,21 @@ def distinct_dates(rows: DataFrame, date: str) -> list[dt.date]:
     return sorted(row[0] for row in dates.collect())
 
 
+def _calendar(spark: SparkSession, dates: Sequence[dt.date]) -> DataFrame:
+    return local_frame(spark, zip_longest(dates, dates[1:]), "this date, following date")
+
+
 def with_next_date(rows: DataFrame, date: str, dates: Sequence[dt.date], name: str) -> DataFrame:
     """The rows dated one of the ordered ``dates``, with the following date (null after the last)."""
-    schema = f"{quoted(date)} date, {quoted(name)} date"
-    calendar = local_frame(rows.sparkSession, zip_longest(dates, dates[1:]), schema)
-    return rows.join(F.broadcast(calendar), date)
+    return rows.join(F.broadcast(_calendar(rows.sparkSession, dates).toDF(date, name)), date)
 
 
 def with_latest_date(rows: DataFrame, day: str, dates: Sequence[dt.date], name: str) -> DataFrame:
-    """Add the last of the ordered ``dates`` that is on or before each row's ``day``, or null."""
-    passed = F.filter(date_array(dates), lambda date: date <= column(day))
-    return rows.withColumn(name, F.try_element_at(passed, F.lit(-1)))
+    """Add the last of the ordered ``dates`` that is on or before each row's ``day``, or null.
+
+    The lookup that is broadcast has one row per calendar day from the first date to the last.
+    """
+    days = F.explode(F.sequence("this", F.coalesce(F.col("following") - 1, "this")))
+    lookup = _calendar(rows.sparkSession, dates).select(F.col("this").alias(name), days.alias("__day"))
+    capped = F.when(column(day).isNotNull(), F.least(column(day), date_literal(max(dates, default=None))))
+    return rows.join(F.broadcast(lookup), capped == F.col("__day"), "left").drop("__day")

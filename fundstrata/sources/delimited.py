@@ -1,43 +1,34 @@
-"""Reading delimited text whose columns differ from file to file.
-
-Spark's CSV source binds fields by position to one schema, so a reordered header swaps values
-silently. It also rewrites line ends inside quotes and cannot tell an empty surplus field from none.
-Here each file is one row, which built-in expressions split and bind by that file's own header.
-
-A file has to fit in a task's memory while it is cut into records. The records are then spread
-evenly, so that one huge file does not make a slow task nor many tiny ones a fragmented table.
+"""Reading the feed's pipe-separated replies, whose columns differ from one to the next.
 
 Double-quoted fields may hold separators, line ends and doubled quotes. Lines end in LF or CRLF,
 empty lines are not records, and nothing is trimmed.
+
+Histories compare these values exactly, which rules out Spark's CSV source: it rewrites line ends inside
+quotes and cannot tell an empty surplus field from none. Each reply is instead one row of text, as it
+was when it landed, which built-in expressions split and bind by its own header.
 """
 
 import json
-import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundstrata.functions.names import all_quoted, column, quoted
+from fundstrata.sources.rescue import UNBOUND
 
-FEED_SEPARATOR = "|"
-FILE_PATTERN = "*.csv"
-UNBOUND = "__unbound"
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {"pathGlobFilter": FILE_PATTERN, "recursiveFileLookup": True}
+SEPARATOR = "|"
 
 # All quantifiers are possessive, so matching needs no stack however long a field is.
-_BYTE_ORDER_MARK = r"\x{FEFF}"
-_LINE_END = r"(?:\r?\n)"
 _QUOTED = r'"(?:[^"]++|"")*+"'
-
-
-def _record_pattern(separator: str) -> str:
-    """The next record, as group 1, after any empty lines. A quote opens a field only at its start."""
-    at_field_start = rf"(?<![^{re.escape(separator)}\n{_BYTE_ORDER_MARK}])"
-    record = rf'(?:[^"\r\n]++|{at_field_start}{_QUOTED}|"|\r(?!\n))++'
-    return rf"\G(?:\A{_BYTE_ORDER_MARK})?+{_LINE_END}*+({record})"
+_NEXT_FIELD = rf"((?:{_QUOTED})?+[^|]*+)\|"
+_NEXT_RECORD = rf"""(?x)
+    \G (?:\A\x{{FEFF}})?+ (?:\r?\n)*+         # skip a byte order mark and empty lines
+    ( (?: [^"\r\n]++                          # ordinary characters
+        | (?<![^|\n\x{{FEFF}}]) {_QUOTED}     # quoted text, at the start of a field only
+        | " | \r(?!\n)                        # a stray quote or carriage return
+    )++ )
+"""
 
 
 def _unquote(field: Column) -> Column:
@@ -45,36 +36,39 @@ def _unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def _split_fields(record: Column, separator: str) -> Column:
-    between = re.escape(separator)
-    pattern = F.lit(f"((?:{_QUOTED})?+[^{between}]*+){between}")
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), pattern), _unquote)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, between))
+def _fields(record: Column) -> Column:
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(SEPARATOR)), F.lit(_NEXT_FIELD))
+    return F.when(record.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(record, r"\|"))
+
 
+def _records(text: Column | str) -> Column:
+    return F.regexp_extract_all(column(text), F.lit(_NEXT_RECORD))
 
-def _records(text: Column | str, separator: str) -> Column:
-    return F.regexp_extract_all(column(text), F.lit(_record_pattern(separator)))
 
+def as_text(files: DataFrame) -> DataFrame:
+    """Files with their ``content`` as UTF-8 ``text``."""
+    return files.withColumn("text", F.col("content").cast("string")).drop("content")
 
-def holds_record(text: Column | str, separator: str = FEED_SEPARATOR) -> Column:
+
+def holds_record(text: Column | str) -> Column:
     """Whether anything but empty lines follows the header."""
-    return column(text).rlike(rf"\A{_record_pattern(separator)}{_LINE_END}++(?!\z)")
+    return column(text).rlike(rf"\A{_NEXT_RECORD}(?:\r?\n)++(?!\z)")
 
 
-def record_count(text: Column | str, separator: str = FEED_SEPARATOR) -> Column:
+def record_count(text: Column | str) -> Column:
     """The number of records after the header."""
-    return F.greatest(F.size(_records(text, separator)) - 1, F.lit(0)).cast("bigint")
+    return F.greatest(F.size(_records(text)) - 1, F.lit(0)).cast("bigint")
 
 
-def only_headers(files: DataFrame, separator: str = FEED_SEPARATOR) -> DataFrame:
+def only_headers(files: DataFrame) -> DataFrame:
     """The files with the array ``header`` in place of their ``text``. An empty file's is null."""
-    lines = files.withColumn("text", F.regexp_extract("text", _record_pattern(separator), 1))
-    return lines.withColumn("header", _split_fields(F.nullif("text", F.lit("")), separator)).drop("text")
+    lines = files.withColumn("text", F.regexp_extract("text", _NEXT_RECORD, 1))
+    return lines.withColumn("header", _fields(F.nullif("text", F.lit("")))).drop("text")
 
 
-def header_names(files: DataFrame, separator: str = FEED_SEPARATOR) -> list[str]:
+def header_names(files: DataFrame) -> list[str]:
     """The distinct header names in the ``text`` of all files, leftmost first: a table's columns."""
-    names = only_headers(files, separator).select(F.posexplode_outer("header").alias("place", "name")).dropna()
+    names = only_headers(files).select(F.posexplode_outer("header").alias("place", "name")).dropna()
     places = names.groupBy("name").min("place").collect()
     return [name for _, name in sorted((place, name) for name, place in places)]
 
@@ -99,25 +93,21 @@ def column_names(
     return names
 
 
-def split_records(
-    files: DataFrame,
-    columns: Mapping[str, str],
-    separator: str = FEED_SEPARATOR,
-    respell: Callable[[Column], Column] | None = None,
-) -> DataFrame:
+def split_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per record of each file's ``text``, along with the files' other columns.
 
     ``columns`` maps header names to the text columns that receive their fields, which are null where
-    empty or missing. All other fields are listed in ``UNBOUND`` as (name, value), named ``_c<position>``.
-    Headers are matched once per file, after passing through ``respell``.
+    empty or missing. All other fields are listed in ``UNBOUND`` under the name ``_c<position>``.
+
+    Records are spread evenly before their fields are split, so that one large file does not make a
+    slow task, nor many tiny ones a fragmented table.
     """
     others = all_quoted(name for name in files.columns if name != "text")
-    header = _split_fields(F.get("__lines", 0), separator)
     wanted = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
     # Per file: where each column's field stands (-1 if nowhere), and the first position that binds none.
     headed = (
-        files.withColumn("__lines", _records("text", separator))
-        .withColumns({"__header": F.transform(header, respell) if respell else header, "__wanted": wanted})
+        files.withColumn("__lines", _records("text"))
+        .withColumns({"__header": _fields(F.get("__lines", 0)), "__wanted": wanted})
         .withColumn("__places", F.expr("transform(__wanted, name -> int(array_position(__header, name)) - 1)"))
         .withColumn("__bound", F.expr("array_min(array_except(sequence(0, size(__wanted)), __places))"))
     )
@@ -126,25 +116,9 @@ def split_records(
         headed.selectExpr(*others, "__places", "__bound", "posexplode_outer(__lines) AS (__number, __line)")
         .where("__number > 0")
         .hint("rebalance", "__number")
-        .withColumn("__fields", _split_fields(F.col("__line"), separator))
+        .withColumn("__fields", _fields(F.col("__line")))
     )
     cells = (f"nullif(get(__fields, __places[{n}]), '') AS {quoted(name)}" for n, name in enumerate(columns.values()))
     entries = "transform(__fields, (value, place) -> named_struct('name', '_c' || place, 'value', value))"
     unbound = f"filter({entries}, (entry, place) -> NOT array_contains(__places, place))"
     return records.selectExpr(*others, *cells, f"if(size(__fields) > __bound, {unbound}, array()) AS {UNBOUND}")
-
-
-def _as_text(files: DataFrame) -> DataFrame:
-    return files.select("path", "length", F.col("content").cast("string").alias("text"))
-
-
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (path, length, text) per CSV file at any depth below ``folder``."""
-    return _as_text(spark.read.load(folder, "binaryFile", **_FILE_OPTIONS))
-
-
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Like :func:`read_files`, as a stream that delivers every file once."""
-    # By default Spark passes over a file that is copied in with a modification time over a week old.
-    limits = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
-    return _as_text(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS, **limits))

@@ -1,9 +1,32 @@
-"""Small metadata operations on whichever file system Spark resolves for a path."""
+"""Finding files, and small metadata operations, on whichever file system Spark resolves for a path."""
 
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+CSV_FILES = "*.csv"
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_OPTIONS = {"pathGlobFilter": CSV_FILES, "recursiveFileLookup": True}
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row (path, length, content) per CSV file at any depth. The content is read only if it is used."""
+    return spark.read.load(folder, "binaryFile", **_FILE_OPTIONS).drop("modificationTime")
+
+
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+    """Like :func:`read_files`, as a stream that delivers every file once."""
+    # By default Spark passes over a file that is copied in with a modification time over a week old.
+    limits = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+    files = spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS, **limits)
+    return files.drop("modificationTime")
+
+
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that Spark would take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 class Folder:
@@ -19,8 +42,7 @@ class Folder:
         return self._path_class(f"{self.uri}/{name}")
 
     def _matching(self, pattern: str):
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
-        return self._files.globStatus(self._path_class(f"{literal}/{pattern}")) or []
+        return self._files.globStatus(self._path_class(f"{literal_path(self.uri)}/{pattern}")) or []
 
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
@@ -35,11 +57,11 @@ class Folder:
         matches = self._matching(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_text(self, name: str) -> str:
-        """The content of a small file."""
+    def read_bytes(self, name: str, most_bytes: int = 2**31 - 1) -> bytes:
+        """The content of a small file, or the beginning of a large one."""
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(most_bytes))
         finally:
             stream.close()
 

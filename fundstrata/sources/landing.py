@@ -16,7 +16,7 @@ from fundstrata.functions.dates import day_stamp, utc_day
 from fundstrata.functions.names import column
 from fundstrata.functions.parsing import snapshot_date_from_path
 from fundstrata.sources import delimited
-from fundstrata.sources.files import Folder
+from fundstrata.sources.files import Folder, read_files
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -92,7 +92,7 @@ def land_extracts(calls: DataFrame, root: str) -> DataFrame:
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
     """What the landing zone holds: run, path, date, record count and size of every file."""
     Folder(spark, root).create()
-    return delimited.read_files(spark, root).select(
+    return delimited.as_text(read_files(spark, root)).select(
         F.regexp_extract("path", r"_(-?[0-9]+)_[0-9]{8}\.csv\z", 1).try_cast("bigint").alias("run_id"),
         F.substring_index("path", "/", -3).alias("file_path"),
         snapshot_date_from_path("path").alias("snapshot_date"),

@@ -1,7 +1,7 @@
 """Setting aside the fields of a record that have no place in a table, instead of losing them.
 
-Both functions take the records of :func:`fundstrata.sources.delimited.split_records` and add
-``_rescued_data``: a JSON object of what was set aside, or null for a clean record.
+Readers list the fields that they could not bind to a column in ``UNBOUND``. The functions here turn
+that into ``_rescued_data``: a JSON object of what was set aside, or null for a clean record.
 """
 
 from collections.abc import Callable, Mapping
@@ -10,11 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundstrata.functions.names import column
-from fundstrata.sources.delimited import UNBOUND
 
 Reader = Callable[[Column], Column]
 
 RESCUED_DATA = "_rescued_data"
+UNBOUND, UNBOUND_TYPE = "__unbound", "array<struct<name: string, value: string>>"
+
+
+def named_value(name: str, value: Column) -> Column:
+    """An element of ``UNBOUND``."""
+    return F.struct(F.lit(name).alias("name"), value.alias("value"))
 
 
 def _as_json(entries: Column) -> Column:
@@ -34,10 +39,7 @@ def convert_or_rescue(records: DataFrame, readers: Mapping[str, Reader], columns
     """
     converted = {header: f"__converted{index}" for index, header in enumerate(readers)}
     texts = {header: column(columns[header]) for header in readers}
-    misfits = (
-        F.struct(F.lit(header).alias("name"), F.when(F.isnull(name), texts[header]).alias("value"))
-        for header, name in converted.items()
-    )
+    misfits = (named_value(header, F.when(F.isnull(name), texts[header])) for header, name in converted.items())
     entries = F.filter(F.concat(F.array(*misfits), UNBOUND), lambda entry: entry["value"] != "")
     return (
         records.withColumns({name: readers[header](texts[header]) for header, name in converted.items()})

@@ -161,7 +161,7 @@ class Table:
         version = self.version() if version is None else version
         if not version:
             return _Manifest(slice_by=self._slice_by)
-        stored = json.loads(self._manifests.read_text(f"{version:012d}.json"))
+        stored = json.loads(self._manifests.read_bytes(f"{version:012d}.json"))
         return _Manifest(**stored | {"schema": StructType.fromJson(stored["schema"])})
 
     def _existing_manifest(self) -> _Manifest:

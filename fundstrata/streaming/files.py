@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fundstrata.functions.parsing import snapshot_date_from_path
 from fundstrata.operators.quality import select_columns
 from fundstrata.sources import delimited
+from fundstrata.sources.files import stream_files
 from fundstrata.sources.rescue import RESCUED_DATA, rescue_unbound
 from fundstrata.sources.tables import Table
 from fundstrata.streaming.batches import drain
@@ -18,14 +19,14 @@ _RESERVED = (RESCUED_DATA, "load_dts", SOURCE_FILE, "snapshot_date", "start_at",
 _HEADERS = "feed_columns"
 
 
-def with_lineage(files: DataFrame) -> DataFrame:
-    """Each file's ``text`` with the time of loading, its path, and the date in its name, if any."""
-    return files.select(
-        "text",
-        F.current_timestamp().alias("load_dts"),
-        F.col("path").alias(SOURCE_FILE),
-        snapshot_date_from_path("path").alias("snapshot_date"),
-    )
+def with_lineage(rows: DataFrame) -> DataFrame:
+    """In place of a file's ``path``: the time of loading, the source file, and the date in its name, if any."""
+    lineage = {
+        "load_dts": F.current_timestamp(),
+        SOURCE_FILE: F.col("path"),
+        "snapshot_date": snapshot_date_from_path("path"),
+    }
+    return rows.withColumns(lineage).drop("path")
 
 
 def feed_columns(bronze: Table) -> dict[str, str]:
@@ -33,7 +34,7 @@ def feed_columns(bronze: Table) -> dict[str, str]:
     return bronze.progress().get(_HEADERS, {})
 
 
-def load_new_files(folder: str, bronze: Table, separator: str = delimited.FEED_SEPARATOR) -> None:
+def load_new_files(folder: str, bronze: Table) -> None:
     """Append the records of all files that were not loaded before.
 
     Fields bind by header name and stay text. A new header name adds a column, and fields that no
@@ -41,9 +42,9 @@ def load_new_files(folder: str, bronze: Table, separator: str = delimited.FEED_S
     """
 
     def append(files: DataFrame, progress: dict) -> None:
-        headers = delimited.header_names(files, separator)
+        headers = delimited.header_names(files)
         columns = delimited.column_names(headers, _RESERVED, known=feed_columns(bronze))
-        records = rescue_unbound(delimited.split_records(with_lineage(files), columns, separator))
+        records = rescue_unbound(delimited.split_records(with_lineage(files), columns))
         bronze.append(select_columns(records, [*columns.values(), *records.columns]), progress | {_HEADERS: columns})
 
-    drain(delimited.stream_files(bronze.spark, folder), bronze, append)
+    drain(delimited.as_text(stream_files(bronze.spark, folder)).select("path", "text"), bronze, append)

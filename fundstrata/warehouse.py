@@ -106,7 +106,7 @@ class Warehouse:
 
     def view(self, name: str) -> DataFrame:
         """A stored view over its tables as they are now."""
-        replica = json.loads(self._views.read_text(f"{name}.json"))["replica"]
+        replica = json.loads(self._views.read_bytes(f"{name}.json"))["replica"]
         return history_union(self.crm_archive(replica).read(), self.crm_replica(replica).read())
 
     def register_views(self) -> None:

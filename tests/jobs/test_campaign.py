@@ -90,5 +90,6 @@ def test_vendor_files_load_once_by_name_and_keep_what_does_not_fit(warehouse, tm
     loaded = warehouse.advisor_extract("advisor_vehicle").read().orderBy("contact_id")
     january, february = tuples(loaded.select("as_of_date", "contact_id", "asset_class", "aum", "_rescued_data"))
     assert january == (day(31), 1, "Real, Estate", 1.5, None)
-    assert february[:4] == (day(59), 2, None, None) and json.loads(february[4]) == {"aum": "#N/A", "_c1": "call back"}
+    assert february[:4] == (day(59), 2, None, None)
+    assert json.loads(february[4]) == {"aum": "#N/A", "Remark": "call back"}
     assert warehouse.advisor_extract("advisor_overall").read().isEmpty()

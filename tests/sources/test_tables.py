@@ -75,4 +75,4 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder.publish_text("1.json", "first")
     with pytest.raises(FileExistsError):
         folder.publish_text("1.json", "second")
-    assert folder.read_text("1.json") == "first"
+    assert folder.read_bytes("1.json") == b"first"
