@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundstrata.operators.latest import latest_per_key
 from fundstrata.operators.upserts import upsert_latest
-from fundstrata.session import run_concurrently
+from fundstrata.session import materialize_measured, run_concurrently
 from fundstrata.sources.cursors import unread_rows
 from fundstrata.warehouse import Warehouse
 
@@ -26,12 +26,14 @@ def replicate_objects(warehouse: Warehouse, syncs: DataFrame) -> None:
     """
     cursor = warehouse.table("marketing/cursor")
     fresh, progress = unread_rows(syncs, "synced_at", cursor)
+    if not progress:
+        return
+    # The syncs are scanned once. In the sorted copy, each object's job skips the other objects' rows.
+    fresh, found = materialize_measured(fresh.sortWithinPartitions("object_name"), objects=F.collect_set("object_name"))
 
     def upsert(name: str) -> None:
         records = fresh.where(F.col("object_name") == name)
         upsert_latest(warehouse.marketing_object(name), records, ["record_id"], REVISION_ORDER)
 
-    if progress:
-        objects = [name for (name,) in fresh.select("object_name").distinct().collect()]
-        run_concurrently(warehouse.spark, upsert, objects)
-        cursor.note(progress)
+    run_concurrently(warehouse.spark, upsert, found["objects"])
+    cursor.note(progress)

@@ -22,8 +22,6 @@ DEFAULT_SETTINGS = {
     # Runs repeat the same plans for many tables and batches. These two let them share generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Above this many paths Spark starts a task per path just to look each one up.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }

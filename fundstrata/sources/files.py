@@ -9,6 +9,7 @@ CSV_FILES = "*.csv"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {"pathGlobFilter": CSV_FILES, "recursiveFileLookup": True}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,7 +18,13 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Like :func:`read_files`, as a stream that delivers every file once."""
+    """Like :func:`read_files`, as a stream that delivers every file once.
+
+    Spark would start one task per file just to look up a batch's files, which takes longer than
+    reading them. Unless the session limits those tasks already, they are limited to one per core.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))
     # By default Spark passes over a file that is copied in with a modification time over a week old.
     limits = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
     files = spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS, **limits)

@@ -39,8 +39,11 @@ def convert_or_rescue(records: DataFrame, readers: Mapping[str, Reader], columns
     """
     converted = {header: f"__converted{index}" for index, header in enumerate(readers)}
     texts = {header: column(columns[header]) for header in readers}
-    misfits = (named_value(header, F.when(F.isnull(name), texts[header])) for header, name in converted.items())
-    entries = F.filter(F.concat(F.array(*misfits), UNBOUND), lambda entry: entry["value"] != "")
+    misfits = {header: F.when(F.isnull(name), texts[header]) for header, name in converted.items()}
+    listed = F.concat(F.array(*(named_value(*misfit) for misfit in misfits.items())), UNBOUND)
+    # Most records are clean, and this test is much cheaper than building and filtering the list.
+    dirty = F.concat_ws("", *misfits.values(), F.col(UNBOUND)["value"]) != ""
+    entries = F.when(dirty, F.filter(listed, lambda entry: entry["value"] != ""))
     return (
         records.withColumns({name: readers[header](texts[header]) for header, name in converted.items()})
         .withColumns({UNBOUND: entries, **{columns[header]: F.col(name) for header, name in converted.items()}})
