@@ -40,7 +40,9 @@ def replicate(warehouse: Warehouse, crm_object: CrmObject, extracts: DataFrame)
         f"{quoted(crm_object.cursor)} AS __pulled_at",
     )
     log = warehouse.table(f"state/{crm_object.name}_change_times")
-    log.append(changes.select(*all_quoted(version)))
+    # A replica that was filled some other way brings its own change times.
+    adopted = [] if log.exists() else [table.read() for table in (replica, archive) if table.exists()]
+    log.append(union_all([changes.select(*all_quoted(version)), *(_change_times(rows, key) for rows in adopted)]))
 
     def versions(known: DataFrame, ends: DataFrame) -> DataFrame:
         winners = latest_per_key(known, version, ["__pulled_at"]).where("__deleted IS NOT TRUE")
@@ -59,6 +61,10 @@ def replicate(warehouse: Warehouse, crm_object: CrmObject, extracts: DataFrame)
     return replica
 
 
+def _change_times(versions: DataFrame, key: str) -> DataFrame:
+    return versions.select(quoted(key), F.explode(F.array("start_at", "end_at")).alias("start_at")).dropna()
+
+
 def _ends(change_times: DataFrame, key: str) -> DataFrame:
     return with_next(change_times.distinct(), [key], "start_at", F.col("start_at"), "end_at")
 

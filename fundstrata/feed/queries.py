@@ -1,12 +1,14 @@
 """The feed's jobs and reports over a folder of input tables. Jobs store into a scratch warehouse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundstrata.feed import bronze, drift, extract, history, monitoring, registry, typed
+from fundstrata.feed import audits, bronze, drift, extract, history, monitoring, registry, typed
 from fundstrata.feed.fetch import RECORDED_REPLIES, attempt_log, fetch
 from fundstrata.feed.registry import CURSOR, ENDPOINT_KEY
-from fundstrata.feed.stages import raise_on_failure
+from fundstrata.feed.stages import StageResult, raise_on_failure
 from fundstrata.sources.inputs import read_input, read_inputs
 from fundstrata.sources.landing import land_extracts, landed_files
 from fundstrata.warehouse import Warehouse
@@ -20,6 +22,12 @@ def _with_landed_files(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _with_bronze_tables(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Sequence[StageResult]]:
+    warehouse = _with_landed_files(spark, data_dir)
+    warehouse.registry.overwrite(read_input(spark, data_dir, "endpoint_registry"))
+    return warehouse, raise_on_failure(bronze.load_bronze(warehouse))
+
+
 def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered work list of requests, with the endpoints that lack settings marked."""
     return registry.plan_requests(read_input(spark, data_dir, "endpoint_registry"))
@@ -62,19 +70,27 @@ def landing_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all extracts and load them into bronze; returns what each table holds."""
-    warehouse = _with_landed_files(spark, data_dir)
-    warehouse.registry.overwrite(read_input(spark, data_dir, "endpoint_registry"))
-    return bronze.bronze_summary(warehouse, raise_on_failure(bronze.load_bronze(warehouse)))
+    return bronze.bronze_summary(*_with_bronze_tables(spark, data_dir))
 
 
 def feed_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and load all extracts and build every keyed table's history; returns all versions."""
-    warehouse = _with_landed_files(spark, data_dir)
-    warehouse.registry.overwrite(read_input(spark, data_dir, "endpoint_registry"))
-    raise_on_failure(bronze.load_bronze(warehouse))
+    warehouse, _ = _with_bronze_tables(spark, data_dir)
     return history.all_versions(warehouse, raise_on_failure(history.update_histories(warehouse)))
 
 
+def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and load all extracts; returns each file with its records and the bronze rows that came from it."""
+    warehouse, _ = _with_bronze_tables(spark, data_dir)
+    return audits.trace_files(warehouse)
+
+
+def feed_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and load all extracts; returns how well each endpoint's key list identifies its records."""
+    warehouse, _ = _with_bronze_tables(spark, data_dir)
+    return audits.audit_keys(warehouse)
+
+
 def rescued_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all extracts as typed records; returns the values that did not fit, per call."""
     files = read_input(spark, data_dir, "feed_calls").select("run_id", F.col("csv_text").alias("text"))

@@ -43,6 +43,11 @@ def extract_file_name() -> Column:
     return F.concat(F.concat_ws("_", *parts), F.lit(".csv"))
 
 
+def path_in_landing(path: Column | str) -> Column:
+    """A landed file's full path, without the landing root."""
+    return F.substring_index(column(path), "/", -3)
+
+
 def _open_root(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, location = uri.split(":", 1)
     if scheme == "file":
@@ -94,7 +99,7 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
     Folder(spark, root).create()
     return delimited.as_text(read_files(spark, root)).select(
         F.regexp_extract("path", r"_(-?[0-9]+)_[0-9]{8}\.csv\z", 1).try_cast("bigint").alias("run_id"),
-        F.substring_index("path", "/", -3).alias("file_path"),
+        path_in_landing("path").alias("file_path"),
         snapshot_date_from_path("path").alias("snapshot_date"),
         delimited.record_count("text").alias("records"),
         F.col("length").alias("size_bytes"),

@@ -42,6 +42,14 @@ def test_late_repeated_and_deleting_pulls_give_the_same_history_as_one_run(spark
     )
 
 
+def test_a_history_brought_from_elsewhere_is_continued(spark, warehouse):
+    brought = [("a", "old", moment(1), moment(2)), ("a", "open", moment(4), None)]
+    schema = "Id string, `Stage.Name` string, start_at timestamp, end_at timestamp"
+    warehouse.crm_replica(LEADS.name).overwrite(local_frame(spark, brought, schema))
+    replica = replicate(warehouse, LEADS, pulls(spark, ("a", "new", 6, 10)))
+    assert bag(replica.read()) == versions(("a", "old", 1, 2), ("a", "open", 4, 6), ("a", "new", 6, None))
+
+
 def test_hundreds_of_columns_are_replicated(spark, warehouse):
     fields = tuple(f"field_{n}" for n in range(750))
     schema = f"id int, system_modstamp timestamp, extracted_at timestamp, {', '.join(f'{f} int' for f in fields)}"
