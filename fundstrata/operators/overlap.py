@@ -1,80 +1,93 @@
 """Each member's closest partners by shared groups, exactly, without pairing up large groups.
 
 Inputs are distinct (member, group) rows. In small groups partners are counted directly, at a bounded
-cost per row. Large groups are handled by three facts, none of which loses a result:
+cost per row. Large groups are handled by four facts, none of which loses a result:
 
 * Members with the same set of large groups, a *portfolio*, are alike there. So portfolios are
   compared instead of members, and only a portfolio's least members can win a tie.
-* Two portfolios that share several groups share one that is the largest of neither. So no
-  portfolio is paired through its largest group, and the very largest group pairs nothing.
-* Among partners that share a single group, only that group's least members can win the tie.
+* The few largest groups of all, the *hubs*, fit in a bit mask. Shared hubs are counted from the masks.
+* Two portfolios that share several other groups share one that is the largest of neither. So
+  portfolios are paired neither through a hub nor through their largest other group.
+* Among partners with the same hubs that share at most one other group, only the least can win the tie.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundstrata.functions.numbers import or_zero
 from fundstrata.operators.joins import skew_join
 from fundstrata.operators.latest import top_per_key
-from fundstrata.session import materialize, materialize_measured
+from fundstrata.session import materialize
+
+_HUBS = 4
 
 
 def top_partners(memberships: DataFrame, count: int, small_group: int = 256) -> DataFrame:
     """(member, rank, partner, shared): the ``count`` partners sharing most groups, least id first."""
     memberships = materialize(memberships)
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    large, found = materialize_measured(sizes.where(F.col("size") > small_group), groups=F.count("*"))
+    large = materialize(sizes.where(F.col("size") > small_group))
     in_small = skew_join(memberships, large, ["group"], "left_anti")
     pairs = (
         in_small.join(in_small.withColumnRenamed("member", "partner"), "group")
         .groupBy("member", "partner")
         .agg(F.count("*").alias("shared"))
     )
-    if found["groups"]:
-        pairs = _with_large_groups(pairs, skew_join(memberships, large, ["group"]), count + 1)
+    if hubs := large.orderBy(F.desc("size"), "group").take(_HUBS):
+        bit = F.coalesce(*(F.when(F.col("group") == hub.group, 1 << n) for n, hub in enumerate(hubs)), F.lit(0))
+        pairs = _with_large_groups(pairs, skew_join(memberships, large.withColumn("hub", bit), ["group"]), count + 1)
     others = pairs.where(F.col("member") != F.col("partner"))
     ranked = top_per_key(others, ["member"], [F.desc("shared"), "partner"], count, "rank")
     return ranked.select("member", "rank", "partner", "shared")
 
 
 def _with_large_groups(small_pairs: DataFrame, in_large: DataFrame, places: int) -> DataFrame:
-    """Complete the small-group pairs, and add those that can rank through large groups alone."""
+    """Complete the counts of small-group pairs, and add the pairs that can rank through large groups alone."""
     portfolios = materialize(_portfolios(in_large))
     delegates = top_per_key(portfolios, ["portfolio"], ["member"], places, "place")
-    holdings = skew_join(in_large, delegates.where(F.col("place") == 1), ["member"])
-    holdings = materialize(holdings.select("portfolio", "group"))
-    lesser = holdings.where(F.col("group") != F.col("portfolio.largest.group"))
+    delegated = materialize(skew_join(in_large, delegates, ["member"]))
+    holdings = delegated.where("place = 1").select("portfolio", "group", "hub")
+    lesser = holdings.where("hub = 0 AND `group` <> portfolio.largest.`group`").drop("hub")
     lesser_overlaps = (
         skew_join(lesser, lesser.withColumnRenamed("portfolio", "other"), ["group"])
         .groupBy("portfolio", "other")
         .agg(F.count("*").alias("shared"))
     )
 
-    partners = delegates.select(F.col("portfolio").alias("other"), F.col("member").alias("partner"))
-    through_several = skew_join(_plus_largest(lesser_overlaps, holdings), partners, ["other"])
-    least_members = top_per_key(in_large, ["group"], ["member"], places, "place")
-    through_one = skew_join(holdings, least_members, ["group"]).select("portfolio", "member", F.lit(1))
-    offers = _best(through_several.select("portfolio", "partner", "shared").union(through_one), "portfolio")
+    partners = delegates.selectExpr("portfolio AS other", "member AS partner")
+    through_several = skew_join(_plus_unpaired(lesser_overlaps, holdings), partners, ["other"])
+    offers = _best("portfolio", through_several, _through_one_group(holdings, delegated, places))
     shortlists = top_per_key(offers, ["portfolio"], [F.desc("shared"), "partner"], places, "place")
-    large_pairs = skew_join(portfolios, shortlists, ["portfolio"])
 
     pairs = skew_join(small_pairs.withColumnRenamed("shared", "in_small"), portfolios, ["member"], "left")
     pairs = skew_join(pairs, portfolios.toDF("partner", "other"), ["partner"], "left")
     pairs = skew_join(pairs, lesser_overlaps, ["portfolio", "other"], "left")
-    pairs = _plus_largest(pairs.withColumn("shared", F.col("in_small") + or_zero("shared")), holdings)
-    columns = ["member", "partner", "shared"]
-    return _best(pairs.select(*columns).union(large_pairs.select(*columns)), "member")
+    pairs = _plus_unpaired(pairs.withColumn("shared", F.col("in_small") + or_zero("shared")), holdings)
+    return _best("member", pairs, skew_join(portfolios, shortlists, ["portfolio"]))
 
 
 def _portfolios(in_large: DataFrame) -> DataFrame:
-    """A set of groups is identified by its largest group and a 128-bit fingerprint of all of them."""
+    """A portfolio is a 128-bit fingerprint of its groups, with its hubs and its largest other group."""
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "group")).alias(f"hash{seed}") for seed in (1, 2)]
-    largest = F.max(F.struct("size", "group")).alias("largest")
-    return in_large.groupBy("member").agg(F.struct(*fingerprint, largest).alias("portfolio"))
+    largest = F.max(F.when(F.col("hub") == 0, F.struct("size", "group"))).alias("largest")
+    portfolio = F.struct(*fingerprint, F.bit_or("hub").alias("hubs"), largest)
+    return in_large.groupBy("member").agg(portfolio.alias("portfolio"))
+
+
+def _shared_hubs(theirs: str) -> Column:
+    return or_zero(F.bit_count(F.col("portfolio.hubs").bitwiseAND(F.col(theirs))))
+
+
+def _through_one_group(holdings: DataFrame, delegated: DataFrame, places: int) -> DataFrame:
+    """For each of a portfolio's groups, its least members of every hub mask, and what they surely share."""
+    members = delegated.selectExpr("`group`", "portfolio.hubs", "member AS partner")
+    least = top_per_key(members, ["group", "hubs"], ["partner"], places, "place")
+    surely_shared = _shared_hubs("hubs") + (F.col("hub") == 0).cast("int")
+    return skew_join(holdings, least, ["group"]).withColumn("shared", surely_shared)
 
 
-def _plus_largest(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Of two portfolios' largest groups only the smaller can be shared; count it if the other holds it."""
+def _plus_unpaired(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Count shared hubs too, and the smaller of the two largest other groups if both portfolios hold it."""
     mine, theirs = F.col("portfolio"), F.col("other")
     mine_is_smaller = mine["largest"] <= theirs["largest"]
     probes = pairs.withColumns(
@@ -83,11 +96,12 @@ def _plus_largest(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
             "holder": F.when(mine_is_smaller, theirs).when(~mine_is_smaller, mine),
         }
     )
-    held = holdings.select(F.col("portfolio").alias("holder"), "group", F.lit(1).alias("held"))
-    checked = skew_join(probes, held, ["holder", "group"], "left")
-    return checked.withColumn("shared", F.col("shared") + or_zero("held")).drop("holder", "group", "held")
+    held = holdings.selectExpr("portfolio AS holder", "`group`", "1 AS held")
+    shared = F.col("shared") + _shared_hubs("other.hubs") + or_zero("held")
+    return skew_join(probes, held, ["holder", "group"], "left").withColumn("shared", shared)
 
 
-def _best(candidates: DataFrame, owner: str) -> DataFrame:
+def _best(owner: str, first: DataFrame, second: DataFrame) -> DataFrame:
     """Every count is exact or a lower bound, and each pair that can rank also occurs with its exact one."""
+    candidates = first.select(owner, "partner", "shared").union(second.select(owner, "partner", "shared"))
     return candidates.groupBy(owner, "partner").agg(F.max("shared").alias("shared"))

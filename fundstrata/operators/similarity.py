@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fundstrata.operators.joins import skew_join
 from fundstrata.session import materialize_measured
 
-# Trigrams per key, by the most trigrams a text may have to spare. Either way it gets under 900 keys.
+# Trigrams per key, by the most trigrams a text may have to spare. Either way it gets at most about 1,200 keys.
 _KEY_WIDTHS = {3: 14, 2: 40}
 _TEXTS_PER_TASK = 20_000
 _ROUNDING_SLACK = 1e-9
@@ -70,9 +70,16 @@ def _with_rarest_first(texts: DataFrame) -> DataFrame:
 
 
 def _keyed(texts: DataFrame, threshold: float, side: str) -> DataFrame:
-    """A row with a ``key`` for every choice of ``width`` among a text's ``spare + width`` rarest trigrams."""
-    rarest = F.slice("grams", 1, _spare(F.col("size"), threshold) + F.col("width"))
-    rows = texts.select("text", "size", "width", F.col("width").alias("key"), rarest.alias("rest"))
+    """A row with a ``key`` for every choice of ``width`` among a text's ``spare + width`` rarest trigrams.
+
+    Keys are made twice, for pairs whose smaller text is on the left and on the right. The smaller one
+    has fewer trigrams to spare, which keeps the long common ending of a short name out of its keys.
+    """
+    size, overlap_of_smaller = F.col("size"), 2 * threshold / (1 + threshold)
+    spare = F.when(F.col("smaller") == side, _spare(size, overlap_of_smaller)).otherwise(_spare(size, threshold))
+    rows = texts.withColumn("smaller", F.explode(F.lit(["left", "right"]))).withColumns(
+        {"key": F.xxhash64("smaller", "width"), "rest": F.slice("grams", 1, spare + F.col("width"))}
+    )
     for chosen in range(max(_KEY_WIDTHS)):
         choices = F.when(F.col("width") > chosen, F.col("rest")).otherwise(F.array(F.lit("")))
         rows = rows.select("*", F.posexplode(choices).alias("place", "gram")).withColumns(

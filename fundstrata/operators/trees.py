@@ -18,33 +18,20 @@ from fundstrata.session import materialize, materialize_measured
 
 def resolve_roots(nodes: DataFrame) -> DataFrame:
     """(node, root, depth) for every node; root and depth are null if its walk enters a cycle."""
-    is_root = F.col("parent").isNull()
-    tally = {"arrived": F.count_if("arrived"), "walking": F.count_if(~F.col("arrived"))}
-    walks, counts = materialize_measured(
-        nodes.select(
-            "node",
-            F.coalesce("parent", "node").alias("at"),
-            (~is_root).cast("bigint").alias("depth"),
-            is_root.alias("arrived"),
-        ),
-        **tally,
-    )
-    finished = []
-    # While any walk can end, each pass ends at least the shortest; so none ending means only cycles.
-    while counts["arrived"] and counts["walking"]:
-        onward = union_all([*finished, walks]).select(
-            F.col("node").alias("at"), F.struct("at", "depth", "arrived").alias("onward")
-        )
-        finished.append(walks.where("arrived"))
-        doubled = skew_join(walks.where(~F.col("arrived")), onward, ["at"]).select(
-            "node", "onward.at", (F.col("depth") + F.col("onward.depth")).alias("depth"), "onward.arrived"
+    tally = {"walking": F.count_if(~F.col("arrived"))}
+    # A root stands on itself at depth 0, so further passes leave a walk that has arrived as it is.
+    first_step = ["coalesce(parent, node) AS at", "bigint(parent IS NOT NULL) AS depth", "parent IS NULL AS arrived"]
+    walks, counts = materialize_measured(nodes.selectExpr("node", *first_step), **tally)
+    walking_before = None
+    # While any walk can end, each pass ends at least the shortest. So if none ends, only cycles are left.
+    while counts["walking"] not in (0, walking_before):
+        walking_before = counts["walking"]
+        onward = walks.select(F.col("node").alias("at"), F.struct("at", "depth", "arrived").alias("onward"))
+        doubled = skew_join(walks, onward, ["at"]).selectExpr(
+            "node", "onward.at", "depth + onward.depth AS depth", "onward.arrived"
         )
         walks, counts = materialize_measured(doubled, **tally)
-    return union_all([*finished, walks]).select(
-        "node",
-        F.when(F.col("arrived"), F.col("at")).alias("root"),
-        F.when(F.col("arrived"), F.col("depth")).alias("depth"),
-    )
+    return walks.selectExpr("node", "if(arrived, at, NULL) AS root", "if(arrived, depth, NULL) AS depth")
 
 
 def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:

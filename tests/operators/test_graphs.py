@@ -68,9 +68,10 @@ def random_memberships(seed: int, sizes: list[int]) -> list[tuple[int, int]]:
         ([2, 3, 5] * 30, 256),
         ([120] + [1, 2, 4] * 20, 8),
         ([140, 140, 100, 30, 12, 12] + [2, 3, 6] * 25, 8),
+        ([75] * 9 + [2, 3] * 20, 8),
         ([2, 3, 7, 20] * 10, 1),
     ],
-    ids=["small groups", "one hot group", "overlapping hot groups", "only large groups"],
+    ids=["small groups", "one hot group", "overlapping hot groups", "many hot groups", "only large groups"],
 )
 def test_top_partners_are_exact(spark, sizes, small_group):
     rows, groups = random_memberships(len(sizes), sizes), defaultdict(set)
