@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundstrata.functions.names import all_quoted, column, quoted
+from fundstrata.functions.names import all_quoted, column
 from fundstrata.sources.rescue import UNBOUND
 
 SEPARATOR = "|"
@@ -31,14 +31,14 @@ _NEXT_RECORD = rf"""(?x)
 """
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
-
-
-def _fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(SEPARATOR)), F.lit(_NEXT_FIELD))
-    return F.when(record.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(record, r"\|"))
+def _fields(record: str) -> Column:
+    """The fields of the record in a SQL expression. Only records with a quote need the pattern."""
+    return F.expr(rf"""
+        if(contains({record}, '"'),
+           transform(regexp_extract_all({record} || '|', r'{_NEXT_FIELD}'),
+                     f -> if(f LIKE '"%"', replace(substr(f, 2, length(f) - 2), '""', '"'), f)),
+           split({record}, r'\|'))
+    """)
 
 
 def _records(text: Column | str) -> Column:
@@ -63,7 +63,7 @@ def record_count(text: Column | str) -> Column:
 def only_headers(files: DataFrame) -> DataFrame:
     """The files with the array ``header`` in place of their ``text``. An empty file's is null."""
     lines = files.withColumn("text", F.regexp_extract("text", _NEXT_RECORD, 1))
-    return lines.withColumn("header", _fields(F.nullif("text", F.lit("")))).drop("text")
+    return lines.withColumn("header", _fields("nullif(text, '')")).drop("text")
 
 
 def header_names(files: DataFrame) -> list[str]:
@@ -102,23 +102,24 @@ def split_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     Records are spread evenly before their fields are split, so that one large file does not make a
     slow task, nor many tiny ones a fragmented table.
     """
-    others = all_quoted(name for name in files.columns if name != "text")
+    others = [name for name in files.columns if name != "text"]
     wanted = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
     # Per file: where each column's field stands (-1 if nowhere), and the first position that binds none.
     headed = (
         files.withColumn("__lines", _records("text"))
-        .withColumns({"__header": _fields(F.get("__lines", 0)), "__wanted": wanted})
+        .withColumns({"__header": _fields("get(__lines, 0)"), "__wanted": wanted})
         .withColumn("__places", F.expr("transform(__wanted, name -> int(array_position(__header, name)) - 1)"))
         .withColumn("__bound", F.expr("array_min(array_except(sequence(0, size(__wanted)), __places))"))
     )
     # A plain explode would make Spark split every file a second time, in a filter for empty arrays.
     records = (
-        headed.selectExpr(*others, "__places", "__bound", "posexplode_outer(__lines) AS (__number, __line)")
+        headed.selectExpr("*", "posexplode_outer(__lines) AS (__number, __line)")
         .where("__number > 0")
         .hint("rebalance", "__number")
-        .withColumn("__fields", _fields(F.col("__line")))
+        .withColumn("__fields", _fields("__line"))
     )
-    cells = (f"nullif(get(__fields, __places[{n}]), '') AS {quoted(name)}" for n, name in enumerate(columns.values()))
+    cells = (f"nullif(get(__fields, __places[{number}]), '')" for number in range(len(columns)))
     entries = "transform(__fields, (value, place) -> named_struct('name', '_c' || place, 'value', value))"
     unbound = f"filter({entries}, (entry, place) -> NOT array_contains(__places, place))"
-    return records.selectExpr(*others, *cells, f"if(size(__fields) > __bound, {unbound}, array()) AS {UNBOUND}")
+    values = records.selectExpr(*all_quoted(others), *cells, f"if(size(__fields) > __bound, {unbound}, array())")
+    return values.toDF(*others, *columns.values(), UNBOUND)

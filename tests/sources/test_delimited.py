@@ -54,6 +54,13 @@ def test_a_repeated_header_name_binds_once_and_the_rest_is_rescued(spark):
     assert records(spark, "A|A|B\n1|2|3") == [("1", "3", '{"_c1":"2"}')]
 
 
+def test_header_names_are_never_interpreted(spark):
+    names = ["${env:HOME}", "a`b", "it's", "x.y"]
+    files = local_frame(spark, [("|".join(names) + "\n1|2|3|4",)], "text string")
+    split = delimited.split_records(files, {name: name for name in delimited.header_names(files)})
+    assert list(split.first().asDict().items())[:4] == list(zip(names, "1234", strict=True))
+
+
 def test_long_fields_with_many_quotes_are_read_whole(spark):
     value = 'a"\n' * 200_000
     assert records(spark, 'A\n"' + value.replace('"', '""') + '"') == [(value, None)]
