@@ -7,6 +7,7 @@ from fundstrata.operators.joins import skew_join
 from fundstrata.session import materialize, materialize_measured
 
 _MERGES_PER_PLAN = 6
+_UNHASHED_PASSES = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after an arbitrary one of its nodes. In each pass every node merges into
     the lowest-hashed of itself and its neighbours, with a new hash each time (Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020). The graph shrinks by a constant factor
-    per pass whatever its shape, so long chains and hubs need no special care.
+    per pass whatever its shape, so long chains and hubs need no special care. The first passes go by
+    the nodes' own order instead, which settles a star around its smallest node at once.
     """
     merges = []
     edges, counts = materialize_measured(_simplified(edges), edges=F.count("*"))
@@ -38,12 +40,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """Like :func:`connected_components`, with each component named after its smallest node."""
+    labels = materialize(connected_components(edges))
+    names = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    return skew_join(labels, names, ["component"]).select("node", F.col("smallest").alias("component"))
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"]
+    hashes = {end: F.lit(0) if seed < _UNHASHED_PASSES else F.xxhash64(F.lit(seed), end) for end in "ab"}
+    ends = [F.struct(hashes[end].alias("hash"), F.col(end).alias("id")) for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
     return offers.groupBy("node").agg(F.min("lowest")["id"].alias("component"))
