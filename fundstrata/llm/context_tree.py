@@ -31,9 +31,7 @@ _GRAMS_PER_GROUP = 200_000
 
 def grams(texts: Ragged, depth: int) -> Ragged:
     """For each text, the gram of every byte and of its end."""
-    fillers = np.full(len(texts.offsets), depth + 1)
-    fillers[0], fillers[-1] = depth, 1
-    framed = np.insert(texts.values, np.repeat(texts.offsets, fillers), BOUNDARY)
+    framed = np.insert(texts.values, np.append(np.repeat(texts.offsets[:-1], depth), texts.offsets[1:]), BOUNDARY)
     # The last windows of a frame would reach into the next text.
     is_gram = np.ones(len(framed), bool)
     is_gram[ranges(offsets_of(texts.lengths + depth + 1)[1:] - depth, np.full(len(texts), depth))] = False
