@@ -111,7 +111,7 @@ def _index_shard(rows: pa.RecordBatch) -> list:
     return [rows["shard"][:1], ids, [step], *lists]
 
 
-class _Shard:
+class IndexShard:
     """One row of the index. A component is its impact times ``step``, give or take half a step."""
 
     def __init__(self, row: pa.RecordBatch):
@@ -161,7 +161,7 @@ class _Shard:
 
 
 def _search_shard(visit: pa.RecordBatch, k: int) -> list:
-    shard, queries = _Shard(visit), visit["queries"].flatten()
+    shard, queries = IndexShard(visit), visit["queries"].flatten()
     query_ids = queries.field("vec_id").to_numpy()
     vectors = _matrix(list_values(queries.field("components")), shard.matrix.shape[1])
     ids, scores = zip(*(shard.best(*query, k) for query in zip(query_ids, vectors, strict=True)), strict=True)
