@@ -6,7 +6,7 @@ of n members costs n rows per step, never the n² links between them.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundstrata.operators.frames import union_all
@@ -16,26 +16,37 @@ from fundstrata.session import materialize, materialize_measured
 _STEPS_PER_PLAN = 5
 
 
-def nearest_source(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_source(memberships: DataFrame, sources: DataFrame, links_per_part: int = 100_000) -> DataFrame:
     """(member, hops, source): the fewest steps to any member in ``sources``, and the least such member.
 
-    Both are null for members that reach none. Each pass expands only the members found last.
+    Both are null for members that reach none. The links are partitioned once for each direction, and a hop
+    shuffles only the members and groups found last. Whenever half of the links belong to members that the
+    walk has left behind, they are dropped. Nodes with more than ``links_per_part`` links are split.
     """
     memberships = materialize(memberships)
-    members = memberships.select("member").distinct()
-    found = members.join(sources, "member", "left_semi").withColumn("source", F.col("member"))
-    levels = []
-    for hops in count():
-        frontier, counts = materialize_measured(found.withColumn("hops", F.lit(hops)), found=F.count("*"))
-        levels.append(frontier)
-        if not counts["found"]:
-            break
-        nearest = F.min("source").alias("source")
-        groups = skew_join(memberships, frontier, ["member"]).groupBy("group").agg(nearest)
-        reached = skew_join(memberships, groups, ["group"]).groupBy("member").agg(nearest)
-        # Links run both ways, so a neighbour that is not new lies on one of the last two levels.
-        found = reached.join(union_all(levels[-2:]), "member", "left_anti")
-    return members.join(union_all(levels), "member", "left").select("member", "hops", "source")
+    members, groups = (_Side(memberships, name, links_per_part) for name in ("member", "group"))
+    links = _numbered_links(memberships, members, groups)
+    found = members.nodes.join(sources, "member", "left_semi").withColumnRenamed("member", "source")
+    levels, cached, remaining, behind = [], [], members.links, 0
+    try:
+        for hops in count():
+            frontier, sizes = materialize_measured(found.withColumn("hops", F.lit(hops)), links=F.sum(members.degree))
+            levels.append(frontier)
+            if not sizes["links"] or behind + sizes["links"] == remaining:
+                break
+            if 2 * behind >= remaining:
+                links = materialize(skew_join(links, union_all(levels[:-1]), [members.number], "left_anti"))
+                remaining, behind = remaining - behind, 0
+            if not behind:
+                _release(cached)
+                cached = [members.links_to(groups, links).persist(), groups.links_to(members, links).persist()]
+            behind += sizes["links"]
+            reached = groups.pass_least(members.pass_least(frontier, cached[0], groups), cached[1], members)
+            # Links run both ways, so a neighbour that is not new lies on one of the last two levels.
+            found = reached.join(union_all(levels[-2:]), members.number, "left_anti")
+    finally:
+        _release(cached)
+    return members.nodes.join(union_all(levels), members.number, "left").select("member", "hops", "source")
 
 
 def influence(
@@ -48,8 +59,7 @@ def influence(
     """
     memberships = materialize(memberships)
     members, groups = (_Side(memberships, name, links_per_part) for name in ("member", "group"))
-    links = skew_join(skew_join(memberships, members.nodes, ["member"]), groups.nodes, ["group"])
-    links = materialize(links.drop("member", "group"))
+    links = _numbered_links(memberships, members, groups)
     outward, homeward = members.links_to(groups, links).persist(), groups.links_to(members, links).persist()
     even_share = 1 / max(members.count, 1)
     scores = members.nodes.withColumn("score", F.lit(even_share))
@@ -60,12 +70,21 @@ def influence(
             if step % _STEPS_PER_PLAN == 0 or step == steps:
                 scores = materialize(scores)
     finally:
-        outward.unpersist()
-        homeward.unpersist()
+        _release([outward, homeward])
     named = members.nodes.join(scores.select(members.number, "score"), members.number)
     return named.select("member", F.col(members.degree).alias("groups"), F.col("score").alias("influence"))
 
 
+def _numbered_links(memberships: DataFrame, members: "_Side", groups: "_Side") -> DataFrame:
+    links = skew_join(skew_join(memberships, members.nodes, ["member"]), groups.nodes, ["group"])
+    return materialize(links.drop("member", "group"))
+
+
+def _release(cached: list[DataFrame]) -> None:
+    for rows in cached:
+        rows.unpersist()
+
+
 class _Side:
     """The members or the groups of a network, numbered so that every step joins on integers."""
 
@@ -73,21 +92,32 @@ class _Side:
         self.number, self.degree = f"{name}_number", f"{name}_degree"
         nodes = memberships.groupBy(name).agg(F.count("*").alias(self.degree)).sortWithinPartitions(name)
         self.nodes, sizes = materialize_measured(
-            nodes.withColumn(self.number, F.monotonically_increasing_id()), count=F.count("*"), top=F.max(self.degree)
+            nodes.withColumn(self.number, F.monotonically_increasing_id()),
+            count=F.count("*"),
+            links=F.sum(self.degree),
+            top=F.max(self.degree),
         )
-        self.count = sizes["count"]
+        self.count, self.links = sizes["count"], sizes["links"] or 0
         self._parts = F.ceil(F.col(self.degree) / links_per_part)
         self._keys = [self.number, "part"] if (sizes["top"] or 0) > links_per_part else [self.number]
 
     def links_to(self, other: "_Side", links: DataFrame) -> DataFrame:
         """The links, partitioned by their end on this side."""
         parted = links.withColumn("part", F.pmod(F.xxhash64(other.number), self._parts))
-        return parted.select(*self._keys, other.number).repartition(*self._keys)
+        return parted.select(*self._keys, other.number, other.degree).repartition(*self._keys)
 
     def spread(self, scores: DataFrame, links: DataFrame, other: "_Side") -> DataFrame:
         """Split each node's score evenly over its links, and add up what each node of the other side gets."""
+        arriving = self._along(scores, F.col("score") / F.col(self.degree), links)
+        return arriving.groupBy(other.number).agg(F.count("*").alias(other.degree), F.sum("value").alias("score"))
+
+    def pass_least(self, reached: DataFrame, links: DataFrame, other: "_Side") -> DataFrame:
+        """The nodes of the other side that are linked to the ``reached`` ones, each with their least ``source``."""
+        arriving = self._along(reached, F.col("source"), links)
+        return arriving.groupBy(other.number).agg(F.max(other.degree).alias(other.degree), F.min("value").alias("source"))
+
+    def _along(self, nodes: DataFrame, value: Column, links: DataFrame) -> DataFrame:
+        """The links of these nodes, each with its node's ``value``. The links stay where they are."""
         if "part" in self._keys:
-            scores = scores.withColumn("part", F.explode(F.sequence(F.lit(0), self._parts - 1)))
-        shares = scores.selectExpr(*self._keys, f"score / {self.degree} AS share")
-        arriving = links.join(shares.hint("shuffle_hash"), self._keys)
-        return arriving.groupBy(other.number).agg(F.count("*").alias(other.degree), F.sum("share").alias("score"))
+            nodes = nodes.withColumn("part", F.explode(F.sequence(F.lit(0), self._parts - 1)))
+        return links.join(nodes.select(*self._keys, value.alias("value")).hint("shuffle_hash"), self._keys)

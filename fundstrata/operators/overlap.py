@@ -1,107 +1,113 @@
-"""Each member's closest partners by shared groups, exactly, without pairing up large groups.
+"""Each member's closest partners by shared groups, exactly, without listing the pairs of a large group.
 
-Inputs are distinct (member, group) rows. In small groups partners are counted directly, at a bounded
-cost per row. Large groups are handled by four facts, none of which loses a result:
+Inputs are distinct (member, group) rows. In small groups partners are counted directly, at a bounded cost per row.
+Large groups are ordered from the rarest to the most common, and three facts do the rest:
 
-* Members with the same set of large groups, a *portfolio*, are alike there. So portfolios are
-  compared instead of members, and only a portfolio's least members can win a tie.
-* The few largest groups of all, the *hubs*, fit in a bit mask. Shared hubs are counted from the masks.
-* Two portfolios that share several other groups share one that is the largest of neither. So
-  portfolios are paired neither through a hub nor through their largest other group.
-* Among partners with the same hubs that share at most one other group, only the least can win the tie.
+* Two members are counted in the rarest large group that they share. All else that they share comes later in the
+  order, so in that group only each one's later groups matter: its *tail*.
+* Members with the same tail are alike there, and only the least of them can win a tie. The more common a group
+  is, the shorter and fewer its tails; the most common one has a single tail, however many members it has.
+* The tails of a group are compared as matrices, in tiles of bounded size, and only each one's best are passed on.
 """
 
-from pyspark.sql import Column, DataFrame
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundstrata.functions.numbers import or_zero
 from fundstrata.operators.joins import skew_join
 from fundstrata.operators.latest import top_per_key
-from fundstrata.session import materialize
+from fundstrata.session import materialize, materialize_measured
+
+# Tasks carry this module's code with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_HUBS = 4
+_COLUMNS_AT_ONCE = 4096
 
 
-def top_partners(memberships: DataFrame, count: int, small_group: int = 256) -> DataFrame:
-    """(member, rank, partner, shared): the ``count`` partners sharing most groups, least id first."""
+def top_partners(memberships: DataFrame, count: int, small_group: int = 256, block_rows: int = 2048) -> DataFrame:
+    """(member, rank, partner, shared): the ``count`` partners sharing most groups, least id first.
+
+    ``small_group`` and ``block_rows`` shape the plan but not the result.
+    """
     memberships = materialize(memberships)
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > small_group))
+    numbered = sizes.where(F.col("size") > small_group).withColumn("number", F.monotonically_increasing_id())
+    large, found = materialize_measured(numbered, groups=F.count("*"))
     in_small = skew_join(memberships, large, ["group"], "left_anti")
     pairs = (
         in_small.join(in_small.withColumnRenamed("member", "partner"), "group")
         .groupBy("member", "partner")
         .agg(F.count("*").alias("shared"))
     )
-    if hubs := large.orderBy(F.desc("size"), "group").take(_HUBS):
-        bit = F.coalesce(*(F.when(F.col("group") == hub.group, 1 << n) for n, hub in enumerate(hubs)), F.lit(0))
-        pairs = _with_large_groups(pairs, skew_join(memberships, large.withColumn("hub", bit), ["group"]), count + 1)
+    if found["groups"]:
+        in_large = materialize(skew_join(memberships, large, ["group"]).drop("group"))
+        # Every count is exact or too low, and each pair that can rank also occurs with its exact one.
+        offers = _plus_large_groups(pairs, in_large).unionByName(_through_large_groups(in_large, count + 1, block_rows))
+        pairs = offers.groupBy("member", "partner").agg(F.max("shared").alias("shared"))
     others = pairs.where(F.col("member") != F.col("partner"))
     ranked = top_per_key(others, ["member"], [F.desc("shared"), "partner"], count, "rank")
     return ranked.select("member", "rank", "partner", "shared")
 
 
-def _with_large_groups(small_pairs: DataFrame, in_large: DataFrame, places: int) -> DataFrame:
-    """Complete the counts of small-group pairs, and add the pairs that can rank through large groups alone."""
-    portfolios = materialize(_portfolios(in_large))
-    delegates = top_per_key(portfolios, ["portfolio"], ["member"], places, "place")
-    delegated = materialize(skew_join(in_large, delegates, ["member"]))
-    holdings = delegated.where("place = 1").select("portfolio", "group", "hub")
-    lesser = holdings.where("hub = 0 AND `group` <> portfolio.largest.`group`").drop("hub")
-    lesser_overlaps = (
-        skew_join(lesser, lesser.withColumnRenamed("portfolio", "other"), ["group"])
-        .groupBy("portfolio", "other")
-        .agg(F.count("*").alias("shared"))
+def _plus_large_groups(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
+    """Complete the counts of these pairs, by looking up the large groups of whichever side has fewer."""
+    degrees = in_large.groupBy("member").count()
+    for side in ("member", "partner"):
+        pairs = skew_join(pairs, degrees.toDF(side, f"{side}_groups"), [side], "left")
+    mine, theirs = (F.struct(F.col(f"{s}_groups").alias("n"), F.col(s).alias("id")) for s in ("member", "partner"))
+    one_way = pairs.where(mine < theirs).select("member", "partner", "shared")
+    probes = skew_join(one_way, in_large, ["member"])
+    hits = skew_join(probes, in_large.withColumnRenamed("member", "partner"), ["partner", "number"], "left_semi")
+    totals = one_way.union(hits.select("member", "partner", F.lit(1))).groupBy("member", "partner")
+    both_ways = "stack(2, member, partner, partner, member) AS (member, partner)"
+    return totals.agg(F.sum("shared").alias("shared")).selectExpr(both_ways, "shared")
+
+
+def _through_large_groups(in_large: DataFrame, places: int, block_rows: int) -> DataFrame:
+    """For each member and each of its large groups, the ``places`` best partners if counting starts at that group."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("size", "number")))["number"]
+    tails = materialize(
+        in_large.groupBy("member")
+        .agg(rarest_first.alias("groups"))
+        .select("*", F.posexplode("groups").alias("place", "number"))
+        .select("member", "number", F.slice("groups", F.col("place") + 2, F.size("groups")).alias("tail"))
     )
-
-    partners = delegates.selectExpr("portfolio AS other", "member AS partner")
-    through_several = skew_join(_plus_unpaired(lesser_overlaps, holdings), partners, ["other"])
-    offers = _best("portfolio", through_several, _through_one_group(holdings, delegated, places))
-    shortlists = top_per_key(offers, ["portfolio"], [F.desc("shared"), "partner"], places, "place")
-
-    pairs = skew_join(small_pairs.withColumnRenamed("shared", "in_small"), portfolios, ["member"], "left")
-    pairs = skew_join(pairs, portfolios.toDF("partner", "other"), ["partner"], "left")
-    pairs = skew_join(pairs, lesser_overlaps, ["portfolio", "other"], "left")
-    pairs = _plus_unpaired(pairs.withColumn("shared", F.col("in_small") + or_zero("shared")), holdings)
-    return _best("member", pairs, skew_join(portfolios, shortlists, ["portfolio"]))
-
-
-def _portfolios(in_large: DataFrame) -> DataFrame:
-    """A portfolio is a 128-bit fingerprint of its groups, with its hubs and its largest other group."""
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "group")).alias(f"hash{seed}") for seed in (1, 2)]
-    largest = F.max(F.when(F.col("hub") == 0, F.struct("size", "group"))).alias("largest")
-    portfolio = F.struct(*fingerprint, F.bit_or("hub").alias("hubs"), largest)
-    return in_large.groupBy("member").agg(portfolio.alias("portfolio"))
-
-
-def _shared_hubs(theirs: str) -> Column:
-    return or_zero(F.bit_count(F.col("portfolio.hubs").bitwiseAND(F.col(theirs))))
-
-
-def _through_one_group(holdings: DataFrame, delegated: DataFrame, places: int) -> DataFrame:
-    """For each of a portfolio's groups, its least members of every hub mask, and what they surely share."""
-    members = delegated.selectExpr("`group`", "portfolio.hubs", "member AS partner")
-    least = top_per_key(members, ["group", "hubs"], ["partner"], places, "place")
-    surely_shared = _shared_hubs("hubs") + (F.col("hub") == 0).cast("int")
-    return skew_join(holdings, least, ["group"]).withColumn("shared", surely_shared)
-
-
-def _plus_unpaired(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Count shared hubs too, and the smaller of the two largest other groups if both portfolios hold it."""
-    mine, theirs = F.col("portfolio"), F.col("other")
-    mine_is_smaller = mine["largest"] <= theirs["largest"]
-    probes = pairs.withColumns(
-        {
-            "group": F.least(mine["largest"], theirs["largest"])["group"],
-            "holder": F.when(mine_is_smaller, theirs).when(~mine_is_smaller, mine),
-        }
+    delegates = materialize(top_per_key(tails, ["number", "tail"], ["member"], places, "place"))
+    blocks = delegates.groupBy("number").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    blocked = skew_join(delegates, blocks, ["number"]).withColumns(
+        {"own": F.pmod(F.xxhash64("tail"), F.col("blocks")), "any": F.expr("explode(sequence(0, blocks - 1))")}
     )
-    held = holdings.selectExpr("portfolio AS holder", "`group`", "1 AS held")
-    shared = F.col("shared") + _shared_hubs("other.hubs") + or_zero("held")
-    return skew_join(probes, held, ["holder", "group"], "left").withColumn("shared", shared)
-
-
-def _best(owner: str, first: DataFrame, second: DataFrame) -> DataFrame:
-    """Every count is exact or a lower bound, and each pair that can rank also occurs with its exact one."""
-    candidates = first.select(owner, "partner", "shared").union(second.select(owner, "partner", "shared"))
-    return candidates.groupBy(owner, "partner").agg(F.max("shared").alias("shared"))
+    asking = blocked.where("place = 1").selectExpr("number", "own AS x", "any AS y", "true AS asks", "tail", "member")
+    offered = blocked.selectExpr("number", "any AS x", "own AS y", "false AS asks", "tail", "member")
+    schema = delegates.selectExpr("number", "tail", "member AS partner", "0L AS shared").schema.toNullable()
+    best = asking.union(offered).groupBy("number", "x", "y").applyInArrow(lambda tile: _best(tile, places), schema)
+    shortlists = top_per_key(best, ["number", "tail"], [F.desc("shared"), "partner"], places, "place")
+    return skew_join(tails, shortlists, ["number", "tail"]).select("member", "partner", "shared")
+
+
+def _best(tile: pa.Table, places: int) -> pa.Table:
+    """For each asking tail of a tile, the offered members with the most shared groups."""
+    asking, offered = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])).sort_by("member")
+    groups = np.intersect1d(*(pc.list_flatten(side["tail"]).to_numpy() for side in (asking, offered)))
+    shared = np.ones((len(asking), len(offered)), np.int32)
+    for first in range(0, len(groups), _COLUMNS_AT_ONCE):
+        ours, theirs = (_holdings(side["tail"], groups[first : first + _COLUMNS_AT_ONCE]) for side in (asking, offered))
+        shared += (ours @ theirs.T).astype(np.int32)
+    columns = np.argsort(-shared, axis=1, kind="stable")[:, :places]
+    rows, columns = np.repeat(np.arange(len(asking)), columns.shape[1]), columns.ravel()
+    best = asking.select(["number", "tail"]).take(rows).append_column("partner", offered["member"].take(columns))
+    return best.append_column("shared", pa.array(shared[rows, columns], pa.int64()))
+
+
+def _holdings(tails: pa.ChunkedArray, groups: np.ndarray) -> np.ndarray:
+    """A row per tail and a column per ordered group, with 1 where the tail has that group."""
+    rows, numbers = pc.list_parent_indices(tails).to_numpy(), pc.list_flatten(tails).to_numpy()
+    held = np.isin(numbers, groups)
+    matrix = np.zeros((len(tails), len(groups)), np.float32)
+    matrix[rows[held], np.searchsorted(groups, numbers[held])] = 1
+    return matrix

@@ -4,10 +4,11 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from fundstrata.operators import networks, trees
-from fundstrata.operators.components import connected_components
+from fundstrata.operators.components import connected_components, smallest_reachable
 from fundstrata.operators.frames import local_frame
 from fundstrata.operators.overlap import top_partners
 from tests.support import bag, tuples
@@ -53,6 +54,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     for node, component in tuples(connected_components(graph)):
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(range(120)), set(range(200, 240)), {300, 301, 302}]
+    assert bag(smallest_reachable(graph)) == bag((node, min(nodes)) for nodes in members.values() for node in nodes)
 
 
 def random_memberships(seed: int, sizes: list[int]) -> list[tuple[int, int]]:
@@ -81,7 +83,7 @@ def test_top_partners_are_exact(spark, sizes, small_group):
     for member, own in groups.items():
         partners = sorted((-len(own & theirs), other) for other, theirs in groups.items() if other != member)
         expected += [(member, rank, other, -shared) for rank, (shared, other) in enumerate(partners[:5], 1) if shared]
-    assert bag(top_partners(local_frame(spark, rows, MEMBERSHIPS), 5, small_group)) == bag(expected)
+    assert bag(top_partners(local_frame(spark, rows, MEMBERSHIPS), 5, small_group, block_rows=40)) == bag(expected)
 
 
 def test_a_hundred_thousand_members_of_two_groups_are_not_paired(spark):
@@ -90,6 +92,15 @@ def test_a_hundred_thousand_members_of_two_groups_are_not_paired(spark):
     assert bag(partners) == bag([(1, 0, 2, 99_999), (1, 1, 2, 1), (2, 1, 2, 99_998), (2, 2, 2, 2)])
 
 
+def test_thousands_of_members_in_sixteen_common_groups(spark):
+    holds = np.random.default_rng(1).random((6_000, 16)) < 0.5
+    shared = holds.astype(np.float32) @ holds.T
+    np.fill_diagonal(shared, 0)
+    best = np.argsort(-shared.astype(np.int8), axis=1, kind="stable")[:, :5].tolist()
+    expected = [(m, rank, p, int(shared[m, p])) for m, row in enumerate(best) for rank, p in enumerate(row, 1) if shared[m, p]]
+    assert bag(top_partners(local_frame(spark, np.argwhere(holds).tolist(), MEMBERSHIPS), 5)) == bag(expected)
+
+
 @pytest.mark.parametrize("links_per_part", [1_000, 7], ids=["whole", "split"])
 def test_influence_equals_the_plain_iteration(spark, links_per_part):
     rows = random_memberships(1, [90] + [1, 2, 4] * 20)
@@ -105,9 +116,10 @@ def test_influence_equals_the_plain_iteration(spark, links_per_part):
     assert {member: score for member, _, score in result} == pytest.approx(scores)
 
 
-def test_nearest_source_prefers_fewer_hops_then_the_least_id(spark):
+@pytest.mark.parametrize("links_per_part", [1_000, 1], ids=["whole", "split"])
+def test_nearest_source_prefers_fewer_hops_then_the_least_id(spark, links_per_part):
     groups = [(9, 1), (8, 1), (1, 2), (2, 3), (3, 4), (4, 7), (5, 6), (8, 9)]
     rows = local_frame(spark, [(member, n) for n, group in enumerate(groups) for member in group], MEMBERSHIPS)
     sources = local_frame(spark, [(7,), (8,), (9,), (9,), (99,), (None,)], "member int")
     expected = [(7, 0, 7), (8, 0, 8), (9, 0, 9), (1, 1, 8), (4, 1, 7), (2, 2, 8), (3, 2, 7)]
-    assert bag(networks.nearest_source(rows, sources)) == bag([*expected, (5, None, None), (6, None, None)])
+    assert bag(networks.nearest_source(rows, sources, links_per_part)) == bag([*expected, (5, None, None), (6, None, None)])
