@@ -13,7 +13,7 @@ from fundstrata.functions.numbers import round_money
 from fundstrata.functions.parsing import parse_mixed_date, tolerant_id
 from fundstrata.operators.joins import skew_join
 from fundstrata.operators.latest import first_per_key
-from fundstrata.operators.ranking import with_quintile
+from fundstrata.operators.ranking import with_quintile, with_quintiles
 from fundstrata.sources.inputs import ADVISOR_FIGURES
 from fundstrata.sources.tables import Table
 from fundstrata.warehouse import Warehouse
@@ -62,7 +62,6 @@ _FIRM_COLUMN_NAMES = {
     "billing_country": "business_country",
     "parent_id": "parent_institution",
 }
-_QUINTILES = {"oz_quintile", "overall_alt_quintile"}
 
 # What a failed spreadsheet lookup leaves in a firm's fund list.
 UNKNOWN_FUNDS = "#N/A"
@@ -98,7 +97,7 @@ def _with_trade_dates(figures: DataFrame) -> DataFrame:
 
 def _ranking(rows: DataFrame, *ranks: str) -> list[Column]:
     """Best rank first and unranked last. All other columns break ties, so that reruns score alike."""
-    names = dict.fromkeys([*ranks, "contact_id", *sorted(set(rows.columns) - _QUINTILES)])
+    names = dict.fromkeys([*ranks, "contact_id", *sorted(rows.columns)])
     return [F.asc_nulls_last(name) for name in names]
 
 
@@ -173,8 +172,8 @@ def overall_mart(
     advisors = _with_trade_dates(exclude_placeholders(month_slice(overall, as_of)))
     rows = enrich_advisors(advisors, firms, identities, products, campaign)
     by_assets = (F.col("funds_available") != UNKNOWN_FUNDS) & F.col("rank_aum").isNotNull()
-    rows = with_quintile(rows, "overall_alt_quintile", _ranking(rows, "rank_aum"), eligible=by_assets)
-    # Copies of a row keep the order that the first ranking gave them.
-    order = [*_ranking(rows, "oz_sales_rank_12mo"), F.desc("overall_alt_quintile")]
-    rows = with_quintile(rows, "oz_quintile", order, eligible=F.col("oz_sales_rank_12mo").isNotNull())
-    return _as_mart(rows, OVERALL_MART)
+    lists = {
+        "overall_alt_quintile": (by_assets, _ranking(rows, "rank_aum")),
+        "oz_quintile": (F.col("oz_sales_rank_12mo").isNotNull(), _ranking(rows, "oz_sales_rank_12mo")),
+    }
+    return _as_mart(with_quintiles(rows, lists), OVERALL_MART)

@@ -110,8 +110,8 @@ def daily_reach(records: DataFrame) -> DataFrame:
 def attribute_investments(investments: DataFrame, contacts: DataFrame, records: DataFrame) -> DataFrame:
     """Each investment with the last mail its seller opened or clicked in the 30 days before the deposit.
 
-    Touches and deposits are each reduced to one row per address and day before they meet, so a busy
-    seller or a shared desk address costs no more than the calendar allows.
+    Touches and deposits are each reduced to one row per address and day, and meet only within
+    blocks of 30 days. So a deposit sees at most 60 rows, even at a busy seller or a shared desk address.
     """
     sellers = current_records(contacts, "crm_contact_id").select(
         F.col("crm_contact_id").alias("rep_contact_id"), mail_address("email").alias("address")
@@ -124,8 +124,11 @@ def attribute_investments(investments: DataFrame, contacts: DataFrame, records:
         .agg(F.count("*").alias("touches"), F.max(touch).alias("last"))
     )
     in_span = F.datediff("deposit_date", "day").between(1, ATTRIBUTION_DAYS)
+    deposit_days = deposits.select("address", "deposit_date").distinct()
+    own_block, touch_block = (F.floor(F.unix_date(day) / ATTRIBUTION_DAYS) for day in ("deposit_date", "day"))
     spans = (
-        touch_days.join(deposits.select("address", "deposit_date").distinct(), "address")
+        deposit_days.withColumn("block", F.explode(F.array(own_block - 1, own_block)))
+        .join(touch_days.withColumn("block", touch_block), ["address", "block"])
         .where(in_span)
         .groupBy("address", "deposit_date")
         .agg(F.sum("touches").alias("touches"), F.max("last").alias("last"))

@@ -5,12 +5,11 @@ from collections.abc import Iterable, Sequence
 from itertools import zip_longest
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundstrata.functions.dates import date_literal
 from fundstrata.functions.names import column
 
 
@@ -31,6 +30,14 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
+    """All rows of something that should be small. Beyond the bound this fails, before the driver runs out of memory."""
+    found = rows.limit(bound + 1).collect()
+    if len(found) > bound:
+        raise ValueError(f"There are over {bound:,} {what}.")
+    return found
+
+
 def distinct_dates(rows: DataFrame, date: str) -> list[dt.date]:
     """The non-null values of a date column in order. The calendar bounds their number."""
     dates = rows.select(column(date)).where(column(date).isNotNull()).distinct()
@@ -49,9 +56,11 @@ def with_next_date(rows: DataFrame, date: str, dates: Sequence[dt.date], name: s
 def with_latest_date(rows: DataFrame, day: str, dates: Sequence[dt.date], name: str) -> DataFrame:
     """Add the last of the ordered ``dates`` that is on or before each row's ``day``, or null.
 
-    The lookup that is broadcast has one row per calendar day from the first date to the last.
+    The lookup that is broadcast has one row per year, and so under 10,000: the dates that can be the answer in it.
     """
-    days = F.explode(F.sequence("this", F.coalesce(F.col("following") - 1, "this")))
-    lookup = _calendar(rows.sparkSession, dates).select(F.col("this").alias(name), days.alias("__day"))
-    capped = F.when(column(day).isNotNull(), F.least(column(day), date_literal(max(dates, default=None))))
-    return rows.join(F.broadcast(lookup), capped == F.col("__day"), "left").drop("__day")
+    years = F.explode(F.sequence(F.year("this"), F.year(F.coalesce("following", "this"))))
+    lookup = _calendar(rows.sparkSession, dates).select("this", years.alias("__year"))
+    lookup = lookup.groupBy("__year").agg(F.collect_list("this").alias(name))
+    capped = F.least(F.year(column(day)), F.lit(dates[-1].year if dates else 0))
+    latest = F.array_max(F.filter(name, lambda date: date <= column(day)))
+    return rows.join(F.broadcast(lookup), capped == F.col("__year"), "left").withColumn(name, latest).drop("__year")

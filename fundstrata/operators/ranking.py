@@ -1,12 +1,13 @@
 """Exact quantile scores without sorting a whole list in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundstrata.functions.names import all_quoted
 from fundstrata.operators.joins import skew_join
-from fundstrata.session import materialize
+from fundstrata.session import materialize, run_concurrently
 
 
 def with_quintile(
@@ -17,11 +18,12 @@ def with_quintile(
     within: Sequence[str] = (),
     eligible: Column | None = None,
     groups: int = 5,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Score the sorted rows from ``groups`` (first) down to 1 (last), as ``groups + 1 - NTILE``.
 
     Each value of ``within`` is a list of its own. Rows that are not ``eligible`` take no place in
-    a list and score null.
+    a list and score null. If columns to ``keep`` are named, the others serve only to sort.
 
     A window would move each list into one task. Here one range sort spreads all lists evenly over
     the cluster, and a row's position is its place in its block plus the sizes of earlier blocks.
@@ -37,8 +39,8 @@ def with_quintile(
     # Stored, because a recomputed range sort could pick other block boundaries.
     placed = materialize(
         flagged.orderBy(*lists, *order, "__origin")
+        .select(*all_quoted(dict.fromkeys([*(rows.columns if keep is None else keep), *lists])))
         .withColumns({"__block": F.spark_partition_id(), "__place": F.monotonically_increasing_id()})
-        .drop("__origin")
     )
     offsets = _block_offsets(placed, lists)
     # One list has at most two offsets per block. For many lists, Spark goes by the stored size.
@@ -51,6 +53,24 @@ def with_quintile(
     )
 
 
+def with_quintiles(rows: DataFrame, lists: Mapping[str, tuple[Column, Sequence[Column]]]) -> DataFrame:
+    """Add a score for each named list, given as (the condition to be in it, its order). Other rows score null.
+
+    The rows are stored once. Each list sorts only its own rows and keeps only their numbers. Equal rows
+    follow each other in the same order in all lists.
+    """
+    stored = materialize(rows.withColumn("__row", F.monotonically_increasing_id()))
+
+    def scores(name: str) -> DataFrame:
+        eligible, order = lists[name]
+        return with_quintile(stored.where(eligible), name, [*order, F.col("__row")], keep=["__row"])
+
+    scored = stored
+    for found in run_concurrently(rows.sparkSession, scores, lists):
+        scored = scored.join(found, "__row", "left")
+    return scored.drop("__row")
+
+
 def _block_offsets(placed: DataFrame, lists: Sequence[str]) -> DataFrame:
     """Per list and block: the list's size, and what turns a place into a position from 0."""
     blocks = placed.groupBy(*lists, "__block").agg(

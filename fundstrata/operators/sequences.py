@@ -1,7 +1,8 @@
 """Looking along a key's timeline without gathering the key in one task.
 
-A record can have any number of timestamped versions, so ``Window.partitionBy(key)`` is unbounded.
-These operators work hour by hour and bring together only one or two rows per key and hour.
+A record can have any number of timestamped versions, so ``Window.partitionBy(key)`` is unbounded, and so is a
+burst within one hour. These operators work second by second first. Then only one or two rows per second meet
+within their hour, and one or two rows per hour within their key.
 """
 
 from collections.abc import Sequence
@@ -28,34 +29,35 @@ def with_next(rows: DataFrame, keys: Sequence[str], time: str, value: Column, na
 def _with_neighbour(
     rows: DataFrame, keys: Sequence[str], time: str, order: Sequence[Column], value: Column, name: str
 ) -> DataFrame:
-    """Look back within the hour first; then the first and last rows of all hours meet."""
-    hour = Window.partitionBy(*all_quoted(keys), "__hour").orderBy(*order)
-    inside = rows.withColumn("__hour", epoch_hour(time)).withColumns(
-        {
-            name: F.lag(value).over(hour),
-            "__first": F.lag("__hour").over(hour).isNull(),
-            "__last": F.lead("__hour").over(hour).isNull(),
-        }
-    )
-    inner_hour = F.when(~F.col("__first") & ~F.col("__last"), F.col("__hour"))
-    edges = Window.partitionBy(*all_quoted(keys), inner_hour).orderBy(*order)
-    across = F.when(F.col("__first"), F.lag(value).over(edges)).otherwise(column(name))
-    return inside.withColumn(name, across).drop("__hour", "__first", "__last")
+    """Only the first and last row of a span go on to meet others. The rest ride along, spread by their second."""
+    first, last, second = F.col("__first"), F.col("__last"), F.unix_seconds(column(time))
+    rows = rows.withColumns({"__first": F.lit(True), "__last": F.lit(True), name: value})
+    for span in (second, epoch_hour(time), F.lit(0)):
+        window = Window.partitionBy(*all_quoted(keys), "__span", "__resting").orderBy(*order)
+        rows = rows.withColumns({"__span": span, "__resting": F.when(~first & ~last, second)}).withColumns(
+            {
+                name: F.when(first, F.lag(value).over(window)).otherwise(column(name)),
+                "__first": first & F.lag(first).over(window).isNull(),
+                "__last": last & F.lead(last).over(window).isNull(),
+            }
+        )
+    return rows.drop("__span", "__resting", "__first", "__last")
 
 
 def with_earlier_max(rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str) -> DataFrame:
     """Add the greatest ``value`` among the key's earlier rows. Keys and times must not be null."""
-    hourly = rows.withColumn("__hour", epoch_hour(time))
-    before = (Window.unboundedPreceding, -1)
-    earlier_hours = Window.partitionBy(*all_quoted(keys)).orderBy("__hour").rowsBetween(*before)
-    same_hour = Window.partitionBy(*all_quoted(keys), "__hour").orderBy(column(time)).rowsBetween(*before)
-    carried = (
-        hourly.groupBy(*all_quoted(keys), "__hour")
-        .agg(F.max(value).alias("__carried"))
-        .withColumn("__carried", F.max("__carried").over(earlier_hours))
-    )
+
+    def earlier(amount: Column | str, within: list[str], order: str) -> Column:
+        window = Window.partitionBy(*all_quoted([*keys, *within])).orderBy(column(order))
+        return F.max(amount).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    timed = rows.withColumns({"__hour": epoch_hour(time), "__second": F.unix_seconds(column(time))})
+    seconds = timed.groupBy(*all_quoted(keys), "__hour", "__second").agg(F.max(value).alias("__own"))
+    hours = seconds.groupBy(*all_quoted(keys), "__hour").agg(F.max("__own").alias("__carried"))
+    seconds = seconds.join(hours.withColumn("__carried", earlier("__carried", [], "__hour")), [*keys, "__hour"])
+    seconds = seconds.withColumn("__carried", F.greatest("__carried", earlier("__own", ["__hour"], "__second")))
     return (
-        hourly.join(carried, [*keys, "__hour"])
-        .withColumn(name, F.greatest(F.max(value).over(same_hour), "__carried"))
-        .drop("__hour", "__carried")
+        timed.join(seconds, [*keys, "__hour", "__second"])
+        .withColumn(name, F.greatest("__carried", earlier(value, ["__hour", "__second"], time)))
+        .drop("__hour", "__second", "__own", "__carried")
     )

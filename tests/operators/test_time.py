@@ -1,13 +1,14 @@
 """Timeline and period operators against plain windows and nested loops."""
 
 import random
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fundstrata.operators import periods, sequences
-from fundstrata.operators.frames import local_frame
+from fundstrata.operators.frames import local_frame, with_latest_date
 from tests.support import bag, day, moment
 
 VERSIONS = "id int, start_at timestamp, end_at timestamp, value int"
@@ -32,8 +33,9 @@ def holding(versions: list[tuple], key: int, number: int) -> tuple | None:
     return max(held, key=lambda version: version[1], default=None)
 
 
-def test_hourly_operators_equal_windows_over_the_whole_key(spark):
-    rows, value = local_frame(spark, random_versions(1, 0.125), VERSIONS), F.col("value")
+def test_timeline_operators_equal_windows_over_the_whole_key(spark):
+    bursts = [(key, start - timedelta(seconds=5.1), *rest) for key, start, *rest in random_versions(2, 1 / 14_400)]
+    rows, value = local_frame(spark, random_versions(1, 0.125) + bursts, VERSIONS), F.col("value")
     whole = Window.partitionBy("id").orderBy("start_at")
     expected = {
         sequences.with_previous: F.lag(value).over(whole),
@@ -44,6 +46,14 @@ def test_hourly_operators_equal_windows_over_the_whole_key(spark):
         assert bag(operator(rows, ["id"], "start_at", value, "other")) == bag(rows.withColumn("other", window))
 
 
+def test_the_latest_date_is_found_across_years_and_stray_dates(spark):
+    dates, stray = [day(-400), day(3), day(10)], date(9999, 12, 31)
+    answers = {None: None, day(-401): None, day(-1): day(-400), day(2): day(-400), day(3): day(3), day(5000): day(10)}
+    for known, last in [(dates, day(10)), ([*dates, stray], stray)]:
+        asked = local_frame(spark, [(probe,) for probe in [*answers, stray]], "day date")
+        assert bag(with_latest_date(asked, "day", known, "latest")) == bag([*answers.items(), (stray, last)])
+
+
 def test_lookups_find_the_latest_version_holding_when_the_day_closes(spark):
     versions = random_versions(2, 6)
     stored, probes = local_frame(spark, versions, VERSIONS), [(key, n) for key in [None, *range(13)] for n in range(12)]
