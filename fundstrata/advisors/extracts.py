@@ -1,68 +1,142 @@
 """Loading the vendor's monthly advisor files from a document folder into the two bronze advisor tables.
 
-The folder has a subfolder per extract, ``advisor_overall`` and ``advisor_vehicle``. Comma-separated
-files with a header may lie at any depth below them.
+Two kinds of comma-separated files count, at any depth and in any case:
+
+* ``<overall or vehicle>_<yyyyMMdd>_v<delivery>_<piece>.csv``, whose name gives its month and delivery.
+* Any other CSV file below a subfolder ``advisor_overall`` or ``advisor_vehicle``. Its ``as_of_date`` column
+  gives its months, and all such files that one run finds for the first time are one delivery.
+
+A month holds only its newest delivery. A file whose size or modification time changes replaces its own rows.
+Everything else, such as lock files, copies and unfinished uploads, is passed over and listed as such.
 """
 
+import datetime as dt
+import logging
 from functools import partial
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from fundstrata.functions.parsing import parse_as
+from fundstrata.functions.parsing import parse_as, parse_day_stamp
 from fundstrata.operators.frames import union_all
-from fundstrata.session import run_concurrently
+from fundstrata.operators.joins import skew_join
+from fundstrata.session import materialize, materialize_measured, run_concurrently
 from fundstrata.sources.documents import read_documents
-from fundstrata.sources.files import Folder, stream_files
+from fundstrata.sources.files import Folder, list_files
 from fundstrata.sources.inputs import SCHEMAS
 from fundstrata.sources.rescue import RESCUED_DATA, convert_or_rescue
 from fundstrata.sources.tables import Table
-from fundstrata.streaming.batches import drain
-from fundstrata.streaming.files import LINEAGE_COLUMNS, with_lineage
+from fundstrata.streaming.files import SOURCE_FILE
 from fundstrata.warehouse import Warehouse
 
 EXTRACTS = ("advisor_overall", "advisor_vehicle")
 
-_FILES_PER_BATCH = 10_000
-
+_DELIVERY_NAME = r"/(overall|vehicle)_([0-9]{8})_v([0-9]{1,18})_[0-9]+\.csv\z"
+_FILE_IN_SUBFOLDER = r"\A/advisor_(overall|vehicle)/(?:.*/)?(?!~)[^/]*\.csv\z"
+_FILE_STATE = ["path", "length", "modificationTime"]
+_FILES_PER_STEP = 10_000
 
-def _load(folder: str, table: Table, schema: StructType) -> None:
-    columns = {name: name for name in schema.names}
-    typed = [field for field in schema if field.dataType != StringType()]
-    readers = {field.name: partial(parse_as, data_type=field.dataType) for field in typed}
+# ``delivery`` is the number in a file's name, and ``first_run`` the run that first saw a file of that name.
+_LINEAGE = f"{RESCUED_DATA} string, load_dts timestamp, {SOURCE_FILE} string, delivery bigint, first_run int"
+_LISTING = "path string, length bigint, modificationTime timestamp, extract_name string, first_run int"
 
-    def append(files: DataFrame, progress: dict) -> None:
-        records = read_documents(table.spark, [path for (path,) in files.collect()], schema.names)
-        table.append(with_lineage(convert_or_rescue(records, readers, columns)), progress)
-
-    drain(stream_files(table.spark, folder, _FILES_PER_BATCH).select("path"), table, append)
+log = logging.getLogger(__name__)
 
 
 def load_extracts(warehouse: Warehouse, documents: str) -> None:
-    """Append the files that were not loaded before, typed, with one slice per month.
+    """Load the new and changed files, typed, with one slice per month. Other months are not touched.
 
     Columns bind by name in any order. Values that do not fit their type, and columns that the table
-    does not declare, are kept in ``_rescued_data``; no record is lost.
+    does not declare, are kept in ``_rescued_data``; no record is lost. The files are noted in
+    ``warehouse.vendor_files`` last, so after a stop they are loaded again, which doubles nothing.
     """
+    spark, seen = warehouse.spark, warehouse.vendor_files.create(_LISTING)
+    first_runs = seen.read().groupBy("path").agg(F.min("first_run").alias("first_run"))
+    changed, found = materialize_measured(
+        list_files(spark, documents)
+        .join(seen.read(), _FILE_STATE, "left_anti")
+        .join(first_runs, "path", "left")
+        .fillna({"first_run": seen.version()})
+        .withColumn("extract_name", _extract_name(Folder(spark, documents).uri)),
+        extracts=F.collect_set("extract_name"),
+        others=F.count_if(F.col("extract_name").isNull()),
+    )
+    if found["others"]:
+        log.warning("Passed over %d files; they are listed in %s", found["others"], seen.path)
 
     def load(name: str) -> None:
-        table = warehouse.advisor_extract(name).create(f"{SCHEMAS[name]}, {LINEAGE_COLUMNS}")
-        if Folder(warehouse.spark, documents).names(name):
-            _load(f"{documents}/{name}", table, StructType.fromDDL(SCHEMAS[name]))
+        table = warehouse.advisor_extract(name).create(f"{SCHEMAS[name]}, {_LINEAGE}")
+        if name in found["extracts"]:
+            files = changed.where(F.col("extract_name") == name).select("path", "first_run")
+            paths = (row.path for row in files.hint("rebalance").toLocalIterator())
+            while step := list(islice(paths, _FILES_PER_STEP)):
+                _load(table, StructType.fromDDL(SCHEMAS[name]), step, files)
+
+    run_concurrently(spark, load, EXTRACTS)
+    if found["extracts"] or found["others"]:
+        seen.append(changed.hint("rebalance"))
+
 
-    run_concurrently(warehouse.spark, load, EXTRACTS)
+def _in_name(group: int) -> Column:
+    return F.nullif(F.regexp_extract(F.lower("path"), _DELIVERY_NAME, group), F.lit(""))
+
+
+def _extract_name(root: str) -> Column:
+    """The table that a file belongs in; null if none."""
+    by_name = F.when(parse_day_stamp(_in_name(2)).isNotNull(), _in_name(1))
+    by_folder = F.regexp_extract(F.lower(F.substr("path", F.lit(len(root) + 1))), _FILE_IN_SUBFOLDER, 1)
+    return F.concat(F.lit("advisor_"), F.coalesce(by_name, F.nullif(by_folder, F.lit(""))))
+
+
+def _load(table: Table, schema: StructType, paths: list[str], files: DataFrame) -> None:
+    """Replace the months that these files have or had rows in."""
+    typed = [field for field in schema if field.dataType != StringType()]
+    readers = {field.name: partial(parse_as, data_type=field.dataType) for field in typed}
+    records = convert_or_rescue(read_documents(table.spark, paths, schema.names), readers, {n: n for n in readers})
+    lineage = {
+        "as_of_date": F.coalesce(parse_day_stamp(_in_name(2)), "as_of_date"),
+        "delivery": _in_name(3).cast("bigint"),
+        "load_dts": F.current_timestamp(),
+    }
+    fresh = materialize(skew_join(records, files, ["path"]).withColumns(lineage).withColumnRenamed("path", SOURCE_FILE))
+    is_reloaded = F.col(SOURCE_FILE).isin(paths)
+    months = _months(fresh.unionByName(table.read().where(is_reloaded)))
+    rows = table.read(months).where(~is_reloaded).unionByName(fresh)
+    table.replace_slices(months, _newest_deliveries(rows))
+
+
+def _months(rows: DataFrame) -> list[dt.date | None]:
+    return [month for (month,) in rows.select("as_of_date").distinct().collect()]
+
+
+def _newest_deliveries(rows: DataFrame) -> DataFrame:
+    """Per month, the delivery with the highest number, however late the others came, unless one without came later."""
+    numbered, run = F.col("delivery").isNotNull(), F.col("first_run")
+    newest = rows.groupBy("as_of_date").agg(
+        F.max(F.when(numbered, F.struct("delivery", run))).alias("__highest"),
+        F.max(F.when(~numbered, run)).alias("__latest_run"),
+    )
+    by_run = F.col("__highest").isNull() | (F.col("__latest_run") > F.col("__highest.first_run"))
+    is_newest = F.when(by_run, ~numbered & (run == F.col("__latest_run"))).otherwise(
+        F.col("delivery") == F.col("__highest.delivery")
+    )
+    return skew_join(rows, newest, ["as_of_date"], "left_semi", nulls_match=True, condition=is_newest)
 
 
 def loaded_months(warehouse: Warehouse) -> DataFrame:
-    """Per extract and month: rows, rows with rescued values, advisors and the largest assets."""
+    """Per extract and month: its delivery, files, rows, rows with rescued values, advisors and the largest assets."""
     rows = union_all(
         warehouse.advisor_extract(name)
         .read()
-        .select(F.lit(name).alias("extract_name"), "as_of_date", "contact_id", "aum", RESCUED_DATA)
+        .select("as_of_date", "delivery", SOURCE_FILE, "contact_id", "aum", RESCUED_DATA)
+        .withColumn("extract_name", F.lit(name))
         for name in EXTRACTS
     )
     return rows.groupBy("extract_name", "as_of_date").agg(
+        F.max("delivery").alias("delivery"),
+        F.count_distinct(SOURCE_FILE).alias("files"),
         F.count("*").alias("row_count"),
         F.count(RESCUED_DATA).alias("rescued_rows"),
         F.count_distinct("contact_id").alias("advisors"),

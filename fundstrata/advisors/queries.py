@@ -3,13 +3,20 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundstrata.advisors import backfill, lists, market, marts, models, sales
 from fundstrata.advisors.campaign import exclude_placeholders, latest_as_of, month_slice
+from fundstrata.advisors.extracts import load_extracts, loaded_months
 from fundstrata.advisors.recommendations import recommend_segments
 from fundstrata.crm.versions import current_investments
+from fundstrata.operators.latest import latest_per_key
 from fundstrata.plans.monthly import CampaignInputs, load_month
+from fundstrata.session import scratch_path
+from fundstrata.sources.files import Folder
 from fundstrata.sources.inputs import read_input, read_inputs
+from fundstrata.sources.landing import path_segment, write_files
+from fundstrata.streaming.replay import arrival_batches
 from fundstrata.warehouse import Warehouse
 
 
@@ -17,6 +24,18 @@ def _latest_month(spark: SparkSession, data_dir: str) -> dt.date | None:
     return latest_as_of(read_input(spark, data_dir, "advisor_vehicle"))
 
 
+def advisor_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the vendor's uploads run by run, in the order they arrived; returns what each month then holds."""
+    warehouse, documents = Warehouse.scratch(spark), scratch_path(spark, "documents")
+    Folder(spark, documents).create()
+    for uploads in arrival_batches(read_input(spark, data_dir, "advisor_files"), F.col("modified_at"), runs=2):
+        latest = latest_per_key(uploads, ["file_name"], ["modified_at", "file_id"])
+        files = latest.select(path_segment("file_name").alias("file_path"), F.col("content").alias("text"))
+        write_files(files, documents).count()
+        load_extracts(warehouse, documents)
+    return loaded_months(warehouse).drop("rescued_rows")
+
+
 def firm_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the latest month of the firm mart."""
     as_of = _latest_month(spark, data_dir)

@@ -18,15 +18,18 @@ from fundstrata.crm.archive import archive_versions
 from fundstrata.crm.objects import STANDARD_OBJECTS, CrmObject
 from fundstrata.crm.replication import replica_sizes, replicate_all
 from fundstrata.feed.fetch import RECORDED_REPLIES
+from fundstrata.feed.refresh import refresh_endpoint
 from fundstrata.feed.registry import LOADED_DOMAINS
 from fundstrata.feed.stages import raise_on_failure
 from fundstrata.marketing.replication import replicate_objects
 from fundstrata.plans import daily, monthly, setup
 from fundstrata.session import build_session
+from fundstrata.sources.files import Folder
 from fundstrata.sources.inputs import read_input
 from fundstrata.warehouse import Warehouse
 
-_SHOWN_ROWS = 200
+# Status tables have a row per table or month, so they are shown whole.
+_SHOWN_ROWS = 1_000_000
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,19 +67,54 @@ def _finish_feed(warehouse: Warehouse, results: list) -> None:
     raise_on_failure(results)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild one endpoint's bronze table and history from its landed files."""
+    results = raise_on_failure(refresh_endpoint(Warehouse(spark, args.root), args.table))
+    if not results:
+        raise ValueError(f"No active endpoint delivers into {args.table}.")
+    for table, status, reason in results:
+        print(table.folder, status, reason or "")
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a SQL query over the stored tables and views, or list their names."""
+    names = Warehouse(spark, args.root).attach()
+    if args.statement:
+        spark.sql(args.statement).show(args.rows, truncate=False)
+    else:
+        print(*sorted(names), sep="\n")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold merged batches into their tables, which makes reading them cheaper."""
+    print(*Warehouse(spark, args.root).compact(args.min_batches), sep="\n")
+
+
 def _crm(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new pulls of the CRM objects into their version histories."""
-    warehouse = Warehouse(spark, args.root)
-    replicate_all(warehouse, {crm: spark.read.parquet(f"{args.pulls}/{crm.name}") for crm in args.objects})
-    replica_sizes(warehouse, args.objects).orderBy("object_name").show(_SHOWN_ROWS, truncate=False)
+    warehouse, folders = Warehouse(spark, args.root), Folder(spark, args.pulls).names()
+    objects = _present(args.objects, lambda crm: crm.name in folders, "pulls")
+    replicate_all(warehouse, {crm: spark.read.parquet(f"{args.pulls}/{crm.name}") for crm in objects})
+    replica_sizes(warehouse, objects).orderBy("object_name").show(_SHOWN_ROWS, truncate=False)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move old versions from the CRM replicas to their archives."""
     warehouse = Warehouse(spark, args.root)
-    for crm in args.objects:
+    objects = _present(args.objects, lambda crm: warehouse.crm_replica(crm.name).exists(), "replica")
+    for crm in objects:
         archive_versions(warehouse.crm_replica(crm.name), warehouse.crm_archive(crm.name), crm.key, args.closed_before)
-    replica_sizes(warehouse, args.objects).orderBy("object_name").show(_SHOWN_ROWS, truncate=False)
+    replica_sizes(warehouse, objects).orderBy("object_name").show(_SHOWN_ROWS, truncate=False)
+
+
+def _present(objects: Sequence[CrmObject], has: Callable[[CrmObject], bool], what: str) -> list[CrmObject]:
+    found = [crm for crm in objects if has(crm)]
+    if not found:
+        raise FileNotFoundError(f"None of the CRM objects has any {what}.")
+    for crm in objects:
+        if crm not in found:
+            logging.getLogger(__name__).warning("Skipped %s: it has no %s", crm.name, what)
+    return found
 
 
 def _marketing(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,7 +154,7 @@ def _instant(text: str) -> dt.datetime:
 
 def _crm_objects(path: str) -> list[CrmObject]:
     entries = json.loads(Path(path).read_text(encoding="utf-8"))
-    return [CrmObject(**entry | {"columns": tuple(entry["columns"])}) for entry in entries]
+    return [CrmObject(**entry | {name: tuple(entry.get(name, ())) for name in ("columns", "ties")}) for entry in entries]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -129,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
             "root": "the warehouse's storage root",
             "data": "a folder of input tables",
             "pulls": "a folder with a Parquet subfolder of raw pulls per object",
-            "documents": "a folder with a subfolder of CSV files per extract",
+            "documents": "the folder that the vendor's CSV files are uploaded to",
         }
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
@@ -147,6 +185,11 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--days", required=True, nargs="+", type=dt.date.fromisoformat, help="UTC days to run")
     for feed_run in (live, replay):
         feed_run.add_argument("--domains", nargs="+", default=LOADED_DOMAINS, help="the domains to load")
+    command(_refresh, "root").add_argument("--table", required=True, help="the endpoint's target table")
+    sql = command(_sql, "root")
+    sql.add_argument("statement", nargs="?", help="a query in Spark SQL")
+    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    command(_compact, "root").add_argument("--min-batches", type=int, default=10, help="leave tables with fewer alone")
     crm, archive = command(_crm, "root", "pulls"), command(_archive, "root")
     archive.add_argument("--closed-before", required=True, type=dt.date.fromisoformat, help="a UTC day")
     for crm_job in (crm, archive):

@@ -12,12 +12,16 @@ from fundstrata.sources.tables import Table
 def archive_versions(live: Table, archive: Table, key: str, closed_before: dt.date) -> None:
     """Move the versions that ended before a day to the archive, and tidy both tables.
 
-    A moved version replaces its archived copy. Stale open archive rows and repeated rows go. The
-    archive is written first: a stop in between leaves versions in both tables, never in neither.
+    A moved version replaces its archived copy. The archive is written first: a stop in between leaves
+    versions in both tables, never in neither. Only the moved versions are added to it, except that an archive
+    brought from elsewhere is rewritten once, without its stale open rows and repeated rows.
     """
-    versions = live.read()
+    versions, version = live.read(), [key, "start_at"]
     old = F.coalesce(F.col("end_at") < utc_midnight(date_literal(closed_before)), F.lit(False))
-    archived = archive.create(versions.schema).read().where(F.col("end_at").isNotNull())
-    both = versions.where(old).withColumn("__moved", F.lit(True)).unionByName(archived, allowMissingColumns=True)
-    archive.overwrite(latest_per_key(both, [key, "start_at"], ["__moved"]).drop("__moved"))
-    live.overwrite(versions.where(~old).distinct())
+    if archive.create_like(versions, version).state().keys:
+        archive.merge(versions.where(old).distinct(), version)
+    else:
+        archived = archive.read().where(F.col("end_at").isNotNull())
+        both = versions.where(old).withColumn("__moved", F.lit(True)).unionByName(archived, allowMissingColumns=True)
+        archive.overwrite(latest_per_key(both, version, ["__moved"]).drop("__moved"), keys=version)
+    live.overwrite(versions.where(~old).distinct(), keys=version)

@@ -11,8 +11,9 @@ class CrmObject:
         key: Identifies a record.
         columns: The allow-list. No other column is read from the pulls or stored.
         changed_at: The time of the change, which orders a record's versions.
-        cursor: The time of the pull. One pull holds one state of each change.
+        cursor: The time of the pull. A later pull of a change replaces the earlier one.
         deleted: The flag of changes that delete the record, if the object has one.
+        ties: Decide between states of one change that were pulled at the same time; the greatest wins.
     """
 
     name: str
@@ -21,6 +22,7 @@ class CrmObject:
     changed_at: str = "system_modstamp"
     cursor: str = "extracted_at"
     deleted: str | None = "is_deleted"
+    ties: tuple[str, ...] = ()
 
 
 def _names(text: str) -> tuple[str, ...]:
@@ -59,4 +61,16 @@ INVESTMENTS = CrmObject(
         submission_method notes
     """),
 )
-STANDARD_OBJECTS = (ACCOUNTS, CONTACTS, RECORD_TYPES, INVESTMENTS)
+FUND_AVAILABILITY = CrmObject(
+    name="fund_availability",
+    key="record_id",
+    columns=_names("account_id fund_name is_available available_date unavailable_date"),
+    ties=("pull_id",),
+)
+OPPORTUNITIES = CrmObject(
+    name="opportunity",
+    key="record_id",
+    columns=_names("account_id amount record_type_id"),
+    ties=("pull_id",),
+)
+STANDARD_OBJECTS = (ACCOUNTS, CONTACTS, RECORD_TYPES, INVESTMENTS, FUND_AVAILABILITY, OPPORTUNITIES)

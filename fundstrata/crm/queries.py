@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from fundstrata.advisors.campaign import OPPORTUNITY_ZONES
 from fundstrata.crm import families, timelines
 from fundstrata.crm.archive import archive_versions
+from fundstrata.crm.availability import check_availability
 from fundstrata.crm.duplicates import duplicate_clusters
 from fundstrata.crm.objects import INVESTMENTS
-from fundstrata.crm.replication import replicate
-from fundstrata.crm.versions import ARCHIVE, LIVE, distinct_versions, stored_in, with_store
+from fundstrata.crm.opportunities import amount_bridge
+from fundstrata.crm.pulls import PULL_TABLES, current_states, full_width, read_pulls
+from fundstrata.crm.replication import replica_sizes, replicate, replicate_all
+from fundstrata.crm.versions import ARCHIVE, LIVE, current_investments, distinct_versions, stored_in, with_store
 from fundstrata.operators.frames import union_all
 from fundstrata.operators.history import history_union
 from fundstrata.operators.periods import merge_periods
@@ -29,6 +32,15 @@ def crm_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.crm_replica(INVESTMENTS.name).read()
 
 
+def crm_replicate_wide_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replicate all six objects at their full width in one run; returns the size of each replica as read back."""
+    warehouse = Warehouse.scratch(spark)
+    pulls = {name: read_pulls(spark, data_dir, name) for name in PULL_TABLES}
+    extracts = {full_width(name, rows): rows for name, rows in pulls.items()}
+    replicate_all(warehouse, extracts)
+    return replica_sizes(warehouse, extracts)
+
+
 def crm_history_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete account history from the archive and the live replica."""
     accounts = read_input(spark, data_dir, "crm_accounts")
@@ -85,6 +97,17 @@ def investment_credit_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.credit_investments(*tables)
 
 
+def investment_availability_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each investment's firm could sell that fund on the day of the deposit."""
+    investments = current_investments(read_input(spark, data_dir, "crm_investment_extracts"))
+    return check_availability(investments, current_states(read_pulls(spark, data_dir, "fund_availability")))
+
+
+def opportunity_amount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each firm's monthly change in opportunity amounts, by what was added, revised, moved and removed."""
+    return amount_bridge(read_pulls(spark, data_dir, "opportunity"))
+
+
 def account_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current account's ultimate parent, with cycles flagged."""
     return families.ultimate_parents(read_input(spark, data_dir, "crm_accounts"))

@@ -12,9 +12,10 @@ from fundstrata.operators.joins import skew_join
 from fundstrata.operators.latest import latest_per_key
 from fundstrata.operators.quality import drop_null_keys
 from fundstrata.operators.sequences import with_next
+from fundstrata.operators.upserts import as_removals
 from fundstrata.session import run_concurrently
 from fundstrata.sources.cursors import unread_rows
-from fundstrata.sources.tables import Table
+from fundstrata.sources.tables import REMOVED, Table
 from fundstrata.warehouse import Warehouse
 
 
@@ -25,7 +26,8 @@ def replicate(warehouse: Warehouse, crm_object: CrmObject, extracts: DataFrame)
     changes take their place by time, and a change that is pulled again replaces its stored version.
 
     Versions take their ends from a two-column log of all changes, which also remembers deletes and
-    archived versions. Rows of hundreds of columns are therefore shuffled only once.
+    archived versions. Rows of hundreds of columns are therefore shuffled only once, and a run writes only
+    the versions that it opens or shortens.
     """
     replica, archive = warehouse.crm_replica(crm_object.name), warehouse.crm_archive(crm_object.name)
     fresh, progress = unread_rows(extracts, crm_object.cursor, replica)
@@ -36,28 +38,25 @@ def replicate(warehouse: Warehouse, crm_object: CrmObject, extracts: DataFrame)
     changes = drop_null_keys(fresh, [key, crm_object.changed_at]).selectExpr(
         *replicated,
         f"{quoted(crm_object.changed_at)} AS start_at",
-        f"{quoted(crm_object.deleted) if crm_object.deleted else 'false'} AS __deleted",
-        f"{quoted(crm_object.cursor)} AS __pulled_at",
+        f"{quoted(crm_object.deleted) if crm_object.deleted else 'false'} AS {REMOVED}",
+        f"struct({', '.join(all_quoted([crm_object.cursor, *crm_object.ties]))}) AS __pull",
     )
     log = warehouse.table(f"state/{crm_object.name}_change_times")
     # A replica that was filled some other way brings its own change times.
     adopted = [] if log.exists() else [table.read() for table in (replica, archive) if table.exists()]
     log.append(union_all([changes.select(*all_quoted(version)), *(_change_times(rows, key) for rows in adopted)]))
 
-    def versions(known: DataFrame, ends: DataFrame) -> DataFrame:
-        winners = latest_per_key(known, version, ["__pulled_at"]).where("__deleted IS NOT TRUE")
-        return winners.join(ends, version).selectExpr(*replicated, "start_at", "end_at")
-
-    if not replica.exists():
-        replica.overwrite(versions(changes, _ends(log.read(), key)), progress)
-        return replica
-    touched = changes.select(quoted(key)).distinct()
-    ends = _ends(skew_join(log.read(), touched, [key], "left_semi"), key)
-    if archive.exists():
-        _revise_archive(archive, key, changes, ends)
-    replica.replace_keys(
-        touched, lambda stored: versions(union_all([changes, stored.drop("end_at")], fill_missing=True), ends), progress
-    )
+    if replica.exists():
+        touched = changes.select(quoted(key)).distinct()
+        ends = _ends(skew_join(log.read(), touched, [key], "left_semi"), key)
+        if archive.exists():
+            _revise_archive(archive, key, changes, ends)
+        known = union_all([changes, replica.lookup(touched, [key])], fill_missing=True)
+    else:
+        ends, known = _ends(log.read(), key), changes.withColumn("end_at", F.lit(None))
+    winners = latest_per_key(known, version, ["__pull"]).join(ends, version)
+    revised = winners.where("__pull IS NOT NULL OR NOT end_at <=> __end")
+    replica.merge(revised.selectExpr(*replicated, "start_at", "__end AS end_at", REMOVED), version, progress=progress)
     return replica
 
 
@@ -66,19 +65,18 @@ def _change_times(versions: DataFrame, key: str) -> DataFrame:
 
 
 def _ends(change_times: DataFrame, key: str) -> DataFrame:
-    return with_next(change_times.distinct(), [key], "start_at", F.col("start_at"), "end_at")
+    return with_next(change_times.distinct(), [key], "start_at", F.col("start_at"), "__end")
 
 
 def _revise_archive(archive: Table, key: str, changes: DataFrame, ends: DataFrame) -> None:
     """Shorten archived versions that a very late change falls into, and drop those pulled again."""
     version = [key, "start_at"]
     earliest = changes.groupBy(quoted(key)).agg(F.min("start_at").alias("__earliest"))
-    outdated = skew_join(archive.read(), earliest, [key], condition=F.col("__earliest") < F.col("end_at"))
+    outdated = archive.lookup(earliest, [key]).where(F.col("__earliest") < F.col("end_at")).drop("__earliest")
     if not outdated.isEmpty():
-        archive.replace_keys(
-            outdated.select(quoted(key)),
-            lambda stored: stored.drop("end_at").join(changes, version, "left_anti").join(ends, version),
-        )
+        kept = outdated.join(changes, version, "left_anti").join(ends, version)
+        shortened = kept.withColumn("end_at", F.col("__end")).drop("__end")
+        archive.merge(shortened.unionByName(as_removals(outdated, version), allowMissingColumns=True), version)
 
 
 def replicate_all(warehouse: Warehouse, extracts: Mapping[CrmObject, DataFrame]) -> list[Table]:

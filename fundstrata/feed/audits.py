@@ -47,19 +47,29 @@ def _keyed_records(table: FeedTable, bronze: Table) -> DataFrame:
     )
 
 
+def _obstacle(table: FeedTable, has_bronze: bool) -> str | None:
+    if table.shared:
+        return "several active endpoints deliver into it"
+    if not table.keys:
+        return "it has no key list or no load mode"
+    return None if has_bronze else "it has no bronze table"
+
+
 def audit_keys(warehouse: Warehouse) -> DataFrame:
-    """Per keyed bronze table, how well the registry's key list identifies a record.
+    """Per table of an active endpoint, how well the registry's key list identifies a record.
 
     A history drops records with an incomplete key and keeps one record per key and day. Many keys
     that conflict within a single file mean that the list is too short and the history loses records.
+    A table that cannot be checked has null counts and says why in ``unchecked_reason``.
     """
     schema = "target_table string, file string, key array<string>, fields array<string>"
     records = [local_frame(warehouse.spark, [], schema)]
-    for table, bronze in _bronze_tables(warehouse).items():
-        if table.keys and not table.shared:
-            records.append(_keyed_records(table, bronze))
+    stored = _bronze_tables(warehouse)
+    reasons = {table: _obstacle(table, table in stored) for table in feed_tables(warehouse.registry.read(), domains=None)}
+    records += [_keyed_records(table, stored[table]) for table, reason in reasons.items() if not reason]
+    listed = {(table.name, reason) for table, reason in reasons.items()}
     keyed = F.col("key").isNotNull()
-    return (
+    counts = (
         union_all(records)
         .groupBy("target_table", "file", "key")
         .agg(F.count("*").alias("records"), F.count_distinct(F.when(keyed, F.col("fields"))).alias("variants"))
@@ -71,3 +81,5 @@ def audit_keys(warehouse: Warehouse) -> DataFrame:
             F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
         )
     )
+    tables = local_frame(warehouse.spark, listed, "target_table string, unchecked_reason string")
+    return tables.join(counts, "target_table", "left").select(*counts.columns, "unchecked_reason")

@@ -1,6 +1,7 @@
 """From the landing zone to one bronze table per active endpoint."""
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
@@ -11,29 +12,27 @@ from fundstrata.feed.stages import StageResult, TableSkipped, run_stage
 from fundstrata.functions.names import all_quoted
 from fundstrata.functions.numbers import or_zero
 from fundstrata.operators.frames import local_frame, union_all
-from fundstrata.sources.files import CSV_FILES, Folder
+from fundstrata.sources.files import Folder
 from fundstrata.sources.rescue import RESCUED_DATA
 from fundstrata.streaming.files import SOURCE_FILE, feed_columns, load_new_files
 from fundstrata.warehouse import Warehouse
 
 
-def load_bronze(warehouse: Warehouse, domains: Collection[str] | None = LOADED_DOMAINS) -> list[StageResult]:
-    """Load the unseen files of every active endpoint in these domains (None for all).
-
-    Each table has a stream and a checkpoint of its own. Empty and unreadable folders are skipped.
-    """
+def load_table(warehouse: Warehouse, table: FeedTable) -> None:
+    """Load the unseen files of one table, unless its folder is empty or unreadable."""
+    folder = f"{warehouse.landing}/{table.folder}"
+    try:
+        is_empty = Folder(warehouse.spark, folder).is_empty()
+    except Py4JJavaError as error:
+        raise TableSkipped(f"its folder is unreadable: {error.java_exception}") from error
+    if is_empty:
+        raise TableSkipped("no files have landed")
+    load_new_files(folder, warehouse.bronze(table.folder))
 
-    def load(table: FeedTable) -> None:
-        folder = f"{warehouse.landing}/{table.folder}"
-        try:
-            has_files = Folder(warehouse.spark, folder).last_name(CSV_FILES)
-        except Py4JJavaError as error:
-            raise TableSkipped(f"its folder is unreadable: {error.java_exception}") from error
-        if not has_files:
-            raise TableSkipped("no files have landed")
-        load_new_files(folder, warehouse.bronze(table.folder))
 
-    return run_stage(warehouse.spark, load, feed_tables(warehouse.registry.read(), domains))
+def load_bronze(warehouse: Warehouse, domains: Collection[str] | None = LOADED_DOMAINS) -> list[StageResult]:
+    """Load the unseen files of every active endpoint in these domains (None for all), each by a stream of its own."""
+    return run_stage(warehouse.spark, partial(load_table, warehouse), feed_tables(warehouse.registry.read(), domains))
 
 
 def bronze_summary(warehouse: Warehouse, results: Sequence[StageResult]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundstrata.operators.sequences import with_previous
-from fundstrata.sources.delimited import SEPARATOR, only_headers
+from fundstrata.sources.delimited import SEPARATOR, holds_record, only_headers
 
 
 def _names_only_in(header: str, other: str) -> Column:
@@ -12,14 +12,14 @@ def _names_only_in(header: str, other: str) -> Column:
     return F.when(F.size(names) > 0, F.array_join(names, SEPARATOR))
 
 
-def header_changes(calls: DataFrame) -> DataFrame:
-    """The calls whose ``csv_text`` has another header than their table's previous delivery.
+def header_changes(fetched: DataFrame) -> DataFrame:
+    """The fetched calls that land a file with another header than their table's previous file.
 
     Bronze absorbs such changes silently. But a dropped column reads as null from then on, which
     opens a new version of every record delivered, so somebody should know.
     """
-    texts = calls.select("target_table", "run_id", "started_at", F.col("csv_text").alias("text"))
-    headers = only_headers(texts.where((F.col("target_table") != "") & F.col("text").rlike(r"[^\r\n]")))
+    landing = fetched.where(holds_record("body"))
+    headers = only_headers(landing.select("target_table", "run_id", "started_at", F.col("body").alias("text")))
     return (
         with_previous(headers, ["target_table"], "started_at", F.col("header"), "previous", [F.col("run_id")])
         .where(F.col("header") != F.col("previous"))

@@ -7,7 +7,7 @@ from fundstrata.feed.fetch import Source, fetch
 from fundstrata.feed.registry import CURSOR
 from fundstrata.functions.dates import day_stamp, utc_day
 from fundstrata.sources.inputs import SCHEMAS
-from fundstrata.sources.landing import land_extracts
+from fundstrata.sources.landing import extract_path, reply_lander
 from fundstrata.sources.tables import Table
 from fundstrata.warehouse import Warehouse
 
@@ -106,8 +106,9 @@ def extract_calls(warehouse: Warehouse, calls: DataFrame, source: Source) -> Non
     outcomes = warehouse.call_outcomes
     if outcomes.exists():
         calls = calls.join(outcomes.read(), "run_id", "left_anti")
-    delivered = fetch(calls, source).drop("csv_text").withColumnRenamed("body", "csv_text")
+    land = reply_lander(warehouse.spark, warehouse.landing)
+    landed = fetch(calls.withColumn("file_path", extract_path()), source, land).withColumn("file_path", F.col("body"))
     settings = ["endpoint_url", "api_domain", "target_table", "is_incremental", CURSOR]
-    kept = delivered.select("run_id", "started_at", *settings, "skip_reason", "attempts", "csv_text")
-    outcomes.append(with_outcome(land_extracts(kept, warehouse.landing)))
+    kept = landed.select("run_id", "started_at", *settings, "skip_reason", "attempts", "file_path")
+    outcomes.append(with_outcome(kept))
     append_audit(warehouse.audit_log, outcomes)

@@ -39,10 +39,22 @@ per_key AS (
         count(DISTINCT [nullif(fields[place], '') FOR place IN range(1, len(header) + 1)]) AS variants
     FROM records JOIN loaded USING (api_domain, target_table) JOIN keyed USING (api_domain, target_table)
     GROUP BY ALL
+),
+counts AS (
+    SELECT target_table, sum(copies)::BIGINT AS records,
+        coalesce(sum(copies) FILTER (NOT complete), 0)::BIGINT AS keyless_records,
+        count(*) FILTER (complete AND copies > 1) AS repeated_keys,
+        count(*) FILTER (complete AND variants > 1) AS conflicting_keys
+    FROM (SELECT *, list_count(parts) = len(parts) AS complete FROM per_key)
+    GROUP BY target_table
+),
+active AS (
+    SELECT target_table, count(*) AS endpoints FROM endpoint_registry WHERE is_active AND target_table <> '' GROUP BY ALL
 )
-SELECT target_table, sum(copies)::BIGINT AS records,
-    coalesce(sum(copies) FILTER (NOT complete), 0)::BIGINT AS keyless_records,
-    count(*) FILTER (complete AND copies > 1) AS repeated_keys,
-    count(*) FILTER (complete AND variants > 1) AS conflicting_keys
-FROM (SELECT *, list_count(parts) = len(parts) AS complete FROM per_key)
-GROUP BY target_table
+SELECT * EXCLUDE (endpoints),
+    CASE
+        WHEN endpoints > 1 THEN 'several active endpoints deliver into it'
+        WHEN NOT EXISTS (FROM keyed WHERE keyed.target_table = active.target_table) THEN 'it has no key list or no load mode'
+        WHEN records IS NULL THEN 'it has no bronze table'
+    END AS unchecked_reason
+FROM active LEFT JOIN counts USING (target_table)

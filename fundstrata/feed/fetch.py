@@ -97,11 +97,12 @@ def _recorded_reply(call: Mapping, attempt: int) -> Reply:
 RECORDED_REPLIES = Source(_recorded_reply, pause=None, concurrency=None)
 
 
-def fetch(calls: DataFrame, source: Source) -> DataFrame:
+def fetch(calls: DataFrame, source: Source, store: Callable[[Mapping, str], str | None] | None = None) -> DataFrame:
     """Make the calls, adding ``skip_reason``, the log of ``attempts`` and the delivered ``body``.
 
     A call with incomplete settings makes no request. The requests are made when the result is
-    computed, so store it rather than computing it twice.
+    computed, so store it rather than computing it twice. If ``store(call, body)`` is given, a body never
+    leaves the task that fetched it, and the column holds what that function returns.
     """
     checked = calls.withColumns({"skip_reason": missing_settings(), "date_param": date_param()})
     if source.concurrency:
@@ -119,6 +120,8 @@ def fetch(calls: DataFrame, source: Source) -> DataFrame:
             results, characters = [], 0
             for done, call in enumerate(batch.to_pylist(), start=1):
                 attempts, body = ([], None) if call["skip_reason"] else source.complete(call)
+                if store and body is not None:
+                    body = store(call, body)
                 results.append((attempts, body))
                 characters += len(body or "")
                 if characters >= _CHARACTERS_PER_BATCH or done == len(batch):

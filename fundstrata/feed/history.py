@@ -1,6 +1,14 @@
-"""From bronze to one version history per keyed endpoint, as a change feed or as snapshots."""
+"""From bronze to one version history per keyed endpoint, as a change feed or as snapshots.
 
-from collections.abc import Collection, Sequence
+Beside each history lie the counts of the records that its key rules dropped. Both note the last bronze batch that
+they reflect, so a scheduled run and a stream can take turns, and neither applies a batch twice.
+"""
+
+import json
+import zlib
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +16,19 @@ from pyspark.sql import functions as F
 from fundstrata.feed.registry import LOADED_DOMAINS, FeedTable, feed_tables
 from fundstrata.feed.stages import LOADED, StageResult, TableSkipped, run_stage
 from fundstrata.functions.names import column
+from fundstrata.functions.numbers import or_zero
 from fundstrata.operators import upserts
 from fundstrata.operators.frames import distinct_dates, local_frame, union_all
-from fundstrata.operators.history import FeedLayout, history_from_changes
-from fundstrata.sources.tables import Table
+from fundstrata.operators.history import FeedLayout
+from fundstrata.operators.quality import key_rule_report
+from fundstrata.session import run_concurrently
+from fundstrata.sources.tables import BATCH, Table
+from fundstrata.streaming.batches import run_available
 from fundstrata.streaming.files import SOURCE_FILE, feed_columns
 from fundstrata.warehouse import Warehouse
 
 ACTION_HEADER = "ACTION"
+RULE_COUNTS = "snapshot_date date, rule_name string, failed_rows bigint, dropped_rows bigint, kept_rows bigint"
 
 
 def _value_headers(table: FeedTable, columns: dict[str, str]) -> list[str]:
@@ -35,53 +48,104 @@ def _layout(table: FeedTable, columns: dict[str, str]) -> FeedLayout:
     )
 
 
-def update_history(table: FeedTable, bronze: Table, history: Table) -> None:
-    """Bring one history up to date with the bronze rows that it has not seen.
+@dataclass(frozen=True)
+class _Flow:
+    """One endpoint's way from bronze to history. What was built under other ``settings`` must be rebuilt."""
+
+    table: FeedTable
+    layout: FeedLayout
+    settings: list
+    bronze: Table
+    history: Table
+    rule_counts: Table
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, table: FeedTable) -> "_Flow":
+        bronze = warehouse.bronze(table.folder)
+        if table.shared:
+            raise TableSkipped("several active endpoints deliver into it")
+        if not bronze.exists():
+            raise TableSkipped("it has no bronze table")
+        layout = _layout(table, feed_columns(bronze))
+        settings = [bronze.state().rewritten, table.is_incremental, *layout.keys]
+        return cls(table, layout, settings, bronze, warehouse.history(table.folder), warehouse.key_rules(table.folder))
+
+    def advance(self, rows_after: Callable[[int], DataFrame], batch: int) -> None:
+        """Bring both tables up to a bronze ``batch``, given a way to get the rows that follow an earlier one."""
+
+        def catch_up(step: tuple[Table, Callable]) -> None:
+            target, apply = step
+            noted = target.progress()
+            seen = noted["bronze_batch"] if noted.get("settings") == self.settings else 0
+            if seen < batch:
+                apply(rows_after(seen), not seen, {"bronze_batch": batch, "settings": self.settings})
+
+        run_concurrently(self.bronze.spark, catch_up, [(self.rule_counts, self._count), (self.history, self._merge)])
+
+    def _count(self, fresh: DataFrame, is_everything: bool, progress: dict) -> None:
+        counts = key_rule_report(fresh, self.layout.keys, [self.layout.date], names=dict.fromkeys(self.table.keys))
+        write = self.rule_counts.overwrite if is_everything else self.rule_counts.append
+        write(counts.drop("passed_rows"), progress)
+
+    def _merge(self, fresh: DataFrame, is_everything: bool, progress: dict) -> None:
+        history, layout = self.history, self.layout
+        rows = fresh if is_everything else self.bronze.read()
+        if self.table.is_incremental and is_everything:
+            upserts.rebuild_from_changes(history, rows, layout, progress)
+        elif self.table.is_incremental:
+            upserts.merge_changes(history, rows, fresh, layout, progress)
+        else:
+            applied = None if is_everything else upserts.last_applied_snapshot(history)
+            dates = distinct_dates(fresh, layout.date) if applied else []
+            if dates and dates[0] > applied:
+                upserts.apply_snapshots(history, fresh, layout, dates, progress)
+            else:
+                upserts.rebuild_from_snapshots(history, rows, layout, distinct_dates(rows, layout.date), progress)
+
+
+def update_history(warehouse: Warehouse, table: FeedTable) -> None:
+    """Bring one history and its key-rule counts up to date with the bronze rows that they have not seen.
 
     The result always equals a rebuild. One is made only when merging cannot give that: the key list
-    or the mode has changed, or a snapshot is not newer than those applied.
+    or the mode has changed, bronze was refreshed, or a snapshot is not newer than those applied.
     """
-    if table.shared:
-        raise TableSkipped("several active endpoints deliver into it")
-    if not bronze.exists():
-        raise TableSkipped("it has no bronze table")
-    layout = _layout(table, feed_columns(bronze))
-    progress = {"bronze_version": bronze.version(), "settings": [table.is_incremental, *layout.keys]}
-    noted = history.progress()
-    seen = noted["bronze_version"] if noted.get("settings") == progress["settings"] else 0
-    if seen == progress["bronze_version"]:
-        return
-    rows, fresh = bronze.read(), bronze.read_appended(seen)
-    if table.is_incremental and seen:
-        upserts.merge_changes(history, rows, fresh, layout, progress)
-    elif table.is_incremental:
-        history.overwrite(history_from_changes(rows, layout), progress)
-    else:
-        applied = upserts.last_applied_snapshot(history) if seen else None
-        dates = distinct_dates(fresh, layout.date) if applied else []
-        if dates and dates[0] > applied:
-            upserts.apply_snapshots(history, fresh, layout, dates, progress)
-        else:
-            upserts.rebuild_from_snapshots(history, rows, layout, distinct_dates(rows, layout.date), progress)
+    flow = _Flow.of(warehouse, table)
+    flow.advance(flow.bronze.read_appended, flow.bronze.version())
 
 
-def update_histories(
-    warehouse: Warehouse, domains: Collection[str] | None = LOADED_DOMAINS
-) -> list[StageResult]:
+def update_histories(warehouse: Warehouse, domains: Collection[str] | None = LOADED_DOMAINS) -> list[StageResult]:
     """Update the history of every endpoint in these domains that has a key list and a load mode."""
+    keyed = [table for table in feed_tables(warehouse.registry.read(), domains) if table.keys]
+    return run_stage(warehouse.spark, partial(update_history, warehouse), keyed)
 
-    def update(table: FeedTable) -> None:
-        update_history(table, warehouse.bronze(table.folder), warehouse.history(table.folder))
 
-    keyed = [table for table in feed_tables(warehouse.registry.read(), domains) if table.keys]
-    return run_stage(warehouse.spark, update, keyed)
+def stream_histories(warehouse: Warehouse, domains: Collection[str] | None = LOADED_DOMAINS) -> list[StageResult]:
+    """Read the bronze table of every keyed incremental endpoint as a stream into its history, until it is caught up."""
+
+    def stream(table: FeedTable) -> None:
+        flow = _Flow.of(warehouse, table)
+
+        def merge(rows: DataFrame, _number: int) -> None:
+            newest = rows.agg(or_zero(F.max(BATCH))).first()[0]
+            flow.advance(lambda seen: rows.where(F.col(BATCH) > seen).drop(BATCH), newest)
+
+        # Other settings mean another checkpoint, and so a stream that starts over.
+        checkpoint = f"{flow.history.path}/_stream/{zlib.crc32(json.dumps(flow.settings).encode()):08x}"
+        run_available(flow.bronze.read_stream(), checkpoint, merge)
+
+    tables = feed_tables(warehouse.registry.read(), domains)
+    return run_stage(warehouse.spark, stream, [table for table in tables if table.keys and table.is_incremental])
+
+
+def _loaded(results: Sequence[StageResult]) -> list[FeedTable]:
+    return [result.table for result in results if result.status == LOADED]
 
 
 def all_versions(warehouse: Warehouse, results: Sequence[StageResult]) -> DataFrame:
     """The updated histories in one listing, with each version's key and non-null values as text."""
     schema = "target_table string, record_key string, record_values string, start_at date, end_at date"
     listings = [local_frame(warehouse.spark, [], schema)]
-    for table in (result.table for result in results if result.status == LOADED):
+    for table in _loaded(results):
         columns = feed_columns(warehouse.bronze(table.folder))
         values = [F.concat(F.lit(f"{name}="), column(columns[name])) for name in _value_headers(table, columns)]
         versions = warehouse.history(table.folder).read()
@@ -95,3 +159,28 @@ def all_versions(warehouse: Warehouse, results: Sequence[StageResult]) -> DataFr
             )
         )
     return union_all(listings)
+
+
+def key_rule_summary(warehouse: Warehouse, results: Sequence[StageResult]) -> DataFrame:
+    """Per updated table, file date and key rule: the stored counts, and the versions opened and closed that day."""
+    spark, day = warehouse.spark, ["target_table", "snapshot_date"]
+    counts = [local_frame(spark, [], f"target_table string, {RULE_COUNTS}")]
+    periods = [local_frame(spark, [], "target_table string, start_at date, end_at date")]
+    for table in _loaded(results):
+        name = F.lit(table.name).alias("target_table")
+        counts.append(warehouse.key_rules(table.folder).read().select(name, "*"))
+        periods.append(warehouse.history(table.folder).read().select(name, "start_at", "end_at"))
+    turns = {"versions_opened": "start_at", "versions_closed": "end_at"}
+    per_day = (
+        union_all(periods)
+        .unpivot("target_table", list(turns.values()), "edge", "snapshot_date")
+        .groupBy(*day)
+        .agg(*(F.count_if(F.col("edge") == edge).alias(name) for name, edge in turns.items()))
+    )
+    return (
+        union_all(counts)
+        .groupBy(*day, "rule_name")
+        .agg(*(F.sum(name).alias(name) for name in ("failed_rows", "dropped_rows", "kept_rows")))
+        .join(per_day, day, "left")
+        .fillna(0, list(turns))
+    )

@@ -126,21 +126,30 @@ def cursor_continuity(audit_log: DataFrame) -> DataFrame:
 
     A cursor past that day means that some days' changes were never requested. One before it only
     fetches changes again. Calls without a cursor ask for everything and are not compared.
+
+    ``refetch_from`` is where the first gap begins that is still open: one that no later success has reached back to.
     """
     successes = audit_log.where(succeeded() & (F.col("target_table") != ""))
     # Of calls that start together, the one reaching back furthest decides.
     cursor = F.min(F.struct(parse_day_stamp("watermark_used").alias("day")))["day"]
     runs = successes.groupBy("target_table", "created_timestamp").agg(cursor.alias("cursor"))
     ahead = F.datediff("cursor", "read_until")
-    return (
-        with_previous(runs, ["target_table"], "created_timestamp", utc_day("created_timestamp"), "read_until")
-        .where(ahead.isNotNull())
-        .groupBy("target_table")
-        .agg(
-            F.count_if(ahead == 0).alias("seamless_calls"),
-            F.count_if(ahead < 0).alias("overlapping_calls"),
-            F.count_if(ahead > 0).alias("gapped_calls"),
-            F.sum(F.greatest(ahead, F.lit(0))).alias("days_skipped"),
-            F.min(F.when(ahead > 0, F.col("read_until"))).alias("refetch_from"),
-        )
+    compared = with_previous(runs, ["target_table"], "created_timestamp", utc_day("created_timestamp"), "read_until")
+    # From here on there is one row per table and pair of days, or per table and cursor.
+    steps = compared.where(ahead.isNotNull()).groupBy("target_table", "read_until", "cursor")
+    steps = steps.agg(F.count("*").alias("calls"), F.max("created_timestamp").alias("last_call"))
+    reaches = runs.groupBy("target_table", F.col("cursor").alias("reach")).agg(F.max("created_timestamp").alias("at"))
+    heals = (F.col("at") > F.col("last_call")) & (F.col("reach").isNull() | (F.col("reach") <= F.col("read_until")))
+    open_gaps = skew_join(steps.where(ahead > 0), reaches, ["target_table"], "left_anti", condition=heals)
+
+    def calls(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("calls")).otherwise(0))
+
+    totals = steps.groupBy("target_table").agg(
+        calls(ahead == 0).alias("seamless_calls"),
+        calls(ahead < 0).alias("overlapping_calls"),
+        calls(ahead > 0).alias("gapped_calls"),
+        F.sum(F.greatest(ahead, F.lit(0)) * F.col("calls")).alias("days_skipped"),
     )
+    first_gaps = open_gaps.groupBy("target_table").agg(F.min("read_until").alias("refetch_from"))
+    return totals.join(first_gaps, "target_table", "left")

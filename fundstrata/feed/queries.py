@@ -1,5 +1,6 @@
 """The feed's jobs and reports over a folder of input tables. Jobs store into a scratch warehouse."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,21 @@ from fundstrata.feed import audits, bronze, drift, extract, history, monitoring,
 from fundstrata.feed.fetch import RECORDED_REPLIES, attempt_log, fetch
 from fundstrata.feed.registry import CURSOR, ENDPOINT_KEY
 from fundstrata.feed.stages import StageResult, raise_on_failure
+from fundstrata.functions.dates import utc_day
 from fundstrata.sources.inputs import read_input, read_inputs
 from fundstrata.sources.landing import land_extracts, landed_files
+from fundstrata.streaming.replay import arrival_batches
 from fundstrata.warehouse import Warehouse
 
 
+def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    calls = read_input(spark, data_dir, "feed_calls")
+    return calls.select("run_id", "started_at", "api_domain", "target_table", "csv_text")
+
+
 def _with_landed_files(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    calls = read_input(spark, data_dir, "feed_calls")
-    extracts = calls.select("run_id", "started_at", "api_domain", "target_table", "csv_text")
-    land_extracts(extracts, warehouse.landing).count()
+    land_extracts(_extracts(spark, data_dir), warehouse.landing).count()
     return warehouse
 
 
@@ -79,6 +85,22 @@ def feed_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.all_versions(warehouse, raise_on_failure(history.update_histories(warehouse)))
 
 
+def bronze_history_stream(spark: SparkSession, data_dir: str, late_day: dt.date = dt.date(2025, 6, 26)) -> DataFrame:
+    """Stream the incremental endpoints' bronze tables into their histories; returns how the key rules fared each day.
+
+    The files land in the order of their calls, except that those of ``late_day`` come last.
+    """
+    warehouse, endpoints = Warehouse.scratch(spark), read_input(spark, data_dir, "endpoint_registry")
+    warehouse.registry.overwrite(endpoints)
+    names = [table.name for table in registry.feed_tables(endpoints) if table.keys and table.is_incremental]
+    extracts, is_late = _extracts(spark, data_dir).where(F.col("target_table").isin(names)), utc_day("started_at") == late_day
+    for arrived in [*arrival_batches(extracts.where(~is_late), F.col("started_at"), runs=2), extracts.where(is_late)]:
+        land_extracts(arrived, warehouse.landing).count()
+        raise_on_failure(bronze.load_bronze(warehouse))
+        results = raise_on_failure(history.stream_histories(warehouse))
+    return history.key_rule_summary(warehouse, results)
+
+
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and load all extracts; returns each file with its records and the bronze rows that came from it."""
     warehouse, _ = _with_bronze_tables(spark, data_dir)
@@ -125,7 +147,7 @@ def endpoint_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries in which an endpoint added, dropped or reordered columns."""
-    return drift.header_changes(read_input(spark, data_dir, "feed_calls"))
+    return drift.header_changes(fetch(read_input(spark, data_dir, "feed_calls"), RECORDED_REPLIES))
 
 
 def cursor_continuity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def plan_requests(registry: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Data
         missing_settings().alias("skip_reason"),
         F.when(ready, F.concat(F.lit(base_url), "endpoint_url")).alias("request_url"),
         F.when(ready, date_param()).alias("date_param"),
-        F.when(ready, endpoint_folder()).alias("landing_folder"),
+        F.when(ready, F.concat_ws("/", "api_domain", "target_table")).alias("landing_folder"),
     )
     return plan.orderBy("api_domain", "target_table")
 

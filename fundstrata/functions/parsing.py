@@ -19,7 +19,7 @@ FULL_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 LOOSE_ISO_DATE = r"(?s)\A *(?!0000)[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)? *\z"
 US_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 DAY_STAMP = r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\z"
-DATED_FILE_NAME = r"_([0-9]{8})\.csv\z"
+DATED_FILE_NAME = r"(?i)_([0-9]{8})\.csv\z"
 
 
 def _cast_if(text: Column | str, shape: str, data_type: T.DataType | str) -> Column:

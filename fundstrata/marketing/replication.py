@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundstrata.operators.frames import collect_at_most
 from fundstrata.operators.latest import latest_per_key
-from fundstrata.operators.upserts import upsert_latest
-from fundstrata.session import materialize_measured, run_concurrently
+from fundstrata.session import materialize, run_concurrently
 from fundstrata.sources.cursors import unread_rows
 from fundstrata.warehouse import Warehouse
 
 RECORD_KEY = ["object_name", "record_id"]
 REVISION_ORDER = ["updated_at", "synced_at"]
+MAX_OBJECTS = 1_000
 
 
 def latest_records(syncs: DataFrame) -> DataFrame:
@@ -28,12 +29,12 @@ def replicate_objects(warehouse: Warehouse, syncs: DataFrame) -> None:
     fresh, progress = unread_rows(syncs, "synced_at", cursor)
     if not progress:
         return
-    # The syncs are scanned once. In the sorted copy, each object's job skips the other objects' rows.
-    fresh, found = materialize_measured(fresh.sortWithinPartitions("object_name"), objects=F.collect_set("object_name"))
+    # The syncs are scanned and shuffled once. In the sorted copy, each object's job skips the other objects' rows.
+    fresh = materialize(latest_records(fresh))
+    names = collect_at_most(fresh.select("object_name").distinct(), MAX_OBJECTS, "marketing objects")
 
     def upsert(name: str) -> None:
-        records = fresh.where(F.col("object_name") == name)
-        upsert_latest(warehouse.marketing_object(name), records, ["record_id"], REVISION_ORDER)
+        warehouse.marketing_object(name).merge(fresh.where(F.col("object_name") == name), ["record_id"], REVISION_ORDER)
 
-    run_concurrently(warehouse.spark, upsert, found["objects"])
+    run_concurrently(warehouse.spark, upsert, [name for (name,) in names])
     cursor.note(progress)

@@ -27,21 +27,32 @@ def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(has_keys(keys))
 
 
-def _key_rule_failures(keys: Sequence[str]) -> list[Column]:
+def key_rule_failures(keys: Sequence[str]) -> list[Column]:
+    """Aggregates that count the rows failing each key rule and, as ``dropped_rows``, any of them."""
     per_rule = [F.count_if(column(key).isNull()).alias(key_rule_name(key)) for key in keys]
     return [*per_rule, F.count_if(~has_keys(keys)).alias("dropped_rows")]
 
 
 def count_key_failures(rows: DataFrame, keys: Sequence[str]) -> dict[str, int]:
-    """How many rows fail each key rule and, as ``dropped_rows``, any of them."""
-    return rows.where(~has_keys(keys)).agg(*_key_rule_failures(keys)).first().asDict()
+    """The :func:`key_rule_failures` of all rows."""
+    return rows.where(~has_keys(keys)).agg(*key_rule_failures(keys)).first().asDict()
 
 
-def key_rule_report(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """One row per group and key rule: rows that fail and pass it, and rows dropped and kept in all."""
-    counts = rows.groupBy(*by).agg(F.count("*").alias("total"), *_key_rule_failures(keys))
-    rules = all_quoted(map(key_rule_name, keys))
-    return counts.unpivot([*by, "total", "dropped_rows"], rules, "rule_name", "failed_rows").select(
+def key_rule_report(
+    rows: DataFrame, keys: Sequence[str], by: Sequence[str], names: Iterable[str] | None = None
+) -> DataFrame:
+    """One row per group and key rule: rows that fail and pass it, and rows dropped and kept in all.
+
+    The rules are called after the key columns, or after the ``names`` that those have at their source.
+    """
+    rules = (
+        F.struct(F.lit(key_rule_name(name)).alias("rule_name"), F.count_if(column(key).isNull()).alias("failed_rows"))
+        for key, name in zip(keys, names or keys, strict=True)
+    )
+    counts = rows.groupBy(*by).agg(
+        F.count("*").alias("total"), F.count_if(~has_keys(keys)).alias("dropped_rows"), F.array(*rules).alias("rules")
+    )
+    return counts.select("*", F.inline("rules")).select(
         *by,
         "rule_name",
         "failed_rows",

@@ -3,62 +3,63 @@
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundstrata.functions.dates import date_literal
 from fundstrata.functions.names import all_quoted, column
 from fundstrata.operators.history import FeedLayout, history_from_changes, history_from_snapshots, usable_rows
 from fundstrata.operators.joins import skew_join
 from fundstrata.operators.latest import latest_per_key
 from fundstrata.operators.quality import ensure_columns
-from fundstrata.sources.tables import Table
+from fundstrata.sources.tables import REMOVED, Table
 
 # How history tables are sliced, so that open versions are read and replaced on their own.
 OPEN_VERSIONS = "end_at IS NULL"
 
 
 def upsert_latest(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    by: Sequence[Column | str],
-    progress: Mapping | None = None,
+    table: Table, rows: DataFrame, keys: Sequence[str], by: Sequence[str], progress: Mapping | None = None
 ) -> None:
     """Keep one row per key: of the stored and the new ones, the greatest in ``by`` (type 1).
 
     An older row that arrives late never replaces a newer one, and applying rows twice changes nothing.
+    The stored rows are neither read nor written.
     """
-    if table.exists():
-        touched = rows.select(*all_quoted(keys))
-        table.rewrite_around(touched, lambda stored: latest_per_key(stored.unionByName(rows), keys, by), progress)
-    else:
-        table.overwrite(latest_per_key(rows, keys, by), progress)
+    table.merge(latest_per_key(rows, keys, by), keys, by, progress)
+
+
+def as_removals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows that take these keys out of a table when merged, unless the same merge brings them anew."""
+    return rows.select(*all_quoted(keys), F.lit(True).alias(REMOVED))
+
+
+def rebuild_from_changes(history: Table, log: DataFrame, layout: FeedLayout, progress: Mapping | None = None) -> None:
+    """Replace a stored history by that of all changes in ``log``."""
+    history.overwrite(history_from_changes(log, layout), progress, keys=[*layout.keys, "start_at"])
 
 
 def merge_changes(
     history: Table, log: DataFrame, fresh: DataFrame, layout: FeedLayout, progress: Mapping | None = None
 ) -> None:
-    """Merge ``fresh`` changes into a history. ``log`` holds all changes so far, the fresh included.
+    """Merge ``fresh`` changes into a history. ``log`` holds all changes from their first date on, them included.
 
-    A late change can split a stored version or give weight to an update that changed nothing, so
-    the touched keys are replayed from the log, starting at the earliest fresh date. Changes that come
-    on time need only the newest files of the log and the open versions. Merging the same changes
-    twice changes nothing.
+    A late change can split a stored version or give weight to an update that changed nothing, so each
+    touched key is replayed from the log, starting at its own earliest fresh date. Only the versions from
+    there on are written. Merging the same changes twice changes nothing.
     """
     if not history.exists():
-        history.overwrite(history_from_changes(log, layout), progress)
+        rebuild_from_changes(history, log, layout, progress)
         return
-    fresh = usable_rows(fresh, layout)
-    since = date_literal(fresh.agg(F.min(column(layout.date))).first()[0])
-    touched = fresh.select(*all_quoted(layout.keys))
-    replayed = skew_join(log.where(column(layout.date) >= since), touched.distinct(), layout.keys, "left_semi")
-
-    def rebuild(unsettled: DataFrame) -> DataFrame:
-        carried = ensure_columns(unsettled, layout.values, like=log).where(F.col("start_at") < since)
-        return history_from_changes(replayed, layout, carried)
-
-    history.replace_keys(touched, rebuild, progress, among=F.col("end_at").isNull() | (F.col("end_at") >= since))
+    version, date, since = [*layout.keys, "start_at"], column(layout.date), F.col("__since")
+    touched = usable_rows(fresh, layout).groupBy(*all_quoted(layout.keys)).agg(F.min(date).alias("__since"))
+    # Implied by the join, but this is what lets the scan skip the log's older files.
+    recent = log.where(date >= fresh.agg(F.min(date)).scalar())
+    replayed = skew_join(recent, touched, layout.keys, "left_semi", condition=date >= since)
+    stored = ensure_columns(history.lookup(touched, layout.keys), layout.values, like=log)
+    unsettled = stored.where(F.col("end_at").isNull() | (F.col("end_at") >= since))
+    versions = history_from_changes(replayed, layout, carried=unsettled.where(F.col("start_at") < since))
+    outdated = as_removals(unsettled.where(F.col("start_at") >= since), version)
+    history.merge(versions.unionByName(outdated, allowMissingColumns=True), version, progress=progress)
 
 
 def last_applied_snapshot(history: Table) -> dt.date | None:

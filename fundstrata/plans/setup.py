@@ -18,16 +18,16 @@ def set_up(warehouse: Warehouse, endpoints: DataFrame, replicas: Sequence[str] =
     """Create what is missing and merge the declared ``endpoints`` into the registry; returns the tables.
 
     Each of the named CRM ``replicas`` gets an archive ``<name>_history`` with its columns, and a view
-    ``<name>_all`` over both. Views are stored with the warehouse and registered in the session.
+    ``<name>_all`` over both. Views are stored with the warehouse, which is then attached to the session.
     """
     declare_endpoints(warehouse.registry, endpoints)
     tables = {"registry": warehouse.registry, "audit_log": warehouse.audit_log.create(SCHEMAS["feed_audit_log"])}
     tables |= {name: open_mart(warehouse, name) for name in MART_SCHEMAS}
     for replica in replicas:
-        columns = warehouse.crm_replica(replica).read().schema
-        tables[f"{replica}_history"] = warehouse.crm_archive(replica).create(columns)
+        live = warehouse.crm_replica(replica)
+        tables[f"{replica}_history"] = warehouse.crm_archive(replica).create_like(live.read(), live.state().keys)
         warehouse.define_history_view(f"{replica}_all", replica)
-    warehouse.register_views()
+    warehouse.attach()
     return tables
 
 

@@ -6,10 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from fundstrata.sources.files import Folder, literal_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -37,7 +41,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which every executor can reach and which outlives them.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session may leave it unset; it
-    gets a temporary folder that lasts as long as the process.
+    gets a temporary folder that lasts as long as the process. A ``file:`` folder is refused on a cluster
+    unless an executor can read what the driver writes there, as on a network mount.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -47,9 +52,22 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="fundstrata-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
+    if not context.master.startswith("local"):
+        _require_shared(spark, folder)
     return folder.rstrip("/")
 
 
+@cache
+def _require_shared(spark: SparkSession, path: str) -> None:
+    folder, probe = Folder(spark, path), f"probe-{uuid.uuid4().hex}"
+    if folder.uri.startswith("file:"):
+        folder.write_bytes(probe, b"shared")
+        try:
+            spark.read.option("ignoreMissingFiles", False).text(literal_path(f"{folder.uri}/{probe}")).collect()
+        except Py4JJavaError as error:
+            raise RuntimeError(f"The executors do not share {path}; set {CHECKPOINT_SETTING} to one they do.") from error
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

@@ -1,11 +1,7 @@
-"""Reading the feed's pipe-separated replies, whose columns differ from one to the next.
+"""The feed's pipe-separated replies as cells of a table. Files are read by :mod:`.records` instead.
 
-Double-quoted fields may hold separators, line ends and doubled quotes. Lines end in LF or CRLF,
-empty lines are not records, and nothing is trimmed.
-
-Histories compare these values exactly, which rules out Spark's CSV source: it rewrites line ends inside
-quotes and cannot tell an empty surplus field from none. Each reply is instead one row of text, as it
-was when it landed, which built-in expressions split and bind by its own header.
+A reply starts with a header of its own. Double-quoted fields may hold separators, line ends and doubled
+quotes. Lines end in LF or CRLF, empty lines are not records, and nothing is trimmed.
 """
 
 import json
@@ -15,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundstrata.functions.names import all_quoted, column
+from fundstrata.operators.frames import collect_at_most
 from fundstrata.sources.rescue import UNBOUND
 
 SEPARATOR = "|"
+MAX_COLUMNS = 20_000
 
 # All quantifiers are possessive, so matching needs no stack however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -45,21 +43,11 @@ def _records(text: Column | str) -> Column:
     return F.regexp_extract_all(column(text), F.lit(_NEXT_RECORD))
 
 
-def as_text(files: DataFrame) -> DataFrame:
-    """Files with their ``content`` as UTF-8 ``text``."""
-    return files.withColumn("text", F.col("content").cast("string")).drop("content")
-
-
 def holds_record(text: Column | str) -> Column:
     """Whether anything but empty lines follows the header."""
     return column(text).rlike(rf"\A{_NEXT_RECORD}(?:\r?\n)++(?!\z)")
 
 
-def record_count(text: Column | str) -> Column:
-    """The number of records after the header."""
-    return F.greatest(F.size(_records(text)) - 1, F.lit(0)).cast("bigint")
-
-
 def only_headers(files: DataFrame) -> DataFrame:
     """The files with the array ``header`` in place of their ``text``. An empty file's is null."""
     lines = files.withColumn("text", F.regexp_extract("text", _NEXT_RECORD, 1))
@@ -69,7 +57,7 @@ def only_headers(files: DataFrame) -> DataFrame:
 def header_names(files: DataFrame) -> list[str]:
     """The distinct header names in the ``text`` of all files, leftmost first: a table's columns."""
     names = only_headers(files).select(F.posexplode_outer("header").alias("place", "name")).dropna()
-    places = names.groupBy("name").min("place").collect()
+    places = collect_at_most(names.groupBy("name").min("place"), MAX_COLUMNS, "header names")
     return [name for _, name in sorted((place, name) for name, place in places)]
 
 

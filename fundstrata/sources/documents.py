@@ -72,7 +72,7 @@ def _read_group(spark: SparkSession, paths: list[str], header: _Header, columns:
             unbound[field if name in unbound or name in columns else name] = field
     schema = ", ".join(f"{field} string" for field in [*fields, _RAW_RECORD])
     return spark.read.csv(paths, schema, lineSep=header.line_end, **_CSV_OPTIONS).select(
-        F.col("_metadata.file_path").alias("path"),
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
         *(F.expr(f"string({bound.get(name, 'NULL')}) AS {name}") for name in columns),
         F.array(*(named_value(name, F.col(field)) for name, field in unbound.items())).alias(UNBOUND),
     )

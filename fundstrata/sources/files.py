@@ -1,24 +1,26 @@
 """Finding files, and small metadata operations, on whichever file system Spark resolves for a path."""
 
 import re
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-
-CSV_FILES = "*.csv"
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {"pathGlobFilter": CSV_FILES, "recursiveFileLookup": True}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (path, length, content) per CSV file at any depth. The content is read only if it is used."""
-    return spark.read.load(folder, "binaryFile", **_FILE_OPTIONS).drop("modificationTime")
+def is_csv() -> Column:
+    """Whether a file's ``path`` ends in ``.csv``, in any case."""
+    return F.lower("path").endswith(".csv")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row (path, modificationTime, length) per file at any depth. No file is opened."""
+    return spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True).drop("content")
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Like :func:`read_files`, as a stream that delivers every file once.
+    """Like :func:`list_files`, as a stream that delivers every file once.
 
     Spark would start one task per file just to look up a batch's files, which takes longer than
     reading them. Unless the session limits those tasks already, they are limited to one per core.
@@ -27,8 +29,8 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_00
         spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))
     # By default Spark passes over a file that is copied in with a modification time over a week old.
     limits = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
-    files = spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS, **limits)
-    return files.drop("modificationTime")
+    files = spark.readStream.load(literal_path(folder), "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, **limits)
+    return files.drop("content")
 
 
 def literal_path(path: str) -> str:
@@ -59,6 +61,15 @@ class Folder:
         """The names that match a glob pattern, in order; none if the folder is missing."""
         return [status.getPath().getName() for status in self._matching(pattern)]
 
+    def paths(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern, in order."""
+        return [status.getPath().toString().removeprefix(f"{self.uri}/") for status in self._matching(pattern)]
+
+    def is_empty(self) -> bool:
+        """Whether the folder is missing or holds nothing. It is not listed further than that takes."""
+        location = self._path_class(self.uri)
+        return not (self._files.exists(location) and self._files.listStatusIterator(location).hasNext())
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
         matches = self._matching(pattern)
@@ -72,13 +83,17 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a new small file appear whole or not at all. An existing file is never replaced."""
-        draft, target = self._child(f".{uuid.uuid4().hex}.draft"), self._child(name)
-        stream = self._files.create(draft, False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Give a small file this content. If it has it already, its readers are not disturbed."""
+        if self._files.exists(self._child(name)) and self.read_bytes(name) == content:
+            return
+        stream = self._files.create(self._child(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+
+    def publish(self, staged: str, name: str) -> None:
+        """Give a finished subfolder its final name. An existing one is never replaced."""
+        if self._files.exists(self._child(name)) or not self._files.rename(self._child(staged), self._child(name)):
             raise FileExistsError(f"{self.uri}/{name} was written by another job.")

@@ -72,6 +72,7 @@ SCHEMAS = {
         rep_type string, contact_name string, email_address string, office_phone string,
         address_line_1 string, address_line_2 string, city string, state_code string, zip string,
         relationship string, qualified_investor double, {ADVISOR_FIGURES.format(rank="int", date="string")}""",
+    "advisor_files": "file_id bigint, file_name string, modified_at timestamp, content string",
 }
 
 

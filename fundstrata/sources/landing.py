@@ -1,13 +1,11 @@
 """The landing zone: one dated file per extract, written byte for byte by the executors."""
 
-import posixpath
+import io
 import sys
-import uuid
-from collections.abc import Iterator
-from urllib.parse import quote
+from collections.abc import Callable, Iterator, Mapping
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,24 +14,24 @@ from fundstrata.functions.dates import day_stamp, utc_day
 from fundstrata.functions.names import column
 from fundstrata.functions.parsing import snapshot_date_from_path
 from fundstrata.sources import delimited
-from fundstrata.sources.files import Folder, read_files
+from fundstrata.sources.files import Folder, is_csv, list_files
+from fundstrata.sources.records import open_root, records_of, with_record_counts, write_whole
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Names that would leave their folder, be hidden from Spark or be taken for a glob pattern.
-_UNSAFE_NAME = r"\A[._%]|\A\z|[/\\:*?\[\]{}\p{Cntrl}]"
+# Names that would leave their folder, be hidden from Spark, break a Hadoop path or look like an escaped name.
+_UNSAFE_NAME = r"\A[._%]|\A\z|[/\\:\p{Cntrl}]"
 
 
 def path_segment(name: Column | str) -> Column:
     """A name from the data as one safe path segment. Only unsafe names are changed."""
     name = column(name)
-    encoded = F.concat(F.lit("%"), F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")))
-    return F.when(name.rlike(_UNSAFE_NAME), encoded).otherwise(name)
+    return F.when(name.rlike(_UNSAFE_NAME), F.concat(F.lit("%"), F.url_encode(name))).otherwise(name)
 
 
 def endpoint_folder() -> Column:
-    """``<api_domain>/<target_table>``: where an endpoint's files and tables lie below their roots."""
+    """``<api_domain>/<target_table>`` as stored: where an endpoint's files and tables lie below their roots."""
     return F.concat(path_segment("api_domain"), F.lit("/"), path_segment("target_table"))
 
 
@@ -43,25 +41,19 @@ def extract_file_name() -> Column:
     return F.concat(F.concat_ws("_", *parts), F.lit(".csv"))
 
 
-def path_in_landing(path: Column | str) -> Column:
-    """A landed file's full path, without the landing root."""
-    return F.substring_index(column(path), "/", -3)
+def extract_path() -> Column:
+    """Where a call's extract belongs below the landing root; null if the call names no folder."""
+    has_folder = (F.col("api_domain") != "") & (F.col("target_table") != "")
+    return F.when(has_folder, F.concat(endpoint_folder(), F.lit("/"), extract_file_name()))
 
 
-def _open_root(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    scheme, location = uri.split(":", 1)
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), location
-    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
+def path_in_landing(path: Column | str) -> Column:
+    """A landed file's path below the landing root, under the names that the data gave it."""
 
+    def unescaped(segment: Column) -> Column:
+        return F.coalesce(F.when(segment.startswith("%"), F.try_url_decode(F.substr(segment, F.lit(2)))), segment)
 
-def _write_whole(files: arrow_fs.FileSystem, path: str, content: pa.Buffer) -> None:
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    files.create_dir(folder)
-    with files.open_output_stream(draft) as stream:
-        stream.write(content)
-    files.move(draft, path)
+    return F.array_join(F.transform(F.split(F.substring_index(column(path), "/", -3), "/"), unescaped), "/")
 
 
 def write_files(rows: DataFrame, root: str) -> DataFrame:
@@ -73,11 +65,11 @@ def write_files(rows: DataFrame, root: str) -> DataFrame:
     uri = Folder(rows.sparkSession, root).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open_root(uri)
+        files, base = open_root(uri)
         for batch in batches:
             for path, text in zip(batch["file_path"].to_pylist(), batch["text"], strict=True):
                 if path is not None:
-                    _write_whole(files, f"{base}/{path}", text.as_buffer())
+                    write_whole(files, f"{base}/{path}", text.as_buffer())
             yield batch.drop_columns(["text"])
 
     return rows.mapInArrow(write, rows.drop("text").schema)
@@ -89,18 +81,32 @@ def land_extracts(calls: DataFrame, root: str) -> DataFrame:
     Returns the calls with ``file_path`` (null if nothing lands) in place of the text. The files are
     written when the result is computed.
     """
-    lands = (F.col("api_domain") != "") & (F.col("target_table") != "") & delimited.holds_record("csv_text")
-    path = F.when(lands, F.concat(endpoint_folder(), F.lit("/"), extract_file_name()))
+    path = F.when(delimited.holds_record("csv_text"), extract_path())
     return write_files(calls.withColumn("file_path", path).withColumnRenamed("csv_text", "text"), root)
 
 
+def reply_lander(spark: SparkSession, root: str) -> Callable[[Mapping, str], str | None]:
+    """For the task that fetched a reply: lands it at the call's ``file_path`` and returns that, if it holds a record."""
+    uri = Folder(spark, root).uri
+
+    def land(call: Mapping, body: str) -> str | None:
+        content = body.encode()
+        if not any(islice(records_of(io.BytesIO(content)), 1, 2)):
+            return None
+        files, base = open_root(uri)
+        write_whole(files, f"{base}/{call['file_path']}", content)
+        return call["file_path"]
+
+    return land
+
+
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """What the landing zone holds: run, path, date, record count and size of every file."""
+    """What the landing zone holds: run, path, date, record count and size of every CSV file."""
     Folder(spark, root).create()
-    return delimited.as_text(read_files(spark, root)).select(
-        F.regexp_extract("path", r"_(-?[0-9]+)_[0-9]{8}\.csv\z", 1).try_cast("bigint").alias("run_id"),
+    return with_record_counts(list_files(spark, root).where(is_csv()), root).select(
+        F.regexp_extract("path", r"(?i)_(-?[0-9]+)_[0-9]{8}\.csv\z", 1).try_cast("bigint").alias("run_id"),
         path_in_landing("path").alias("file_path"),
         snapshot_date_from_path("path").alias("snapshot_date"),
-        delimited.record_count("text").alias("records"),
+        "records",
         F.col("length").alias("size_bytes"),
     )

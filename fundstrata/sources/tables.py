@@ -1,8 +1,9 @@
-"""Parquet tables that change all at once or not at all.
+"""Tables of plain Parquet folders, one per write.
 
-Overwriting a Parquet folder in place loses data if the job stops half-way. Instead, Spark writes
-every change to a new folder, and a small manifest then names the files that make up the table. The
-manifest also carries the job's progress, so data and progress can never disagree.
+A write goes to a hidden folder, which one rename then turns into ``__batch=<n>``. A small file in that folder names
+the folders that now count, and holds the job's progress, so data and progress can never disagree.
+
+A merge only adds its own rows. Readers resolve them per key, until a separate compaction folds them in.
 
 Nothing here deletes a file. A table has one writer at a time and any number of readers.
 """
@@ -10,209 +11,265 @@ Nothing here deletes a file. A table has one writer at a time and any number of
 import datetime as dt
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from posixpath import dirname
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundstrata.functions.names import column
+from fundstrata.functions.names import all_quoted, column
 from fundstrata.operators.frames import local_frame
 from fundstrata.operators.joins import skew_join
-from fundstrata.sources.files import Folder
+from fundstrata.operators.latest import latest_per_key
+from fundstrata.sources.files import Folder, literal_path
+from fundstrata.sources.schemas import SUMMARY_FILE, fit, summary_file
 
-SliceValue = dt.date | bool | None
-Rebuild = Callable[[DataFrame], DataFrame]
+SliceValue = dt.date | bool | str | None
 
-_DATA_PREFIX = "data-"
-_SLICE = "__slice"
-_FEW_FILES = 8
+# The partition columns, and the flag by which a merged row removes its key.
+BATCH, SLICE, REMOVED = "__batch", "__slice", "__removed"
+STATE_FILE = "_state/state.json"
 
 
 @dataclass(frozen=True)
-class _Manifest:
-    """One version of a table. ``written`` counts the files in each folder, including replaced ones."""
+class TableState:
+    """A table after one write.
+
+    Attributes:
+        declared: The columns whose types are fixed.
+        settled: The folders whose rows count, unless a merged row has their key.
+        merged: The folders whose rows compete per key: the greatest in ``by`` wins, then the latest.
+        rewritten: The last batch that did anything but append.
+    """
 
-    version: int = 0
+    batch: int = 0
     schema: StructType = field(default_factory=StructType)
+    declared: Sequence[str] = ()
     slice_by: str | None = None
-    files: list[str] = field(default_factory=list)
-    written: dict[str, int] = field(default_factory=dict)
-    progress: dict = field(default_factory=dict)
+    settled: Sequence[str] = ()
+    merged: Sequence[str] = ()
+    keys: Sequence[str] = ()
+    by: Sequence[str] = ()
+    rewritten: int = 0
+    progress: Mapping = field(default_factory=dict)
 
-    def fewest_paths(self, files: list[str]) -> list[str]:
-        """A folder stands for all its files, since one listing is far cheaper than a lookup per file."""
-        whole = {folder for folder, count in Counter(map(dirname, files)).items() if count == self.written[folder]}
-        return [*sorted(whole), *(name for name in files if dirname(name) not in whole)]
-
-    def files_of(self, slices: Iterable[SliceValue]) -> list[str]:
-        if self.files and not self.slice_by:
-            raise ValueError("The table is not sliced.")
-        folders = {f"{_SLICE}={str(value).lower()}" for value in slices}
-        return [name for name in self.files if name.split("/")[1] in folders]
+    def stored_schema(self) -> StructType:
+        """The columns of the folders, technical ones included."""
+        schema = StructType([*self.schema.toNullable()]).add(BATCH, "integer").add(REMOVED, "boolean")
+        return schema.add(SLICE, "string") if self.slice_by else schema
 
 
 class Table:
-    """A stored table at ``path``.
+    """A stored table at ``path``, on a file system that renames a folder in one step.
 
     ``slice_by`` is a date or boolean SQL expression, fixed by the first write. Rows with different
-    values go to different files, so a slice is read or replaced without touching the others.
+    values go to different folders, so a slice is read or replaced without touching the others.
 
-    Written rows are matched to the table by column name. They are cast to the stored types, new
-    columns are added (earlier rows read null) and a null in a required column fails the write.
+    Written rows are matched to the table by column name; see :func:`fundstrata.sources.schemas.fit`.
     """
 
     def __init__(self, spark: SparkSession, path: str, slice_by: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._slice_by = slice_by
-        self._manifests = Folder(spark, f"{self.path}/_manifests")
+        self._folder = Folder(spark, self.path)
 
     def version(self) -> int:
         """The number of writes so far."""
-        name = self._manifests.last_name("*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        return _batch_of(self._folder.last_name(f"{BATCH}=*") or _batch_folder(0))
 
     def exists(self) -> bool:
         """Whether the table was created or written."""
         return self.version() > 0
 
-    def progress(self) -> dict:
+    def state(self) -> TableState:
+        """What the last write left."""
+        if not (batch := self.version()):
+            return TableState(slice_by=self._slice_by)
+        stored = json.loads(self._folder.read_bytes(f"{_batch_folder(batch)}/{STATE_FILE}"))
+        return TableState(**stored | {"schema": StructType.fromJson(stored["schema"])})
+
+    def progress(self) -> Mapping:
         """What writers noted along with their data, such as a cursor or a batch number."""
-        return self._manifest().progress
+        return self.state().progress
+
+    def slices(self) -> set[str]:
+        """The values, as text, of the slices that were written."""
+        return {_slice_of(folder) for folder in self.state().settled}
 
     def read(self, slices: Iterable[SliceValue] | None = None) -> DataFrame:
         """The table, or some of its slices, as it is now. Later writes do not affect the result."""
-        manifest = self._existing_manifest()
-        return self._scan(manifest, manifest.files if slices is None else manifest.files_of(slices))
-
-    def read_appended(self, after_version: int) -> DataFrame:
-        """The rows that an append-only table has gained since it had the given version."""
-        manifest, seen = self._existing_manifest(), set(self._manifest(after_version).files)
-        if not seen.issubset(manifest.files):
-            raise ValueError(f"{self.path} was rewritten after version {after_version}, so its new rows are unknown.")
-        return self._scan(manifest, [name for name in manifest.files if name not in seen])
+        state = self._existing_state()
+        folders = state.settled if slices is None else _folders_of(state, slices)
+        settled = self._scan(state, folders)
+        if not state.merged:
+            return _without_technical(settled)
+        rivals = self._scan(state, state.merged)
+        contested = rivals.select(*all_quoted(state.keys))
+        if state.by:
+            rivals = rivals.unionByName(_matching(settled, contested, "left_semi"))
+        return _without_technical(_matching(settled, contested, "left_anti").unionByName(_winners(state, rivals)))
+
+    def lookup(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The table joined with ``wanted``, which has one row per value of the key columns ``on``.
+
+        This is cheaper than joining :meth:`read`, since only the matching rows are resolved.
+        """
+        state = self._existing_state()
+        found = self._scan(state, [*state.settled, *state.merged]).join(wanted, list(on))
+        return _without_technical(_winners(state, found) if state.merged else found)
+
+    def read_appended(self, after_batch: int) -> DataFrame:
+        """The rows of the batches after this one."""
+        state = self._existing_state()
+        if 0 < after_batch < state.rewritten:
+            raise ValueError(f"{self.path} was rewritten after batch {after_batch}, so its new rows are unknown.")
+        return _without_technical(self._scan(state, [name for name in state.settled if _batch_of(name) > after_batch]))
+
+    def read_stream(self) -> DataFrame:
+        """An append-only table as a stream, with its present columns and each row's ``BATCH``."""
+        state = self._existing_state()
+        reader = self.spark.readStream.schema(state.stored_schema()).option("maxFileAge", "36500d")
+        rows = reader.parquet(literal_path(self.path), pathGlobFilter="*.parquet")
+        return rows.where(F.col(BATCH) >= state.rewritten).drop(SLICE, REMOVED)
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the table no longer needs, for a retention job to expire."""
-        used = {name.split("/")[0] for name in self._manifest().files}
-        present = Folder(self.spark, self.path).names(f"{_DATA_PREFIX}*")
-        return [f"{self.path}/{name}" for name in present if name not in used]
+        """Folders that the table no longer needs, for a retention job to expire."""
+        state = self.state()
+        used = {state.batch, *map(_batch_of, [*state.settled, *state.merged])}
+        replaced = [name for name in self._folder.names(f"{BATCH}=*") if _batch_of(name) not in used]
+        return [f"{self.path}/{name}" for name in [*replaced, *self._folder.names("_staged-*")]]
 
     def create(self, schema: StructType | str) -> "Table":
-        """Declare the columns, ``NOT NULL`` ones included, unless the table already exists."""
-        if not self.exists():
+        """Declare the columns, their types and the ``NOT NULL`` ones, unless the table already exists."""
+        if not (state := self.state()).batch:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(_Manifest(1, schema, self._slice_by))
+            self._commit(replace(state, schema=schema, declared=schema.names))
+        return self
+
+    def create_like(self, rows: DataFrame, keys: Sequence[str] = ()) -> "Table":
+        """Start an empty table with the columns of ``rows``, unless it exists. Their types stay free to widen."""
+        if not (state := self.state()).batch:
+            self._commit(replace(state, schema=rows.schema.toNullable(), keys=keys))
         return self
 
     def note(self, progress: Mapping) -> None:
         """Store progress without changing any row."""
-        manifest = self._manifest()
-        self._publish(replace(manifest, version=manifest.version + 1, progress={**manifest.progress, **progress}))
+        self._commit(self.state(), progress=progress)
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
-        """Add rows."""
-        self._write(self._manifest(), rows, [], progress)
+        """Add rows. In a table with keys, they are merged."""
+        state = self.state()
+        self._commit(state, rows, progress, merging=bool(state.keys))
 
-    def overwrite(self, rows: DataFrame, progress: Mapping | None = None) -> None:
-        """Replace all rows. They may be computed from the table itself."""
-        manifest = self._manifest()
-        self._write(manifest, rows, manifest.files, progress)
+    def overwrite(self, rows: DataFrame, progress: Mapping | None = None, keys: Sequence[str] = ()) -> None:
+        """Replace all rows and all undeclared columns. If rows are to be merged in later, name their unique ``keys``."""
+        state = _emptied(self.state())
+        declared = StructType([found for found in state.schema if found.name in state.declared])
+        self._commit(replace(state, schema=declared, keys=keys, by=()), rows, progress)
 
-    def replace_slices(
-        self, slices: Iterable[SliceValue], rows: DataFrame, progress: Mapping | None = None
-    ) -> None:
+    def replace_slices(self, slices: Iterable[SliceValue], rows: DataFrame, progress: Mapping | None = None) -> None:
         """Take out the given slices and add ``rows``, in one step."""
-        manifest = self._manifest()
-        self._write(manifest, rows, manifest.files_of(slices), progress)
+        state = self.state()
+        kept = sorted(set(state.settled).difference(_folders_of(state, slices)))
+        self._commit(replace(state, settled=kept, rewritten=state.batch + 1), rows, progress)
 
-    def rewrite_around(self, keys: DataFrame, rebuild: Rebuild, progress: Mapping | None = None) -> None:
-        """Replace the files that hold any of the keys by ``rebuild(all rows of those files)``."""
-        manifest = self._existing_manifest()
-        touched = self._files_holding(manifest, keys, F.lit(True))
-        self._write(manifest, rebuild(self._scan(manifest, touched)), touched, progress)
-
-    def replace_keys(
-        self, keys: DataFrame, rebuild: Rebuild, progress: Mapping | None = None, among: Column | None = None
+    def merge(
+        self, rows: DataFrame, keys: Sequence[str], by: Sequence[str] = (), progress: Mapping | None = None
     ) -> None:
-        """Replace the stored rows of the keys by ``rebuild(those rows)``. Null matches null.
+        """Let each row replace the stored one of its key, unless that is greater in the columns ``by``.
 
-        Only rows ``among`` those that meet a condition are replaced, and only their files are rewritten.
+        A key may have one row, and any number that are flagged ``REMOVED``; with only those, it leaves the
+        table. Null matches null. No stored row is read or written.
         """
-        manifest, among = self._existing_manifest(), F.lit(True) if among is None else among
-        touched = self._files_holding(manifest, keys, among)
-        stored = self._scan(manifest, touched)
-        kept, replaced = (_match(stored, keys, how, among) for how in ("left_anti", "left_semi"))
-        self._write(manifest, kept.unionByName(rebuild(replaced), allowMissingColumns=True), touched, progress)
-
-    def _files_holding(self, manifest: _Manifest, keys: DataFrame, among: Column) -> list[str]:
-        """Found by a scan of the key columns, unless the table has too few files for that to pay."""
-        if len(manifest.files) <= _FEW_FILES:
-            return manifest.files
-        located = self._scan(manifest, manifest.files).withColumn("__file", F.col("_metadata.file_path"))
-        paths = _match(located, keys, "left_semi", among).select("__file").distinct().collect()
-        return [_name_in_table(path) for (path,) in paths]
-
-    def _manifest(self, version: int | None = None) -> _Manifest:
-        version = self.version() if version is None else version
-        if not version:
-            return _Manifest(slice_by=self._slice_by)
-        stored = json.loads(self._manifests.read_bytes(f"{version:012d}.json"))
-        return _Manifest(**stored | {"schema": StructType.fromJson(stored["schema"])})
-
-    def _existing_manifest(self) -> _Manifest:
-        manifest = self._manifest()
-        if not manifest.version:
+        state = self.state()
+        if state.merged and (state.keys, state.by) != (list(keys), list(by)):
+            raise ValueError(f"{self.path} has rows merged on {state.keys} by {state.by}; compact it first.")
+        merging = bool(state.settled or state.merged)
+        if REMOVED in rows.columns and not merging:
+            rows = rows.where(f"{REMOVED} IS NOT TRUE")
+        self._commit(replace(state, keys=keys, by=by, rewritten=state.batch + 1), rows, progress, merging)
+
+    def compact(self) -> None:
+        """Fold the merged rows in, so that readers need not resolve them. This rewrites the table."""
+        if (state := self.state()).merged:
+            self._commit(_emptied(state), self.read())
+
+    def reset(self, schema: str) -> None:
+        """Start afresh with these columns, no rows and no progress. A stream into the table starts over too."""
+        state = _emptied(self.state())
+        blank = TableState(state.batch, StructType.fromDDL(schema), slice_by=state.slice_by)
+        self._commit(replace(blank, rewritten=state.rewritten), progress={"reset": state.rewritten})
+
+    def _existing_state(self) -> TableState:
+        if not (state := self.state()).batch:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        return manifest
-
-    def _publish(self, manifest: _Manifest) -> None:
-        stored = vars(manifest) | {"schema": manifest.schema.jsonValue()}
-        self._manifests.publish_text(f"{manifest.version:012d}.json", json.dumps(stored))
-
-    def _scan(self, manifest: _Manifest, files: list[str]) -> DataFrame:
-        if not files:
-            return local_frame(self.spark, [], manifest.schema.toNullable())
-        paths = (f"{self.path}/{name}" for name in manifest.fewest_paths(files))
-        return self.spark.read.schema(manifest.schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _write(self, base: _Manifest, rows: DataFrame, replaced: list[str], progress: Mapping | None) -> None:
-        rows, schema = _fit(rows, base.schema)
-        folder = f"{self.path}/{_DATA_PREFIX}{uuid.uuid4().hex}"
-        if base.slice_by:
-            value = F.coalesce(F.expr(base.slice_by).cast("string"), F.lit("none"))
-            rows.withColumn(_SLICE, value).write.partitionBy(_SLICE).parquet(folder)
-        else:
-            rows.write.parquet(folder)
-        listing = self.spark.read.schema(schema).parquet(folder, recursiveFileLookup=True).inputFiles()
-        kept, added = set(base.files).difference(replaced), set(map(_name_in_table, listing))
-        written = {name: base.written[name] for name in map(dirname, kept)} | Counter(map(dirname, added))
-        noted = {**base.progress, **(progress or {})}
-        self._publish(_Manifest(base.version + 1, schema, base.slice_by, sorted(kept | added), written, noted))
-
-
-def _match(rows: DataFrame, keys: DataFrame, how: str, among: Column) -> DataFrame:
-    return skew_join(rows, keys.distinct(), keys.columns, how, nulls_match=True, condition=among)
-
-
-def _name_in_table(uri: str) -> str:
-    return uri[uri.rindex(f"/{_DATA_PREFIX}") + 1 :]
-
-
-def _fit(rows: DataFrame, stored: StructType) -> tuple[DataFrame, StructType]:
-    """``rows`` in the stored types with required columns checked, and the schema with their new columns."""
-    given = {found.name: found for found in rows.schema.toNullable()}
-    changed = {}
-    for declared in stored:
-        found = given.pop(declared.name, None)
-        if declared.nullable and (found is None or found.dataType == declared.dataType):
-            continue
-        value = (column(declared.name) if found else F.lit(None)).cast(declared.dataType)
-        if not declared.nullable:
-            value = F.coalesce(value, F.raise_error(f"Column {declared.name} is required but null."))
-        changed[declared.name] = value
-    return rows.withColumns(changed), StructType([*stored, *given.values()])
+        return state
+
+    def _scan(self, state: TableState, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], state.stored_schema())
+        paths = (literal_path(f"{self.path}/{name}") for name in folders)
+        return self.spark.read.schema(state.stored_schema()).option("basePath", self.path).parquet(*paths)
+
+    def _commit(
+        self, state: TableState, rows: DataFrame | None = None, progress: Mapping | None = None, merging: bool = False
+    ) -> None:
+        staged, name = f"_staged-{uuid.uuid4().hex}", _batch_folder(state.batch + 1)
+        state = replace(state, batch=state.batch + 1, progress={**state.progress, **(progress or {})})
+        if rows is not None:
+            rows, schema = fit(rows, state.schema, state.declared, ignored=[REMOVED])
+            added = [name + part for part in _write(rows, f"{self.path}/{staged}", state.slice_by)]
+            folders = {"merged": [*state.merged, *added]} if merging else {"settled": [*state.settled, *added]}
+            state = replace(state, schema=schema, **folders)
+        description = json.dumps(vars(state) | {"schema": state.schema.jsonValue()})
+        self._folder.write_bytes(f"{staged}/{STATE_FILE}", description.encode())
+        self._folder.write_bytes(SUMMARY_FILE, summary_file(state.stored_schema()))
+        self._folder.publish(staged, name)
+
+
+def _batch_folder(batch: int) -> str:
+    return f"{BATCH}={batch:09d}"
+
+
+def _batch_of(folder: str) -> int:
+    return int(folder.split("/")[0].removeprefix(f"{BATCH}="))
+
+
+def _slice_of(folder: str) -> str:
+    return folder.partition(f"/{SLICE}=")[2]
+
+
+def _folders_of(state: TableState, slices: Iterable[SliceValue]) -> list[str]:
+    if state.merged or (state.settled and not state.slice_by):
+        raise ValueError("Only a sliced table without merged rows can be read or replaced by slice.")
+    wanted = {str(value).lower() for value in slices}
+    return [folder for folder in state.settled if _slice_of(folder) in wanted]
+
+
+def _emptied(state: TableState) -> TableState:
+    return replace(state, settled=(), merged=(), rewritten=state.batch + 1)
+
+
+def _write(rows: DataFrame, path: str, slice_by: str | None) -> list[str]:
+    """Write a new folder; returns the endings by which its path names each part."""
+    if not slice_by:
+        rows.write.parquet(path)
+        return [""]
+    value = F.coalesce(F.expr(slice_by).cast("string"), F.lit("none"))
+    rows.withColumn(SLICE, value).write.partitionBy(SLICE).parquet(path)
+    return [f"/{name}" for name in Folder(rows.sparkSession, path).names(f"{SLICE}=*")]
+
+
+def _matching(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+    return skew_join(rows, wanted, wanted.columns, how, nulls_match=True)
+
+
+def _winners(state: TableState, rivals: DataFrame) -> DataFrame:
+    stays = ~F.col(REMOVED).eqNullSafe(True)
+    return latest_per_key(rivals, state.keys, [*map(column, state.by), F.col(BATCH), stays]).where(stays)
+
+
+def _without_technical(rows: DataFrame) -> DataFrame:
+    return rows.drop(BATCH, SLICE, REMOVED)

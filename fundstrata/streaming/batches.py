@@ -14,6 +14,12 @@ def has_batch(table: Table, progress: dict) -> bool:
     return table.progress().get("batch", -1) >= progress["batch"]
 
 
+def run_available(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None]) -> None:
+    """Call ``process(rows, number)`` for every batch that the checkpoint has not seen completed, then stop."""
+    writer = stream.writeStream.foreachBatch(process).trigger(availableNow=True)
+    writer.option("checkpointLocation", checkpoint).start().awaitTermination()
+
+
 def drain(stream: DataFrame, table: Table, write_batch: BatchWriter, *, cache: bool = False) -> None:
     """Call ``write_batch(rows, progress)`` for every batch that is available, then stop.
 
@@ -33,5 +39,4 @@ def drain(stream: DataFrame, table: Table, write_batch: BatchWriter, *, cache: b
         finally:
             rows.unpersist()
 
-    writer = stream.writeStream.foreachBatch(write_once).trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{table.path}/_stream").start().awaitTermination()
+    run_available(stream, f"{table.path}/_stream/{table.progress().get('reset', 0)}", write_once)

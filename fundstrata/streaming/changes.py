@@ -6,10 +6,11 @@ No watermark is involved: a change takes its place by date however late it arriv
 from collections import Counter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fundstrata.functions.names import all_quoted, column
+from fundstrata.functions.names import all_quoted, column, quoted
 from fundstrata.operators.history import FeedLayout, usable_rows
-from fundstrata.operators.quality import count_key_failures
+from fundstrata.operators.quality import key_rule_failures
 from fundstrata.operators.upserts import merge_changes, upsert_latest
 from fundstrata.sources.tables import Table
 from fundstrata.streaming.batches import drain, has_batch
@@ -24,36 +25,39 @@ def _deciding_columns(changes: DataFrame, layout: FeedLayout) -> DataFrame:
 def stream_history(changes: DataFrame, layout: FeedLayout, warehouse: Warehouse, name: str) -> None:
     """Merge the available changes into the history of this name.
 
-    The changes are also kept in a log, from which keys are replayed when a late one arrives. The
-    history's progress counts under ``dropped`` the rows that failed each key rule so far.
+    The changes are also kept in a log by month, from which keys are replayed when a late one arrives.
+    The history's progress counts under ``dropped`` the rows that failed each key rule so far.
     """
-    history, log = warehouse.history(name), warehouse.table(f"state/{name}_changes")
+    month = f"trunc({quoted(layout.date)}, 'month')"
+    history, log = warehouse.history(name), warehouse.table(f"state/{name}_changes", month)
 
     def merge(batch: DataFrame, progress: dict) -> None:
         if not has_batch(log, progress):
             log.append(batch, progress)
         fresh = log.read_appended(log.version() - 1)
-        dropped = Counter(history.progress().get("dropped"))
-        dropped.update(count_key_failures(fresh, layout.keys))
-        merge_changes(history, log.read(), fresh, layout, progress | {"dropped": dropped})
+        found = fresh.agg(F.min(F.expr(month)).cast("string").alias("month"), *key_rule_failures(layout.keys))
+        dropped = Counter(found.first().asDict())
+        earliest = dropped.pop("month")
+        dropped.update(history.progress().get("dropped"))
+        needed = log.read(logged for logged in log.slices() if earliest and logged >= earliest)
+        merge_changes(history, needed, fresh, layout, progress | {"dropped": dropped})
 
     drain(_deciding_columns(changes, layout), history, merge)
 
 
 def _state_table(warehouse: Warehouse, name: str) -> Table:
-    return warehouse.table(f"current/{name}", "deleted")
+    return warehouse.table(f"current/{name}")
 
 
 def stream_current_state(changes: DataFrame, layout: FeedLayout, warehouse: Warehouse, name: str) -> None:
     """Apply the available upserts and deletes to the current-state table of this name.
 
-    A deleted key moves to a slice that readers never open. It stays on record there, so that an
-    older change that arrives late cannot revive it.
+    A deleted key stays on record, so that an older change that arrives late cannot revive it.
     """
     state = _state_table(warehouse, name)
 
     def apply(batch: DataFrame, progress: dict) -> None:
-        upsert_latest(state, batch, layout.keys, [layout.date, *layout.precedence()], progress)
+        upsert_latest(state, batch, layout.keys, [layout.date, *layout.arrival, "deleted", *layout.values], progress)
 
     usable = _deciding_columns(usable_rows(changes, layout), layout)
     drain(usable.withColumn("deleted", layout.is_delete()), state, apply)
@@ -61,5 +65,5 @@ def stream_current_state(changes: DataFrame, layout: FeedLayout, warehouse: Ware
 
 def read_current_state(layout: FeedLayout, warehouse: Warehouse, name: str) -> DataFrame:
     """The keys and values of the records that exist now, with the date they were ``changed_on``."""
-    live = _state_table(warehouse, name).read([False])
+    live = _state_table(warehouse, name).read().where(~F.col("deleted"))
     return live.select(*layout.record(), column(layout.date).alias("changed_on"))

@@ -1,32 +1,37 @@
 """Loading a folder of delimited files into a bronze table whose columns follow the files."""
 
-from pyspark.sql import DataFrame
+import logging
+import math
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fundstrata.functions.parsing import snapshot_date_from_path
+from fundstrata.operators.frames import collect_at_most
 from fundstrata.operators.quality import select_columns
-from fundstrata.sources import delimited
-from fundstrata.sources.files import stream_files
-from fundstrata.sources.rescue import RESCUED_DATA, rescue_unbound
-from fundstrata.sources.tables import Table
+from fundstrata.sources.delimited import MAX_COLUMNS, column_names
+from fundstrata.sources.files import is_csv, stream_files
+from fundstrata.sources.records import read_records, with_headers
+from fundstrata.sources.rescue import RESCUED_DATA, UNBOUND, rescue_unbound
+from fundstrata.sources.tables import BATCH, REMOVED, SLICE, Table
 from fundstrata.streaming.batches import drain
 
 SOURCE_FILE = "_source_file"
 LINEAGE_COLUMNS = f"{RESCUED_DATA} string, load_dts timestamp, {SOURCE_FILE} string, snapshot_date date"
 
 # Columns that bronze and history tables add; a header of the same name must make way.
-_RESERVED = (RESCUED_DATA, "load_dts", SOURCE_FILE, "snapshot_date", "start_at", "end_at")
+_RESERVED = (RESCUED_DATA, "load_dts", SOURCE_FILE, "snapshot_date", "start_at", "end_at", BATCH, SLICE, REMOVED, UNBOUND)
 _HEADERS = "feed_columns"
 
+# How much a task should read, and what opening a file counts for.
+_TASK_BYTES, _OPENING_BYTES = 64 * 2**20, 2**18
+
+log = logging.getLogger(__name__)
+
 
 def with_lineage(rows: DataFrame) -> DataFrame:
-    """In place of a file's ``path``: the time of loading, the source file, and the date in its name, if any."""
-    lineage = {
-        "load_dts": F.current_timestamp(),
-        SOURCE_FILE: F.col("path"),
-        "snapshot_date": snapshot_date_from_path("path"),
-    }
-    return rows.withColumns(lineage).drop("path")
+    """Beside each row's ``_source_file``: the time of loading, and the date in the file's name, if any."""
+    return rows.withColumns({"load_dts": F.current_timestamp(), "snapshot_date": snapshot_date_from_path(SOURCE_FILE)})
 
 
 def feed_columns(bronze: Table) -> dict[str, str]:
@@ -35,16 +40,36 @@ def feed_columns(bronze: Table) -> dict[str, str]:
 
 
 def load_new_files(folder: str, bronze: Table) -> None:
-    """Append the records of all files that were not loaded before.
+    """Append the records of all CSV files that were not loaded before. A file may be of any size.
 
     Fields bind by header name and stay text. A new header name adds a column, and fields that no
-    name binds are kept in ``_rescued_data``.
+    name binds are kept in ``_rescued_data``. Files of other kinds are logged, and counted in the table's
+    progress as ``passed_over``.
     """
 
     def append(files: DataFrame, progress: dict) -> None:
-        headers = delimited.header_names(files)
-        columns = delimited.column_names(headers, _RESERVED, known=feed_columns(bronze))
-        records = rescue_unbound(delimited.split_records(with_lineage(files), columns))
-        bronze.append(select_columns(records, [*columns.values(), *records.columns]), progress | {_HEADERS: columns})
+        headers, found = _survey(files, folder)
+        if found["others"]:
+            log.warning("Passed over %d files that are not CSV, such as %s", found["others"], found["example"])
+        columns = column_names(headers, _RESERVED, known=feed_columns(bronze))
+        paths = files.where(is_csv()).select("path").coalesce(math.ceil((found["work"] or 1) / _TASK_BYTES))
+        records = read_records(paths, folder, columns).toDF(SOURCE_FILE, *columns.values(), UNBOUND)
+        rows = with_lineage(rescue_unbound(records))
+        noted = {_HEADERS: columns, "passed_over": bronze.progress().get("passed_over", 0) + found["others"]}
+        bronze.append(select_columns(rows, [*columns.values(), RESCUED_DATA, "load_dts", *rows.columns]), progress | noted)
+
+    drain(stream_files(bronze.spark, folder), bronze, append)
+
 
-    drain(delimited.as_text(stream_files(bronze.spark, folder)).select("path", "text"), bronze, append)
+def _survey(files: DataFrame, folder: str) -> tuple[list[str], dict]:
+    """The header names of a batch, leftmost first; and the ``work`` of reading it and the ``others`` in it."""
+    found = Observation()
+    observed = files.observe(
+        found,
+        F.sum(F.col("length") + _OPENING_BYTES).alias("work"),
+        F.count_if(~is_csv()).alias("others"),
+        F.min(F.when(~is_csv(), F.col("path"))).alias("example"),
+    )
+    names = with_headers(observed.where(is_csv()), folder).select(F.posexplode("header").alias("place", "name"))
+    places = collect_at_most(names.groupBy("name").min("place"), MAX_COLUMNS, "header names")
+    return [name for _, name in sorted((place, name) for name, place in places)], found.get

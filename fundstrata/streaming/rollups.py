@@ -20,7 +20,7 @@ from fundstrata.operators.frames import distinct_dates
 from fundstrata.operators.joins import skew_join
 from fundstrata.operators.latest import latest_per_key
 from fundstrata.operators.quality import has_keys
-from fundstrata.operators.upserts import upsert_latest
+from fundstrata.operators.upserts import as_removals, upsert_latest
 from fundstrata.sources.tables import Table
 from fundstrata.streaming.batches import drain, has_batch
 from fundstrata.warehouse import Warehouse
@@ -30,13 +30,13 @@ OUTCOME_COUNTS, FUND_CAPITAL, CLICK_LEADS = "rollups/outcome_counts", "rollups/f
 
 def _stored_records(records: Table, batch: DataFrame, key: str) -> DataFrame:
     """What was known before the batch about the records in it."""
-    return skew_join(records.read(), batch.select(key).distinct(), [key], "left_semi")
+    return records.lookup(batch.select(key).distinct(), [key])
 
 
 def stream_outcome_counts(audit_rows: DataFrame, warehouse: Warehouse) -> None:
     """Keep the successes and failures per domain and day current. Equal audit rows count once."""
     day = ["api_domain", "run_day"]
-    counts, seen = warehouse.table(OUTCOME_COUNTS), warehouse.table("state/audit_rows")
+    counts, seen = warehouse.table(OUTCOME_COUNTS), warehouse.table("state/audit_rows", "run_day")
 
     def summarise(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*day).agg(
@@ -50,14 +50,14 @@ def stream_outcome_counts(audit_rows: DataFrame, warehouse: Warehouse) -> None:
 
     def update(batch: DataFrame, progress: dict) -> None:
         if not has_batch(counts, progress):
-            touched = F.col("run_day").isin(distinct_dates(batch, "run_day"))
-            recounted = summarise(seen.read().where(touched).unionByName(batch).distinct())
-            counts.overwrite(counts.read().where(~touched).unionByName(recounted), progress)
+            days = distinct_dates(batch, "run_day")
+            recounted = summarise(seen.read(days).unionByName(batch).distinct())
+            counts.overwrite(counts.read().where(~F.col("run_day").isin(days)).unionByName(recounted), progress)
         seen.append(batch, progress)
 
     dated = audit_rows.withColumn("run_day", utc_day("created_timestamp"))
-    seen.create(dated.schema)
-    counts.create(summarise(dated).schema)
+    seen.create_like(dated)
+    counts.create_like(summarise(dated))
     drain(dated, seen, update, cache=True)
 
 
@@ -86,8 +86,8 @@ def stream_fund_capital(extracts: DataFrame, warehouse: Warehouse) -> None:
 
     pulls = extracts.withColumn("deposit_month", F.trunc("deposit_date", "month"))
     pulls = pulls.select("investment_id", *INVESTMENT_ORDER, "is_deleted", *group, *amounts)
-    investments.create(pulls.schema)
-    totals.create(add_up(contributions(investments.read(), 1)).schema)
+    investments.create_like(pulls)
+    totals.create_like(add_up(contributions(investments.read(), 1)))
     drain(pulls, investments, update, cache=True)
 
 
@@ -97,7 +97,7 @@ def stream_click_leads(syncs: DataFrame, contacts: DataFrame, warehouse: Warehou
     A revision can take away a lead's first or last click, so touched leads are recounted from their clicks.
     """
     lead = ["campaign_id", "recipient"]
-    leads, events = warehouse.table(CLICK_LEADS), warehouse.table("state/mail_events", "is_click")
+    leads, events = warehouse.table(CLICK_LEADS), warehouse.table("state/mail_events")
     owners = open_live_rows(contacts).groupBy(mail_address("email").alias("recipient"))
     owners = owners.agg(F.min("crm_contact_id").alias("crm_contact_id"))
 
@@ -113,16 +113,18 @@ def stream_click_leads(syncs: DataFrame, contacts: DataFrame, warehouse: Warehou
         if not has_batch(leads, progress):
             revisions = _stored_records(events, batch, "record_id").unionByName(batch)
             touched = revisions.where("is_click").select(*lead).distinct()
-            unrevised = events.read([True]).join(batch.select("record_id").distinct(), "record_id", "left_anti")
+            revised = batch.select("record_id").distinct()
+            unrevised = events.read().where("is_click").join(revised, "record_id", "left_anti")
             clicks = skew_join(unrevised, touched, lead, "left_semi").unionByName(
                 latest_per_key(revisions, ["record_id"], REVISION_ORDER).where("is_click")
             )
-            leads.replace_keys(touched, lambda _: summarise(clicks), progress)
+            recounted = summarise(clicks).unionByName(as_removals(touched, lead), allowMissingColumns=True)
+            leads.merge(recounted, lead, progress=progress)
         upsert_latest(events, batch, ["record_id"], REVISION_ORDER, progress)
 
     mails = syncs.where(F.col("object_name") == "email_events").withColumn("recipient", mail_address("recipient"))
     is_click = F.col("event_type").eqNullSafe("CLICK") & has_keys([*lead, "occurred_at"])
     mails = mails.select("record_id", *REVISION_ORDER, *lead, "occurred_at", is_click.alias("is_click"))
-    events.create(mails.schema)
-    leads.create(summarise(events.read()).schema)
+    events.create_like(mails)
+    leads.create_like(summarise(events.read()), lead)
     drain(mails, events, update, cache=True)

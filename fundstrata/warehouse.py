@@ -1,19 +1,28 @@
 """Where everything lies below a storage root."""
 
 import json
+import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundstrata.functions.names import quoted
 from fundstrata.operators.history import history_union
 from fundstrata.operators.upserts import OPEN_VERSIONS
-from fundstrata.session import scratch_path
+from fundstrata.session import run_concurrently, scratch_path
 from fundstrata.sources.files import Folder
+from fundstrata.sources.schemas import SUMMARY_FILE
 from fundstrata.sources.tables import Table
+from fundstrata.sources.views import history_sql, table_sql
 
 _OBJECT_PREFIX = "object-"
 
+# In SQL, the tables of these areas go by their own names, and all others by their paths.
+_PLAINLY_NAMED = ("control", "marts", "crm", "vendor", "rollups")
+_PATH_NAMED = ("bronze", "history", "key_rules", "current", "marketing", "typed")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -69,10 +78,19 @@ class Warehouse:
         """The bronze table of one of the vendor's advisor extracts."""
         return self.table(f"vendor/{name}", "as_of_date")
 
+    @property
+    def vendor_files(self) -> Table:
+        """Every state of a file seen in the document folder, with its extract; null if it was passed over."""
+        return self.table("control/vendor_files")
+
     def history(self, name: str) -> Table:
         """A feed's version history, with open and closed versions in separate files."""
         return self.table(f"history/{name}", OPEN_VERSIONS)
 
+    def key_rules(self, name: str) -> Table:
+        """How many of a feed's records failed each key rule, per run and file date."""
+        return self.table(f"key_rules/{name}")
+
     def mart(self, name: str) -> Table:
         """A table with one replaceable slice per ``as_of_date``."""
         return self.table(f"marts/{name}", "as_of_date")
@@ -98,7 +116,7 @@ class Warehouse:
     def define_history_view(self, name: str, replica: str) -> None:
         """Store a view over a CRM replica and its archive, unless it is defined already."""
         if name not in self.views():
-            self._views.publish_text(f"{name}.json", json.dumps({"replica": replica}))
+            self._views.write_bytes(f"{name}.json", json.dumps({"replica": replica}).encode())
 
     def views(self) -> list[str]:
         """The names of the stored views."""
@@ -106,14 +124,47 @@ class Warehouse:
 
     def view(self, name: str) -> DataFrame:
         """A stored view over its tables as they are now."""
-        replica = json.loads(self._views.read_bytes(f"{name}.json"))["replica"]
+        replica = self._replica_of(name)
         return history_union(self.crm_archive(replica).read(), self.crm_replica(replica).read())
 
-    def register_views(self) -> None:
-        """Make the stored views, over their tables as they are now, available to the session's SQL."""
-        for name in self.views():
-            self.view(name).createOrReplaceTempView(name)
+    def stored_tables(self, areas: Sequence[str] = (*_PLAINLY_NAMED, *_PATH_NAMED, "state")) -> dict[str, Table]:
+        """The tables below these top-level folders, by their paths below the root."""
+        root, below = Folder(self.spark, self.root), f"{{{','.join(areas)}}}"
+        summaries = [*root.paths(f"{below}/*/{SUMMARY_FILE}"), *root.paths(f"{below}/*/*/{SUMMARY_FILE}")]
+        return {path: self.table(path) for path in map(posixpath.dirname, summaries)}
+
+    def attach(self) -> list[str]:
+        """Let the session's SQL read all stored tables and views by name; returns the names.
+
+        ``marts/campaign_overall`` becomes ``campaign_overall``, and ``history/deals/buyouts`` becomes
+        ``history_deals_buyouts``. Nothing is copied or changed, and every query sees the rows of its own
+        moment, whoever wrote them. Attach again to see new tables, or changed columns.
+        """
+        tables = {_sql_name(path): table for path, table in self.stored_tables([*_PLAINLY_NAMED, *_PATH_NAMED]).items()}
+        columns = {name: found for name, table in tables.items() if (found := table.state().schema.names)}
+        history_views = {
+            name: history_sql(live, columns[live], f"{live}_history", columns[f"{live}_history"])
+            for name, live in ((name, self._replica_of(name)) for name in self.views())
+        }
+        for views in ({name: table_sql(tables[name]) for name in columns}, history_views):
+            statements = (f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS {sql}" for name, sql in views.items())
+            run_concurrently(self.spark, self.spark.sql, statements)
+        return [*columns, *history_views]
+
+    def compact(self, min_batches: int = 1) -> list[str]:
+        """Fold in the merged rows of every table that has this many folders of them; returns those tables' paths."""
+        due = {path: table for path, table in self.stored_tables().items() if len(table.state().merged) >= min_batches}
+        run_concurrently(self.spark, Table.compact, due.values())
+        return list(due)
+
+    def _replica_of(self, view: str) -> str:
+        return json.loads(self._views.read_bytes(f"{view}.json"))["replica"]
 
     @property
     def _views(self) -> Folder:
         return Folder(self.spark, f"{self.root}/views")
+
+
+def _sql_name(path: str) -> str:
+    area, _, name = path.partition("/")
+    return name if area in _PLAINLY_NAMED else f"{area}_{name.removeprefix(_OBJECT_PREFIX).replace('/', '_')}"

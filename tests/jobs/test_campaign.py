@@ -6,10 +6,11 @@ import os
 import pytest
 
 from fundstrata.advisors import marts
-from fundstrata.advisors.extracts import load_extracts
+from fundstrata.advisors.extracts import EXTRACTS, load_extracts
 from fundstrata.operators.frames import local_frame
 from fundstrata.plans.monthly import CampaignInputs, mart_contents, run_campaign
-from tests.support import bag, day, input_rows, moment, stop_before_writing, tuples
+from fundstrata.sources.inputs import read_input
+from tests.support import assert_same_result, bag, day, input_rows, moment, stop_before_writing, tuples
 
 SEGMENT = {"asset_class": "Real Estate", "vehicle_wrapper": "DST 1031 - Opportunity Zone Fund"}
 
@@ -93,3 +94,44 @@ def test_vendor_files_load_once_by_name_and_keep_what_does_not_fit(warehouse, tm
     assert february[:4] == (day(59), 2, None, None)
     assert json.loads(february[4]) == {"aum": "#N/A", "Remark": "call back"}
     assert warehouse.advisor_extract("advisor_overall").read().isEmpty()
+
+
+def upload(warehouse, folder, files: dict[str, str]) -> list[tuple]:
+    """Load after these files arrive; returns each stored row's day number, advisor and assets."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(f"contact_id,aum,as_of_date\n{text}")
+    load_extracts(warehouse, str(folder))
+    rows = warehouse.advisor_extract("advisor_overall").read()
+    return sorted(tuples(rows.selectExpr("dayofyear(as_of_date)", "contact_id", "aum")))
+
+
+def test_a_corrected_month_replaces_the_first_under_the_same_name_or_a_new_one(warehouse, tmp_path):
+    folder = tmp_path / "documents"
+    first = {"JAN 100%+.CSV": "1,10,2025-01-31", "rest.csv": "2,20,2025-01-31\n1,30,2025-02-28"}
+    first = {f"advisor_overall/{name}": text for name, text in first.items()}
+    assert upload(warehouse, folder, first) == [(31, 1, 10), (31, 2, 20), (59, 1, 30)]
+    corrected = {"advisor_overall/JAN 100%+.CSV": "1,99,2025-01-31"}
+    assert upload(warehouse, folder, corrected) == [(31, 1, 99), (31, 2, 20), (59, 1, 30)]
+    with stop_before_writing(warehouse.vendor_files):
+        upload(warehouse, folder, {"advisor_overall/again.csv": "1,77,2025-01-31"})
+    assert upload(warehouse, folder, {}) == [(31, 1, 77), (59, 1, 30)]
+
+
+def test_the_highest_delivery_wins_whenever_its_pieces_arrive(warehouse, tmp_path):
+    folder, name = tmp_path / "documents", "overall_20250131_v{}_{}.csv".format
+    junk = dict.fromkeys([f"~${name(11, 1)}", f"{name(11, 1)}.part", name(11, "1 - Copy"), "read me.txt"], "9,9,")
+    assert upload(warehouse, folder, {name(1, 1): "1,1,", name(1, 2): "2,1,"} | junk) == [(31, 1, 1), (31, 2, 1)]
+    assert upload(warehouse, folder, {name(10, 1).upper(): "1,10,"}) == [(31, 1, 10)]
+    assert upload(warehouse, folder, {name(9, 1): "1,9,", name(10, 2): "3,10,"}) == [(31, 1, 10), (31, 3, 10)]
+    assert warehouse.vendor_files.read().where("extract_name IS NULL").count() == len(junk)
+
+
+def test_vendor_files_load_back_to_the_tables_they_were_made_from(spark, rough_data, warehouse, tmp_path):
+    exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    for name in EXTRACTS:
+        read_input(spark, rough_data, name).repartition(3).write.csv(str(tmp_path / "documents" / name), **exact)
+    load_extracts(warehouse, str(tmp_path / "documents"))
+    for name in EXTRACTS:
+        original = read_input(spark, rough_data, name).replace("", None)
+        assert_same_result(warehouse.advisor_extract(name).read().select(*original.columns), original.toArrow())

@@ -2,9 +2,12 @@
 
 from pathlib import Path
 
+import pytest
+
 from fundstrata.feed.bronze import load_bronze
 from fundstrata.feed.fetch import RECORDED_REPLIES, Reply, Source
-from fundstrata.feed.history import update_histories
+from fundstrata.feed.history import key_rule_summary, stream_histories, update_histories
+from fundstrata.feed.refresh import refresh_endpoint
 from fundstrata.feed.registry import declare_endpoints
 from fundstrata.feed.stages import raise_on_failure
 from fundstrata.plans.daily import calls_due, feed_status, run_feed_days
@@ -48,6 +51,64 @@ def test_bronze_follows_its_files_and_loads_each_once(warehouse):
     )
 
 
+def test_any_name_and_case_loads_and_other_files_are_reported(warehouse, caplog):
+    declare(warehouse, **{"deals[eu]": {}})
+    deliver(warehouse, "deals/deals[eu]/JULY_20250101.CSV", "ID|path\n1|x")
+    deliver(warehouse, "deals/deals[eu]/notes.txt", "ID\n2")
+    raise_on_failure(load_bronze(warehouse))
+    bronze = warehouse.bronze("deals/deals[eu]")
+    assert tuples(bronze.read().select("ID", "path", "snapshot_date")) == [("1", "x", day(1))]
+    assert bronze.progress()["passed_over"] == 1 and "notes.txt" in caplog.text
+
+
+@pytest.mark.parametrize("second_job", [stream_histories, update_histories])
+def test_bronze_streams_into_history_and_counts_each_record_once(warehouse, second_job):
+    declare(warehouse, a={"primary_key_columns": "ID, Sub Key"}, absent={}, full={"is_incremental": False})
+    deliver(warehouse, "deals/a/a_1_20250101.csv", "ID|Sub Key|V\n1| |a\n|x|a\n||a")
+    deliver(warehouse, "deals/a/a_3_20250103.csv", "ID|Sub Key|V\n1| |a")
+    load_bronze(warehouse)
+    assert statuses(stream_histories(warehouse)) == {"a": "LOADED", "absent": "SKIPPED"}
+    deliver(warehouse, "deals/a/a_2_20250102.csv", "ID|Sub Key|V|NEW\n1| |a|n\n2")
+    load_bronze(warehouse)
+    with stop_before_writing(warehouse.history("deals/a")):
+        raise_on_failure(second_job(warehouse))
+    raise_on_failure(second_job(warehouse))
+    summary = key_rule_summary(warehouse, raise_on_failure(stream_histories(warehouse)))
+    assert bag(summary.where("rule_name = 'sub_key_not_null'").drop("target_table", "rule_name")) == bag(
+        [(day(1), 1, 2, 1, 1, 0), (day(2), 1, 1, 1, 1, 1), (day(3), 0, 0, 1, 1, 1)]
+    )
+    versions = warehouse.history("deals/a").read().select("NEW", "start_at")
+    assert bag(versions) == bag([(None, day(1)), ("n", day(2)), (None, day(3))])
+
+
+def test_a_refresh_forgets_withdrawn_files_and_leaves_other_endpoints_alone(warehouse):
+    declare(warehouse, a={}, b={}, never={})
+    for name in "ab":
+        for number, text in enumerate(["ID|V\n1|x", "ID|V|BAD\n1|y|z\n|y|z", "ID|V\n1|x"], start=1):
+            deliver(warehouse, f"deals/{name}/{name}_2025010{number}.csv", text)
+    raise_on_failure(load_bronze(warehouse) + update_histories(warehouse))
+    for name in "ab":
+        Path(warehouse.landing, f"deals/{name}/{name}_20250102.csv").unlink()
+    history = warehouse.history("deals/a")
+    with stop_before_writing(history):
+        raise_on_failure(refresh_endpoint(warehouse, "a"))
+    assert history.read().count() == 3
+    assert statuses(refresh_endpoint(warehouse, "a") + refresh_endpoint(warehouse, "never")) == {
+        "a": "LOADED",
+        "never": "SKIPPED",
+    }
+    deliver(warehouse, "deals/a/a_20250104.csv", "ID|V\n2|x")
+    raise_on_failure(load_bronze(warehouse) + stream_histories(warehouse))
+    assert bag(history.read()) == bag([("1", "x", day(1), None), ("2", "x", day(4), None)])
+    assert [warehouse.bronze(f"deals/{name}").read().count() for name in "ab"] == [3, 4]
+    assert warehouse.key_rules("deals/a").read().where("dropped_rows > 0").isEmpty()
+
+    for file in Path(warehouse.landing, "deals/a").iterdir():
+        file.unlink()
+    raise_on_failure(refresh_endpoint(warehouse, "a") + load_bronze(warehouse) + update_histories(warehouse))
+    assert history.read().isEmpty() and warehouse.bronze("deals/a").read().isEmpty()
+
+
 def test_histories_absorb_late_files_and_new_columns_and_skip_what_they_cannot_key(warehouse):
     declare(warehouse, changes={}, full={"is_incremental": False}, keyless={"primary_key_columns": "X"}, absent={})
 

@@ -42,6 +42,18 @@ def test_late_repeated_and_deleting_pulls_give_the_same_history_as_one_run(spark
     )
 
 
+def test_a_run_writes_only_what_it_changes_and_a_widened_column_keeps_its_values(spark, warehouse):
+    def pulled(rows, amount: str, number: int):
+        times = (F.lit(moment(number)).alias(name) for name in ("system_modstamp", "extracted_at"))
+        return rows.select("id", F.expr(amount).alias("amount"), *times)
+
+    deals = CrmObject("deal", "id", ("amount",), deleted=None)
+    replicate(warehouse, deals, pulled(spark.range(5_000), "1", 1))
+    replica = replicate(warehouse, deals, pulled(spark.range(5), "1.75D", 2))
+    assert spark.read.parquet(replica.path).count() == 5_000 + 2 * 5
+    assert bag(replica.read().where("id = 0")) == bag([(0, 1.0, moment(1), moment(2)), (0, 1.75, moment(2), None)])
+
+
 def test_a_history_brought_from_elsewhere_is_continued(spark, warehouse):
     brought = [("a", "old", moment(1), moment(2)), ("a", "open", moment(4), None)]
     schema = "Id string, `Stage.Name` string, start_at timestamp, end_at timestamp"

@@ -4,9 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundstrata.cli import main
+from fundstrata.crm.archive import archive_versions
+from fundstrata.crm.replication import replicate
 from fundstrata.operators.frames import local_frame
 from fundstrata.plans.setup import inventory, set_up
 from fundstrata.sources.inputs import read_input
+from fundstrata.warehouse import Warehouse
+from tests.jobs.test_replication import LEADS, pulls
 from tests.support import bag, day, moment
 
 
@@ -17,6 +21,7 @@ def test_setup_keeps_what_exists_and_views_follow_their_tables(spark, warehouse,
     tables = set_up(warehouse, endpoints, ["lead"])
     tables["lead_history"].append(versions)
     tables["firm_attributes"].append(local_frame(spark, [(day(1),)], "as_of_date date"))
+    assert bag(spark.sql("SELECT * FROM lead_all")) == bag(versions)
     listed = inventory(warehouse, set_up(warehouse, endpoints, ["lead"])).where("row_count > 0")
     assert bag(listed) == bag(
         [
@@ -26,7 +31,36 @@ def test_setup_keeps_what_exists_and_views_follow_their_tables(spark, warehouse,
             ("lead_all", "view", 2, 2),
         ]
     )
-    assert bag(spark.sql("SELECT * FROM lead_all")) == bag(versions)
+
+
+def test_a_new_session_sees_every_later_write_by_name(spark, warehouse, tiny_data, capsys):
+    replica = replicate(warehouse, LEADS, pulls(spark, ("a", "old", 1, 10)))
+    mart = set_up(warehouse, read_input(spark, tiny_data, "endpoint_registry"), ["lead"])["firm_attributes"]
+    reader = spark.newSession()
+    Warehouse(reader, warehouse.root).attach()
+    assert reader.sql("SELECT * FROM firm_attributes").dtypes == mart.read().dtypes
+
+    for firm in ("replaced", "current"):
+        mart.replace_slices([day(1)], local_frame(spark, [(day(1), firm)], "as_of_date date, firm_crd string"))
+    assert bag(reader.sql("SELECT firm_crd FROM firm_attributes")) == {("current",): 1}
+    replicate(warehouse, LEADS, pulls(spark, ("a", "new", 5, 11)))
+    everything = bag([("a", "old", moment(1), moment(5)), ("a", "new", moment(5), None)])
+    assert bag(reader.sql("SELECT * FROM lead")) == everything
+    archive_versions(replica, warehouse.crm_archive("lead"), "Id", closed_before=day(9))
+    assert bag(reader.sql("SELECT * FROM lead_all")) == everything
+    main(["sql", "--root", warehouse.root, "SELECT `Stage.Name` FROM lead_history"])
+    assert "|old " in capsys.readouterr().out
+
+
+def test_a_view_refuses_to_show_rows_that_were_merged_on_keys_it_does_not_know(spark, warehouse):
+    table = warehouse.table("rollups/late_keys")
+    table.overwrite(spark.range(2))
+    warehouse.attach()
+    table.merge(spark.range(1), ["id"])
+    with pytest.raises(Exception, match="attach again"):
+        spark.table("late_keys").collect()
+    assert warehouse.compact() == ["rollups/late_keys"]
+    assert spark.table("late_keys").count() == 2
 
 
 def test_queries_are_listed_and_never_overwrite_their_output(spark, tiny_data, tmp_path, capsys):

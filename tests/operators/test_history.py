@@ -104,6 +104,16 @@ def test_merging_changes_in_any_order_equals_a_rebuild(spark, warehouse):
         assert bag(history.read()) == bag(replayed(feed[:end], snapshots=False))
 
 
+def test_a_late_change_rewrites_only_its_own_keys_later_versions(spark, warehouse):
+    feed = [(key, str(number), None, None, day(number), 0) for key in range(100) for number in range(2, 22, 2)]
+    fresh = [(0, "late", None, None, day(17), 0), (1, "on time", None, None, day(21), 0)]
+    history = warehouse.history("deals")
+    upserts.rebuild_from_changes(history, local_frame(spark, feed, SCHEMA), CHANGES)
+    upserts.merge_changes(history, local_frame(spark, feed + fresh, SCHEMA), local_frame(spark, fresh, SCHEMA), CHANGES)
+    # Key 0 gets four versions from day 16 on and two removals; key 1 a closed and an open version.
+    assert (history.read().count(), spark.read.parquet(history.path).count()) == (1_002, 1_008)
+
+
 def test_applying_snapshots_equals_a_rebuild_and_keeps_closed_files(spark, warehouse):
     feed, history = random_feed(5), warehouse.history("funds")
     rows = local_frame(spark, feed, SCHEMA)

@@ -16,6 +16,7 @@ class Rules(NamedTuple):
 
 
 _VERSION = "is_deleted last_modified_date system_modstamp start_at store"
+_PULL = "pull_id record_id system_modstamp extracted_at"
 
 RULES = {
     "endpoint_registry": Rules("source_system api_name api_domain endpoint_url", repeats=False),
@@ -40,6 +41,10 @@ RULES = {
     ),
     "advisor_vehicle": Rules(hot="contact_id sales_rank_12mo"),
     "advisor_overall": Rules(hot="contact_id firm_crd rank_aum"),
+    "advisor_files": Rules("file_id file_name modified_at content", repeats=False),
+    "crm_pull_account": Rules(f"is_deleted {_PULL}", hot="record_id", repeats=False),
+    "crm_pull_contact": Rules(f"is_deleted {_PULL}", hot="record_id", repeats=False),
+    "crm_pull_others": Rules(f"object_name {_PULL}", hot="record_id opportunity__account_id", repeats=False),
 }
 
 

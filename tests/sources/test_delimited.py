@@ -7,21 +7,36 @@ import random
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from fundstrata.feed.typed import read_typed
 from fundstrata.operators.frames import local_frame
 from fundstrata.sources import delimited
+from fundstrata.sources.files import list_files
 from fundstrata.sources.landing import land_extracts, landed_files
+from fundstrata.sources.records import read_records
 from fundstrata.sources.rescue import rescue_unbound
 from tests.support import bag, day, input_rows, moment, tuples
 
 
-def records(spark, *texts: str) -> list[tuple]:
-    files = local_frame(spark, [(text,) for text in texts], "text string")
-    columns = delimited.column_names(sorted(delimited.header_names(files)), reserved=[])
-    return tuples(rescue_unbound(delimited.split_records(files, columns)))
+@pytest.fixture(params=["cells", "files"])
+def records(request, spark, tmp_path):
+    """Reads texts into records, either from the cells of a table or from files."""
+
+    def read(*texts: str) -> list[tuple]:
+        cells = local_frame(spark, [(text,) for text in texts], "text string")
+        columns = delimited.column_names(sorted(delimited.header_names(cells)), reserved=[])
+        if request.param == "cells":
+            return tuples(rescue_unbound(delimited.split_records(cells, columns)))
+        for number, text in enumerate(texts):
+            (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        files = list_files(spark, str(tmp_path)).select("path")
+        return tuples(rescue_unbound(read_records(files, str(tmp_path), columns)).drop("path"))
+
+    return read
 
 
-def test_whatever_a_csv_writer_writes_is_read_back(spark):
+def test_whatever_a_csv_writer_writes_is_read_back(records):
     chance, texts, expected = random.Random(1), [], []
     for _ in range(40):
         rows = [
@@ -35,23 +50,24 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark):
         writer.writerows(rows)
         texts.append(chance.choice([text.getvalue(), text.getvalue().removesuffix(line_end)]))
         expected += [(*(row[name] or None for name in "ABC"), None) for row in rows]
-    assert bag(records(spark, *texts)) == bag(expected)
+    assert bag(records(*texts)) == bag(expected)
 
 
-def test_irregular_records_are_kept(spark):
-    text = '\N{BYTE ORDER MARK}A|B\n\nshort\r\n\r\n1|2|3|\n5" pipe|6\n \n|\n'
+def test_irregular_records_are_kept(records):
+    text = '\N{BYTE ORDER MARK}A|B\n\nshort\r\n\r\n1|2|3|\n5" pipe|6\n \n|\na\rb|"c\r"\r\n'
     expected = [
         ("short", None, None),
         ("1", "2", '{"_c2":"3","_c3":""}'),
         ('5" pipe', "6", None),
         (" ", None, None),
         (None, None, None),
+        ("a\rb", "c\r", None),
     ]
-    assert bag(records(spark, text)) == bag(expected)
+    assert bag(records(text)) == bag(expected)
 
 
-def test_a_repeated_header_name_binds_once_and_the_rest_is_rescued(spark):
-    assert records(spark, "A|A|B\n1|2|3") == [("1", "3", '{"_c1":"2"}')]
+def test_a_repeated_header_name_binds_once_and_the_rest_is_rescued(records):
+    assert records("A|A|B\n1|2|3") == [("1", "3", '{"_c1":"2"}')]
 
 
 def test_header_names_are_never_interpreted(spark):
@@ -61,9 +77,9 @@ def test_header_names_are_never_interpreted(spark):
     assert list(split.first().asDict().items())[:4] == list(zip(names, "1234", strict=True))
 
 
-def test_long_fields_with_many_quotes_are_read_whole(spark):
+def test_long_fields_with_many_quotes_are_read_whole(records):
     value = 'a"\n' * 200_000
-    assert records(spark, 'A\n"' + value.replace('"', '""') + '"') == [(value, None)]
+    assert records('A\n"' + value.replace('"', '""') + '"') == [(value, None)]
 
 
 def test_header_names_that_spark_cannot_tell_apart_get_their_own_columns():
@@ -101,9 +117,9 @@ def test_landing_again_replaces_only_the_calls_own_file(spark, tmp_path):
 
 
 def test_names_from_the_data_cannot_leave_the_landing_zone_or_hide_in_it(spark, tmp_path):
-    root, names = tmp_path / "a/b/landing", ["..", "../../out", "_hidden", "a*b", "my table"]
+    root, names = tmp_path / "a/b/landing", ["..", "../../out", "_hidden", "a*b", "deals[eu]", "%41+", "my table"]
     calls = ({"run_id": n, "api_domain": x, "target_table": x, "csv_text": "A\n1"} for n, x in enumerate(names))
     land(spark, root, *calls)
     assert all(path.parents[2] == root for path in tmp_path.rglob("*.csv"))
     paths = dict(tuples(landed_files(spark, str(root)).select("run_id", "file_path")))
-    assert len(paths) == len(names) and paths[4] == "my table/my table/my table_4_20250102.csv"
+    assert paths == {n: f"{name}/{name}/{name}_{n}_20250102.csv" for n, name in enumerate(names)}

@@ -1,13 +1,17 @@
 """Stored tables."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from fundstrata.operators.frames import local_frame
+from fundstrata.operators.upserts import upsert_latest
 from fundstrata.sources.files import Folder
-from tests.support import bag, day, stop_before_writing
+from fundstrata.sources.tables import BATCH, REMOVED
+from fundstrata.sources.views import table_sql
+from tests.support import bag, day, stop_before_writing, tuples
 
 
 def test_appends_match_by_name_cast_and_add_columns(spark, warehouse):
@@ -60,19 +64,71 @@ def test_slices_are_read_and_replaced_on_their_own(spark, warehouse):
     assert len(untouched) == 2 and set(untouched) < set(table.read().inputFiles())
 
 
-def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, warehouse):
+def test_an_appended_table_is_a_plain_parquet_folder(spark, warehouse):
     table = warehouse.table("t")
-    table.overwrite(spark.range(0, 24, numPartitions=12).selectExpr("nullif(id, 0) AS id", "'old' AS v"))
-    before = set(table.read().inputFiles())
-    keys = local_frame(spark, [(None,), (5,), (5,), (99,)], "id bigint")
-    table.replace_keys(keys, lambda stored: stored.where("id IS NOT NULL").withColumn("v", F.lit("new")))
-    assert bag(table.read()) == bag((n, "new" if n == 5 else "old") for n in range(1, 24))
-    assert len(before - set(table.read().inputFiles())) == 2
+    table.append(spark.range(1))
+    with stop_before_writing(table):
+        table.append(spark.range(9))
+    table.append(spark.range(1, 2).withColumn("added", F.lit("x")))
+    assert bag(spark.read.parquet(table.path).select("id", "added")) == bag([(0, None), (1, "x")])
+
+
+def test_merges_resolve_alike_in_reads_lookups_sql_and_after_compaction(spark, warehouse):
+    table = warehouse.table("t [1]")
+    batches = [
+        [(None, "old", None), (1, "old", False), (2, "old", None), (3, "old", None), (4, None, True)],
+        [(None, "new", None), (1, None, True), (2, None, True), (2, "same batch", None), (9, None, True)],
+        [(1, "back", None), (5, "added", None)],
+        [(5, None, True)],
+    ]
+    for batch in batches:
+        table.merge(local_frame(spark, batch, f"`the.id` int, v string, {REMOVED} boolean"), ["the.id"])
+    expected = bag([(None, "new"), (1, "back"), (2, "same batch"), (3, "old")])
+    assert bag(table.read()) == bag(spark.sql(table_sql(table))) == expected
+    assert bag(table.lookup(local_frame(spark, [(1,), (5,)], "`the.id` int"), ["the.id"])) == bag([(1, "back")])
+    table.compact()
+    assert bag(table.read()) == bag(spark.sql(table_sql(table))) == expected
+    assert len(table.unused_folders()) == len(batches)
+
+
+def test_upserting_a_thousandth_of_the_keys_writes_only_those(spark, warehouse):
+    table, rows = warehouse.table("t"), spark.range(200_000).withColumn("revision", F.lit(1))
+    upsert_latest(table, rows, ["id"], ["revision"])
+    upsert_latest(table, rows.where("id % 1000 = 0").withColumn("revision", F.lit(2)), ["id"], ["revision"])
+    assert dict(tuples(spark.read.parquet(table.path).groupBy(BATCH).count())) == {1: 200_000, 2: 200}
+    assert dict(tuples(table.read().groupBy("revision").count())) == {1: 199_800, 2: 200}
+
+
+@pytest.mark.parametrize(
+    ("first", "second", "expected"),
+    [
+        ("1", "1.75D", [1.0, 1.75]),
+        ("1", "5000000000L", [1, 5_000_000_000]),
+        ("1.75D", "1", [1.75, 1.0]),
+        ("12345.25BD", "10.2549BD", [Decimal("12345.25"), Decimal("10.2549")]),
+        ("7L", "0.5BD", [Decimal(7), Decimal("0.5")]),
+    ],
+)
+def test_an_undeclared_column_widens_and_keeps_every_value(spark, warehouse, first, second, expected):
+    table = warehouse.table("t")
+    for value in (first, second):
+        table.append(spark.sql(f"SELECT {value} AS amount"))
+    assert bag(table.read()) == bag((value,) for value in expected)
+
+
+@pytest.mark.parametrize("value", ["1.75D", "'text'"])
+def test_a_value_that_no_common_type_holds_fails_naming_its_column(spark, warehouse, value):
+    table = warehouse.table("t")
+    table.append(spark.sql("SELECT 1L AS amount"))
+    with pytest.raises(TypeError, match="amount is stored as bigint"):
+        table.append(spark.sql(f"SELECT {value} AS amount"))
 
 
-def test_a_published_file_is_never_replaced(spark, tmp_path):
+def test_a_published_folder_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.publish_text("1.json", "first")
+    for name in ("first", "second"):
+        folder.write_bytes(f"{name}/file", name.encode())
+    folder.publish("first", "final")
     with pytest.raises(FileExistsError):
-        folder.publish_text("1.json", "second")
-    assert folder.read_bytes("1.json") == b"first"
+        folder.publish("second", "final")
+    assert folder.read_bytes("final/file") == b"first"

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fundstrata.crm.pulls import PULL_TABLES
 from fundstrata.operators.frames import local_frame
 from fundstrata.sources.files import Folder
 from fundstrata.sources.inputs import SCHEMAS
@@ -49,7 +50,7 @@ def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in {*SCHEMAS, *PULL_TABLES.values()}:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(sql).to_arrow_table()
 
@@ -83,14 +84,14 @@ class Stopped(Exception):
 @contextmanager
 def stop_before_writing(table: Table) -> Iterator[None]:
     """Expect the enclosed job to stop after writing this table's data files but before publishing them."""
-    publish = Folder.publish_text
+    publish = Folder.publish
 
-    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-        if folder.uri.endswith(f"{table.path}/_manifests"):
+    def publish_or_stop(folder: Folder, staged: str, name: str) -> None:
+        if folder.uri.endswith(table.path):
             raise Stopped("stopped on purpose")
-        publish(folder, name, text)
+        publish(folder, staged, name)
 
-    with patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception, match="on purpose"):
+    with patch.object(Folder, "publish", publish_or_stop), pytest.raises(Exception, match="on purpose"):
         yield
 
 

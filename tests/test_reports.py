@@ -2,10 +2,13 @@
 
 from decimal import Decimal
 
+import pytest
+
 from fundstrata.crm.duplicates import duplicate_clusters
 from fundstrata.crm.timelines import integrity_problems
 from fundstrata.deals.positions import investor_totals_on, restatements
 from fundstrata.feed.drift import header_changes
+from fundstrata.feed.fetch import RECORDED_REPLIES, fetch
 from fundstrata.feed.monitoring import cursor_continuity, failure_streaks
 from fundstrata.marketing.engagement import attribute_investments, mail_verdicts
 from tests.support import bag, day, input_rows, moment, tuples
@@ -16,15 +19,25 @@ def test_a_cursor_past_the_last_success_is_a_gap(spark):
     rows = [{"created_timestamp": moment(n, 23), "watermark_used": cursor} for n, cursor in cursors.items()]
     rows.append({"created_timestamp": moment(6), "status": "FAILED_404"})
     audit_log = input_rows(spark, "feed_audit_log", rows * 2, target_table="t", status="SUCCESS")
-    assert tuples(cursor_continuity(audit_log)) == [("t", 1, 1, 2, 4, day(3))]
+    assert tuples(cursor_continuity(audit_log)) == [("t", 1, 1, 2, 4, day(9))]
+
+
+@pytest.mark.parametrize(("refetch", "still_open"), [("20250103", day(2)), ("20250102", None), ("", None)])
+def test_a_gap_closes_once_a_later_success_reaches_back_to_it(spark, refetch, still_open):
+    cursors = {1: "", 2: "20250101", 8: "20250106", 9: refetch}
+    rows = [{"created_timestamp": moment(n), "watermark_used": cursor} for n, cursor in cursors.items()]
+    rows.append({"created_timestamp": moment(10), "watermark_used": "", "status": "FAILED_404"})
+    audit_log = input_rows(spark, "feed_audit_log", rows, target_table="t", status="SUCCESS")
+    assert tuples(cursor_continuity(audit_log).select("gapped_calls", "refetch_from")) == [(1, still_open)]
 
 
 def test_header_changes_pass_over_calls_that_delivered_nothing(spark):
-    texts = ["A|B\n1|2", None, "\r\n", '"A"|B\r\n', "A|B|C\n", "C|A"]
-    rows = [{"run_id": n, "csv_text": text} for n, text in enumerate(texts)]
-    calls = input_rows(spark, "feed_calls", rows, target_table="t", started_at=moment(1))
-    changes = header_changes(calls).drop("target_table", "started_at")
-    assert bag(changes) == bag([(4, "C", None, False), (5, None, "B", True)])
+    texts = ["A|B\n1|2", None, "\r\n", '"A"|B\r\n1', "A|X\n", "A|B|C\nrefused", "A|B|C\n1", "C|A\n1"]
+    rows = [{"run_id": n, "csv_text": t, "replies": [{"http_status": 403 if n == 5 else 200}]} for n, t in enumerate(texts)]
+    settings = {"endpoint_url": "/x", "api_domain": "deals", "target_table": "t", "api_version_used": 1}
+    calls = input_rows(spark, "feed_calls", rows, **settings, started_at=moment(1))
+    changes = header_changes(fetch(calls, RECORDED_REPLIES)).drop("target_table", "started_at")
+    assert bag(changes) == bag([(6, "C", None, False), (7, None, "B", True)])
 
 
 def test_days_without_runs_do_not_break_a_streak_but_one_success_does(spark):
