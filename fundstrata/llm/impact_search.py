@@ -12,11 +12,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundstrata.llm.buffers import Ragged, list_values, ranges, run_starts
 from fundstrata.llm.tasks import map_chunks, map_groups
+from fundstrata.operators.latest import top_per_key
 from fundstrata.session import materialize
 
 SCALE = 1024
@@ -60,7 +61,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BL
 
     Ranks count from 1, and ties go to the smaller id. The vector with the query's own id is passed over. Where
     several vectors share an id, their best score counts. Without queries or vectors the result is empty.
-    Every block of about ``block_queries`` queries visits every shard, and nothing is broadcast.
+    Every block of about ``block_queries`` queries visits every shard. The index is never copied.
     """
     if k < 1:
         raise ValueError("k must be positive.")
@@ -71,21 +72,12 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BL
         .groupBy(F.pmod(F.xxhash64("vec_id"), blocks).cast("int").alias("block"))
         .agg(F.collect_list(F.struct("vec_id", "components")).alias("queries"))
     )
-
-    def visits(rows: DataFrame, name: str, count: int) -> DataFrame:
-        copies = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        tasks = min(shards * blocks, 16 * index.sparkSession.sparkContext.defaultParallelism)
-        return copies.repartition(tasks, "shard", "block")
-
-    work = visits(index, "block", blocks).join(visits(batches, "shard", shards).hint("merge"), ["shard", "block"])
+    visits = batches.select("queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    # A fixed number of tasks, because these few bytes stand for a lot of work.
+    work = visits.repartition(2 * shards, "shard").join(index.repartition(2 * shards, "shard").hint("merge"), "shard")
     found = map_chunks(work, lambda visit: _search_shard(visit, k), "query_id long, vec_id long, score long", size=1)
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _matrix(vectors: Ragged, width: int) -> np.ndarray:
@@ -165,4 +157,7 @@ def _search_shard(visit: pa.RecordBatch, k: int) -> list:
     query_ids = queries.field("vec_id").to_numpy()
     vectors = _matrix(list_values(queries.field("components")), shard.matrix.shape[1])
     ids, scores = zip(*(shard.best(*query, k) for query in zip(query_ids, vectors, strict=True)), strict=True)
-    return [np.repeat(query_ids, [len(found) for found in ids]), np.concatenate(ids), np.concatenate(scores)]
+    asking = np.repeat(query_ids, [len(found) for found in ids])
+    found = pa.table({"query_id": asking, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
+    # Rows that share an id lie in one shard or block, so this settles them.
+    return found.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")]).columns

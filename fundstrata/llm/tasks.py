@@ -40,7 +40,7 @@ def map_chunks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, size):
-            yield pa.record_batch(list(compute(chunk)), schema=layout)
+            yield from pa.table(list(compute(chunk)), schema=layout).to_batches()
 
     return rows.mapInArrow(run, schema)
 

@@ -13,7 +13,8 @@ VECTORS = "vec_id long, embedding array<double>"
 
 
 def score_everything(rows: list[tuple], k: int, every: int) -> list[tuple]:
-    usable = [(n, v) for n, v in rows if n is not None and v is not None and all(x is not None and abs(x) < 1e6 for x in v)]
+    given = [row for row in rows if None not in row]
+    usable = [(number, vector) for number, vector in given if all(x is not None and abs(x) < 1e6 for x in vector)]
     vectors = [(number, [math.floor(1024 * x) for x in vector]) for number, vector in usable]
     result = []
     for query_id in {number for number, _ in vectors if number % every == 0}:
