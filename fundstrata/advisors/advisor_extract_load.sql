@@ -1,7 +1,8 @@
 -- What each month holds: the last upload of every file of its highest-numbered delivery that has a record.
 WITH uploads AS (
     SELECT DISTINCT ON (file_name) file_name, ltrim(content, chr(65279)) AS content,
-        regexp_extract(lower(file_name), '^(overall|vehicle)_(\d{8})_v(\d{1,18})_\d+\.csv$', ['kind', 'day', 'number']) AS named
+        regexp_extract(lower(file_name), '^(overall|vehicle)_(\d{8})_v(\d{1,18})_\d+\.csv$', ['kind', 'day', 'number'])
+            AS named
     FROM advisor_files
     ORDER BY modified_at DESC, file_id DESC
 ),

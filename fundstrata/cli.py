@@ -154,7 +154,8 @@ def _instant(text: str) -> dt.datetime:
 
 def _crm_objects(path: str) -> list[CrmObject]:
     entries = json.loads(Path(path).read_text(encoding="utf-8"))
-    return [CrmObject(**entry | {name: tuple(entry.get(name, ())) for name in ("columns", "ties")}) for entry in entries]
+    lists = ("columns", "ties")
+    return [CrmObject(**entry | {name: tuple(entry.get(name, ())) for name in lists}) for entry in entries]
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -8,8 +8,8 @@ agreements AS (
         fund_availability__is_available AS is_available
     FROM crm_pull_others
     WHERE object_name = 'fund_availability'
-    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY system_modstamp DESC, extracted_at DESC, pull_id DESC) = 1
-        AND fund_availability__is_deleted IS NOT TRUE
+    WINDOW newest_first AS (PARTITION BY record_id ORDER BY system_modstamp DESC, extracted_at DESC, pull_id DESC)
+    QUALIFY row_number() OVER newest_first = 1 AND fund_availability__is_deleted IS NOT TRUE
 ),
 compared AS (
     SELECT investment_id, account_id, fund_name, deposit_date, original_capital, count(record_id) AS known,

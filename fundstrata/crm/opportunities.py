@@ -41,16 +41,16 @@ def amount_bridge(pulls: DataFrame) -> DataFrame:
     is_quiet = F.col("month_start") > F.col("month")
     listed = balances.withColumn("month_start", F.explode(months))
     listed = listed.withColumns({name: F.when(is_quiet, 0).otherwise(F.col(name)) for name in MOVEMENTS})
-    amounts = {"opening_amount": F.col("closing") - net, **{n: F.col(n) for n in MOVEMENTS}, "closing_amount": F.col("closing")}
-    return listed.select("month_start", "account_id", *(a.cast(MONEY_TOTAL).alias(name) for name, a in amounts.items()))
+    listed = listed.withColumns({"opening_amount": F.col("closing") - net, "closing_amount": F.col("closing")})
+    amounts = (F.col(name).cast(MONEY_TOTAL) for name in ("opening_amount", *MOVEMENTS, "closing_amount"))
+    return listed.select("month_start", "account_id", *amounts)
 
 
 def _monthly_movements(dated: DataFrame) -> DataFrame:
     """Per month and firm with any movement: the sum of each kind, and how many opportunities it ``gained``."""
     holding = F.when(F.expr("is_deleted IS NOT TRUE"), F.struct("account_id", or_zero("amount").alias("amount")))
-    states = latest_per_key(dated, ["record_id", "month"], PULL_ORDER).select(
-        "month", holding.alias("new"), F.lag(holding).over(Window.partitionBy("record_id").orderBy("month")).alias("old")
-    )
+    before = F.lag(holding).over(Window.partitionBy("record_id").orderBy("month"))
+    states = latest_per_key(dated, ["record_id", "month"], PULL_ORDER).withColumns({"new": holding, "old": before})
     old, new = F.col("old"), F.col("new")
     stayed = old.isNotNull() & new.isNotNull() & old["account_id"].eqNullSafe(new["account_id"])
 

@@ -35,7 +35,8 @@ def read_pulls(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def full_width(name: str, pulls: DataFrame) -> CrmObject:
     """Settings that replicate every field of these pulls but the local ones."""
     columns = tuple(field for field in pulls.columns if not re.fullmatch(_NOT_REPLICATED, field))
-    return CrmObject(name, "record_id", columns, deleted="is_deleted" if "is_deleted" in columns else None, ties=("pull_id",))
+    deleted = "is_deleted" if "is_deleted" in columns else None
+    return CrmObject(name, "record_id", columns, deleted=deleted, ties=("pull_id",))
 
 
 def current_states(pulls: DataFrame) -> DataFrame:

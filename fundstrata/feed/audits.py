@@ -64,8 +64,8 @@ def audit_keys(warehouse: Warehouse) -> DataFrame:
     """
     schema = "target_table string, file string, key array<string>, fields array<string>"
     records = [local_frame(warehouse.spark, [], schema)]
-    stored = _bronze_tables(warehouse)
-    reasons = {table: _obstacle(table, table in stored) for table in feed_tables(warehouse.registry.read(), domains=None)}
+    active, stored = feed_tables(warehouse.registry.read(), domains=None), _bronze_tables(warehouse)
+    reasons = {table: _obstacle(table, table in stored) for table in active}
     records += [_keyed_records(table, stored[table]) for table, reason in reasons.items() if not reason]
     listed = {(table.name, reason) for table, reason in reasons.items()}
     keyed = F.col("key").isNotNull()

@@ -8,7 +8,8 @@ WITH runs AS (
 ),
 compared AS (
     SELECT *, lag((created_timestamp AT TIME ZONE 'UTC')::DATE) OVER in_order AS read_until,
-        min(coalesce(cursor_day, '-infinity')) OVER (in_order ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS reached
+        min(coalesce(cursor_day, '-infinity'))
+            OVER (in_order ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS reached
     FROM runs
     WINDOW in_order AS (PARTITION BY target_table ORDER BY created_timestamp)
 )

@@ -49,12 +49,14 @@ counts AS (
     GROUP BY target_table
 ),
 active AS (
-    SELECT target_table, count(*) AS endpoints FROM endpoint_registry WHERE is_active AND target_table <> '' GROUP BY ALL
+    SELECT target_table, count(*) AS endpoints
+    FROM endpoint_registry WHERE is_active AND target_table <> '' GROUP BY ALL
 )
 SELECT * EXCLUDE (endpoints),
     CASE
         WHEN endpoints > 1 THEN 'several active endpoints deliver into it'
-        WHEN NOT EXISTS (FROM keyed WHERE keyed.target_table = active.target_table) THEN 'it has no key list or no load mode'
+        WHEN NOT EXISTS (FROM keyed WHERE keyed.target_table = active.target_table)
+            THEN 'it has no key list or no load mode'
         WHEN records IS NULL THEN 'it has no bronze table'
     END AS unchecked_reason
 FROM active LEFT JOIN counts USING (target_table)

@@ -93,7 +93,8 @@ def bronze_history_stream(spark: SparkSession, data_dir: str, late_day: dt.date
     warehouse, endpoints = Warehouse.scratch(spark), read_input(spark, data_dir, "endpoint_registry")
     warehouse.registry.overwrite(endpoints)
     names = [table.name for table in registry.feed_tables(endpoints) if table.keys and table.is_incremental]
-    extracts, is_late = _extracts(spark, data_dir).where(F.col("target_table").isin(names)), utc_day("started_at") == late_day
+    extracts = _extracts(spark, data_dir).where(F.col("target_table").isin(names))
+    is_late = utc_day("started_at") == late_day
     for arrived in [*arrival_batches(extracts.where(~is_late), F.col("started_at"), runs=2), extracts.where(is_late)]:
         land_extracts(arrived, warehouse.landing).count()
         raise_on_failure(bronze.load_bronze(warehouse))

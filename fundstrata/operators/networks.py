@@ -113,8 +113,8 @@ class _Side:
 
     def pass_least(self, reached: DataFrame, links: DataFrame, other: "_Side") -> DataFrame:
         """The nodes of the other side that are linked to the ``reached`` ones, each with their least ``source``."""
-        arriving = self._along(reached, F.col("source"), links)
-        return arriving.groupBy(other.number).agg(F.max(other.degree).alias(other.degree), F.min("value").alias("source"))
+        arriving = self._along(reached, F.col("source"), links).groupBy(other.number)
+        return arriving.agg(F.max(other.degree).alias(other.degree), F.min("value").alias("source"))
 
     def _along(self, nodes: DataFrame, value: Column, links: DataFrame) -> DataFrame:
         """The links of these nodes, each with its node's ``value``. The links stay where they are."""

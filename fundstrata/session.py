@@ -65,7 +65,7 @@ def _require_shared(spark: SparkSession, path: str) -> None:
         try:
             spark.read.option("ignoreMissingFiles", False).text(literal_path(f"{folder.uri}/{probe}")).collect()
         except Py4JJavaError as error:
-            raise RuntimeError(f"The executors do not share {path}; set {CHECKPOINT_SETTING} to one they do.") from error
+            raise RuntimeError(f"{CHECKPOINT_SETTING} names {path}, which the executors do not share.") from error
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -86,7 +86,7 @@ def land_extracts(calls: DataFrame, root: str) -> DataFrame:
 
 
 def reply_lander(spark: SparkSession, root: str) -> Callable[[Mapping, str], str | None]:
-    """For the task that fetched a reply: lands it at the call's ``file_path`` and returns that, if it holds a record."""
+    """For fetch tasks: lands a reply at its call's ``file_path`` and returns that, if the reply holds a record."""
     uri = Folder(spark, root).uri
 
     def land(call: Mapping, body: str) -> str | None:

@@ -164,7 +164,7 @@ class Table:
         self._commit(state, rows, progress, merging=bool(state.keys))
 
     def overwrite(self, rows: DataFrame, progress: Mapping | None = None, keys: Sequence[str] = ()) -> None:
-        """Replace all rows and all undeclared columns. If rows are to be merged in later, name their unique ``keys``."""
+        """Replace all rows and all undeclared columns. Name the unique ``keys`` of any merges that will follow."""
         state = _emptied(self.state())
         declared = StructType([found for found in state.schema if found.name in state.declared])
         self._commit(replace(state, schema=declared, keys=keys, by=()), rows, progress)

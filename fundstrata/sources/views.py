@@ -22,10 +22,11 @@ def table_sql(table: Table) -> str:
     folder = f"format_string('{BATCH}=%09d', {BATCH})" + (f" || '/{SLICE}=' || {SLICE}" if state.slice_by else "")
     technical = ", ".join([BATCH, REMOVED, *([SLICE] if state.slice_by else [])])
     same_rule = f"last.keys = {_text_array(state.keys)} AND last.by = {_text_array(state.by)}"
+    states = quoted(f"{path}/{BATCH}=*/{STATE_FILE}")
     parts = f"""
         WITH state AS (
-            SELECT if(size(last.merged) = 0 OR {same_rule}, last, raise_error('Its keys changed; attach again.')) AS last
-            FROM (SELECT max(from_json(value, '{_STATE_TYPE}')) AS last FROM text.{quoted(f"{path}/{BATCH}=*/{STATE_FILE}")})
+            SELECT if(size(last.merged) = 0 OR {same_rule}, last, raise_error('Keys changed; attach again.')) AS last
+            FROM (SELECT max(from_json(value, '{_STATE_TYPE}')) AS last FROM text.{states})
         ),
         written AS (SELECT * FROM parquet.{quoted(path)}),
         settled AS (SELECT * FROM written WHERE array_contains((SELECT last.settled FROM state), {folder}))"""

@@ -20,7 +20,8 @@ SOURCE_FILE = "_source_file"
 LINEAGE_COLUMNS = f"{RESCUED_DATA} string, load_dts timestamp, {SOURCE_FILE} string, snapshot_date date"
 
 # Columns that bronze and history tables add; a header of the same name must make way.
-_RESERVED = (RESCUED_DATA, "load_dts", SOURCE_FILE, "snapshot_date", "start_at", "end_at", BATCH, SLICE, REMOVED, UNBOUND)
+_RESERVED = (RESCUED_DATA, "load_dts", SOURCE_FILE, "snapshot_date", "start_at", "end_at")
+_TECHNICAL = (BATCH, SLICE, REMOVED, UNBOUND)
 _HEADERS = "feed_columns"
 
 # How much a task should read, and what opening a file counts for.
@@ -51,12 +52,13 @@ def load_new_files(folder: str, bronze: Table) -> None:
         headers, found = _survey(files, folder)
         if found["others"]:
             log.warning("Passed over %d files that are not CSV, such as %s", found["others"], found["example"])
-        columns = column_names(headers, _RESERVED, known=feed_columns(bronze))
+        columns = column_names(headers, _RESERVED + _TECHNICAL, known=feed_columns(bronze))
         paths = files.where(is_csv()).select("path").coalesce(math.ceil((found["work"] or 1) / _TASK_BYTES))
         records = read_records(paths, folder, columns).toDF(SOURCE_FILE, *columns.values(), UNBOUND)
         rows = with_lineage(rescue_unbound(records))
-        noted = {_HEADERS: columns, "passed_over": bronze.progress().get("passed_over", 0) + found["others"]}
-        bronze.append(select_columns(rows, [*columns.values(), RESCUED_DATA, "load_dts", *rows.columns]), progress | noted)
+        ordered = select_columns(rows, [*columns.values(), RESCUED_DATA, "load_dts", *rows.columns])
+        passed_over = bronze.progress().get("passed_over", 0) + found["others"]
+        bronze.append(ordered, progress | {_HEADERS: columns, "passed_over": passed_over})
 
     drain(stream_files(bronze.spark, folder), bronze, append)
 

@@ -102,7 +102,8 @@ def test_territory_call_list(case):
 
 def test_own_share_of_sales(case):
     case.given("advisor_vehicle", "as_of_date", (JANUARY,))
-    case.given("advisor_overall", "crd_number sales_12mo", (7, 4.0), (7, 2.0), (8, 0.0), (None, 1.0), as_of_date=JANUARY)
+    sales = [(7, 4.0), (7, 2.0), (8, 0.0), (None, 1.0)]
+    case.given("advisor_overall", "crd_number sales_12mo", *sales, as_of_date=JANUARY)
     case.given("crm_contacts", "crm_contact_id rep_crd", ("a", "7"), ("b", " 007"), ("c", "8.0"), **CURRENT)
     case.given(
         "crm_investment_extracts",
@@ -121,9 +122,12 @@ def test_own_share_of_sales(case):
 def test_crm_match_coverage(case):
     rows = [("Bank", 7, 1), ("Bank", 7, 1), ("Bank", 8, None), (None, 9, 2)]
     case.given("advisor_overall", "channel_name firm_crd crd_number", *rows, as_of_date=JANUARY)
-    case.given("crm_accounts", "account_id firm_crd", ("a", "7"), ("b", "007"), ("c", "8"), ("c", "8"), ("d", "9.0"), **CURRENT)
+    firms = [("a", "7"), ("b", "007"), ("c", "8"), ("c", "8"), ("d", "9.0")]
+    case.given("crm_accounts", "account_id firm_crd", *firms, **CURRENT)
     case.given("crm_contacts", "crm_contact_id rep_crd store", ("a", "1", "archive"), ("b", " 2", "live"), **CURRENT)
-    assert bag(case.run("crm_match_coverage")) == bag([(JANUARY, "Bank", 3, 1, 3, 2, 0, 0), (JANUARY, None, 1, 0, 0, 0, 1, 0)])
+    assert bag(case.run("crm_match_coverage")) == bag(
+        [(JANUARY, "Bank", 3, 1, 3, 2, 0, 0), (JANUARY, None, 1, 0, 0, 0, 1, 0)]
+    )
 
 
 def test_mart_repeated_advisors_counts_the_rows_that_the_mart_has(case):

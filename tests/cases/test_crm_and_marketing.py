@@ -70,8 +70,10 @@ def test_investment_availability_check(case):
         ("I", day(5), "no_agreement", None),
     ]
     deposits = [(str(number), *row[:2]) for number, row in enumerate(expected)] * 2
-    case.given("crm_investment_extracts", "investment_id fund_name deposit_date", *deposits, account_id="a", is_deleted=False)
-    assert bag(case.run("investment_availability_check", "fund_name deposit_date verdict agreement_id")) == bag(expected)
+    standing = {"account_id": "a", "is_deleted": False}
+    case.given("crm_investment_extracts", "investment_id fund_name deposit_date", *deposits, **standing)
+    checked = case.run("investment_availability_check", "fund_name deposit_date verdict agreement_id")
+    assert bag(checked) == bag(expected)
 
 
 def test_opportunity_amount_bridge(case):

@@ -57,7 +57,9 @@ def test_crm_investor_activity(case):
         ("3", "i", moment(1), "archive"),
         ("4", None, moment(1), "live"),
     )
-    assert bag(case.run("crm_investor_activity")) == bag([("1", "i", 4, 2, "Retail", day(7)), ("2", "I", 0, 0, None, None)])
+    assert bag(case.run("crm_investor_activity")) == bag(
+        [("1", "i", 4, 2, "Retail", day(7)), ("2", "I", 0, 0, None, None)]
+    )
 
 
 def test_position_fund_terms_as_of(case):
@@ -81,7 +83,11 @@ def test_position_fund_terms_as_of(case):
         source_file="s",
     )
     assert bag(case.run("position_fund_terms_as_of", "deal_id opened_on terms_date fund_status")) == bag(
-        [("early", day(9), None, None), ("on the day", day(10), day(10), "corrected"), ("in a gap", day(29), day(20), None)]
+        [
+            ("early", day(9), None, None),
+            ("on the day", day(10), day(10), "corrected"),
+            ("in a gap", day(29), day(20), None),
+        ]
     )
 
 
@@ -99,7 +105,8 @@ def test_next_snapshot(case):
         (None, "f", "undated", "a"),
         **LINEAGE,
     )
-    assert bag(case.run("next_snapshot", "fund_name snapshot_date pending_snapshots")) == bag([("kept", day(applied + 1), 2)])
+    handed_out = case.run("next_snapshot", "fund_name snapshot_date pending_snapshots")
+    assert bag(handed_out) == bag([("kept", day(applied + 1), 2)])
 
 
 def test_snapshot_delivery_check(case):

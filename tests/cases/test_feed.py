@@ -58,12 +58,14 @@ def test_failure_alert(case):
         (moment(4), "/x", "SKIPPED_403"),
         api_domain="deals",
     )
-    assert bag(case.run("failure_alert")) == bag([(day(1), 2, "TRIGGERED"), (day(2), 0, "OK"), (day(4), 1, "TRIGGERED")])
+    assert bag(case.run("failure_alert")) == bag(
+        [(day(1), 2, "TRIGGERED"), (day(2), 0, "OK"), (day(4), 1, "TRIGGERED")]
+    )
 
 
 def test_endpoint_freshness(case):
-    rhythms = [("six", "weekly"), ("seven", "weekly"), ("one", None), ("today", "daily"), ("down", "weekly"), (None, None)]
-    case.given("endpoint_registry", "target_table refresh_frequency", *rhythms, **ENDPOINT)
+    rhythms = [("six", "weekly"), ("seven", "weekly"), ("one", None), ("today", "daily"), ("down", "weekly")]
+    case.given("endpoint_registry", "target_table refresh_frequency", *rhythms, (None, None), **ENDPOINT)
     case.given(
         "feed_audit_log",
         "target_table created_timestamp status",

@@ -97,7 +97,8 @@ def test_thousands_of_members_in_sixteen_common_groups(spark):
     shared = holds.astype(np.float32) @ holds.T
     np.fill_diagonal(shared, 0)
     best = np.argsort(-shared.astype(np.int8), axis=1, kind="stable")[:, :5].tolist()
-    expected = [(m, rank, p, int(shared[m, p])) for m, row in enumerate(best) for rank, p in enumerate(row, 1) if shared[m, p]]
+    ranked = [(member, *place) for member, row in enumerate(best) for place in enumerate(row, start=1)]
+    expected = [(member, rank, other, int(count)) for member, rank, other in ranked if (count := shared[member, other])]
     assert bag(top_partners(local_frame(spark, np.argwhere(holds).tolist(), MEMBERSHIPS), 5)) == bag(expected)
 
 
@@ -122,4 +123,5 @@ def test_nearest_source_prefers_fewer_hops_then_the_least_id(spark, links_per_pa
     rows = local_frame(spark, [(member, n) for n, group in enumerate(groups) for member in group], MEMBERSHIPS)
     sources = local_frame(spark, [(7,), (8,), (9,), (9,), (99,), (None,)], "member int")
     expected = [(7, 0, 7), (8, 0, 8), (9, 0, 9), (1, 1, 8), (4, 1, 7), (2, 2, 8), (3, 2, 7)]
-    assert bag(networks.nearest_source(rows, sources, links_per_part)) == bag([*expected, (5, None, None), (6, None, None)])
+    nearest = networks.nearest_source(rows, sources, links_per_part)
+    assert bag(nearest) == bag([*expected, (5, None, None), (6, None, None)])

@@ -33,7 +33,8 @@ def test_a_gap_closes_once_a_later_success_reaches_back_to_it(spark, refetch, st
 
 def test_header_changes_pass_over_calls_that_delivered_nothing(spark):
     texts = ["A|B\n1|2", None, "\r\n", '"A"|B\r\n1', "A|X\n", "A|B|C\nrefused", "A|B|C\n1", "C|A\n1"]
-    rows = [{"run_id": n, "csv_text": t, "replies": [{"http_status": 403 if n == 5 else 200}]} for n, t in enumerate(texts)]
+    rows = [{"run_id": n, "csv_text": text, "replies": [{"http_status": 200}]} for n, text in enumerate(texts)]
+    rows[5]["replies"] = [{"http_status": 403}]
     settings = {"endpoint_url": "/x", "api_domain": "deals", "target_table": "t", "api_version_used": 1}
     calls = input_rows(spark, "feed_calls", rows, **settings, started_at=moment(1))
     changes = header_changes(fetch(calls, RECORDED_REPLIES)).drop("target_table", "started_at")
