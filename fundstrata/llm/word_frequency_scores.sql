@@ -21,6 +21,7 @@ WITH RECURSIVE digits AS (
 )
 SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
        (SELECT coalesce(sum(c), 0) FROM counts)::BIGINT AS train_tokens,
-       sum(log10((coalesce(c, 0) + 0.1) / (SELECT coalesce(sum(c), 0) + 0.1 * (count(*) + 1) FROM counts))) AS base_score
+       sum(log10((coalesce(c, 0) + 0.1) / (SELECT coalesce(sum(c), 0) + 0.1 * (count(*) + 1) FROM counts)))
+           AS base_score
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out

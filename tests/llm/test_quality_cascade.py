@@ -59,8 +59,8 @@ def test_each_rule_rejects_its_junk_and_none_rejects_prose(spark):
 def test_rules_are_ordered_by_new_rejections_per_cost():
     rules = [Rule(name, None) for name in ("dear", "twin", "cheap", "idle")]
     outcomes = {(True, True, True, False): 20, (True, False, False, False): 30, (False, False, False, False): 50}
-    order = order_rules(rules, [100, 11, 10, 1], outcomes)
-    assert [(step.rule.name, step.rejection) for step in order] == [("cheap", 0.2), ("dear", 0.375), ("idle", 0), ("twin", 0)]
+    order = [(step.rule.name, step.rejection) for step in order_rules(rules, [100, 11, 10, 1], outcomes)]
+    assert order == [("cheap", 0.2), ("dear", 0.375), ("idle", 0), ("twin", 0)]
 
 
 def test_costs_are_measured_on_the_sample(spark):

@@ -63,8 +63,9 @@ def test_held_out_languages_are_right(spark, corpus):
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, small_data):
-    verdicts = queries.quality_verdicts(spark, small_data).join(spark.read.parquet(f"{small_data}/labels.parquet"), "doc_id")
-    kept = dict(tuples(verdicts.where("n_words >= 20").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept")))
+    labels = spark.read.parquet(f"{small_data}/labels.parquet")
+    verdicts = queries.quality_verdicts(spark, small_data).where("n_words >= 20").join(labels, "doc_id")
+    kept = dict(tuples(verdicts.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept")))
     assert kept[1] > 0.97 and kept[0] < 0.05
 
 

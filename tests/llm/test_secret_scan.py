@@ -21,7 +21,8 @@ def strong_spans(text: str | None) -> list[tuple]:
 
 
 def findings(spark, texts: list) -> list[list[dict]]:
-    return [spans for (spans,) in tuples(scan_secrets(documents(spark, enumerate(texts))).orderBy("doc_id").select("spans"))]
+    scanned = scan_secrets(documents(spark, enumerate(texts))).orderBy("doc_id")
+    return [spans for _, spans in tuples(scanned)]
 
 
 def test_strong_spans_equal_those_of_the_plain_patterns(spark):

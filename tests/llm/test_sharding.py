@@ -51,7 +51,8 @@ def test_slots_are_gapless_and_repeatable_with_a_hot_key_and_nulls(spark, many_p
     rows = [*((n, "") for n in range(900)), *((7, str(n)) for n in range(450)), *((None, t) for t in ODD_TEXTS * 2)]
     docs = documents(spark, rows)
     placed, again = (assign_shards(docs.repartition(parts), TREE, spread_by=["text"]) for parts in (1, 5))
-    assert bag(placed) == bag(again) and bag(placed.select("doc_id", "text", "block")) == bag((*r, "extra") for r in rows)
+    assert bag(placed) == bag(again)
+    assert bag(placed.select("doc_id", "text", "block")) == bag((*r, "extra") for r in rows)
     slots = bag(placed.select("shard", "slot"))
     sizes = Counter(shard for shard, _ in slots.elements())
     assert slots == bag((shard, slot) for shard, size in sizes.items() for slot in range(size))
