@@ -6,8 +6,9 @@ Groups come out as if every two documents of a band bucket had been compared, bu
 1. Documents with equal sets are represented by the first of them.
 2. Every bucket member is compared with the bucket's first document. That joins a group of near copies, of
    any size, with one comparison per member.
-3. Only a bucket whose other members still lie in different groups can add a link. There, the members outside
-   its largest group are compared with all members, in tiles of bounded size.
+3. Only a bucket whose other members still lie in different groups can add a link. Members with too many shingles
+   of their own to be like any other leave it, which empties a bucket that a common passage has filled.
+4. Of those that remain, the ones outside the largest group are compared with all, in tiles of bounded size.
 """
 
 import numpy as np
@@ -31,7 +32,9 @@ _LEAST_SHINGLES = 500
 _SET = ["n_shingles", "sum_hash", "mixed_hash"]
 
 
-def find_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, scheme: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every input row.
 
     ``component_id`` is the smallest doc_id that a chain of near-duplicates leads to, and that document is
@@ -61,7 +64,8 @@ def find_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), block_shi
 
     groups = materialize(smallest_reachable(_leader_links(members, candidates, scheme).union(copy_links)))
     pools = materialize(_open_pools(members, groups))
-    merges = smallest_reachable(_pool_links(pools, candidates, scheme, block_shingles))
+    pools = materialize(pools.join(_without_loners(candidates.join(pools, "node", "left_semi"), scheme), "node"))
+    merges = smallest_reachable(_pool_links(pools, scheme, block_shingles))
 
     labelled = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     for labels in (groups, merges):
@@ -157,13 +161,32 @@ def _open_pools(members: DataFrame, groups: DataFrame) -> DataFrame:
     return skew_join(followers, mixed, ["bucket"]).select("pool", "node", "group").distinct()
 
 
-def _pool_links(pools: DataFrame, candidates: DataFrame, scheme: MinHash, block_shingles: int) -> DataFrame:
+def _without_loners(docs: DataFrame, scheme: MinHash) -> DataFrame:
+    """The documents that share enough shingles with all the others together to be like one of them."""
+
+    def list_shingles(chunk: pa.RecordBatch) -> list:
+        sets = scheme.shingle_sets(chunk["text"])
+        owner = np.repeat(np.arange(len(sets)), sets.lengths)
+        return [sets.values.view(np.int64), *chunk["node"].take(owner).flatten()]
+
+    owners = map_chunks(docs.select("node", "text"), list_shingles, "shingle long, doc_id long, version long")
+    own = (
+        owners.groupBy("shingle")
+        .agg(F.count("*").alias("owners"), F.first("doc_id").alias("doc_id"), F.first("version").alias("version"))
+        .where("owners = 1")
+        .groupBy(F.struct("doc_id", "version").alias("node"))
+        .agg(F.count("*").alias("own"))
+    )
+    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    return docs.join(own, "node", "left").where(scheme.are_alike(shared, F.col("n_shingles"), shared)).drop("own")
+
+
+def _pool_links(pools: DataFrame, scheme: MinHash, block_shingles: int) -> DataFrame:
     """Links (a, b) between the groups of each pool.
 
     A pool's outsiders fill its first blocks and its largest group the others. A tile is a pair of blocks, of
     which the first holds outsiders.
     """
-    pools = pools.join(candidates, "node")
     is_inside = F.col("group") == F.col("pool")
     load = F.greatest("n_shingles", F.lit(_LEAST_SHINGLES))
     layout = pools.groupBy("pool").agg(
@@ -173,7 +196,7 @@ def _pool_links(pools: DataFrame, candidates: DataFrame, scheme: MinHash, block_
     draw, outer, inner = F.xxhash64("node"), F.col("outer"), F.col("inner")
     partners = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
     tiles = (
-        skew_join(pools, layout, ["pool"])
+        skew_join(pools, layout.where(outer > 0), ["pool"])
         .withColumn("block", F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
         .select("pool", "block", "group", "signature", "text", F.explode(partners).alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})

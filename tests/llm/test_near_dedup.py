@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fundstrata.llm import near_dedup
 from fundstrata.llm.minhash import MinHash
 from fundstrata.llm.near_dedup import drop_near_duplicates, find_near_duplicates, signature_mismatches
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, random_words, words_of
@@ -57,6 +58,14 @@ def test_groups_equal_those_of_all_pairs(spark, block_shingles):
     assert bag(found) == bag(all_pairs_groups(rows))
 
 
+def test_a_common_passage_brings_no_document_into_a_tile(spark, monkeypatch):
+    chance = random.Random(6)
+    passage = random_words(chance, 100)
+    rows = [(number, " ".join(passage + random_words(chance, 50))) for number in range(1_500)]
+    monkeypatch.setattr(near_dedup, "_tile_links", lambda *_: 1 / 0)
+    assert find_near_duplicates(documents(spark, rows)).where("kept").count() == len(rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [(2, "a b c"), (1, "A B C"), (1, "A B C"), (3, None), (4, None), (None, "a b c")])
     kept = drop_near_duplicates(docs)
