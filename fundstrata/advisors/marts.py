@@ -11,7 +11,7 @@ from fundstrata.crm.versions import open_live_rows
 from fundstrata.functions.dates import date_literal
 from fundstrata.functions.numbers import round_money
 from fundstrata.functions.parsing import parse_mixed_date, tolerant_id
-from fundstrata.operators.joins import skew_join
+from fundstrata.operators.joins import fan_out_join, skew_join
 from fundstrata.operators.latest import first_per_key
 from fundstrata.operators.ranking import with_quintile, with_quintiles
 from fundstrata.sources.inputs import ADVISOR_FIGURES
@@ -150,7 +150,9 @@ def enrich_advisors(
     contact = identities.withColumn("crd_number", tolerant_id("crd_number"))
     product_rank = F.coalesce("sales_rank_12mo", F.lit(campaign.unranked_rank)).alias("oz_sales_rank_12mo")
     product = products.select("crd_number", "asset_class", "vehicle_wrapper", product_rank)
-    for lookup, key in [(firm, "firm_crd"), (contact, "crd_number"), (product, "crd_number")]:
+    # Firms and contacts have one row per spelling of a CRD, but products any number.
+    advisors = fan_out_join(advisors, product, ["crd_number"])
+    for lookup, key in [(firm, "firm_crd"), (contact, "crd_number")]:
         advisors = skew_join(advisors, lookup, [key], "left")
     holds_alternatives = F.when(F.col("rank_aum").isNotNull(), "Y").otherwise("")
     return advisors.withColumns({"alt_user": holds_alternatives, "id_formula": F.lit(None).cast("string")})

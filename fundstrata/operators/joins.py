@@ -37,3 +37,9 @@ def skew_join(
     match = F.expr(" AND ".join([same_hash, *same_keys]))
     joined = left.join(right.withColumnsRenamed(aliases), match if condition is None else match & condition, how)
     return joined.drop(*aliases.values())
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which a key may be hot on the right side too. Spark splits that side only in inner joins."""
+    unmatched = skew_join(left, right.select(*all_quoted(keys)).distinct(), keys, "left_anti")
+    return skew_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)

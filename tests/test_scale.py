@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundstrata.catalog import all_queries
-from fundstrata.operators.joins import skew_join
+from fundstrata.operators.joins import fan_out_join, skew_join
 from fundstrata.operators.latest import latest_per_key
-from tests.support import executed_plan
+from tests.support import bag, executed_plan
 
 
 @pytest.fixture
@@ -45,6 +45,13 @@ def test_a_hot_key_is_split_in_both_of_two_lookups(hot_rows, as_if_large):
     assert executed_plan(joined.groupBy().sum()).count("skew=true") == 2
 
 
+def test_a_hot_key_is_split_on_the_right_of_a_left_join(spark, hot_rows, as_if_large):
+    keys = spark.range(10).toDF("key")
+    assert "skew=true" not in executed_plan(skew_join(keys, hot_rows, ["key"], "left"))
+    assert "skew=true" in executed_plan(fan_out_join(keys, hot_rows, ["key"]))
+    assert bag(fan_out_join(keys, hot_rows, ["key"])) == bag(keys.join(hot_rows, "key", "left"))
+
+
 def test_join_keys_of_different_types_are_refused(hot_rows):
     with pytest.raises(TypeError, match="same type"):
         skew_join(hot_rows, hot_rows.select(F.col("key").cast("int")), ["key"])
