@@ -65,6 +65,10 @@ class Folder:
         """The paths below this folder that match a glob pattern, in order."""
         return [status.getPath().toString().removeprefix(f"{self.uri}/") for status in self._matching(pattern)]
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._files.getContentSummary(self._path_class(self.uri)).getLength()
+
     def is_empty(self) -> bool:
         """Whether the folder is missing or holds nothing. It is not listed further than that takes."""
         location = self._path_class(self.uri)
