@@ -7,16 +7,17 @@ et al., "Dataset decomposition", 2024).
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from fundstrata.llm.buffers import Ragged, offsets_of, text_bytes
-from fundstrata.llm.relational import ids_and_texts, with_position
+from fundstrata.llm.relational import ids_and_texts
 from fundstrata.llm.tasks import map_chunks, per_worker
 from fundstrata.llm.word_encoder import CHUNK_BYTES, WordEncoder
-from fundstrata.session import materialize
 
 MAX_LENGTH = 2048
 
+_MOST_BUCKETS = 32
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -51,13 +52,16 @@ def cut_pieces(docs: DataFrame, definition: str, end_id: int, max_length: int =
     return map_chunks(ids_and_texts(docs), cut, _PIECES, CHUNK_BYTES)
 
 
-def bucket_pieces(pieces: DataFrame) -> DataFrame:
-    """Give every piece a ``sequence_id``, from 0 without gaps, and keep its other columns.
+def bucket_pieces(pieces: DataFrame, blocks: int = 2**16) -> DataFrame:
+    """Shuffle the pieces within their buckets and give each a unique ``sequence_id``. Other columns are kept.
 
-    Each bucket is one range of ids, shortest first, in a shuffled order that is the same on every run.
-    The pieces are stored first, so that counting them does not tokenize the corpus a second time.
+    A hash deals every bucket into ``blocks`` that are numbered apart, so no task holds a bucket and nothing is
+    counted beforehand. The ids have gaps, but are the same on every run, and order a bucket at random.
     """
-    return with_position(materialize(pieces), "sequence_id", "length", ["doc_id", "start"], restart=False)
+    draw = F.xxhash64("doc_id", "start")
+    block = F.bit_count(F.col("length") - 1) * blocks + F.pmod(draw, blocks)
+    place = F.row_number().over(Window.partitionBy(block).orderBy(draw, "doc_id", "start", "doc_tokens"))
+    return pieces.withColumn("sequence_id", (place.cast("long") - 1) * (_MOST_BUCKETS * blocks) + block)
 
 
 def write_buckets(docs: DataFrame, definition: str, end_id: int, path: str, max_length: int = MAX_LENGTH) -> None:

@@ -18,16 +18,25 @@ from fundstrata.llm.quality_rules import REPEATED_PASSAGES, TOO_SHORT
 from fundstrata.llm.secret_scan import STRONG_KINDS, scan_secrets
 from fundstrata.llm.sharding import ShardTree, assign_shards
 from fundstrata.llm.word_encoder import read_definition
+from fundstrata.sources.files import Folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SHARDS = ShardTree.uniform(regions=2, racks_per_region=2, shards_per_rack=4)
 
+_SMALL_BYTES_PER_CORE = 8 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: doc_id, text, lang, source and n_chars."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    """The corpus: doc_id, text, lang, source and n_chars.
+
+    A small one in a few files is dealt out first, since its scan would leave all the work to one or two tasks.
+    """
+    path, cores = f"{data_dir}/documents.parquet", spark.sparkContext.defaultParallelism
+    docs = spark.read.parquet(path)
+    is_lumped = len(docs.inputFiles()) < cores and Folder(spark, path).size() < cores * _SMALL_BYTES_PER_CORE
+    return docs.repartition(cores) if is_lumped else docs
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -116,16 +125,16 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(entries, SHARDS).withColumn("grown_shard", grown.locate(F.col("doc_id")))
 
 
-def sequence_manifest(docs: DataFrame) -> DataFrame:
-    """The training sequences of these documents, with a checksum in place of their ids.
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """These documents as sequences of token ``ids``, each with a checksum.
 
     A sequence is a single piece of one document, so every piece lies at offset 0.
     """
-    pieces = cut_pieces(docs, read_definition(WORD_TOKENIZER), END_OF_DOCUMENT)
-    listed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return bucket_pieces(listed).withColumn("offset", F.lit(0).cast("long"))
+    pieces = cut_pieces(docs, read_definition(WORD_TOKENIZER), END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+    placed = bucket_pieces(pieces).withColumn("offset", F.lit(0).cast("long"))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents cut into sequences of 1, 2, 4, ... 2,048 tokens, which need no padding."""
-    return sequence_manifest(read_documents(spark, data_dir))
+    return training_sequences(read_documents(spark, data_dir)).drop("ids")

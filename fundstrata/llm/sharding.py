@@ -15,13 +15,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundstrata.functions.names import column
-from fundstrata.llm.relational import let, with_position
+from fundstrata.llm.relational import let, unused_name
 
 _LEVELS = 3
+_BLOCK_BITS = 10
 _NODE = "array<struct<name: string, weight: double, below: {}>>"
 _TREE_TYPE = _NODE.format(_NODE.format(_NODE.format("int")))
 
@@ -106,8 +107,25 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id", spread_
     where a key is frequent, name further columns in ``spread_by`` to spread its rows over the tasks.
     An empty table stays empty.
     """
-    placed = rows.withColumn("shard", tree.locate(column(key)))
-    return with_position(placed, "slot", "shard", [key, *spread_by], restart=True)
+    return _with_slots(rows.withColumn("shard", tree.locate(column(key))), [key, *spread_by])
+
+
+def _with_slots(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Number each shard's rows in the order of a hash of their ``identity``.
+
+    The hash's top bits cut a shard into blocks that are numbered apart, so only the blocks' sizes meet in one task.
+    """
+    block, before = unused_name(rows, "block"), unused_name(rows, "before")
+    draw = F.xxhash64(*map(column, identity))
+    blocked = rows.withColumn(block, F.shiftright(draw, 64 - _BLOCK_BITS))
+    offsets = (
+        blocked.groupBy("shard", block)
+        .agg(F.count("*").alias(before))
+        .withColumn(before, F.sum(before).over(Window.partitionBy("shard").orderBy(block)) - F.col(before))
+    )
+    in_block = F.row_number().over(Window.partitionBy("shard", block).orderBy(draw, *map(column, identity)))
+    numbered = blocked.join(offsets, ["shard", block]).withColumn("slot", F.col(before) + in_block - 1)
+    return numbered.select(*map(column, rows.drop("slot").columns), "slot")
 
 
 def write_shards(rows: DataFrame, tree: ShardTree, path: str, key: str = "doc_id") -> None:

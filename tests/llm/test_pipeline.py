@@ -46,7 +46,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "unused").collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4"))
+        assert np.frombuffer(piece.ids, "<u4").tolist() == ids[piece.doc_id][piece.start :][: piece.length]
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):

@@ -21,7 +21,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, random_words
 from tests.support import bag, tuples
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FRAGMENTS = [*"   \n\t\r\x0b\x1c\x85\xa0  　aZΣé́日😀7!'", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t\r\x0b\x1c\x85\xa0  　aZΣé́日😀7!.,'", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 def awkward_texts(count: int) -> list[str]:
@@ -78,9 +78,9 @@ def test_written_buckets_hold_every_token_once(spark, many_partitions, tmp_path)
     definition = read_definition(WORD_TOKENIZER)
     texts = [*ODD_TEXTS, *awkward_texts(50), " ".join(random_words(random.Random(2), 20_000))]
     write_buckets(documents(spark, enumerate(texts)), definition, 1, str(tmp_path / "buckets"), max_length=64)
-    pieces = spark.read.parquet(str(tmp_path / "buckets")).orderBy("sequence_id").collect()
-    assert [piece.sequence_id for piece in pieces] == list(range(len(pieces)))
-    assert [piece.length for piece in pieces] == sorted(len(piece.ids) // 4 for piece in pieces)
+    pieces = spark.read.parquet(str(tmp_path / "buckets")).collect()
+    assert len({piece.sequence_id for piece in pieces}) == len(pieces)
+    assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
     assert {piece.length for piece in pieces} == {1, 2, 4, 8, 16, 32, 64}
     rebuilt = [[] for _ in texts]
     for piece in sorted(pieces, key=lambda piece: piece.start):
