@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundstrata.llm.language_id import drop_unidentified
 from fundstrata.llm.line_dedup import drop_repeated_lines
 from fundstrata.llm.near_dedup import drop_near_duplicates
-from fundstrata.llm.queries import learn_languages, read_documents, sequence_manifest
+from fundstrata.llm.queries import learn_languages, read_documents, training_sequences
 from fundstrata.llm.secret_scan import redact_secrets
 from fundstrata.session import materialize
 
@@ -36,8 +36,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence. A null or empty text gives a sequence of just the end id."""
-    return sequence_manifest(docs)
+    """One row per training sequence, with its token ids. A null or empty text gives a sequence of just the end id."""
+    return training_sequences(docs)
 
 
 STAGES = [
