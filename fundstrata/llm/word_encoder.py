@@ -1,6 +1,7 @@
 """Running a tokenizer of the ``tokenizers`` library over Arrow batches, once per distinct word."""
 
 import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ _WORDS_PER_CALL = 256
 # Bytes that a white-space character can start with: ASCII controls, the space, and four UTF-8 lead bytes.
 _MAY_START_SPACE = np.zeros(256, bool)
 _MAY_START_SPACE[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = True
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def read_definition(name: str, folder: str | None = None) -> str:
@@ -28,9 +30,9 @@ def read_definition(name: str, folder: str | None = None) -> str:
 class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, at a fraction of the cost.
 
-    Texts are cut before each space that a visible character follows. The tokenizer must begin a new token at
-    such a space and ignore what lies before it, as byte-level and word-level BPE do. The ids of up to ``capacity``
-    pieces are remembered under a 64-bit hash, so the library only sees pieces that are new to this encoder.
+    Texts are cut before each space that a visible character follows, and between an ASCII letter and a punctuation
+    mark or line feed. The tokenizer must treat both sides of such a cut apart, as byte-level and word-level BPE do.
+    The ids of up to ``capacity`` pieces are remembered under a 64-bit hash, so the library only sees new pieces.
     """
 
     def __init__(self, definition: str, specials_as_text: bool = False, capacity: int = CACHED_WORDS):
@@ -38,6 +40,9 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = specials_as_text
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        in_added_tokens = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        marks = {*string.punctuation, "\n"}.difference(in_added_tokens)
+        self._ends_word = np.isin(np.arange(256), [ord(mark) for mark in marks])
         self._capacity = capacity
         self._ids = pa.array([], pa.list_(pa.int32()))
         # The hashes in order, and where each one's ids are.
@@ -49,6 +54,8 @@ class WordEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == 0x20)
         is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
+        marks = np.flatnonzero(self._ends_word[data])
+        is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
         is_cut[texts.offsets] = True
         pieces = Ragged(data, np.flatnonzero(is_cut))
         slots = self._look_up(pieces)
