@@ -7,14 +7,16 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fundstrata.llm.buffers import Ragged, hash_spans, list_values, offsets_of
+from fundstrata.llm.buffers import Ragged, hash_spans, list_values
 
 CHUNK_BYTES = 3 << 20
 CACHED_WORDS = 2_000_000
 
-_WORDS_PER_CALL = 256
+# Latin, Greek and Cyrillic. None of their letters combines with the one before it under normalisation.
+_ALPHABETS = [*range(0x41, 0x250), *range(0x386, 0x500)]
 
 # Bytes that a white-space character can start with: ASCII controls, the space, and four UTF-8 lead bytes.
 _MAY_START_SPACE = np.zeros(256, bool)
@@ -27,6 +29,22 @@ def read_definition(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model gets for a word's leading space and for each letter that leaves a word in one piece."""
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or any(map(str.isalpha, added)):
+        return {}
+    stem = prepared(" a")[0]
+    words = {letter: prepared(f" a{letter}") for letter in filter(str.isalpha, map(chr, _ALPHABETS))}
+    letters = {ord(letter): pieces[0].removeprefix(stem) for letter, pieces in words.items() if len(pieces) == 1}
+    return {ord(" "): stem.removesuffix("a"), **letters}
+
+
 class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, at a fraction of the cost.
 
@@ -43,6 +61,7 @@ class WordEncoder:
         in_added_tokens = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         marks = {*string.punctuation, "\n"}.difference(in_added_tokens)
         self._ends_word = np.isin(np.arange(256), [ord(mark) for mark in marks])
+        self._spelling = _plain_spelling(self.tokenizer)
         self._capacity = capacity
         self._ids = pa.array([], pa.list_(pa.int32()))
         # The hashes in order, and where each one's ids are.
@@ -76,20 +95,25 @@ class WordEncoder:
 
         example = np.empty(len(hashes), np.int64)
         example[codes] = np.arange(len(codes))
-        words = pieces.take(example[new]).to_binary().cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(words.tolist()).to_lists()])
+        words = pieces.take(example[new]).to_binary().cast(pa.large_string())
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(words).to_lists()])
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
         self._slots = np.insert(self._slots, places[new], slots[new])
         return slots[codes]
 
-    def _tokenize(self, words: list[str]) -> Ragged:
-        ids, counts = [], np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            batch = words[first : first + _WORDS_PER_CALL]
-            encoding = self.tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts[first : first + len(batch)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(batch))
-        return Ragged(np.array(ids, np.int32), offsets_of(counts))
+    def _tokenize(self, words: pa.Array) -> Ragged:
+        """A space with plain letters goes straight to the tokenizer's model, which is three times as fast."""
+        letters = "".join(map(chr, self._spelling)).strip()
+        is_plain = pc.match_substring_regex(words, rf"\A [{letters}]+\z" if letters else r"\A\z")
+        encode, merge, spelling = self.tokenizer.encode, self.tokenizer.model.tokenize, self._spelling
+        ids, offsets = [], [0]
+        for word, plain in zip(np.asarray(words), np.asarray(is_plain).tolist(), strict=True):
+            if plain:
+                ids += [token.id for token in merge(word.translate(spelling))]
+            else:
+                ids += encode(word, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, np.int32), np.array(offsets))
 
     def _forget_later_half(self) -> None:
         """Frequent words turn up early, so the earlier half holds nearly all of them."""

@@ -39,7 +39,8 @@ def ranks() -> tiktoken.Encoding:
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 def test_encoding_word_by_word_changes_no_id_even_when_words_are_forgotten(name):
     encoder, whole = WordEncoder(read_definition(name), capacity=300), Tokenizer.from_str(read_definition(name))
-    texts = awkward_texts(4000)
+    chance, characters = random.Random(0), [*map(chr, range(0x20, 0x530)), *" " * 300]
+    texts = awkward_texts(4000) + ["".join(chance.choices(characters, k=60)) for _ in range(2000)]
     for batch in (texts[first : first + 100] for first in range(0, len(texts), 80)):
         ids = encoder.encode(text_bytes(pa.array(batch)))
         expected = whole.encode_batch(batch, add_special_tokens=False)
