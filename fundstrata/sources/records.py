@@ -12,10 +12,10 @@ import re
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import zip_longest
 from typing import BinaryIO
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Records = Iterator[list[str]]
 
-_CHUNK_CHARACTERS = 2 * 2**20
+_CHUNK_CHARACTERS = 2**19
 _LONE_RETURN = r"\r(?!\n)"
 # Hides a lone carriage return, which ``csv`` would take for a line end. Decoded text never holds a surrogate.
 _STAND_IN = "\ud800"
@@ -63,16 +63,15 @@ def records_of(stream: BinaryIO) -> Records:
 
     def lines() -> Iterator[str]:
         nonlocal hidden
-        for line in io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="\n"):
-            if line.count("\r") > line.endswith("\r\n"):
-                line, hidden = re.sub(_LONE_RETURN, _STAND_IN, line), True
-            yield line
+        text = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="\n")
+        while block := text.readlines(2**16):
+            if re.search(_LONE_RETURN, "".join(block)):
+                block, hidden = [re.sub(_LONE_RETURN, _STAND_IN, line) for line in block], True
+            yield from block
 
     csv.field_size_limit(2**31 - 1)
     for fields in filter(None, csv.reader(lines(), delimiter=SEPARATOR)):
-        if hidden:
-            fields, hidden = [field.replace(_STAND_IN, "\r") for field in fields], False
-        yield fields
+        yield [field.replace(_STAND_IN, "\r") for field in fields] if hidden else fields
 
 
 def with_headers(files: DataFrame, root: str) -> DataFrame:
@@ -95,17 +94,16 @@ def read_records(files: DataFrame, root: str, columns: Mapping[str, str]) -> Dat
 
     def bind(records: Records) -> Iterator[list]:
         header = next(records, [])
-        places = [header.index(name) if name in header else None for name in wanted]
+        places = [header.index(name) if name in header else -1 for name in wanted]
         bound = set(places)
         first_unbound = min(set(range(len(wanted) + 1)) - bound)
         for chunk in _chunks(records):
-            fields = dict(enumerate(zip_longest(*chunk)))
-            cells = (pa.array(fields.get(place) or [None] * len(chunk), pa.string()) for place in places)
-            unbound = [
-                [(f"_c{place}", record[place]) for place in range(first_unbound, len(record)) if place not in bound]
-                for record in chunk
-            ]
-            yield [*(pc.if_else(pc.equal(values, ""), None, values) for values in cells), unbound]
+            lists, unbound = pa.array(chunk, pa.list_(pa.string())), [()] * len(chunk)
+            starts, lengths = lists.offsets.to_numpy()[:-1], lists.value_lengths().to_numpy()
+            for row in np.flatnonzero(lengths > first_unbound):
+                unbound[row] = [(f"_c{place}", field) for place, field in enumerate(chunk[row]) if place not in bound]
+            fields = pc.if_else(pc.equal(lists.values, ""), None, lists.values)
+            yield [*(fields.take(pa.array(starts + n, mask=(n < 0) | (lengths <= n))) for n in places), unbound]
 
     added = ", ".join([*(f"__field{number} string" for number in range(len(wanted))), f"{UNBOUND} {UNBOUND_TYPE}"])
     return _map_files(files, root, bind, added).toDF(*files.columns, *columns.values(), UNBOUND)

@@ -49,7 +49,7 @@ def load_new_files(folder: str, bronze: Table) -> None:
     """
 
     def append(files: DataFrame, progress: dict) -> None:
-        headers, found = _survey(files, folder)
+        headers, found = _inspect(files, folder)
         if found["others"]:
             log.warning("Passed over %d files that are not CSV, such as %s", found["others"], found["example"])
         columns = column_names(headers, _RESERVED + _TECHNICAL, known=feed_columns(bronze))
@@ -63,7 +63,7 @@ def load_new_files(folder: str, bronze: Table) -> None:
     drain(stream_files(bronze.spark, folder), bronze, append)
 
 
-def _survey(files: DataFrame, folder: str) -> tuple[list[str], dict]:
+def _inspect(files: DataFrame, folder: str) -> tuple[list[str], dict]:
     """The header names of a batch, leftmost first; and the ``work`` of reading it and the ``others`` in it."""
     found = Observation()
     observed = files.observe(
