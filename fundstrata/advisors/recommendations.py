@@ -13,6 +13,7 @@ from fundstrata.session import materialize
 
 # Imaginary holders who hold nothing else; they keep a rarely held segment from giving strong advice.
 _PRIOR_HOLDERS = 5
+MAX_SEGMENTS = 5_000
 
 
 def recommend_segments(vehicle: DataFrame, as_of: dt.date, choices: int = 3) -> DataFrame:
@@ -22,10 +23,13 @@ def recommend_segments(vehicle: DataFrame, as_of: dt.date, choices: int = 3) ->
     Popularity breaks ties and fills up short lists.
 
     Advisors with the same set of segments get the same advice, so the model works on distinct sets
-    with their counts. Its size depends on the product catalogue, not on the number of advisors.
+    with their counts. Its size depends on the product catalogue, not on the number of advisors. It
+    refuses a catalogue of over ``MAX_SEGMENTS``, which means that the segment columns hold something else.
     """
     held = F.sort_array(F.collect_set(F.struct("asset_class", "vehicle_wrapper")))
     known = drop_null_keys(vehicle, HOLDING).where(F.col("as_of_date") <= as_of)
+    if known.select("asset_class", "vehicle_wrapper").distinct().count() > MAX_SEGMENTS:
+        raise ValueError(f"There are over {MAX_SEGMENTS:,} product segments.")
     advisors = materialize(known.groupBy("contact_id").agg(held.alias("held")))
     portfolios = materialize(advisors.groupBy("held").agg(F.count("*").alias("advisors")))
     holdings = portfolios.withColumn("segment", F.explode("held"))

@@ -15,6 +15,7 @@ from fundstrata.operators.sequences import with_next
 from fundstrata.operators.upserts import as_removals
 from fundstrata.session import run_concurrently
 from fundstrata.sources.cursors import unread_rows
+from fundstrata.sources.schemas import fit
 from fundstrata.sources.tables import REMOVED, Table
 from fundstrata.warehouse import Warehouse
 
@@ -47,6 +48,8 @@ def replicate(warehouse: Warehouse, crm_object: CrmObject, extracts: DataFrame)
     log.append(union_all([changes.select(*all_quoted(version)), *(_change_times(rows, key) for rows in adopted)]))
 
     if replica.exists():
+        # Checked first, because the union below would convert clashing types in silence.
+        changes, _ = fit(changes, replica.state().schema, declared=())
         touched = changes.select(quoted(key)).distinct()
         ends = _ends(skew_join(log.read(), touched, [key], "left_semi"), key)
         if archive.exists():

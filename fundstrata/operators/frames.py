@@ -31,7 +31,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
-    """All rows of something that should be small. Beyond the bound this fails, before the driver runs out of memory."""
+    """All rows of something that should be small. Beyond the bound this fails, before memory runs out."""
     found = rows.limit(bound + 1).collect()
     if len(found) > bound:
         raise ValueError(f"There are over {bound:,} {what}.")

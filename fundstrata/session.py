@@ -42,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session may leave it unset; it
     gets a temporary folder that lasts as long as the process. A ``file:`` folder is refused on a cluster
-    unless an executor can read what the driver writes there, as on a network mount.
+    unless an executor can read what this process writes there, as on a network mount.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -117,7 +117,8 @@ class Table:
         This is cheaper than joining :meth:`read`, since only the matching rows are resolved.
         """
         state = self._existing_state()
-        found = self._scan(state, [*state.settled, *state.merged]).join(wanted, list(on))
+        wanted = wanted.withColumns({name: column(name).try_cast(state.schema[name].dataType) for name in on})
+        found = skew_join(self._scan(state, [*state.settled, *state.merged]), wanted, on)
         return _without_technical(_winners(state, found) if state.merged else found)
 
     def read_appended(self, after_batch: int) -> DataFrame:

@@ -114,9 +114,8 @@ class Warehouse:
         return [name for name in names if self.marketing_object(name).exists()]
 
     def define_history_view(self, name: str, replica: str) -> None:
-        """Store a view over a CRM replica and its archive, unless it is defined already."""
-        if name not in self.views():
-            self._views.write_bytes(f"{name}.json", json.dumps({"replica": replica}).encode())
+        """Store a view over a CRM replica and its archive."""
+        self._views.write_bytes(f"{name}.json", json.dumps({"replica": replica}).encode())
 
     def views(self) -> list[str]:
         """The names of the stored views."""

@@ -52,6 +52,8 @@ def test_a_run_writes_only_what_it_changes_and_a_widened_column_keeps_its_values
     replica = replicate(warehouse, deals, pulled(spark.range(5), "1.75D", 2))
     assert spark.read.parquet(replica.path).count() == 5_000 + 2 * 5
     assert bag(replica.read().where("id = 0")) == bag([(0, 1.0, moment(1), moment(2)), (0, 1.75, moment(2), None)])
+    with pytest.raises(TypeError, match="amount is stored as double"):
+        replicate(warehouse, deals, pulled(spark.range(5), "'007'", 3))
 
 
 def test_a_history_brought_from_elsewhere_is_continued(spark, warehouse):
