@@ -102,7 +102,7 @@ def gram_probabilities(counts: DataFrame, depth: int, distinct_grams: int) -> Da
 
     A gram of count 0 gets a probability but teaches nothing. The subtrees below two bytes of context are
     independent and are weighed in separate tasks; each has at most 256 ** (depth - 1) grams, however frequent
-    its context is. Only their sums, in at most 65,280 nodes, are combined on the driver.
+    its context is. Only their sums, in at most 65,280 nodes, are collected and combined.
     """
     groups = max(counts.sparkSession.sparkContext.defaultParallelism * 2, distinct_grams // _GRAMS_PER_GROUP)
     subtree = F.shiftright("key", 8 * (depth - _SPLIT_DEPTH)).bitwiseAND(0xFFFF)

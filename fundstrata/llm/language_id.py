@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fundstrata.llm.buffers import ODD_MULTIPLIER, Ragged, list_values, text_bytes, windows
 from fundstrata.llm.tasks import map_chunks, map_texts
+from fundstrata.operators.frames import collect_at_most
 from fundstrata.session import materialize
 
 UNDETERMINED = "und"
@@ -34,7 +35,7 @@ _WORD_BYTES = np.array([byte if byte >= 0x80 or chr(byte).islower() else 0x20 fo
 class Training:
     """The size of the model and of its training.
 
-    At most ``max_examples`` labelled texts are used, an equal share per language. Each reaches the driver as
+    At most ``max_examples`` labelled texts are used, an equal share per language. Each is collected as
     ``draws`` subwords from all over the text, of which every gradient step sees ``draws_per_step``.
     """
 
@@ -156,9 +157,7 @@ def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
     usable = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).where(
         F.col("lang").isNotNull()
     )
-    sizes = usable.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect()
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"The lang column has over {_MAX_LANGUAGES} different values.")
+    sizes = collect_at_most(usable.groupBy("lang").count(), _MAX_LANGUAGES, "different languages")
     shares = F.map_from_arrays(
         F.lit([row.lang for row in sizes]).cast("array<string>"),
         F.lit([max_examples / len(sizes) / row["count"] for row in sizes]).cast("array<double>"),
