@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fundstrata.llm.buffers import Ragged, offsets_of, run_starts, text_bytes, word_hashes
 from fundstrata.llm.context_tree import DEPTHS, gram_probabilities, grams
 from fundstrata.llm.relational import text_or_empty
-from fundstrata.llm.tasks import chunks, map_chunks, per_worker
+from fundstrata.llm.tasks import chunks, limit_batches, map_chunks, per_worker
 from fundstrata.operators.joins import skew_join
 from fundstrata.session import materialize
 
@@ -120,6 +120,7 @@ def _count_keys(rows: DataFrame, depth: int) -> DataFrame:
         if tallies:
             yield pa.record_batch(list(_merged(tallies)), ["key", "count"])
 
+    limit_batches(rows.sparkSession)
     partial = rows.select("held_out", "text").mapInArrow(count, "key long, count long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 

@@ -15,9 +15,20 @@ from fundstrata.llm.buffers import offsets_of, run_starts
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_000_000
+
 Built = TypeVar("Built")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the batches that Spark hands to Python small, unless the session has a limit of its own.
+
+    Spark's default suits narrow rows. With whole documents, every task would hold several copies of 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``size`` text bytes or list items. A row is never cut."""
     for batch in batches:
@@ -30,6 +41,8 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
         starts = np.flatnonzero(run_starts(offsets_of(weights)[:-1] // size))
         for start, length in zip(starts, np.diff(starts, append=batch.num_rows), strict=True):
             yield batch.slice(start, length)
+        # Workers are reused, and would otherwise keep the most memory that any of their tasks has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_chunks(
@@ -42,6 +55,7 @@ def map_chunks(
         for chunk in chunks(batches, size):
             yield from pa.table(list(compute(chunk)), schema=layout).to_batches()
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -62,6 +76,7 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])])
 
+    limit_batches(SparkSession.active())
     return run(F.make_valid_utf8(text))
 
 
