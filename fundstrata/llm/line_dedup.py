@@ -51,7 +51,7 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_words:
     exact = copies.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE, F.lit(True).alias("is_exact"))
     if not max_edits:
         return exact
-    suspects = materialize(_with_content(_may_have_neighbours(distinct.where("is_long"), classes), texts))
+    suspects = _finished(_with_content(_may_have_neighbours(distinct.where("is_long"), classes), texts))
     return exact.union(_near_repeats(suspects, max_edits).withColumn("is_exact", F.lit(False)))
 
 
@@ -74,6 +74,13 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_words:
     return rows.where(repeats.isNull() | F.col("text").rlike(WORD_CHARACTER)).select(*map(column, docs.columns))
 
 
+def _finished(rows: DataFrame) -> DataFrame:
+    """Store the result of a phase. Spark frees its shuffle files only after a garbage collection, so ask for one."""
+    stored = materialize(rows)
+    stored.sparkSession._jvm.System.gc()
+    return stored
+
+
 def _document_key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"), F.hash("text").alias("version")]
 
@@ -92,7 +99,7 @@ def _with_repeats(docs: DataFrame, max_edits: int, min_words: int) -> tuple[Data
         .select(F.struct("*").alias(name))
     )
     repeats, (doc_id, version) = F.col(name), _document_key()
-    joined = docs.join(materialize(summaries), (doc_id == repeats["doc_id"]) & (version == repeats["version"]), "left")
+    joined = docs.join(_finished(summaries), (doc_id == repeats["doc_id"]) & (version == repeats["version"]), "left")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), repeats["lines"])
