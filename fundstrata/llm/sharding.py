@@ -69,12 +69,16 @@ class ShardTree:
 
     def locate(self, key: Column) -> Column:
         """The shard of a key. Keys are compared as text, and null is a key like any other."""
-        key_hash = F.xxhash64(key.cast("string"))
         layout = _nodes([shard for shard in self.shards if shard.weight], level=1)
-        reached = F.from_json(F.lit(json.dumps(layout)), _TREE_TYPE)
-        for _ in range(_LEVELS):
-            reached = let(reached, lambda children: _winner(children, key_hash)["below"])
-        return reached
+
+        def descend(key_hash: Column) -> Column:
+            reached = F.from_json(F.lit(json.dumps(layout)), _TREE_TYPE)
+            for _ in range(_LEVELS):
+                reached = let(reached, lambda children: _winner(children, key_hash)["below"])
+            return reached
+
+        # Bound outside the lambdas: the optimizer can lose track of a column that occurs only inside them.
+        return let(F.xxhash64(key.cast("string")), descend)
 
 
 def _nodes(shards: Sequence[Shard], level: int) -> list[dict]:
