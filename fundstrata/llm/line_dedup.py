@@ -52,7 +52,7 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_words:
     if not max_edits:
         return exact
     suspects = _finished(_with_content(_may_have_neighbours(distinct.where("is_long"), classes), texts))
-    return exact.union(_near_repeats(suspects, max_edits).withColumn("is_exact", F.lit(False)))
+    return exact.union(_finished(_near_repeats(suspects, max_edits)).withColumn("is_exact", F.lit(False)))
 
 
 def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_words: int = MIN_WORDS) -> DataFrame:
@@ -75,7 +75,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_words:
 
 
 def _finished(rows: DataFrame) -> DataFrame:
-    """Store the result of a phase. Spark frees its shuffle files only after a garbage collection, so ask for one."""
+    """Store the result of a phase. Spark frees the shuffle files of earlier ones only at a garbage collection."""
     stored = materialize(rows)
     stored.sparkSession._jvm.System.gc()
     return stored
