@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundstrata.llm.buffers import Ragged, list_values, ranges, run_starts
@@ -23,6 +23,7 @@ from fundstrata.session import materialize
 SCALE = 1024
 SHARD_VECTORS = 8_192
 BLOCK_QUERIES = 256
+LANE_BLOCKS = 128
 
 _IMPACT_BITS = 7
 # The proof is tried after these shares of a query's postings, and holds if at most this share of vectors is left.
@@ -56,30 +57,41 @@ def build_index(vectors: DataFrame, shard_vectors: int = SHARD_VECTORS) -> DataF
     return materialize(map_groups(dealt.groupBy("shard"), _index_shard, _INDEX))
 
 
-def search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
+def search(
+    index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES, lane_blocks: int = LANE_BLOCKS
+) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` highest inner products of each :func:`quantised` query.
 
     Ranks count from 1, and ties go to the smaller id. The vector with the query's own id is passed over. Where
     several vectors share an id, their best score counts. Without queries or vectors the result is empty.
-    Every block of about ``block_queries`` queries visits every shard. The index is never copied.
+
+    Every block of about ``block_queries`` queries visits every shard. Up to ``lane_blocks`` blocks form a lane,
+    which gets its own copy of the index, so more queries make more tasks and not longer ones.
     """
     if k < 1:
         raise ValueError("k must be positive.")
     blocks = max(math.ceil(queries.count() / block_queries), 1)
+    lanes = math.ceil(blocks / lane_blocks)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     batches = (
         queries.distinct()
         .groupBy(F.pmod(F.xxhash64("vec_id"), blocks).cast("int").alias("block"))
         .agg(F.collect_list(F.struct("vec_id", "components")).alias("queries"))
     )
-    visits = batches.select("queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    visits = batches.select("queries", (F.col("block") % lanes).alias("lane"), _each_of(shards).alias("shard"))
+    copies = index.withColumn("lane", _each_of(lanes))
     # A fixed number of tasks, because these few bytes stand for a lot of work.
-    work = visits.repartition(2 * shards, "shard").join(index.repartition(2 * shards, "shard").hint("merge"), "shard")
+    tile, tasks = ["shard", "lane"], 2 * shards * lanes
+    work = visits.repartition(tasks, *tile).join(copies.repartition(tasks, *tile).hint("merge"), tile)
     found = map_chunks(work, lambda visit: _search_shard(visit, k), "query_id long, vec_id long, score long", size=1)
     ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
 def _matrix(vectors: Ragged, width: int) -> np.ndarray:
     """The vectors as rows, filled up with zeros or cut to ``width``."""
     full = np.zeros((len(vectors), vectors.lengths.max(initial=width)), np.int64)

@@ -4,7 +4,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
+from fundstrata.llm import impact_search
 from fundstrata.llm.impact_search import IndexShard, build_index, quantised, search
 from tests.llm.corpus import documents
 from tests.support import bag
@@ -28,8 +30,8 @@ def score_everything(rows: list[tuple], k: int, every: int) -> list[tuple]:
     return result
 
 
-@pytest.mark.parametrize(("shard_vectors", "k"), [(10_000, 10), (150, 3), (400, 2000)])
-def test_results_equal_scoring_every_vector(spark, shard_vectors, k):
+@pytest.mark.parametrize(("shard_vectors", "lane_blocks", "k"), [(10_000, 100, 10), (150, 1, 3), (400, 2, 2000)])
+def test_results_equal_scoring_every_vector(spark, shard_vectors, lane_blocks, k):
     random = np.random.default_rng(k)
     dense = random.normal(0, 0.3, (600, 12))
     sparse = dense[:200] * (random.random((200, 12)) < 0.2)
@@ -38,10 +40,23 @@ def test_results_equal_scoring_every_vector(spark, shard_vectors, k):
     rows = [*enumerate(vectors), *((-50 * n, vector) for n, vector in enumerate(odd, start=1))]
     rows += [rows[7], (None, vectors[1]), (50, vectors[2]), (3, vectors[0])]
     usable = quantised(documents(spark, rows, VECTORS))
-    found = search(build_index(usable, shard_vectors), usable.where("vec_id % 50 = 0"), k, block_queries=10)
+    index, queries = build_index(usable, shard_vectors), usable.where("vec_id % 50 = 0")
+    found = search(index, queries, k, block_queries=10, lane_blocks=lane_blocks)
     assert bag(found) == bag(score_everything(rows, k, 50))
 
 
+def test_the_queries_of_one_shard_are_shared_among_tasks(spark, monkeypatch):
+    def name_the_task(visit, k):
+        asking = visit["queries"].flatten().field("vec_id")
+        return [asking, [TaskContext.get().partitionId()] * len(asking), asking]
+
+    monkeypatch.setattr(impact_search, "_search_shard", name_the_task)
+    vectors = quantised(documents(spark, [(number, [1.0]) for number in range(400)], VECTORS))
+    found = search(build_index(vectors), vectors, 1, block_queries=10, lane_blocks=4)
+    loads = [row["count"] for row in found.groupBy("vec_id").count().collect()]
+    assert sum(loads) == 400 and max(loads) < 200
+
+
 def test_the_proof_leaves_few_vectors_to_rescore(spark):
     vectors = np.random.default_rng(0).normal(0, 0.2, (3000, 32))
     index = build_index(quantised(documents(spark, enumerate(vectors.tolist()), VECTORS)))
