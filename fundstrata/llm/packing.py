@@ -16,9 +16,9 @@ from fundstrata.llm.tasks import map_chunks, per_worker
 from fundstrata.llm.word_encoder import CHUNK_BYTES, WordEncoder
 
 MAX_LENGTH = 2048
+PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 _MOST_BUCKETS = 32
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 def binary_lengths(totals: np.ndarray, max_length: int) -> Ragged:
@@ -49,16 +49,17 @@ def cut_pieces(docs: DataFrame, definition: str, end_id: int, max_length: int =
         starts = pieces.offsets[:-1] - offsets_of(totals)[doc]
         return [chunk["doc_id"].take(doc), starts, lengths.values, totals[doc], pieces.to_binary()]
 
-    return map_chunks(ids_and_texts(docs), cut, _PIECES, CHUNK_BYTES)
+    return map_chunks(ids_and_texts(docs), cut, PIECES, CHUNK_BYTES)
 
 
 def bucket_pieces(pieces: DataFrame, blocks: int = 2**16) -> DataFrame:
     """Shuffle the pieces within their buckets and give each a unique ``sequence_id``. Other columns are kept.
 
     A hash deals every bucket into ``blocks`` that are numbered apart, so no task holds a bucket and nothing is
-    counted beforehand. The ids have gaps, but are the same on every run, and order a bucket at random.
+    counted beforehand. It covers the tokens, which spreads documents whose doc_id is shared or null. The
+    sequence ids have gaps, but are the same on every run, and order a bucket at random.
     """
-    draw = F.xxhash64("doc_id", "start")
+    draw = F.xxhash64("doc_id", "start", "ids")
     block = F.bit_count(F.col("length") - 1) * blocks + F.pmod(draw, blocks)
     place = F.row_number().over(Window.partitionBy(block).orderBy(draw, "doc_id", "start", "doc_tokens"))
     return pieces.withColumn("sequence_id", (place.cast("long") - 1) * (_MOST_BUCKETS * blocks) + block)

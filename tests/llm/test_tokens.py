@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from fundstrata.llm.buffers import text_bytes
 from fundstrata.llm.byte_bpe import decode_ids, encode_texts
-from fundstrata.llm.packing import binary_lengths, bucket_pieces, cut_pieces, write_buckets
+from fundstrata.llm.packing import PIECES, binary_lengths, bucket_pieces, cut_pieces, write_buckets
 from fundstrata.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from fundstrata.llm.word_encoder import WordEncoder, read_definition
 from fundstrata.operators.frames import local_frame
@@ -104,3 +104,10 @@ def test_an_empty_table_stays_empty_and_other_lengths_are_refused(spark):
     assert encode_texts(empty, definition).isEmpty() and bucket_pieces(cut_pieces(empty, definition, 1)).isEmpty()
     with pytest.raises(ValueError, match="power of two"):
         cut_pieces(empty, definition, 1, max_length=100)
+
+
+def test_documents_without_an_id_are_spread_and_numbered_repeatably(spark):
+    pieces = local_frame(spark, [(None, 0, 1, 1, number.to_bytes(4, "little")) for number in range(400)], PIECES)
+    placed = bucket_pieces(pieces, blocks=8)
+    assert max(row["count"] for row in placed.groupBy(placed.sequence_id % 8).count().collect()) < 100
+    assert bag(placed) == bag(bucket_pieces(pieces.repartition(5), blocks=8))
