@@ -97,28 +97,32 @@ def read_records(files: DataFrame, root: str, columns: Mapping[str, str]) -> Dat
         places = [header.index(name) if name in header else -1 for name in wanted]
         bound = set(places)
         first_unbound = min(set(range(len(wanted) + 1)) - bound)
-        for chunk in _chunks(records):
-            lists, unbound = pa.array(chunk, pa.list_(pa.string())), [()] * len(chunk)
-            starts, lengths = lists.offsets.to_numpy()[:-1], lists.value_lengths().to_numpy()
+        for texts, edges in _chunks(records):
+            starts, lengths = edges[:-1], np.diff(edges)
+            unbound = [()] * len(starts)
             for row in np.flatnonzero(lengths > first_unbound):
-                unbound[row] = [(f"_c{place}", field) for place, field in enumerate(chunk[row]) if place not in bound]
-            fields = pc.if_else(pc.equal(lists.values, ""), None, lists.values)
+                record = texts[edges[row] : edges[row + 1]]
+                unbound[row] = [(f"_c{place}", field) for place, field in enumerate(record) if place not in bound]
+            fields = pa.array(texts, pa.string())
+            fields = pc.if_else(pc.equal(fields, ""), None, fields)
             yield [*(fields.take(pa.array(starts + n, mask=(n < 0) | (lengths <= n))) for n in places), unbound]
 
     added = ", ".join([*(f"__field{number} string" for number in range(len(wanted))), f"{UNBOUND} {UNBOUND_TYPE}"])
     return _map_files(files, root, bind, added).toDF(*files.columns, *columns.values(), UNBOUND)
 
 
-def _chunks(records: Records) -> Iterator[list[list[str]]]:
-    chunk, size = [], 0
+def _chunks(records: Records) -> Iterator[tuple[list[str], np.ndarray]]:
+    """The fields of consecutive records in one flat list of bounded size, and the edges between the records."""
+    fields, edges, size = [], [0], 0
     for record in records:
-        chunk.append(record)
-        size += sum(map(len, record)) + len(record)
+        fields += record
+        edges.append(len(fields))
+        size += len(SEPARATOR.join(record)) + 1
         if size >= _CHUNK_CHARACTERS:
-            yield chunk
-            chunk, size = [], 0
-    if chunk:
-        yield chunk
+            yield fields, np.array(edges)
+            fields, edges, size = [], [0], 0
+    if fields:
+        yield fields, np.array(edges)
 
 
 def _map_files(files: DataFrame, root: str, read: Callable[[Records], Iterable[Sequence]], added: str) -> DataFrame:
