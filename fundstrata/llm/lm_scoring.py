@@ -57,8 +57,9 @@ def score_texts(
     rows = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), text_or_empty())
     model, train_tokens = _fit(rows, depth)
     is_frequent = _most_frequent(model, broadcast_entries)
+    begun = _look_up(rows, model.where(is_frequent), depth)
     # Stored, so that the row numbers stay the same if a task runs again.
-    begun = materialize(_look_up(rows, model.where(is_frequent), depth).withColumn("row", F.monotonically_increasing_id()))
+    begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
 
     is_word = F.col("key") < 0
     rest = (
