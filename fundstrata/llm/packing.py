@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundstrata.llm.buffers import Ragged, offsets_of, text_bytes
-from fundstrata.llm.relational import ids_and_texts
+from fundstrata.llm.relational import ids_and_texts, unused_name
 from fundstrata.llm.tasks import map_chunks, per_worker
 from fundstrata.llm.word_encoder import CHUNK_BYTES, WordEncoder
 
@@ -59,10 +59,12 @@ def bucket_pieces(pieces: DataFrame, blocks: int = 2**16) -> DataFrame:
     counted beforehand. It covers the tokens, which spreads documents whose doc_id is shared or null. The
     sequence ids have gaps, but are the same on every run, and order a bucket at random.
     """
-    draw = F.xxhash64("doc_id", "start", "ids")
+    # A column of its own, so that the tokens cross the shuffle only if the caller keeps them.
+    draw = unused_name(pieces, "draw")
+    drawn = pieces.withColumn(draw, F.xxhash64("doc_id", "start", "ids"))
     block = F.bit_count(F.col("length") - 1) * blocks + F.pmod(draw, blocks)
     place = F.row_number().over(Window.partitionBy(block).orderBy(draw, "doc_id", "start", "doc_tokens"))
-    return pieces.withColumn("sequence_id", (place.cast("long") - 1) * (_MOST_BUCKETS * blocks) + block)
+    return drawn.withColumn("sequence_id", (place.cast("long") - 1) * (_MOST_BUCKETS * blocks) + block).drop(draw)
 
 
 def write_buckets(docs: DataFrame, definition: str, end_id: int, path: str, max_length: int = MAX_LENGTH) -> None:
