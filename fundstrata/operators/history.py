@@ -1,9 +1,9 @@
 """Version history (slowly changing dimensions, type 2) from dated change feeds and snapshots.
 
 A history has the feed's keys and values, ``start_at`` and an exclusive ``end_at`` that is null while
-the version is open. Every function first reduces the feed to one row per key and date, before the
-shuffle. The windows that follow therefore see at most one row per calendar day, whatever share of
-the feed a key holds.
+the version is open. Every function first reduces the feed to one row per key and date, and does so for
+a crowded key before its rows meet in one task. The windows that follow therefore see at most one row
+per calendar day, whatever share of the feed a key holds.
 """
 
 import datetime as dt
@@ -22,6 +22,11 @@ from fundstrata.operators.quality import drop_null_keys
 # The actions of a change feed.
 INSERTED, UPDATED, DELETED = "INSERTED", "UPDATED", "DELETED"
 
+# The column with the date from which a key's changes count.
+SINCE = "__since"
+
+_CROWDED_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class FeedLayout:
@@ -79,6 +84,14 @@ def daily_rows(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     return latest_per_key(usable_rows(feed, layout), [*layout.keys, layout.date], layout.precedence())
 
 
+def _thinned(feed: DataFrame, layout: FeedLayout) -> DataFrame:
+    """The usable rows, with those of crowded keys reduced to one per date. No other row is shuffled."""
+    rows = usable_rows(feed, layout).withColumn("__hash", F.hash(*all_quoted(layout.keys)))
+    crowded = F.broadcast(rows.groupBy("__hash").count().where(F.col("count") > _CROWDED_ROWS))
+    reduced = daily_rows(rows.join(crowded, "__hash", "left_semi"), layout)
+    return rows.join(crowded, "__hash", "left_anti").union(reduced).drop("__hash")
+
+
 def last_rows(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     """The deciding row of each key's last date; it may be a delete."""
     return latest_per_key(usable_rows(feed, layout), layout.keys, [layout.date, *layout.precedence()])
@@ -96,18 +109,24 @@ def history_union(archive: DataFrame, live: DataFrame) -> DataFrame:
 
 
 def history_from_changes(
-    changes: DataFrame, layout: FeedLayout, carried: DataFrame | None = None
+    changes: DataFrame, layout: FeedLayout, carried: DataFrame | None = None, touched: DataFrame | None = None
 ) -> DataFrame:
     """The history of a feed of upserts and deletes.
 
     A delete closes the open version. An upsert opens one, closing the open one, unless their values
     are equal. ``carried`` holds the versions that were open before the first of these changes.
+    ``touched`` limits the changes to its keys, each from its ``SINCE`` date on; it has one row per key.
+
+    That join, the choice of each date's deciding row and the timeline all share one shuffle by key.
     """
-    events = daily_rows(changes, layout).select(
-        *layout.record(), column(layout.date).alias("start_at"), layout.is_delete().alias("__delete")
-    )
+    rows = _thinned(changes, layout).withColumns({"__date": column(layout.date), "__carried": F.lit(False)})
     if carried is not None:
-        events = events.union(carried.select(*layout.record(), "start_at", F.lit(False)))
+        opening = carried.select(*layout.record(), F.col("start_at").alias("__date"), F.lit(True).alias("__carried"))
+        rows = rows.unionByName(opening, allowMissingColumns=True)
+    if touched is not None:
+        rows = rows.join(touched, list(layout.keys)).where(F.col("__carried") | (F.col("__date") >= F.col(SINCE)))
+    daily = daily_rows(rows.repartition(*all_quoted(layout.keys)), replace(layout, date="__date"))
+    events = daily.select(*layout.record(), F.col("__date").alias("start_at"), layout.is_delete().alias("__delete"))
     timeline = layout.timeline("start_at")
     state = F.when(~F.col("__delete"), layout.payload())
     return (

@@ -4,6 +4,9 @@ Two sets that overlap enough must share some of their rarest elements (prefix fi
 single rare trigrams would still be quadratic, since there are only so many trigrams. So texts meet on
 *combinations* of their rarest trigrams, after Wang, Li and Feng, "Can we beat the prefix filtering?",
 2012. Common endings such as "capital llc" are not among the rarest, and equal texts are compared once.
+
+Spark takes exploded rows to be no larger than the texts they came from, and would broadcast them. So every
+join of such rows names its strategy.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,11 +28,24 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     """
     sides = left.select("text", F.lit(True).alias("side")).union(right.select("text", F.lit(False)))
     texts = sides.groupBy("text").agg(F.max("side").alias("is_left"), (~F.min("side")).alias("is_right"))
-    texts, counts = materialize_measured(_with_rarest_first(texts), texts=F.count("*"))
+    summary = {"id": F.monotonically_increasing_id(), "size": F.size("grams"), "sketch": _sketch("grams")}
+    texts, counts = materialize_measured(_with_rarest_first(texts).withColumns(summary), texts=F.count("*"))
     # Each text is about to become a hundred rows or more, so its bytes say little about a task's work.
     tasks = max(counts["texts"] // _TEXTS_PER_TASK, left.sparkSession.sparkContext.defaultParallelism)
-    texts = texts.repartition(tasks, "text").withColumn("size", F.size("grams"))
 
+    pairs = _candidates(texts.repartition(tasks, "id"), threshold)
+    for side in ("left", "right"):
+        named = texts.select(_of_side(side, "id", "text", "size"))
+        pairs = skew_join(pairs, named.hint("merge"), [f"{side}_id"])
+    shared = F.size(F.array_intersect(_trigrams("left_text"), _trigrams("right_text")))
+    similarity = shared / (F.col("left_size") + F.col("right_size") - shared)
+    # Taken out of an array, so that it is not computed a second time in the join's condition.
+    scored = pairs.select("left_text", "right_text", F.explode(F.array(similarity)).alias("similarity"))
+    return scored.where(F.col("similarity") >= threshold)
+
+
+def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
+    """(left_id, right_id) of all similar pairs and few others. The rest are dropped where they meet, unshuffled."""
     # A left text has one key width. A right text offers every width that a similar one can have.
     size = F.col("size")
     similar_sizes = F.sequence(size - _spare(size, threshold), (size / threshold + _ROUNDING_SLACK).cast("int"))
@@ -38,18 +54,29 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     offers = _keyed(texts.where("is_right").withColumn("width", offered), threshold, "right")
 
     comparable = F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold
-    candidates = skew_join(probes, offers, ["key"], condition=comparable).drop("key").distinct()
-    shared = F.size(F.array_intersect(_trigrams("left_text"), _trigrams("right_text")))
-    similarity = shared / (F.col("left_size") + F.col("right_size") - shared)
-    # Taken out of an array, so that the test is not pushed into the join and repeated for each shared key.
-    scored = candidates.select("left_text", "right_text", F.explode(F.array(similarity)).alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
+    differing = F.bit_count(F.col("left_sketch").bitwiseXOR(F.col("right_sketch")))
+    close = differing <= _spare(F.col("left_size") + F.col("right_size"), 2 * threshold / (1 + threshold))
+    met = skew_join(probes, offers.hint("merge"), ["key"], condition=close & comparable)
+    return met.select("left_id", "right_id").distinct()
+
+
+def _of_side(side: str, *names: str) -> list[Column]:
+    return [F.col(name).alias(f"{side}_{name}") for name in names]
 
 
 def _trigrams(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))")))
 
 
+def _sketch(grams: str) -> Column:
+    """64 bits, of which each trigram flips one. Two texts differ in at least as many trigrams as bits."""
+
+    def flip(bits: Column, gram: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(gram), F.lit(64))))
+
+    return F.aggregate(grams, F.lit(0).cast("long"), flip)
+
+
 def _spare(size: Column, threshold: float) -> Column:
     """How many of a text's trigrams a similar text can lack."""
     return (size * (1 - threshold) + _ROUNDING_SLACK).cast("int")
@@ -64,7 +91,7 @@ def _key_width(size: Column, threshold: float) -> Column:
 def _with_rarest_first(texts: DataFrame) -> DataFrame:
     """Add each text's ``grams``, ordered from rare to common."""
     occurrences = texts.withColumn("gram", F.explode(_trigrams("text")))
-    counted = skew_join(occurrences, occurrences.groupBy("gram").count(), ["gram"])
+    counted = skew_join(occurrences, occurrences.groupBy("gram").count().hint("shuffle_hash"), ["gram"])
     ordered = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     return counted.groupBy(*texts.columns).agg(ordered.alias("grams"))
 
@@ -86,4 +113,4 @@ def _keyed(texts: DataFrame, threshold: float, side: str) -> DataFrame:
             {"key": F.xxhash64("key", "gram"), "rest": F.slice("rest", F.col("place") + 2, F.size("rest"))}
         )
         rows = rows.drop("place", "gram")
-    return rows.select(F.col("text").alias(f"{side}_text"), F.col("size").alias(f"{side}_size"), "key")
+    return rows.select(*_of_side(side, "id", "size", "sketch"), "key")

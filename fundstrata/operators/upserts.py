@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundstrata.functions.names import all_quoted, column
-from fundstrata.operators.history import FeedLayout, history_from_changes, history_from_snapshots, usable_rows
+from fundstrata.operators.history import SINCE, FeedLayout, history_from_changes, history_from_snapshots, usable_rows
 from fundstrata.operators.joins import skew_join
 from fundstrata.operators.latest import latest_per_key
 from fundstrata.operators.quality import ensure_columns
@@ -50,15 +50,16 @@ def merge_changes(
     if not history.exists():
         rebuild_from_changes(history, log, layout, progress)
         return
-    version, date, since = [*layout.keys, "start_at"], column(layout.date), F.col("__since")
-    touched = usable_rows(fresh, layout).groupBy(*all_quoted(layout.keys)).agg(F.min(date).alias("__since"))
-    # Implied by the join, but this is what lets the scan skip the log's older files.
-    recent = log.where(date >= fresh.agg(F.min(date)).scalar())
-    replayed = skew_join(recent, touched, layout.keys, "left_semi", condition=date >= since)
-    stored = ensure_columns(history.lookup(touched, layout.keys), layout.values, like=log)
-    unsettled = stored.where(F.col("end_at").isNull() | (F.col("end_at") >= since))
-    versions = history_from_changes(replayed, layout, carried=unsettled.where(F.col("start_at") < since))
-    outdated = as_removals(unsettled.where(F.col("start_at") >= since), version)
+    version, date, since = [*layout.keys, "start_at"], column(layout.date), F.col(SINCE)
+    touched = usable_rows(fresh, layout).groupBy(*all_quoted(layout.keys)).agg(F.min(date).alias(SINCE))
+    # Tests against this date are implied by the joins, but they keep older rows out of the scans and shuffles.
+    earliest = fresh.agg(F.min(date)).scalar()
+    start, end = F.col("start_at"), F.col("end_at")
+    unsettled = history.lookup(touched, layout.keys, where=end.isNull() | (end >= earliest))
+    carried = unsettled.where((start < since) & (end.isNull() | (end >= since)))
+    carried = ensure_columns(carried, layout.values, like=log)
+    versions = history_from_changes(log.where(date >= earliest), layout, carried, touched)
+    outdated = as_removals(history.lookup(touched, layout.keys).where((start >= earliest) & (start >= since)), version)
     history.merge(versions.unionByName(outdated, allowMissingColumns=True), version, progress=progress)
 
 

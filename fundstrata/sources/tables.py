@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,14 +111,22 @@ class Table:
             rivals = rivals.unionByName(_matching(settled, contested, "left_semi"))
         return _without_technical(_matching(settled, contested, "left_anti").unionByName(_winners(state, rivals)))
 
-    def lookup(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    def lookup(self, wanted: DataFrame, on: Sequence[str], where: Column | None = None) -> DataFrame:
         """The table joined with ``wanted``, which has one row per value of the key columns ``on``.
 
-        This is cheaper than joining :meth:`read`, since only the matching rows are resolved.
+        This is cheaper than joining :meth:`read`, since only the matching rows are resolved. ``where`` filters
+        the result by the table's columns, and keeps the values of all other rows out of the shuffle.
         """
         state = self._existing_state()
         wanted = wanted.withColumns({name: column(name).try_cast(state.schema[name].dataType) for name in on})
-        found = skew_join(self._scan(state, [*state.settled, *state.merged]), wanted, on)
+        stored = self._scan(state, [*state.settled, *state.merged])
+        rows = stored if where is None else stored.where(where)
+        if where is not None and state.merged:
+            # A row that is filtered out must still beat the rows it replaced, so it competes as a removal.
+            others = (stored if state.by else self._scan(state, state.merged)).where(~where.eqNullSafe(True))
+            removals = others.select(*all_quoted(dict.fromkeys([*state.keys, *state.by])), BATCH)
+            rows = rows.unionByName(removals.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
+        found = skew_join(rows, wanted, on)
         return _without_technical(_winners(state, found) if state.merged else found)
 
     def read_appended(self, after_batch: int) -> DataFrame:

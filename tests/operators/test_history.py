@@ -1,6 +1,7 @@
 """Version history against a step-by-step replay in plain Python."""
 
 import random
+import re
 
 import pytest
 
@@ -13,7 +14,7 @@ from fundstrata.operators.history import (
     history_from_snapshots,
     history_union,
 )
-from tests.support import bag, day
+from tests.support import bag, day, executed_plan
 
 SCHEMA = "`DEAL ID` int, `SIZE (MN.)` string, note string, action string, snapshot_date date, arrived int"
 VALUES = ("SIZE (MN.)", "note")
@@ -114,6 +115,34 @@ def test_a_late_change_rewrites_only_its_own_keys_later_versions(spark, warehous
     assert (history.read().count(), spark.read.parquet(history.path).count()) == (1_002, 1_008)
 
 
+def shuffles_of(name: str, rows, capsys) -> int:
+    """How many of the shuffles that ran carried this column."""
+    rows.collect()
+    rows.explain("formatted")
+    plan = capsys.readouterr().out
+    ran = re.findall(r" Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0])
+    return sum(f"{name}#" in re.search(rf"\({node}\) Exchange\n.*", plan)[0] for node in ran)
+
+
+def test_the_values_of_a_change_are_shuffled_once(spark, warehouse, settings, monkeypatch, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    feed, history, merged = random_feed(6), warehouse.history("deals"), []
+    log, first, fresh = (local_frame(spark, rows, SCHEMA) for rows in (feed, feed[:400], feed[400:]))
+    assert shuffles_of("note", history_from_changes(log, CHANGES), capsys) == 1
+    upserts.rebuild_from_changes(history, first, CHANGES)
+    monkeypatch.setattr(history, "merge", lambda rows, *_, **__: merged.append(rows))
+    upserts.merge_changes(history, log, fresh, CHANGES)
+    # The second one looks up the stored versions.
+    assert shuffles_of("note", merged[0], capsys) == 2
+
+
+def test_a_crowded_key_is_reduced_before_its_rows_meet(spark):
+    feed = random_feed(7) + [(0, *row[1:]) for seed in range(20) for row in random_feed(seed)]
+    history = history_from_changes(local_frame(spark, feed, SCHEMA), CHANGES)
+    assert bag(history) == bag(replayed(feed, snapshots=False))
+    assert re.search("WindowGroupLimit.*Partial", executed_plan(history))
+
+
 def test_applying_snapshots_equals_a_rebuild_and_keeps_closed_files(spark, warehouse):
     feed, history = random_feed(5), warehouse.history("funds")
     rows = local_frame(spark, feed, SCHEMA)

@@ -4,9 +4,11 @@ import random
 
 import pytest
 
+from fundstrata.operators import similarity
 from fundstrata.operators.frames import local_frame
 from fundstrata.operators.similarity import similar_texts
-from tests.support import bag
+from fundstrata.session import materialize_measured
+from tests.support import bag, executed_plan
 
 
 def variants(chance: random.Random, text: str) -> set[str]:
@@ -26,3 +28,16 @@ def test_no_similar_pair_is_missed_at_any_length(spark, threshold):
     scores = ((a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a in left for b in right if grams[a])
     sides = (local_frame(spark, [(text,) for text in [*texts, *texts, None]], "text string") for texts in (left, right))
     assert bag(similar_texts(*sides, threshold)) == bag(pair for pair in scores if pair[2] >= threshold)
+
+
+def test_exploded_texts_are_not_broadcast_however_small_they_look(spark, monkeypatch):
+    plans = []
+
+    def noting_the_plan(rows, **measures):
+        plans.append(executed_plan(rows))
+        return materialize_measured(rows, **measures)
+
+    monkeypatch.setattr(similarity, "materialize_measured", noting_the_plan)
+    texts = local_frame(spark, [("northwindcapital",), ("northwindcapitalllc",)], "text string")
+    plans.append(executed_plan(similar_texts(texts, texts, 0.7)))
+    assert ["BroadcastExchange" in plan for plan in plans] == [False, False]

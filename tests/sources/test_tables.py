@@ -91,6 +91,16 @@ def test_merges_resolve_alike_in_reads_lookups_sql_and_after_compaction(spark, w
     assert len(table.unused_folders()) == len(batches)
 
 
+@pytest.mark.parametrize(("by", "expected"), [([], [(2, 1), (3, 1)]), (["revision"], [(3, 1)])])
+def test_a_filtered_lookup_does_not_revive_replaced_rows(spark, warehouse, by, expected):
+    table = warehouse.table("t")
+    first = [(1, 1, True), (2, 2, False), (3, 1, True), (4, 1, True)]
+    for batch in [first, [(1, 2, False), (2, 1, True), (4, 2, None)]]:
+        table.merge(local_frame(spark, batch, "`the.id` int, revision int, open boolean"), ["the.id"], by)
+    found = table.lookup(spark.range(5).toDF("the.id"), ["the.id"], where=F.col("open"))
+    assert bag(found.drop("open")) == bag(expected)
+
+
 def test_upserting_a_thousandth_of_the_keys_writes_only_those(spark, warehouse):
     table, rows = warehouse.table("t"), spark.range(200_000).withColumn("revision", F.lit(1))
     upsert_latest(table, rows, ["id"], ["revision"])
