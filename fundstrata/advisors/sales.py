@@ -87,6 +87,7 @@ def similar_firms(overall: DataFrame, accounts: DataFrame, threshold: float = 0.
     firms = with_text(overall.select("firm_name").distinct(), "firm_name")
     known = with_text(current_records(accounts, "account_id").select("account_id", "account_name"), "account_name")
     pairs = similar_texts(firms, known, threshold)
-    pairs = skew_join(firms.withColumnRenamed("text", "left_text"), pairs, ["left_text"])
-    pairs = skew_join(known.withColumnRenamed("text", "right_text"), pairs, ["right_text"])
+    # Spark sizes the names by their share of the compressed files, and would broadcast them whole.
+    pairs = skew_join(firms.withColumnRenamed("text", "left_text"), pairs.hint("merge"), ["left_text"])
+    pairs = skew_join(known.withColumnRenamed("text", "right_text"), pairs.hint("merge"), ["right_text"])
     return pairs.select("firm_name", "account_id", "account_name", "similarity")

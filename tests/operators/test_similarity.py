@@ -4,11 +4,12 @@ import random
 
 import pytest
 
+from fundstrata.advisors.sales import similar_firms
 from fundstrata.operators import similarity
 from fundstrata.operators.frames import local_frame
 from fundstrata.operators.similarity import similar_texts
 from fundstrata.session import materialize_measured
-from tests.support import bag, executed_plan
+from tests.support import bag, executed_plan, input_rows, moment
 
 
 def variants(chance: random.Random, text: str) -> set[str]:
@@ -41,3 +42,11 @@ def test_exploded_texts_are_not_broadcast_however_small_they_look(spark, monkeyp
     texts = local_frame(spark, [("northwindcapital",), ("northwindcapitalllc",)], "text string")
     plans.append(executed_plan(similar_texts(texts, texts, 0.7)))
     assert ["BroadcastExchange" in plan for plan in plans] == [False, False]
+
+
+def test_firms_and_accounts_are_not_broadcast_however_small_they_look(spark):
+    overall = input_rows(spark, "advisor_overall", [{"firm_name": name} for name in ("North Wind", "NORTHWIND", None)])
+    names = [{"account_id": "a", "account_name": "North-Wind"}, {"account_id": "b", "account_name": "South Sea"}]
+    matches = similar_firms(overall, input_rows(spark, "crm_accounts", names, store="live", start_at=moment(1)))
+    assert "BroadcastExchange" not in executed_plan(matches)
+    assert bag(matches) == bag([("North Wind", "a", "North-Wind", 1.0), ("NORTHWIND", "a", "North-Wind", 1.0)])
