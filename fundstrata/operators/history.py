@@ -89,6 +89,8 @@ def _thinned(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     rows = usable_rows(feed, layout).withColumn("__hash", F.hash(*all_quoted(layout.keys)))
     crowded = F.broadcast(rows.groupBy("__hash").count().where(F.col("count") > _CROWDED_ROWS))
     reduced = daily_rows(rows.join(crowded, "__hash", "left_semi"), layout)
+    # This removes no row, but lets Spark drop the window and its shuffle when no key is crowded.
+    reduced = reduced.join(crowded, "__hash", "left_semi")
     return rows.join(crowded, "__hash", "left_anti").union(reduced).drop("__hash")
 
 

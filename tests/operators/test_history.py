@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -143,6 +144,21 @@ def test_a_crowded_key_is_reduced_before_its_rows_meet(spark):
     assert re.search("WindowGroupLimit.*Partial", executed_plan(history))
 
 
+def test_late_changes_of_a_crowded_key_merge_in_one_shuffle(spark, warehouse, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored, history = random_feed(8), warehouse.history("deals")
+    crowd = [(0, str(n), None, None, day(4 + n % 3), n) for n in range(12_000)]
+    late = crowd + [row for row in random_feed(9) if row[4] == day(5)]
+    log, first, fresh = (local_frame(spark, rows, SCHEMA) for rows in (stored + late, stored, late))
+    upserts.rebuild_from_changes(history, first, CHANGES)
+    with patch.object(history, "merge", wraps=history.merge) as merge:
+        for _ in range(2):
+            upserts.merge_changes(history, log, fresh, CHANGES)
+            assert bag(history.read()) == bag(replayed(stored + late, snapshots=False))
+    # The other two look up the stored versions and reduce the crowded key.
+    assert shuffles_of("note", merge.call_args_list[0].args[0], capsys) == 3
+
+
 def test_applying_snapshots_equals_a_rebuild_and_keeps_closed_files(spark, warehouse):
     feed, history = random_feed(5), warehouse.history("funds")
     rows = local_frame(spark, feed, SCHEMA)
