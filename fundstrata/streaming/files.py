Read the headers of landed files in fewer Python tasks

Symptom: endpoint_full_refresh spent most of its CPU finding the column names of a batch of landed files, before it read any record.
Evidence: The header pass started one Python task per file split, about four files each: 2,003 tasks for the first load of the ten-times tables, against 33 for reading all their records.
Fix: A header task now takes 64 splits, without a shuffle. Every header is still read, and the number of tasks still grows with the batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1005 -> 830 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 3348 -> 2398 s, shuffle 2.68 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1113 -> 834 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -26,6 +26,9 @@ _HEADERS = "feed_columns"
 
 # How much a task should read, and what opening a file counts for.
 _TASK_BYTES, _OPENING_BYTES = 64 * 2**20, 2**18
+# Spark splits a batch as if each file were read whole and held 4 MB more. Starting a Python task costs far more
+# than reading the few headers of one such split, so a task reads those of many.
+_HEADER_SPLITS_PER_TASK = 64
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +69,8 @@ def load_new_files(folder: str, bronze: Table) -> None:
 def _inspect(files: DataFrame, folder: str) -> tuple[list[str], dict]:
     """The header names of a batch, leftmost first; and the ``work`` of reading it and the ``others`` in it."""
     found = Observation()
-    observed = files.observe(
+    tasks = math.ceil((files.rdd.getNumPartitions() or 1) / _HEADER_SPLITS_PER_TASK)
+    observed = files.coalesce(tasks).observe(
         found,
         F.sum(F.col("length") + _OPENING_BYTES).alias("work"),
         F.count_if(~is_csv()).alias("others"),

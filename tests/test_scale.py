@@ -1,12 +1,16 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from fundstrata.catalog import all_queries
 from fundstrata.operators.joins import fan_out_join, skew_join
 from fundstrata.operators.latest import latest_per_key
-from tests.support import bag, executed_plan
+from fundstrata.sources.records import with_headers
+from fundstrata.streaming.files import feed_columns, load_new_files
+from tests.support import bag, day, executed_plan
 
 
 @pytest.fixture
@@ -78,3 +82,23 @@ def test_filters_and_column_choice_reach_the_scan(spark, settings, tiny_data, na
     plan = executed_plan(all_queries()[name](spark, tiny_data))
     assert pushed in plan and unread not in plan
     assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+
+
+def test_the_headers_of_many_small_files_are_read_in_few_tasks(warehouse, settings, tmp_path):
+    # Made up for the test: repeated and keyless records, files without records, and a column that one file has.
+    texts = {f"t_{number}_20250101.csv": "ID|V\n1|a\n|b" for number in range(150)}
+    texts |= {"empty.csv": "", "blank.csv": "\n", "bare.csv": "ID|V|UNUSED", "odd.csv": "NEW|ID\nn|2|x", "a.txt": "A"}
+    landing, bronze = tmp_path / "landing", warehouse.bronze("t")
+    landing.mkdir()
+    for name, text in texts.items():
+        (landing / name).write_text(text)
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    with patch("fundstrata.streaming.files.with_headers", wraps=with_headers) as reader:
+        load_new_files(str(landing), bronze)
+    assert 1 < reader.call_args.args[0].rdd.getNumPartitions() <= 5
+    assert list(feed_columns(bronze)) == ["ID", "NEW", "V", "UNUSED"] and bronze.progress()["passed_over"] == 1
+    assert bag(bronze.read().select("ID", "V", "NEW", "_rescued_data", "snapshot_date")) == {
+        ("1", "a", None, None, day(1)): 150,
+        (None, "b", None, None, day(1)): 150,
+        ("2", None, "n", '{"_c2":"x"}', None): 1,
+    }
