@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundstrata.functions.dates import date_literal, utc_midnight
@@ -42,31 +42,43 @@ def investor_totals_on(changes: DataFrame, days: Sequence[dt.date]) -> DataFrame
     """Each investor's open positions, deals and deal volume as of each ``day``, in one pass.
 
     The days stay side by side, as columns, until the end. More days then shuffle no more rows.
+
+    A position is first reduced to at most one narrow state per day, however often it changed. One shuffle of those
+    states by deal and investor then serves both the positions' timelines and the count of deals.
     """
-    days, date = sorted(set(days)), F.col("snapshot_date")
+    days, date, holding = sorted(set(days)), F.col("snapshot_date"), ["deal_id", "investor_id"]
     first_day_known = F.coalesce(*(F.when(date <= day, number) for number, day in enumerate(days)))
-    known = usable_rows(changes, POSITIONS).where(date <= days[-1]).withColumn("first", first_day_known)
-    order = [date, *POSITIONS.up_to("deal_size_mn").precedence()]
+    layout = POSITIONS.up_to("deal_size_mn")
+    order = ["snapshot_date", *layout.arrival, "deleted", *layout.values]
+    known = (
+        usable_rows(changes, POSITIONS)
+        .where(date <= days[-1])
+        .select(*POSITIONS.keys, first_day_known, date, *layout.precedence())
+        .toDF(*POSITIONS.keys, "first", *order)
+    )
     states = latest_per_key(known, [*POSITIONS.keys, "first"], order).select(
-        *POSITIONS.keys, "first", POSITIONS.is_delete().alias("deleted"), plain_amount("deal_size_mn").alias("size")
+        *POSITIONS.keys, "first", "deleted", plain_amount("deal_size_mn").alias("size")
     )
-    per_deal, per_investor = [], []
+    # Sorted like the timelines, so that both windows share one sort.
+    so_far = Window.partitionBy(*holding).orderBy("fund_id", "first").rowsBetween(Window.unboundedPreceding, 0)
+    open_funds, per_investor = {}, []
     for number, day in enumerate(days):
-        holds, count, size = F.expr(f"first <= {number} AND {number} < next"), f"count{number}", f"size{number}"
-        per_deal += [F.count_if(holds).alias(count), F.sum(F.when(holds, F.col("size"))).alias(size)]
+        holds, funds = F.expr(f"first <= {number} AND {number} < next"), f"funds{number}"
+        open_funds[funds] = F.count_if(holds).over(so_far)
         per_investor.append(
             F.struct(
                 date_literal(day).alias("day"),
-                F.sum(count).alias("open_positions"),
-                F.count_if(F.col(count) > 0).alias("deals"),
-                money_total(size).alias("size_mn"),
+                F.count_if(holds).alias("open_positions"),
+                # A deal counts at the first fund through which the investor holds it that day.
+                F.count_if(holds & (F.col(funds) == 1)).alias("deals"),
+                money_total(F.when(holds, F.col("size"))).alias("size_mn"),
             )
         )
     return (
-        states.withColumn("next", F.lead("first", default=len(days)).over(POSITIONS.timeline("first")))
+        states.repartition(*holding)
+        .withColumn("next", F.lead("first", default=len(days)).over(POSITIONS.timeline("first")))
         .where(~F.col("deleted"))
-        .groupBy("investor_id", "deal_id")
-        .agg(*per_deal)
+        .withColumns(open_funds)
         .groupBy("investor_id")
         .agg(F.array(*per_investor).alias("totals"))
         .select("investor_id", F.inline("totals"))

@@ -1,5 +1,7 @@
 """Hand-computed results of the reports on deal changes and fund snapshots."""
 
+from decimal import Decimal
+
 from tests.support import bag, day, moment
 
 LINEAGE = {"load_dts": moment(1), "source_file": "s"}
@@ -36,6 +38,45 @@ def test_change_feed_anomalies(case):
     assert bag(case.run("change_feed_anomalies")) == bag([(day(1), 3, 0, 1, 1, 1, 0), (day(2), 3, 1, 0, 0, 0, 1)])
 
 
+def test_a_deal_held_through_several_funds_counts_once_at_each_month_end(case, many_partitions):
+    case.given(
+        "deal_changes",
+        "deal_id fund_id snapshot_date change_action deal_size_mn",
+        ("a", "f", day(1), "INSERTED", "1"),
+        ("a", "f", day(60), "deleted", "1"),
+        ("a", "f", day(121), "INSERTED", "2"),
+        ("a", "g", day(32), "INSERTED", "10"),
+        ("a", "g", day(60), "UPDATED", "20"),
+        ("a", "g", day(91), "DELETED", None),
+        ("b", "g", day(181), "INSERTED", "100"),
+        **POSITION,
+    )
+    assert bag(case.run("investor_positions_month_end", "month_end open_positions deals size_mn")) == bag(
+        [(day(31), 1, 1, 1), (day(59), 2, 1, 11), (day(90), 1, 1, 20), (day(151), 1, 1, 2), (day(181), 2, 2, 102)]
+    )
+
+
+def test_month_end_totals_of_null_repeated_and_tied_rows(case, many_partitions):
+    # Made up for the test, with some values corrupted on purpose.
+    rows = [
+        ("tie", "i", "f", day(160), moment(160), None, "9"),
+        ("tie", "i", "f", day(160), moment(160), "", "1.25"),
+        ("tie", "i", "f", day(160), None, "z", "7"),
+        ("", "", "", day(160), None, None, "n/a"),
+        (None, "i", "f", day(160), moment(160), None, "5"),
+        ("d", None, "f", day(160), moment(160), None, "5"),
+        ("d", "i", None, day(160), moment(160), None, "5"),
+        ("d", "i", "f", None, moment(160), None, "5"),
+    ]
+    columns = "deal_id investor_id fund_id snapshot_date load_dts investor_name deal_size_mn"
+    case.given("deal_changes", columns, *rows, *rows)
+    assert bag(case.run("investor_positions_month_end")) == bag(
+        [("i", day(181), 1, 1, Decimal("1.25")), ("", day(181), 1, 1, 0)]
+    )
+    case.given("deal_changes", columns)
+    assert not bag(case.run("investor_positions_month_end"))
+
+
 def test_crm_investor_activity(case):
     case.given(
         "deal_changes",

@@ -84,6 +84,11 @@ def test_filters_and_column_choice_reach_the_scan(spark, settings, tiny_data, na
     assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
+def test_month_end_totals_take_three_shuffles_and_reduce_positions_before_the_first(spark, tiny_data):
+    stages = executed_plan(all_queries()["investor_positions_month_end"](spark, tiny_data)).split("Exchange")
+    assert len(stages) == 4 and "WindowGroupLimit" in stages[-1]
+
+
 def test_the_headers_of_many_small_files_are_read_in_few_tasks(warehouse, settings, tmp_path):
     # Made up for the test: repeated and keyless records, files without records, and a column that one file has.
     texts = {f"t_{number}_20250101.csv": "ID|V\n1|a\n|b" for number in range(150)}
