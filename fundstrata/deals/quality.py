Shuffle deal changes once when counting anomalies

Symptom: change_feed_anomalies shuffled 179 MB for 26 MB of changes.
Evidence: The changes were shuffled by position and date to pick each day's row (143 MB), and then by position to find the row before it (37 MB). The first shuffle scattered a position's nearly equal rows, so they compressed badly.
Fix: One shuffle by position, of rows sorted by position, serves both steps. As in histories, a count over the key columns first finds crowded positions, which are reduced before their rows meet. There is at least one partition per input split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 349 -> 298 s, shuffle 1.93 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.38 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1093 -> 1119 s, shuffle 11.81 -> 7.60 GB, spill 4.90 -> 4.95 GB, read 1.56 -> 2.27 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 1174 -> 1141 MB; with hot keys, at 1 GB of input CPU 322 -> 368 s, shuffle 1.95 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.37 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -1,6 +1,7 @@
 """Checks on the deal change feed, and its typed copy."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from fundstrata.deals.positions import POSITIONS
 from fundstrata.functions.dates import utc_day
 from fundstrata.functions.numbers import distinct_sketch
-from fundstrata.operators.history import DELETED, INSERTED, UPDATED, usable_rows
+from fundstrata.operators.history import DELETED, INSERTED, UPDATED, shuffled_by_key
 from fundstrata.operators.latest import latest_per_key
 from fundstrata.operators.quality import conform_to_schema
 from fundstrata.sources.tables import Table
@@ -29,11 +30,9 @@ def insert_typed(changes: DataFrame, typed: Table, rejects: Table) -> None:
 
 def anomalies(changes: DataFrame) -> DataFrame:
     """Per delivery date, the changes that contradict their position's state, are unknown or came late."""
-    kept = latest_per_key(
-        usable_rows(changes, POSITIONS),
-        [*POSITIONS.keys, "snapshot_date"],
-        [*POSITIONS.precedence(), "change_action"],
-    )
+    # Actions are counted here, so the action settles rows that agree on all values.
+    layout = replace(POSITIONS, values=(*POSITIONS.values, "change_action"))
+    kept = latest_per_key(shuffled_by_key(changes, layout), [*layout.keys, "snapshot_date"], layout.precedence())
     action, was_open = F.upper("change_action"), F.col("was_open")
     return (
         kept.withColumn("was_open", F.lag(~POSITIONS.is_delete(), default=False).over(POSITIONS.timeline()))

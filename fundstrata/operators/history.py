@@ -94,6 +94,18 @@ def _thinned(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     return rows.join(crowded, "__hash", "left_anti").union(reduced).drop("__hash")
 
 
+def shuffled_by_key(feed: DataFrame, layout: FeedLayout) -> DataFrame:
+    """The usable rows of a stored feed, in one shuffle that serves both the choice of daily rows and the timeline.
+
+    A crowded key keeps only its deciding rows. There is at least one partition per split of the feed, so the
+    tasks do not grow with it.
+    """
+    keys = all_quoted(layout.keys)
+    partitions = max(feed.rdd.getNumPartitions(), int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # A record's rows repeat most of their values, which compress far better side by side.
+    return _thinned(feed, layout).sortWithinPartitions(*keys, column(layout.date)).repartition(partitions, *keys)
+
+
 def last_rows(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     """The deciding row of each key's last date; it may be a delete."""
     return latest_per_key(usable_rows(feed, layout), layout.keys, [layout.date, *layout.precedence()])

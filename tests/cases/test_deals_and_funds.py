@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from tests.support import bag, day, moment
 
 LINEAGE = {"load_dts": moment(1), "source_file": "s"}
@@ -38,6 +40,31 @@ def test_change_feed_anomalies(case):
     assert bag(case.run("change_feed_anomalies")) == bag([(day(1), 3, 0, 1, 1, 1, 0), (day(2), 3, 1, 0, 0, 0, 1)])
 
 
+@pytest.mark.parametrize("copies", [2, 3_000], ids=["repeated", "crowded"])
+def test_anomalies_of_null_repeated_and_tied_rows(case, many_partitions, copies):
+    # Made up for the test. The action decides the first two days, the notes the third, the arrival the fourth.
+    rows = [
+        ("a", day(1), "INSERTED", None, None),
+        ("a", day(1), "UPDATED", None, None),
+        ("a", day(2), "inserted", None, None),
+        ("a", day(2), "UPDATED", None, None),
+        ("a", day(3), "UPDATED", None, None),
+        ("a", day(3), None, "", None),
+        ("a", day(4), "DELETED", None, None),
+        ("a", day(4), "INSERTED", None, moment(5)),
+        ("", day(4), "DELETED", None, None),
+        ("a", None, "DELETED", None, None),
+        (None, day(4), "DELETED", None, None),
+    ]
+    columns = "deal_id snapshot_date change_action notes load_dts"
+    case.given("deal_changes", columns, *rows * copies, **POSITION)
+    assert bag(case.run("change_feed_anomalies")) == bag(
+        [(day(1), 1, 0, 1, 0, 0, 0), (day(2), 1, 1, 0, 0, 0, 0), (day(3), 1, 0, 0, 0, 1, 0), (day(4), 2, 1, 0, 1, 0, 1)]
+    )
+    case.given("deal_changes", columns)
+    assert not bag(case.run("change_feed_anomalies"))
+
+
 def test_a_deal_held_through_several_funds_counts_once_at_each_month_end(case, many_partitions):
     case.given(
         "deal_changes",

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundstrata.catalog import all_queries
+from fundstrata.operators.history import FeedLayout, shuffled_by_key
 from fundstrata.operators.joins import fan_out_join, skew_join
 from fundstrata.operators.latest import latest_per_key
 from fundstrata.sources.records import with_headers
@@ -89,6 +90,20 @@ def test_month_end_totals_take_three_shuffles_and_reduce_positions_before_the_fi
     assert len(stages) == 4 and "WindowGroupLimit" in stages[-1]
 
 
+def test_anomalies_shuffle_the_changes_once(spark, tiny_data):
+    plan = executed_plan(all_queries()["change_feed_anomalies"](spark, tiny_data))
+    assert plan.count("Exchange hashpartitioning(deal_id") == 1
+
+
+def test_a_feed_shuffled_by_key_has_a_partition_per_split_and_no_hot_one(hot_rows):
+    layout = FeedLayout(keys=("key",), values=("id",), arrival=())
+    feed = hot_rows.union(hot_rows).withColumn("snapshot_date", F.lit(day(1)))
+    shuffled = shuffled_by_key(feed, layout)
+    sizes = bag(shuffled.select(F.spark_partition_id())).values()
+    assert len(sizes) == 16 and max(sizes) < 3_000
+    assert bag(shuffled.where("key = 0").select("id")) == bag([(29_997,)])
+
+
 def test_the_headers_of_many_small_files_are_read_in_few_tasks(warehouse, settings, tmp_path):
     # Made up for the test: repeated and keyless records, files without records, and a column that one file has.
     texts = {f"t_{number}_20250101.csv": "ID|V\n1|a\n|b" for number in range(150)}
