Hand the rows of small feed files to Spark in shared batches

Symptom: Reading landed files was still the largest CPU cost of endpoint_full_refresh.
Evidence: Every file became an Arrow batch of its own, in the header pass and again in the record pass. A batch held a single header or about 30 records, yet paid the full cost of being written by Python and loaded by the JVM.
Fix: A task puts consecutive small batches together, up to 512 KB. Larger batches pass as they are, and rows keep their order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1005 -> 830 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 3348 -> 2398 s, shuffle 2.68 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1113 -> 834 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Records = Iterator[list[str]]
 
-_CHUNK_CHARACTERS = 2**19
+_CHUNK_CHARACTERS = _BATCH_BYTES = 2**19
 _LONE_RETURN = r"\r(?!\n)"
 # Hides a lone carriage return, which ``csv`` would take for a line end. Decoded text never holds a surrogate.
 _STAND_IN = "\ud800"
@@ -125,6 +125,20 @@ def _chunks(records: Records) -> Iterator[tuple[list[str], np.ndarray]]:
         yield fields, np.array(edges)
 
 
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with small batches put together, since every batch has a fixed cost in Python and in Spark."""
+    pending, size = [], 0
+    for batch in batches:
+        added = batch.get_total_buffer_size()
+        if pending and size + added > _BATCH_BYTES:
+            yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
+            pending, size = [], 0
+        pending.append(batch)
+        size += added
+    if pending:
+        yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
+
+
 def _map_files(files: DataFrame, root: str, read: Callable[[Records], Iterable[Sequence]], added: str) -> DataFrame:
     """Repeat each row for all that ``read`` makes of the file at its ``path``: batches of the ``added`` columns."""
     uri = Folder(files.sparkSession, root).uri
@@ -140,4 +154,4 @@ def _map_files(files: DataFrame, root: str, read: Callable[[Records], Iterable[S
                         own = [pa.repeat(known[row], len(values[-1])) for known in batch.columns]
                         yield pa.record_batch([*own, *values], schema=layout)
 
-    return files.mapInArrow(run, schema)
+    return files.mapInArrow(lambda batches: _gathered(run(batches)), schema)

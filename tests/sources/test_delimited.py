@@ -6,6 +6,7 @@ import json
 import random
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -82,6 +83,20 @@ def test_long_fields_with_many_quotes_are_read_whole(records):
     assert records('A\n"' + value.replace('"', '""') + '"') == [(value, None)]
 
 
+def test_small_files_reach_spark_in_few_batches_of_bounded_size(spark, tmp_path):
+    long = "x" * 10_000
+    for number, text in enumerate(["", "A|B", "B\n1|2", *[f"A|B\n|{long}"] * 120]):
+        (tmp_path / f"{number}.csv").write_text(text)
+    files = list_files(spark, str(tmp_path)).select("path").coalesce(1)
+    with patch.object(files, "mapInArrow", wraps=files.mapInArrow) as mapper:
+        rows = rescue_unbound(read_records(files, str(tmp_path), {"A": "A", "B": "B"})).drop("path")
+    assert bag(rows) == {(None, long, None): 120, (None, "1", '{"_c1":"2"}'): 1}
+    task = mapper.call_args.args[0]
+    sizes = [batch.nbytes for batch in task(files.toArrow().to_batches())]
+    assert len(sizes) == 3 and max(sizes) <= 2**19
+    assert not list(task([]))
+
+
 def test_header_names_that_spark_cannot_tell_apart_get_their_own_columns():
     names = delimited.column_names(["Name", "NAME", "load_dts", ""], ["load_dts"], known={"name": "name"})
     assert names == {"name": "name", "Name": "Name_", "NAME": "NAME__", "load_dts": "load_dts_", "": "_"}
